@@ -1,0 +1,92 @@
+"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each pass every node merges into the least of itself and its neighbours under a fresh hash
+order. The graph shrinks by a constant factor each time, so even a long chain needs only a
+logarithmic number of passes, and a hub is handled by partial aggregation.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimbook.operators.joins import Lookup, lookup_join
+from claimbook.workspace import Workspace
+
+
+def group_by_shared_tokens(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add a ``component`` to ``nodes``, equal for those that a chain of shared tokens connects.
+
+    ``nodes`` has a unique text column ``node``; ``tokens`` has ``node`` and ``token``. The holders
+    of a token are linked to the least of them, not to each other.
+    """
+    hubs = (
+        tokens.groupBy("token")
+        .agg(F.min("node").alias("other"), F.max("node").alias("last"))
+        .filter(F.col("other") != F.col("last"))
+        .drop("last")
+    )
+    labels = connected_components(lookup_join(tokens, hubs, ["token"]).select("node", "other"))
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the ends of ``edges`` (``node``, ``other``) with one node of their ``component``."""
+    # Written tables, unlike checkpoints, also reset the size estimates that compound in a loop.
+    scratch = Workspace.open(edges.sparkSession)
+    passes: list[Lookup] = []
+    for seed in count():
+        edges = scratch.save(f"edges_{seed}", _distinct_links(edges))
+        if edges.isEmpty():
+            break
+        leaders = Lookup(_leaders(edges, seed), ["node"])
+        passes.append(leaders)
+        for _ in ("node", "other"):
+            edges = leaders.join(edges).select("other", "component").toDF("node", "other")
+
+    labels = edges.toDF("node", "component")
+    for leaders in reversed(passes):
+        merged = lookup_join(leaders.table, labels.toDF("component", "final"), ["component"], "left")
+        labels = merged.select("node", F.coalesce("final", "component").alias("component"))
+    return labels
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return edges.filter(F.col("node") != F.col("other")).select(*ends).distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The least node, in hash order, that each node is known to be connected to.
+
+    Within one batch of edges that is the least of the whole connected piece, which contracts much
+    further than a look at direct neighbours would.
+    """
+
+    def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents: dict[tuple, tuple] = {}
+
+            def root(node: tuple) -> tuple:
+                while (parent := parents.setdefault(node, node)) != node:
+                    parents[node] = node = parents[parent]
+                return node
+
+            rank, name, other_rank, other = (column.to_pylist() for column in batch.columns)
+            for ends in zip(zip(rank, name), zip(other_rank, other)):
+                lesser, greater = sorted(map(root, ends))
+                parents[greater] = lesser
+            if rows := [(node[1], *root(node)) for node in parents]:
+                yield pa.record_batch(list(map(list, zip(*rows))), ["node", "rank", "leader"])
+
+    ranked = edges.select(
+        F.xxhash64(F.lit(seed), "node"), "node", F.xxhash64(F.lit(seed), "other"), "other"
+    ).toDF("rank", "node", "other_rank", "other")
+    return (
+        ranked.mapInArrow(collapse, "node string, rank bigint, leader string")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
+    )

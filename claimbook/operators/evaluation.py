@@ -1,0 +1,30 @@
+"""Control over how often, and in how many tasks, costly per-row work runs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps filter on.
+
+    Spark pushes a filter below a projection by copying the column's expression into it, once per
+    use. It does not push one below a generator, so a one-element array prevents the repeated work.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
+def idle_cores_width(scan: DataFrame) -> int | None:
+    """The cluster's number of cores if ``scan`` has too few partitions to use them, else None.
+
+    Tables of packed files are small on disk and costly to parse. A large one already fills the
+    cluster and is not worth shuffling.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.rdd.getNumPartitions() < 2 * cores else None
+
+
+def spread(rows: DataFrame, width: int | None, *keys: str) -> DataFrame:
+    """Deal rows out to ``width`` tasks by ``keys``; leave them in place without a width."""
+    return rows.repartition(width, *keys) if width else rows

@@ -1,0 +1,76 @@
+"""A join for rows whose keys may be badly skewed.
+
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle. That
+excludes the commonest case here, joining per-key figures back to the rows they came from.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimbook.workspace import checkpointed
+
+ROWS_PER_SALT = 250_000
+# Bounds the broadcast list of hot keys. A key beyond it joins unsalted, and holds less than this
+# fraction of the rows.
+MAX_HOT_KEYS = 2_000
+_FIELD_OVERHEAD_BYTES = 8
+
+
+class Lookup:
+    """The side of a join that has few rows per key, computed once and measured.
+
+    It is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join is
+    shuffled, with each hot key of the other side split over as many tasks as its size calls for.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT):
+        self.table = checkpointed(table)
+        self.keys = list(keys)
+        self.rows_per_salt = rows_per_salt
+        text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+        self.count, text_bytes = self.table.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+        size = (text_bytes or 0) + self.count * len(table.columns) * _FIELD_OVERHEAD_BYTES
+        self.fits_broadcast = size <= _broadcast_limit(table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+
+        hot_keys = F.broadcast(
+            rows.dropna(subset=self.keys)
+            .groupBy(*self.keys)
+            .agg(F.ceil(F.count("*") / self.rows_per_salt).cast("int").alias("_salts"))
+            .filter(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"), *self.keys)
+            .limit(MAX_HOT_KEYS)
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+        # The source partition separates even identical rows, and is the same when a task is
+        # retried. Rows with a null key match nothing, so they may go anywhere.
+        source = F.spark_partition_id()
+        keyless = F.greatest(F.lit(False), *(F.isnull(key) for key in self.keys))
+        salted = rows.join(hot_keys, self.keys, "left").withColumn(
+            "_salt", F.when(keyless, source).otherwise(source % salts)
+        )
+        copies = self.table.join(hot_keys, self.keys, "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        )
+        joined = salted.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``table``, which has few rows per key, to ``rows``, which may have hot keys."""
+    return Lookup(table, keys).join(rows, how)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")

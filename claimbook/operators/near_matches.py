@@ -1,0 +1,114 @@
+"""All pairs of texts within two edits of each other, without comparing all pairs.
+
+Line up two such texts and cut the aligned stretch into equal blocks. The edits touch at most two
+blocks, so blanking those leaves the same text on both sides. Every text is filed under a signature
+for each pair of blocks, and for each way its two edits could be extra characters of its own.
+
+Company names share long stock phrases, so blanking the distinctive word can leave a signature that
+a great many names share. Such a crowded signature is not paired up: its two blocks are cut finer
+and the texts filed again, down to single characters. No pair is missed, and the work per text does
+not grow with the square of its length, as listing every deletion would.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimbook.functions.money import quotient
+from claimbook.operators.joins import lookup_join
+from claimbook.workspace import checkpointed
+
+MAX_EDITS = 2
+CROWD_SIZE = 16
+_SPLIT = 8
+
+
+def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Pairs of different ``text`` values in one ``scope`` that are at most two edits apart.
+
+    Returns ``scope``, ``text_a``, ``text_b`` and ``distance``, each pair once in either order.
+    """
+    numbered = checkpointed(
+        texts.select("scope", "text").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
+    zero_or_one = F.explode(F.lit([0, 1]))
+    pending = (
+        numbered.withColumn("extra_1", zero_or_one)
+        .withColumn("extra_2", zero_or_one)
+        .withColumns({"block_1": F.lit(0), "block_2": F.lit(0)})
+    )
+
+    candidates, blocks = [], 1
+    while True:
+        blocks *= _SPLIT
+        shared = _shared_signatures(_signatures(pending, blocks))
+        # A signature that blanks single characters is shared only by texts a few edits apart.
+        crowded = (F.col("holders") > crowd_size) & F.col("divisible")
+        candidates.append(_pair_up(shared.filter(~crowded)))
+        if shared.filter(crowded).isEmpty():
+            break
+        pending = shared.filter(crowded).join(numbered, "id")
+
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    return (
+        reduce(DataFrame.union, candidates)
+        .distinct()
+        .join(numbered.toDF("scope", "text_a", "id_a"), "id_a")
+        .join(numbered.select("text", "id").toDF("text_b", "id_b"), "id_b")
+        .select("scope", "text_a", "text_b", distance.alias("distance"))
+        .filter(F.col("distance") >= 0)
+    )
+
+
+def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
+    """Cut each row's two blanked blocks finer, and sign what each finer choice leaves."""
+    text, first, second = F.col("text"), F.col("block_1"), F.col("block_2")
+    extra_1, extra_2 = F.col("extra_1"), F.col("extra_2")
+    # One place per aligned character, and one at the end for a character added there.
+    places = F.col("places")
+
+    def finer(block: Column) -> Column:
+        lowest = block.cast("bigint") * _SPLIT
+        return F.explode(F.sequence(lowest, lowest + (_SPLIT - 1)))
+
+    def start(block: Column) -> Column:
+        return quotient(block * places, blocks).cast("int")
+
+    remainder = [
+        F.substring(text, 1, start(first)),
+        F.substring(text, start(first + 1) + extra_1 + 1, start(second) - start(first + 1)),
+        F.substr(text, start(second + 1) + extra_1 + extra_2 + 1),
+    ]
+    return (
+        pending.withColumn("places", F.length(text) - extra_1 - extra_2 + 1)
+        .withColumn("block_1", finer(first))
+        .filter(start(first) < start(first + 1))
+        .withColumn("block_2", finer(second))
+        .filter((first <= second) & (start(second) < start(second + 1)))
+        .select(
+            F.xxhash64("scope", places, first, second, *remainder).alias("signature"),
+            (places > blocks).alias("divisible"),
+            "id",
+            extra_1,
+            extra_2,
+            first,
+            second,
+        )
+    )
+
+
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """The rows whose signature another text has too, with the number of rows that hold it."""
+    shared = (
+        signed.groupBy("signature")
+        .agg(F.count("*").alias("holders"), (F.min("id") < F.max("id")).alias("shared"))
+        .filter("shared")
+        .drop("shared")
+    )
+    return checkpointed(lookup_join(signed, shared, ["signature"]))
+
+
+def _pair_up(signed: DataFrame) -> DataFrame:
+    left, right = (signed.select("signature", F.col("id").alias(id_)) for id_ in ("id_a", "id_b"))
+    return left.join(right, "signature").filter("id_a < id_b").drop("signature")

@@ -1,0 +1,73 @@
+"""Numbering and ranking rows without sending a table, or one of its groups, to a single task."""
+
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimbook.operators.joins import lookup_join
+from claimbook.workspace import checkpointed
+
+Order = Sequence[Column | str]
+
+# ``monotonically_increasing_id`` holds the partition above these bits and the row within them.
+_ROW_BITS = 33
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add a gapless number from 1 by ``order``, restarting in each non-null ``within`` group.
+
+    The rows are sorted across the cluster. Each then adds its place in its partition to the sizes
+    of the partitions before it, so only one count per partition is collected.
+    """
+    numbered = checkpointed(
+        rows.orderBy(*within, *order).withColumn(name, F.monotonically_increasing_id())
+    )
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
+    numbered = numbered.withColumn(name, start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+    if not within:
+        return numbered
+    grouped = _with_least(numbered, name, within, "_group_start")
+    return grouped.withColumn(name, F.col(name) - F.col("_group_start") + 1).drop("_group_start")
+
+
+def rank_descending(
+    rows: DataFrame, score: str, name: str, within: Sequence[str], identity: Order
+) -> DataFrame:
+    """Add 1 plus the number of rows in the group with a greater ``score``; ties share a rank.
+
+    ``identity`` tells rows apart, which lets a large tie be sorted by several tasks.
+    """
+    numbered = number_rows(rows, [F.desc(score), *identity], "_row", within)
+    return _with_least(numbered, "_row", [*within, score], name).drop("_row")
+
+
+def top_rows(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:
+    """The first ``count`` rows by ``order``, numbered from 1."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn(name, place)
+
+
+def top_rows_per_group(
+    rows: DataFrame, within: Sequence[str], order: Order, count: int, name: str = "place"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1.
+
+    For a small ``count`` Spark trims every group before the shuffle, so a hot group is harmless.
+    """
+    trimmed_up_to = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if count <= int(trimmed_up_to):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        numbered = rows.withColumn(name, place)
+    else:
+        numbered = number_rows(rows, order, name, within)
+    return numbered.filter(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+
+
+def _with_least(rows: DataFrame, column: str, keys: Sequence[str], name: str) -> DataFrame:
+    return lookup_join(rows, rows.groupBy(*keys).agg(F.min(column).alias(name)), keys)

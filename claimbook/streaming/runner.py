@@ -1,0 +1,62 @@
+"""How the streaming jobs read their input and hand over their batches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimbook.sources.stored import Changes, Journal, StoredTable
+from claimbook.sources.tables import stream_table
+from claimbook.workspace import Workspace
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How much input a batch takes, and how long the job runs.
+
+    Without ``poll`` a job takes in all that has landed and returns, which suits a scheduler. With
+    an interval such as ``"5 minutes"`` it keeps watching.
+    """
+
+    batch_bytes: int = 256 * 1024**3
+    poll: str | None = None
+
+    def follow(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        return stream_table(spark, data_dir, table, self.batch_bytes)
+
+    def run(
+        self,
+        stream: DataFrame,
+        workspace: Workspace,
+        store: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> None:
+        """Pass each batch and its number to ``store``, going on from the workspace's checkpoint.
+
+        The batch that a stop interrupted is passed again, so ``store`` must be idempotent.
+        """
+        trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+        query = writer.option("checkpointLocation", workspace.path("checkpoint")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def merge(
+        self,
+        stream: DataFrame,
+        workspace: Workspace,
+        changes: Callable[[DataFrame, int], Changes],
+        *tables: StoredTable,
+    ) -> None:
+        """Apply the ``changes`` that each batch makes to ``tables``, exactly once."""
+        journal = Journal(workspace, *tables)
+
+        def store(rows: DataFrame, batch_no: int) -> None:
+            journal.apply(str(batch_no), lambda: changes(rows, batch_no))
+
+        self.run(stream, workspace, store)
+
+
+UNTIL_CAUGHT_UP = Pace()
