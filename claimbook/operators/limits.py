@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.money import MONEY
 from claimbook.functions.text import trim_white_space
+from claimbook.operators.evaluation import computed_once
 from claimbook.operators.joins import lookup_join
 from claimbook.operators.numbering import number_rows
-from claimbook.operators.registry import INSURER_COLUMNS, cleaned_entries
+from claimbook.operators.registry import INSURER_COLUMNS
 from claimbook.operators.report import REPORT_FIGURES
 
 
@@ -65,21 +66,20 @@ STATISTICS = TableSpec(
 )
 
 
-def check_insurers(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Clean landed registry rows and list each one's ``violations``.
+def check_insurers(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Trim the names of repaired registry entries and list each one's ``violations``.
 
     Keys need to be unique only within each ``by`` group, such as one download.
     """
-    key = F.col("registro_operadora").alias(INSURERS.key)
-    repeated = registry.groupBy(*by, key).agg(F.count("*").alias("_copies")).filter("_copies > 1")
-    entries = cleaned_entries(registry).select(*by, *INSURER_COLUMNS)
+    copies = entries.groupBy(*by, INSURERS.key).agg(F.count("*").alias("_copies"))
     violations = _violations(
         INSURERS,
         _violation(F.col(INSURERS.key).isNull(), "null_key", F.lit(None)),
         _violation(F.col("_copies").isNotNull(), "repeated_key", F.col("_copies")),
     )
-    counted = lookup_join(entries, repeated, [*by, INSURERS.key], "left")
-    return counted.select(*by, *INSURER_COLUMNS, violations)
+    trimmed = entries.withColumn("razao_social", trim_white_space(F.col("razao_social")))
+    counted = lookup_join(trimmed, copies.filter("_copies > 1"), [*by, INSURERS.key], "left")
+    return computed_once(counted, violations=violations).select(*by, *INSURER_COLUMNS, "violations")
 
 
 def check_statistics(report: DataFrame) -> DataFrame:
@@ -89,11 +89,10 @@ def check_statistics(report: DataFrame) -> DataFrame:
     differ only in white space stay separate.
     """
     load_order = F.struct((-F.col("total_despesas")).alias("descending"), "razao_social", "uf")
-    return (
-        report.withColumn("load_order", load_order)
-        .withColumn("razao_social", trim_white_space(F.col("razao_social")))
-        .select("*", _violations(STATISTICS))
+    trimmed = report.withColumns(
+        {"load_order": load_order, "razao_social": trim_white_space(F.col("razao_social"))}
     )
+    return computed_once(trimmed, violations=_violations(STATISTICS))
 
 
 def number_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -123,10 +122,10 @@ def _violations(spec: TableSpec, *key_violations: Column) -> Column:
         elif kind == MONEY:
             too_large = value.isNotNull() & value.try_cast(MONEY).isNull()
             found.append(_violation(too_large, "large_amount", F.lit(None)))
-    return F.array_compact(F.array(*found)).alias("violations")
+    return F.concat(*found)
 
 
 def _violation(broken: Column, name: str, observed: Column) -> Column:
-    return F.when(
-        broken, F.struct(F.lit(name).alias("violation"), observed.cast("bigint").alias("observed"))
-    )
+    """A list of this one violation, or an empty one."""
+    found = F.struct(F.lit(name).alias("violation"), observed.cast("bigint").alias("observed"))
+    return F.when(broken, F.array(found)).otherwise(F.array())

@@ -14,17 +14,14 @@ INSURER_COLUMNS = ("registro_ans", "cnpj", "razao_social", "uf")
 
 def repaired_entries(registry: DataFrame) -> DataFrame:
     """Landed registry rows keyed by ``registro_ans``, with names repaired but not trimmed."""
-    return _entries(registry, repair_encoding(F.col("razao_social")))
+    keyed = registry.withColumnRenamed("registro_operadora", "registro_ans")
+    return keyed.withColumn("razao_social", repair_encoding(F.col("razao_social")))
 
 
 def cleaned_entries(registry: DataFrame) -> DataFrame:
     """Landed registry rows keyed by ``registro_ans``, with names repaired and then trimmed."""
-    return _entries(registry, trim_white_space(repair_encoding(F.col("razao_social"))))
-
-
-def _entries(registry: DataFrame, name: Column) -> DataFrame:
-    keyed = registry.withColumnRenamed("registro_operadora", "registro_ans")
-    return computed_once(keyed, razao_social=name)
+    trimmed = trim_white_space(F.col("razao_social"))
+    return computed_once(repaired_entries(registry), razao_social=trimmed)
 
 
 def name_repairs(registry: DataFrame) -> DataFrame:

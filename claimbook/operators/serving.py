@@ -118,9 +118,11 @@ def accent_insensitive_reach(requests: DataFrame, insurers: DataFrame) -> DataFr
     )
     reach = terms
     for name, fold in (("matches", fold_ascii_case), ("folded_matches", fold_accents)):
-        matches = match_terms(terms.select(fold(busca).alias("term")), _searchable(insurers, fold))
+        # A term of nothing but accents folds away, yet still needs some text to match.
+        term = F.coalesce(F.nullif(fold(busca), F.lit("")), F.lit("%"))
+        matches = match_terms(terms.select(term.alias("term")), _searchable(insurers, fold))
         counts = matches.groupBy("term").agg(F.count("*").alias(name))
-        reach = lookup_join(reach.withColumn("term", fold(busca)), counts, ["term"], "left")
+        reach = lookup_join(reach.withColumn("term", term), counts, ["term"], "left")
     return reach.select(busca, "requests", "matches", "folded_matches").fillna(0)
 
 

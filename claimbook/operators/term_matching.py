@@ -17,9 +17,14 @@ FRAGMENT_SIZES = (0, 1, 2, 3, 5, 8)
 
 
 def term_matches(term: Column, regex: Column, name: Column, tax_id: Column) -> Column:
-    """Whether a term, given with its ``term_regex``, finds the name or the tax ID."""
-    return F.when(is_plain(term), name.contains(term) | tax_id.contains(term)).otherwise(
-        F.regexp_like(name, regex) | F.regexp_like(tax_id, regex)
+    """Whether a term, given with its ``term_regex``, finds the name or the tax ID.
+
+    The empty term is no filter at all, so it also finds insurers that have neither.
+    """
+    return (
+        F.when(term == "", True)
+        .when(is_plain(term), name.contains(term) | tax_id.contains(term))
+        .otherwise(F.regexp_like(name, regex) | F.regexp_like(tax_id, regex))
     )
 
 

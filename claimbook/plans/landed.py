@@ -44,7 +44,7 @@ class Landed:
 
     def insurers(self) -> DataFrame:
         """The rows the insurer table would hold."""
-        return limits.accepted(limits.check_insurers(self.registry()))
+        return limits.accepted(limits.check_insurers(self.entries()))
 
     def links(self) -> DataFrame:
         """The links of all pages, extracted once for steps that follow them repeatedly."""

@@ -22,7 +22,7 @@ def validate_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every key and length limit that the registry would break, before it is loaded."""
-    checked = limits.check_insurers(Landed(spark, data_dir).registry())
+    checked = limits.check_insurers(Landed(spark, data_dir).entries())
     return checked.select(F.col("registro_ans").alias("registro_operadora"), F.inline("violations"))
 
 

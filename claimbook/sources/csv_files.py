@@ -1,7 +1,7 @@
 """Raw ledger and registry files, held as bytes in a table, parsed into all-text records.
 
 Files are first cut into blocks of whole records, so that a large file is parsed by many tasks.
-A block row has the columns that identify its file, followed by ``BLOCK_COLUMNS``.
+A block row identifies its file, and has ``header``, ``problem``, ``block_no`` and ``body``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,6 @@ from claimbook.functions import delimited
 from claimbook.functions.text import repair_encoding, trim_white_space
 from claimbook.operators.evaluation import computed_once, idle_cores_width, spread
 
-BLOCK_COLUMNS = ("header", "problem", "block_no", "body")
 RECORDS_PER_BLOCK = 2_500
 _SINGLE_BLOCK_BYTES = 100 * RECORDS_PER_BLOCK
 
@@ -109,45 +108,20 @@ def parse_blocks(blocks: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, and one per file that is rejected whole.
 
     Columns are bound by heading, file by file. ``problem`` is null on accepted records; a
-    rejected record keeps its text in ``record``.
+    rejected record has no values, but keeps its text in ``record``.
     """
-    identity = [name for name in blocks.columns if name not in BLOCK_COLUMNS]
-    problem, fields = F.col("problem"), F.col("fields")
-
+    problem, record = F.col("problem"), F.col("record")
+    in_block = F.when(problem.isNull(), delimited.split_records(F.col("body")))
     records = (
-        _bind_columns(blocks, layout)
-        .select(
-            *identity,
-            "problem",
-            "block_no",
-            "width",
-            "positions",
-            F.explode_outer(F.when(problem.isNull(), delimited.split_records(F.col("body")))).alias(
-                "record"
-            ),
-        )
-        .filter(F.col("record").isNotNull() | (problem.isNotNull() & (F.col("block_no") == 0)))
-    )
-    overlong = F.array_size(fields) > F.col("width")
-    values = computed_once(
-        records.withColumn("fields", delimited.split_fields(F.col("record"))),
-        problem=F.coalesce(problem, F.when(overlong, "too_many_fields")),
-        record=F.when(overlong, F.col("record")),
-        **{column: F.get(fields, F.col("positions")[column]) for column in layout.columns},
-    )
-    unquoted = computed_once(
-        values, **{column: delimited.unquote(F.col(column)) for column in layout.columns}
-    )
-    return unquoted.select(
-        *identity,
-        *(delimited.null_if_missing(F.col(column)).alias(column) for column in layout.columns),
-        "problem",
-        "record",
+        bind_columns(blocks, layout)
+        .withColumn("record", F.explode_outer(in_block))
+        .filter(record.isNotNull() | (problem.isNotNull() & (F.col("block_no") == 0)))
     )
+    return parse_records(records.drop("block_no", "body"), layout)
 
 
-def _bind_columns(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """Read each block's header into ``width`` and ``positions``, or into a ``problem``."""
+def bind_columns(files: DataFrame, layout: Layout) -> DataFrame:
+    """Turn each row's ``header`` into ``width`` and ``positions``, or into a ``problem``."""
     names = delimited.header_names(F.col("header"))
     if layout.trim_headings:
         names = F.transform(names, trim_white_space)
@@ -158,7 +132,7 @@ def _bind_columns(blocks: DataFrame, layout: Layout) -> DataFrame:
         for column, position in layout.positions(headings).items()
     ]
     return computed_once(
-        blocks.withColumn("headings", names),
+        files.withColumn("headings", names),
         width=F.array_size(headings),
         positions=F.struct(*positions),
         problem=F.coalesce(
@@ -166,6 +140,33 @@ def _bind_columns(blocks: DataFrame, layout: Layout) -> DataFrame:
             F.when(F.col("header") == "", "empty_file"),
             F.when(missing != "", F.concat(F.lit("missing_columns: "), missing)),
         ),
+    ).drop("header", "headings")
+
+
+def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """Split each ``record`` into the layout's columns, by what ``bind_columns`` found."""
+    working = ("problem", "width", "positions", "record")
+    identity = [name for name in records.columns if name not in working]
+    fields = F.col("fields")
+    overlong = F.array_size(fields) > F.col("width")
+    problem = F.coalesce("problem", F.when(overlong, "too_many_fields"))
+    quoted = records.withColumn("fields", delimited.split_fields(F.col("record"))).select(
+        *identity,
+        *(
+            F.when(problem.isNull(), F.get(fields, F.col("positions")[column])).alias(column)
+            for column in layout.columns
+        ),
+        problem.alias("problem"),
+        "record",
+    )
+    values = computed_once(
+        quoted,
+        **{column: delimited.unquote(F.col(column)) for column in layout.columns},
+        problem=F.col("problem"),
+        record=F.when(F.col("problem").isNotNull(), F.col("record")),
+    )
+    return values.withColumns(
+        {column: delimited.null_if_missing(F.col(column)) for column in layout.columns}
     )
 
 
