@@ -1,8 +1,6 @@
 """The CNPJ, Brazil's company tax ID: 8 digits of company, 4 of branch and 2 check digits."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,20 +22,24 @@ def company_root(digits: Column) -> Column:
     return F.substring(digits, 1, ROOT_LENGTH)
 
 
-def cnpj_verdict(digits: Column) -> Column:
-    """``ok``, or the first reason why these digits are not a valid tax ID."""
-    values = [F.ascii(F.substring(digits, at + 1, 1)) - ord("0") for at in range(CNPJ_LENGTH)]
-    return (
-        F.when(digits.isNull(), "missing")
-        .when(F.length(digits) != CNPJ_LENGTH, "length")
-        .when(digits == F.repeat(F.substring(digits, 1, 1), CNPJ_LENGTH), "all_equal")
-        .when(values[-2] != _check_digit(values, FIRST_WEIGHTS), "first_digit")
-        .when(values[-1] != _check_digit(values, SECOND_WEIGHTS), "second_digit")
-        .otherwise("ok")
-    )
+def cnpj_verdict(digits: str) -> Column:
+    """``ok``, or the first reason why the column named ``digits`` is not a valid tax ID."""
 
+    def digit(place: int) -> str:
+        return f"(ascii(substring({digits}, {place}, 1)) - ascii('0'))"
 
-def _check_digit(values: Sequence[Column], weights: Sequence[int]) -> Column:
-    """What the weighted sum lacks to a multiple of 11; a lack of 10 is written as 0."""
-    weighted_sum = reduce(operator.add, map(operator.mul, values, weights))
-    return F.pmod(-weighted_sum, F.lit(11)) % 10
+    def is_wrong(weights: Sequence[int]) -> str:
+        """A check digit is what the weighted sum lacks to a multiple of 11, with 0 for 10."""
+        weighted = " + ".join(f"{weight} * {digit(at)}" for at, weight in enumerate(weights, 1))
+        return f"{digit(len(weights) + 1)} != pmod(-({weighted}), 11) % 10"
+
+    return F.expr(f"""
+        CASE
+            WHEN {digits} IS NULL THEN 'missing'
+            WHEN length({digits}) != {CNPJ_LENGTH} THEN 'length'
+            WHEN {digits} = repeat(left({digits}, 1), {CNPJ_LENGTH}) THEN 'all_equal'
+            WHEN {is_wrong(FIRST_WEIGHTS)} THEN 'first_digit'
+            WHEN {is_wrong(SECOND_WEIGHTS)} THEN 'second_digit'
+            ELSE 'ok'
+        END
+    """)

@@ -29,6 +29,7 @@ _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items()})
 # RFC 3986, appendix B. Each part keeps its delimiter, so an absent part is empty text.
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 _URL_PARTS = rf"(?s)\A({_SCHEME})?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+_PLAIN_FOLDER = rf"\A{_SCHEME}//(?:[^./?#][^/?#]*+/)++\z"
 
 
 def raw_hrefs(html: Column) -> Column:
@@ -77,21 +78,21 @@ def link_kind(href: Column) -> Column:
 
 def resolve_url(base: Column, href: Column) -> Column:
     """Make ``href`` absolute by RFC 3986. One with its own scheme stays as it is."""
-    scheme, base_host, base_path, base_query, _ = _url_parts(base)
+    scheme, base_host, base_path, _, _ = _url_parts(base)
     _, host, path, query, fragment = _url_parts(href)
-
-    folder = F.when((base_host != "") & (base_path == ""), "/").otherwise(
+    folder = F.when((base_path == "") & (base_host != ""), "/").otherwise(
         F.regexp_extract(base_path, r"(?s)\A.*/", 0)
     )
-    merged = F.when((host != "") | path.startswith("/"), path).otherwise(F.concat(folder, path))
-    same_page = F.concat(scheme, base_host, base_path, _or_else(query, base_query), fragment)
-    other_page = F.concat(
-        scheme, _or_else(host, base_host), _without_dot_segments(merged), query, fragment
-    )
+    merged = F.when(href.startswith("/"), path).otherwise(F.concat(folder, path))
+    authority = F.when(href.startswith("//"), host).otherwise(base_host)
+    # Most links name an entry of the folder that lists them, and need no taking apart.
+    in_same_folder = base.rlike(_PLAIN_FOLDER) & ~href.rlike(r"\A[./]|/\.")
     return (
         F.when(href.rlike(rf"\A{_SCHEME}"), href)
-        .when((host == "") & (path == ""), same_page)
-        .otherwise(other_page)
+        .when(href.startswith("#"), F.concat(without_fragment(base), href))
+        .when(href.startswith("?"), F.concat(F.regexp_extract(base, r"\A[^?#]*", 0), href))
+        .when(in_same_folder, F.concat(base, href))
+        .otherwise(F.concat(scheme, authority, _without_dot_segments(merged), query, fragment))
     )
 
 
@@ -103,10 +104,6 @@ def _url_parts(url: Column) -> list[Column]:
     return [F.regexp_extract(url, _URL_PARTS, group) for group in range(1, 6)]
 
 
-def _or_else(text: Column, fallback: Column) -> Column:
-    return F.when(text != "", text).otherwise(fallback)
-
-
 def _without_dot_segments(path: Column) -> Column:
     def follow(walked: Column, segment: Column) -> Column:
         return (

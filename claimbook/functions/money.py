@@ -12,13 +12,15 @@ def parse_amount(text: Column, thousands_separators: bool = False) -> Column:
 
     ``1.234,56`` is unreadable unless ``thousands_separators`` is set.
     """
+    if thousands_separators:
+        text = F.when(text.contains(","), F.replace(text, F.lit("."))).otherwise(text)
     number = F.replace(text, F.lit(","), F.lit("."))
-    ungrouped = F.translate(text, ",.", ".") if thousands_separators else F.lit(None)
     # An extreme exponent would stall or crash the decimal cast, so its size is judged first.
     size = F.abs(number.try_cast("double"))
     scientific = F.when(size < 1e-3, "0").when(size < 1e17, number)
+    # A failed cast costs an exception, so the commonest unreadable form is ruled out beforehand.
     return (
-        F.when(text.contains(".") & text.contains(","), ungrouped)
+        F.when(text.contains(".") & text.contains(","), None)
         .when(text.contains("E") | text.contains("e"), scientific)
         .otherwise(number)
         .try_cast(MONEY)

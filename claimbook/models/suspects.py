@@ -3,10 +3,10 @@
 An account's balance is modelled, in logarithms, as the insurer's usual level for that account plus
 a seasonal step shared by all accounts of its class. Both are medians, so the wrong filings that are
 being looked for do not bend them. What the model leaves unexplained is summed up per filing in a
-few signs, and a filing scores by how rare its signs are among all filings.
+few signs, and a filing scores by how far its signs exceed their ordinary size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, money_sum
@@ -23,13 +23,16 @@ MIN_HISTORY = 3
 SIGNS = {
     "level_shift": 0.1,
     "account_spike": 0.1,
-    "missing_accounts": 0.05,
-    "unreadable_amounts": 0.05,
+    "missing_accounts": 0.1,
+    "unreadable_amounts": 0.1,
     "repeated_accounts": 0.05,
 }
 
+# Logarithms are kept as whole hundredths. Their sums are then exact in any order, and a median or
+# a set of them holds a few thousand distinct values at most.
+_GRID = 100
 _ACCOUNT = ("reg_ans", "cd_conta")
-_SEASON = ("account_class", "trimestre")
+_QUARTERS = (1, 2, 3, 4)
 
 
 def suspect_filings(ledger: DataFrame) -> DataFrame:
@@ -39,19 +42,23 @@ def suspect_filings(ledger: DataFrame) -> DataFrame:
     ``account_spike`` that by which its worst account is off beyond that. The other signs are
     shares of the filing's usual accounts or of its lines.
     """
-    signs = checkpointed(_filing_signs(_residuals(checkpointed(_account_balances(ledger)))))
-    typical = signs.agg(*(_median(F.abs(sign)) for sign in SIGNS)).first()
-    strengths = {
+    accounts = checkpointed(_account_balances(ledger))
+    compared = lookup_join(accounts, _expected_levels(accounts), _ACCOUNT, "left")
+    residual = F.col("level") - F.element_at("expected", F.col("trimestre"))
+    signs = checkpointed(_filing_signs(compared.withColumn("residual", residual)))
+
+    ordinary = signs.agg(*(F.median(F.round(F.abs(sign), 2)) for sign in SIGNS)).first()
+    sizes = {
         sign: F.abs(sign) / max(noise, 2 * (usual or 0))
-        for (sign, noise), usual in zip(SIGNS.items(), typical)
+        for (sign, noise), usual in zip(SIGNS.items(), ordinary)
     }
     strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(sign).alias("sign")) for sign, size in strengths.items())
+        *(F.struct(size.alias("size"), F.lit(sign).alias("sign")) for sign, size in sizes.items())
     )
     scored = signs.withColumns(
         {
-            "score": F.round(F.sqrt(sum(size * size for size in strengths.values())), 4),
-            "reason": F.when(strongest["size"] > 1, strongest["sign"]).otherwise("none"),
+            "score": F.round(F.sqrt(sum(size * size for size in sizes.values())), 4),
+            "reason": F.when(strongest["size"] > 2, strongest["sign"]).otherwise("none"),
         }
     )
     ranked = number_rows(scored, [F.desc("score"), *FILING], "place")
@@ -59,7 +66,7 @@ def suspect_filings(ledger: DataFrame) -> DataFrame:
 
 
 def _account_balances(ledger: DataFrame) -> DataFrame:
-    """One row per filing and account, with the logarithm of its largest balance."""
+    """One row per filing and account; ``level`` is the logarithm of its largest balance."""
     balance = F.col("balance")
     claim = floor_at_zero(F.when(DEFAULT_RULES.is_claim(), balance))
     return (
@@ -67,53 +74,66 @@ def _account_balances(ledger: DataFrame) -> DataFrame:
         .withColumn("balance", DEFAULT_RULES.balance())
         .groupBy(*FILING, "cd_conta")
         .agg(
-            F.ln(F.max(F.abs(balance))).alias("level"),
+            F.rint(F.ln(F.max(F.abs(balance))) * _GRID).cast("int").alias("level"),
             F.count("*").alias("lines"),
             F.count_if(balance.isNull()).alias("unreadable"),
-            F.sum(claim).alias("valor_despesas"),
+            money_sum(claim).alias("valor_despesas"),
         )
-        .withColumn("account_class", F.regexp_extract("cd_conta", r"\A\d", 0))
     )
 
 
-def _residuals(accounts: DataFrame) -> DataFrame:
-    """Add each balance's ``residual``, and whether it belongs to one of the ``usual`` accounts."""
-    # Ten account classes times four quarters, at most.
-    adjusted = accounts.join(F.broadcast(_seasonal_steps(accounts)), list(_SEASON), "left")
-    adjusted = adjusted.withColumn("level", F.col("level") - F.zeroifnull("step"))
-    habits = adjusted.groupBy(*_ACCOUNT).agg(
-        F.when(F.count("level") >= MIN_HISTORY, _median(F.col("level"))).alias("usual_level")
+def _expected_levels(accounts: DataFrame) -> DataFrame:
+    """The level ``expected`` in each quarter of the year, for accounts with enough history."""
+    history = F.col("history")
+    histories = checkpointed(
+        accounts.dropna(subset=["cd_conta", "level"])
+        .groupBy(*_ACCOUNT)
+        .agg(F.collect_set(F.struct("ano", "trimestre", "level")).alias("history"))
+        .filter(F.array_size(history) >= MIN_HISTORY)
+        .withColumn("account_class", F.regexp_extract("cd_conta", r"\A\d", 0))
+    )
+    steps = F.coalesce("steps", F.lit([0.0] * len(_QUARTERS)))
+    levels = F.col("levels")
+    adjusted = F.transform(history, lambda seen: seen["level"] - steps[seen["trimestre"] - 1])
+    middle = F.shiftright(F.array_size(levels), 1)
+    # One row of steps per leading digit.
+    return (
+        histories.join(F.broadcast(_seasonal_steps(histories)), "account_class", "left")
+        .withColumn("levels", F.sort_array(adjusted))
+        .withColumn("usual", (levels[middle] + F.reverse(levels)[middle]) / 2)
+        .select(*_ACCOUNT, F.transform(steps, lambda step: F.col("usual") + step).alias("expected"))
     )
-    compared = lookup_join(adjusted, habits.dropna(), _ACCOUNT, "left")
-    return compared.withColumn("residual", F.col("level") - F.col("usual_level"))
 
 
-def _seasonal_steps(accounts: DataFrame) -> DataFrame:
-    """How far each quarter lies from the mean of all four, in accounts that have all four."""
-    quarters = range(1, 5)
-    levels = [F.avg(F.when(F.col("trimestre") == quarter, F.col("level"))) for quarter in quarters]
-    steps = F.array(*(level - sum(levels) / len(levels) for level in levels))
+def _seasonal_steps(histories: DataFrame) -> DataFrame:
+    """Per class, how far each quarter lies from the mean of all four, in accounts that have all."""
+    levels = [F.avg(F.when(F.col("trimestre") == quarter, F.col("level"))) for quarter in _QUARTERS]
+    steps = [F.rint(level - sum(levels) / len(levels)) for level in levels]
     return (
-        accounts.groupBy(*_ACCOUNT, "account_class")
-        .agg(steps.alias("steps"))
-        .select("account_class", F.posexplode("steps").alias("at", "step"))
-        .groupBy("account_class", (F.col("at") + 1).alias("trimestre"))
-        .agg(_median(F.col("step")).alias("step"))
+        histories.select(*_ACCOUNT, "account_class", F.inline("history"))
+        .groupBy(*_ACCOUNT, "account_class")
+        .agg(F.array(*steps).alias("steps"))
+        .groupBy("account_class")
+        .agg(F.array(*(F.zeroifnull(F.median(F.get("steps", at))) for at in range(4))).alias("steps"))
     )
 
 
 def _filing_signs(residuals: DataFrame) -> DataFrame:
-    shift, lines = _median(F.col("residual")), F.sum("lines")
-    spike = F.greatest(F.max("residual") - shift, shift - F.min("residual"))
+    lowest, highest, known = F.min("residual"), F.max("residual"), F.count("residual")
+    # Leaving out the two extremes keeps one wrong account from passing for a shift of them all.
+    shift = F.when(known > 2, (F.sum("residual") - lowest - highest) / (known - 2)).otherwise(
+        F.avg("residual")
+    )
+    spike = F.greatest(highest - shift, shift - lowest)
     repeats = F.sum(F.when(F.col("cd_conta").isNotNull(), F.col("lines") - 1))
     filings = checkpointed(
         residuals.groupBy(*FILING).agg(
             money_sum("valor_despesas").alias("valor_despesas"),
             F.count("cd_conta").alias("accounts"),
-            F.zeroifnull(shift).alias("level_shift"),
-            F.round(F.zeroifnull(spike), 2).alias("account_spike"),
-            (F.sum("unreadable") / lines).alias("unreadable_amounts"),
-            (F.zeroifnull(repeats) / lines).alias("repeated_accounts"),
+            (F.zeroifnull(shift) / _GRID).alias("level_shift"),
+            (F.zeroifnull(spike) / _GRID).alias("account_spike"),
+            (F.sum("unreadable") / F.sum("lines")).alias("unreadable_amounts"),
+            (F.zeroifnull(repeats) / F.sum("lines")).alias("repeated_accounts"),
         )
     )
     usual = filings.groupBy("reg_ans").agg(
@@ -123,8 +143,3 @@ def _filing_signs(residuals: DataFrame) -> DataFrame:
     return lookup_join(filings, usual, ["reg_ans"]).withColumn(
         "missing_accounts", F.greatest(missing, F.lit(0.0))
     )
-
-
-def _median(value: Column) -> Column:
-    """Aggregate: the exact median of values rounded to a grid, which bounds its memory."""
-    return F.median(F.rint(value * 100)) / 100

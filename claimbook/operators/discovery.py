@@ -14,7 +14,7 @@ from claimbook.functions.links import (
     resolve_url,
     without_fragment,
 )
-from claimbook.operators.evaluation import computed_once
+from claimbook.operators.evaluation import across_idle_cores, computed_once, spread
 from claimbook.operators.joins import Lookup, lookup_join
 from claimbook.operators.numbering import number_rows, top_rows_per_group
 from claimbook.workspace import checkpointed
@@ -23,9 +23,13 @@ LATEST_ARCHIVES = 3
 _MANIFEST_COLUMNS = ("portal_id", "place", "file_url", "file_name", "ano", "quarter_folder")
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """One row per anchor: ``page_url``, ``link_no`` in document order, ``href`` and ``kind``."""
+def page_links(pages: DataFrame, width: int | None = None) -> DataFrame:
+    """One row per anchor: ``page_url``, ``link_no`` in document order, ``href`` and ``kind``.
+
+    With a ``width`` the links are dealt out to so many tasks, ahead of costly work on each.
+    """
     anchors = pages.select("page_url", F.posexplode(raw_hrefs(F.col("html"))).alias("at", "href"))
+    anchors = spread(anchors, width, "page_url", "at")
     return computed_once(anchors, href=decode_entities(F.col("href"))).select(
         "page_url",
         (F.col("at") + 1).alias("link_no"),
@@ -133,7 +137,8 @@ def latest_archives(listed: DataFrame, latest: int = LATEST_ARCHIVES) -> DataFra
 
 def reachable_archives(portals: DataFrame, links: DataFrame) -> DataFrame:
     """The archives below each portal's start address at any depth, with their least depth."""
-    edges = checkpointed(absolute_links(links).select("page_url", "target").distinct())
+    resolved = absolute_links(across_idle_cores(links, "page_url", "link_no"))
+    edges = checkpointed(resolved.select("page_url", "target").distinct())
     is_archive = has_extension(F.col("target"), "zip")
     # Only a page that has links of its own leads anywhere.
     linking_pages = edges.select(F.col("page_url").alias("target")).distinct()

@@ -28,3 +28,8 @@ def idle_cores_width(scan: DataFrame) -> int | None:
 def spread(rows: DataFrame, width: int | None, *keys: str) -> DataFrame:
     """Deal rows out to ``width`` tasks by ``keys``; leave them in place without a width."""
     return rows.repartition(width, *keys) if width else rows
+
+
+def across_idle_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small ``scan`` out to all cores, ahead of a step that multiplies its size."""
+    return spread(scan, idle_cores_width(scan), *keys)

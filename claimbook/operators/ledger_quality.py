@@ -93,14 +93,18 @@ def inflation_by_copies(ledger: DataFrame) -> DataFrame:
 def totals_without_subtotals(ledger: DataFrame) -> DataFrame:
     """Quarterly totals with and without the accounts that have sub-accounts in the same filing.
 
-    Each line also announces itself under every prefix of its code. Grouping by code then shows
+    Each line also announces itself under the prefixes of its code. Grouping by code then shows
     which accounts have descendants, without comparing a filing's accounts in pairs or in one task.
     """
-    lines = kept_lines(ledger).fillna({"cd_conta": ""})
-    length = F.length("cd_conta")
-    own, is_parent = F.col("depth") == length, F.col("is_parent")
+    coded = ledger.fillna({"cd_conta": ""})
+    length, depth = F.length("cd_conta"), F.col("depth")
+    # A chart of accounts has only a few levels, and no other prefix can be a code.
+    levels = F.lit(coded.agg(F.collect_set(length)).first()[0]).cast("array<int>")
+    own, is_parent = depth == length, F.col("is_parent")
     accounts = (
-        lines.withColumn("depth", F.explode(F.sequence(F.least(length, F.lit(1)), length)))
+        kept_lines(coded)
+        .withColumn("depth", F.explode(levels))
+        .filter(own | depth.between(1, length))
         .groupBy(*INSURER_QUARTER, "source_file", F.left("cd_conta", "depth"))
         .agg(
             F.sum(F.when(own, F.col("valor_despesas"))).alias("valor_despesas"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import quotient
+from claimbook.operators.evaluation import across_idle_cores
 from claimbook.operators.joins import lookup_join
 from claimbook.workspace import checkpointed
 
@@ -34,7 +35,8 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     )
     zero_or_one = F.explode(F.lit([0, 1]))
     pending = (
-        numbered.withColumn("extra_1", zero_or_one)
+        across_idle_cores(numbered, "id")
+        .withColumn("extra_1", zero_or_one)
         .withColumn("extra_2", zero_or_one)
         .withColumns({"block_1": F.lit(0), "block_2": F.lit(0)})
     )

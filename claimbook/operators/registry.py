@@ -1,6 +1,6 @@
 """The insurer registry: name repair, tax ID validation and one name per company."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.cnpj import cnpj_verdict, digits_only
@@ -37,7 +37,7 @@ def name_repairs(registry: DataFrame) -> DataFrame:
 def with_cnpj_check(entries: DataFrame) -> DataFrame:
     """Add the ``digits`` of ``cnpj``, the ``verdict`` on them and ``cnpj_valido``."""
     digits = entries.withColumn("digits", digits_only(F.col("cnpj")))
-    judged = computed_once(digits, verdict=cnpj_verdict(F.col("digits")))
+    judged = computed_once(digits, verdict=cnpj_verdict("digits"))
     return judged.withColumn("cnpj_valido", F.col("verdict") == "ok")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.money import from_cents, money_sum, quotient, rounded_mean, to_cents
+from claimbook.functions.money import from_cents, money_sum, rounded_mean
 from claimbook.functions.periods import PERIOD, period_at, quarter_index
 from claimbook.operators.numbering import rank_descending
 from claimbook.operators.registry import with_cnpj_check
@@ -14,6 +14,8 @@ REPORT_KEY = ("razao_social", "uf")
 REPORT_FIGURES = ("total_despesas", "media_trimestral", "desvio_padrao")
 WINDOW_QUARTERS = 3
 
+_WHOLE = "decimal(19,0)"
+
 
 def checked_entries(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What the report needs of each registry entry, under the ledger's name for the key."""
@@ -52,14 +54,14 @@ def expense_report(totals: DataFrame, entries: DataFrame, by: Sequence[str] = ()
 
 def summarize(observed: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
     """Sum, mean and sample deviation of ``valor_despesas``, each exact to the half-up cent."""
-    cents = _wide(to_cents(F.col("valor_despesas")))
+    cents = (F.col("valor_despesas") * 100).cast(_WHOLE)
     moments = observed.groupBy(*keys).agg(
         money_sum("valor_despesas").alias("total_despesas"),
-        F.count("*").alias("_count"),
-        F.sum(cents * cents).alias("_squares"),
+        F.count("*").alias("n"),
+        F.sum(cents * cents).alias("squares"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    mean = rounded_mean(F.col("total_despesas"), F.col("_count"))
+    mean = rounded_mean(F.col("total_despesas"), F.col("n"))
     figures = _with_deviation(moments).withColumn("media_trimestral", mean)
     return figures.select(*keys, *REPORT_FIGURES, *extra)
 
@@ -70,29 +72,21 @@ def _with_deviation(moments: DataFrame) -> DataFrame:
     ``stddev_samp`` works in doubles: its last digits depend on the order of the rows, which
     decides the rounding when a deviation falls on half a cent, as that of (x, 0, 0, 0) can.
     """
-    count, total = F.col("_count"), to_cents(F.col("total_despesas"))
-    freedom = _wide(F.greatest(count - 1, F.lit(1)))
-    # Four times the sum of squared deviations, rounded down. Splitting the mean into a whole part
-    # and a remainder keeps every product within 38 digits.
-    whole, rest = _wide(quotient(total, count)), _wide(total % count)
-    fractional = quotient(rest * rest * 4 + (count - 1), count)
-    scatter = (F.col("_squares") - whole * (_wide(total) + rest)) * 4 - fractional
-
-    root = F.col("_root")
-    estimate = F.floor(F.sqrt(F.col("_scatter").cast("double") / freedom / 4))
-    excess = F.col("_scatter") - _wide(root * 2) * _wide(root * 2) * freedom
-    corrected = root + F.floor(excess.cast("double") / freedom / 4 / (root * 2 + 1))
-    past_half = F.col("_scatter") >= _wide(root * 2 + 1) * _wide(root * 2 + 1) * freedom
-    return (
-        moments.withColumn("_scatter", scatter)
-        .withColumn("_root", estimate)
-        .withColumn("_root", corrected)
-        .withColumn("desvio_padrao", from_cents(root + past_half.cast("int")))
+    steps = moments.selectExpr(
+        "*",
+        f"(total_despesas * 100)::{_WHOLE} AS total",
+        "greatest(n - 1, 1) AS freedom",
+        "total % n AS rest",
+        # Four times the sum of squared deviations, rounded down. Splitting the mean into a whole
+        # part and a rest keeps every product within 38 digits.
+        "4 * (squares - (total div n) * (total + rest)) - (4 * rest * rest + n - 1) div n AS spread",
+        # The deviation rounded down: estimated in doubles, then corrected by the exact excess.
+        "floor(sqrt(spread::double / freedom / 4)) AS guess",
+        f"spread - guess::{_WHOLE} * guess * freedom * 4 AS excess",
+        "guess + floor(excess::double / freedom / 4 / (2 * guess + 1)) AS root",
+        f"root + int(spread >= (2 * root + 1)::{_WHOLE} * (2 * root + 1) * freedom) AS rounded",
     )
-
-
-def _wide(number: Column) -> Column:
-    return number.cast("decimal(19,0)")
+    return steps.select(*moments.columns, from_cents(F.col("rounded")).alias("desvio_padrao"))
 
 
 def latest_quarters(totals: DataFrame, quarters: int = WINDOW_QUARTERS) -> DataFrame:

@@ -70,7 +70,7 @@ def answer_searches(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     )
     pages = searches.filter(valid).select(*page).distinct()
 
-    matches = match_terms(pages, checkpointed(_searchable(insurers, fold_ascii_case)))
+    matches = match_terms(pages, _searchable(insurers, fold_ascii_case))
     ordered = number_rows(
         matches.select("term", *INSURER_COLUMNS), ["term", *_listing_order()], "position"
     )
@@ -108,7 +108,6 @@ def search_documents(answers: DataFrame) -> DataFrame:
 
 def accent_insensitive_reach(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     """Per search term, the insurers it finds now and would find regardless of accents and case."""
-    insurers = checkpointed(insurers)
     busca = F.col("busca")
     terms = checkpointed(
         _route(requests, "search")

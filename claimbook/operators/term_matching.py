@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.search_terms import is_plain, literal_runs, term_regex
+from claimbook.operators.evaluation import across_idle_cores
 from claimbook.operators.joins import lookup_join
 from claimbook.workspace import checkpointed
 
@@ -32,8 +33,8 @@ def match_terms(terms: DataFrame, insurers: DataFrame) -> DataFrame:
     """One row per distinct ``term`` and insurer that it finds, with all the insurer's columns.
 
     ``insurers`` has a unique ``registro_ans``, and ``name`` and ``tax_id`` folded like the terms.
-    It is read twice.
     """
+    insurers = checkpointed(insurers)
     options = checkpointed(_term_fragments(terms.select("term").distinct()))
     sizes = options.agg(F.collect_set(F.length("fragment"))).first()[0]
     wanted = options.select("fragment").distinct()
@@ -80,7 +81,8 @@ def _insurer_fragments(insurers: DataFrame, sizes: list[int]) -> DataFrame:
     size = F.col("size")
     last_start = F.when(size == 0, 1).otherwise(F.length("text") - size + 1)
     return (
-        insurers.select("registro_ans", F.concat_ws("\n", "name", "tax_id").alias("text"))
+        across_idle_cores(insurers, "registro_ans")
+        .select("registro_ans", F.concat_ws("\n", "name", "tax_id").alias("text"))
         .withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
         .filter(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import discovery
+from claimbook.operators.evaluation import idle_cores_width
 from claimbook.plans.landed import Landed
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace
@@ -18,7 +19,8 @@ def resolve_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     pages = landed.table("listing_pages")
     downloads = landed.table("filing_archives"), landed.table("registry_files")
-    return discovery.mark_downloaded(discovery.page_links(pages), pages, *downloads)
+    links = discovery.page_links(pages, idle_cores_width(pages))
+    return discovery.mark_downloaded(links, pages, *downloads)
 
 
 def find_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:

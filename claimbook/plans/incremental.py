@@ -14,7 +14,7 @@ from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, snapshots
 from claimbook.operators.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.stored import Changes, Journal, StoredTable
+from claimbook.sources.stored import Changes, Journal, StoredTable, batch_table
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace, checkpointed
 
@@ -62,9 +62,7 @@ def _merge_new_files(
     rows with the stored ones of the same quarters; other quarters are left untouched.
     """
     journal = Journal(table.workspace, table)
-    file_log = StoredTable(
-        table.workspace, "merged_files", "source_file string, batch_no int", ["batch_no"]
-    )
+    file_log = batch_table(table.workspace, "merged_files", "source_file string")
     # The log is written ahead of its batch, and counts only once that batch is applied.
     merged = file_log.read().filter(F.col("batch_no") < len(journal.applied))
     unmerged = deliveries.delivered_files(ledger).join(merged, "source_file", "left_anti")

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import ingestion
 from claimbook.operators.discovery import LATEST_ARCHIVES, latest_archives
-from claimbook.operators.evaluation import idle_cores_width, spread
+from claimbook.operators.evaluation import across_idle_cores, idle_cores_width
 from claimbook.operators.joins import lookup_join
 from claimbook.plans.landed import Landed
 from claimbook.sources.archives import MEMBER, member_listing, unpack
+from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.raw_folder import write_raw_folders
+from claimbook.sources.stored import batch_table
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace, checkpointed
 
@@ -23,7 +25,7 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     workspace = Workspace.open(spark, output_dir)
     archives = read_table(spark, data_dir, "filing_archives")
-    blocks = unpack(spread(archives, idle_cores_width(archives), "file_url"))
+    blocks = unpack(across_idle_cores(archives, "file_url"))
     listing = member_listing(workspace.save("members", blocks))
     readable = F.col("error").isNull()
     workspace.save("unreadable_archives", listing.filter(~readable).select("file_url", "error"))
@@ -80,19 +82,31 @@ def backfill_all_archives(
 ) -> DataFrame:
     """Consolidate every portal's whole archive history, counting a republished file once.
 
-    The costly step, unpacking and parsing, is stored as ``member_totals``; a run restarted with
-    the same ``output_dir`` goes on from there. The result is the table ``totals``, by quarter.
+    Each archive is unpacked and parsed once, into ``member_totals``. A later run with the same
+    ``output_dir`` does that only for archives it lacks. The result is ``totals``, by quarter;
+    what could not be read is in ``rejected`` and ``absent_archives``.
     """
     landed, workspace = Landed(spark, data_dir), Workspace.open(spark, output_dir)
+    archives = landed.table("filing_archives")
     listed = checkpointed(landed.listed_archives().select("portal_id", "file_url").distinct())
-    if not workspace.exists("finished/member_totals"):
-        archives = landed.table("filing_archives")
-        blocks = ingestion.unpack_chosen(listed, archives)
-        totals, rejected = ingestion.member_totals(blocks, idle_cores_width(archives))
-        workspace.save("member_totals", totals)
-        workspace.save("rejected", rejected)
-        workspace.save("absent_archives", listed.join(archives, "file_url", "left_anti"))
-        workspace.touch("finished/member_totals")
-    by_member = workspace.load("member_totals")
+    workspace.save("absent_archives", listed.join(archives, "file_url", "left_anti"))
+    by_member = _consolidate_new_archives(listed, archives, workspace)
     totals = ingestion.portal_totals(ingestion.distinct_contents(listed, by_member), by_member)
     return workspace.save("totals", totals, partition_by=PERIOD)
+
+
+def _consolidate_new_archives(
+    listed: DataFrame, archives: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Add the listed archives that have no stored totals yet, and return all stored totals."""
+    member = "file_url string, member_name string"
+    stored = batch_table(workspace, "member_totals", f"{member}, sha256 string, {CONSOLIDATED_SCHEMA}")
+    # A batch counts once it is marked; one that a stop cut short is written again.
+    batch_no = len(workspace.entries("finished"))
+    known = stored.read().filter(F.col("batch_no") < batch_no).select("file_url").distinct()
+    blocks = ingestion.unpack_chosen(listed.join(known, "file_url", "left_anti"), archives)
+    totals, rejected = ingestion.member_totals(blocks, idle_cores_width(archives))
+    stored.append_batch(totals, batch_no)
+    batch_table(workspace, "rejected", rejected.schema.toDDL()).append_batch(rejected, batch_no)
+    workspace.touch(f"finished/{batch_no}")
+    return stored.read()

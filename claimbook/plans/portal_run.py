@@ -1,7 +1,6 @@
 """The whole run for every portal, from directory pages to published statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook.operators import ingestion, limits
 from claimbook.operators.discovery import LATEST_ARCHIVES, locate_registries

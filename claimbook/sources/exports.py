@@ -41,9 +41,15 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Null is written as nothing and empty text as "". The reader keeps them apart only if its word
-# for null is something else; this one is made of Unicode noncharacters.
-_UNUSED_NULL_WORD = "\ufdd0null\ufdd1"
+_READ_OPTIONS = {
+    "mode": "FAILFAST",
+    "multiLine": True,
+    # Null is written as nothing and empty text as "". The reader keeps them apart only if its word
+    # for null is something else; this one is made of Unicode noncharacters.
+    "nullValue": "\ufdd0null\ufdd1",
+    # Left at its default, this would drop U+0000 from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(
@@ -61,8 +67,7 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export by column position; a damaged record fails the job."""
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_WORD, mode="FAILFAST")
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, **_READ_OPTIONS).csv(path)
 
 
 def export_consolidated(totals: DataFrame, workspace: Workspace) -> DataFrame:

@@ -62,6 +62,11 @@ class StoredTable:
         writer.partitionBy(*self.partition_by).parquet(self.workspace.path(self.name))
 
 
+def batch_table(workspace: Workspace, name: str, schema: str, *partition_by: str) -> StoredTable:
+    """A table that only grows, through ``append_batch``."""
+    return StoredTable(workspace, name, f"{schema}, batch_no bigint", [*partition_by, "batch_no"])
+
+
 Changes = Mapping[StoredTable, DataFrame]
 
 

@@ -9,7 +9,7 @@ from claimbook.operators.evaluation import idle_cores_width, spread
 from claimbook.sources import csv_files
 from claimbook.sources.archives import unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.stored import StoredTable
+from claimbook.sources.stored import batch_table
 from claimbook.streaming.runner import UNTIL_CAUGHT_UP, Pace
 from claimbook.workspace import Workspace, checkpointed
 
@@ -24,14 +24,14 @@ def stream_ledger_files(
     Kept lines go to ``claim_lines``, by quarter; rejected files and records to ``rejected``.
     """
     workspace = Workspace.open(spark, output_dir)
-    lines = _appended(
+    lines = batch_table(
         workspace,
         "claim_lines",
         f"file_path string, descricao string, {CONSOLIDATED_SCHEMA}",
         *PERIOD,
     )
-    rejected = _appended(workspace, "rejected", f"file_path string, {_REASON}")
-    load_log = _appended(
+    rejected = batch_table(workspace, "rejected", f"file_path string, {_REASON}")
+    load_log = batch_table(
         workspace,
         "load_log",
         "file_path string, outcome string, records bigint, rejected_records bigint, "
@@ -56,8 +56,8 @@ def stream_archive_expenses(
     Unreadable archives and rejected members and records go to ``rejected``.
     """
     workspace = Workspace.open(spark, output_dir)
-    totals = _appended(workspace, "archive_totals", f"file_url string, {CONSOLIDATED_SCHEMA}")
-    rejected = _appended(
+    totals = batch_table(workspace, "archive_totals", f"file_url string, {CONSOLIDATED_SCHEMA}")
+    rejected = batch_table(
         workspace, "rejected", f"file_url string, member_name string, {_REASON}, copies bigint"
     )
 
@@ -70,7 +70,3 @@ def stream_archive_expenses(
 
     pace.run(pace.follow(spark, data_dir, "filing_archives"), workspace, store)
     return totals.read().drop("batch_no")
-
-
-def _appended(workspace: Workspace, name: str, schema: str, *partition_by: str) -> StoredTable:
-    return StoredTable(workspace, name, f"{schema}, batch_no bigint", [*partition_by, "batch_no"])

@@ -11,7 +11,6 @@ from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, report
 from claimbook.operators.claims import (
     DEFAULT_RULES,
-    INSURER_QUARTER,
     LINE_IDENTITY,
     consolidate,
     kept_lines,
@@ -20,7 +19,7 @@ from claimbook.operators.claims import (
 from claimbook.operators.joins import Lookup
 from claimbook.operators.registry import repaired_entries
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.stored import Changes, Journal, StoredTable
+from claimbook.sources.stored import Changes, StoredTable, batch_table
 from claimbook.sources.tables import read_table
 from claimbook.streaming.runner import UNTIL_CAUGHT_UP, Pace
 from claimbook.workspace import Workspace, checkpointed
@@ -51,13 +50,8 @@ def stream_distinct_lines(
     """
     workspace = Workspace.open(spark, output_dir)
     totals = StoredTable(workspace, "quarterly_totals", _COUNTED_TOTALS, PERIOD)
-    seen = StoredTable(
-        workspace,
-        "distinct_lines",
-        f"{CONSOLIDATED_SCHEMA}, cd_conta string, descricao string, vl_saldo_final string, "
-        "batch_no bigint",
-        [*PERIOD, "batch_no"],
-    )
+    texts = "cd_conta string, descricao string, vl_saldo_final string"
+    seen = batch_table(workspace, "distinct_lines", f"{CONSOLIDATED_SCHEMA}, {texts}", *PERIOD)
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         offered = kept_lines(lines).select(*LINE_IDENTITY)

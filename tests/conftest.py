@@ -3,29 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from claimbook.session import build_session
-from tests.support import AS_IF_LARGE, Landing, session_settings
+from tests.support import AS_IF_LARGE, Landing, session_settings, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "claimbook-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # Many tiny jobs: start-up and code generation cost more than the rows do.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
+    session = start_session(tmp_path_factory.mktemp("warehouse"))
     yield session
     session.stop()
 

@@ -13,7 +13,7 @@ from tests.support import assert_rows, run_sql
 
 def select(data_dir, source: str, query: str) -> list[tuple]:
     """Run ``query`` with the named statement available as ``source``."""
-    return run_sql(data_dir, f"WITH source AS ({statement(source)}) {query}").fetchall()
+    return run_sql(data_dir, f"WITH source AS ({statement(source)}) {query}")[1]
 
 
 def approx_quarter_coverage(rows, data_dir):
@@ -105,12 +105,12 @@ def score_suspect_filings(rows, data_dir):
 
 
 def resolve_insurer_identities(rows, data_dir):
-    keys = run_sql(
+    _, keys = run_sql(
         data_dir,
         """SELECT reg_ans FROM ledger_lines UNION SELECT registro_operadora FROM insurer_registry
            UNION SELECT registro_operadora FROM registry_snapshots EXCEPT SELECT NULL""",
     )
-    assert_rows([row[:1] for row in rows], keys.fetchall())
+    assert_rows([row[:1] for row in rows], keys)
     companies = defaultdict(list)
     for row in rows:
         companies[row.company_id].append(row)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimbook.session import build_session
 from claimbook.sources.tables import SCHEMAS
-from claimbook.statements import statement
 
 # Plan as for large tables: nothing fits a broadcast, and shuffles keep their partitions.
 AS_IF_LARGE = {
@@ -27,6 +27,27 @@ AS_IF_LARGE = {
 }
 
 
+def start_session(warehouse_dir: Path) -> SparkSession:
+    session = build_session(
+        "claimbook-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(warehouse_dir),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            # Many tiny jobs: start-up and code generation cost more than the rows do.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
@@ -106,13 +127,15 @@ def table_rows(data_dir, table: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
 
 
-def run_sql(data_dir, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run DuckDB SQL over the tables of a data folder; absent ones are empty."""
-    database = duckdb.connect()
-    for table, schema in SCHEMAS.items():
-        path = Path(data_dir) / f"{table}.parquet"
-        database.register(table, pq.read_table(path) if path.exists() else arrow_table(schema, []))
-    return database.execute(sql)
+def run_sql(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of DuckDB SQL over the tables of a data folder; absent ones are empty."""
+    with duckdb.connect() as database:
+        for table, schema in SCHEMAS.items():
+            path = Path(data_dir) / f"{table}.parquet"
+            rows = pq.read_table(path) if path.exists() else arrow_table(schema, [])
+            database.register(table, rows)
+        result = database.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
 
 
 def comparable(value):
@@ -132,12 +155,6 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def assert_matches_statement(result: DataFrame, data_dir, name: str) -> None:
-    expected = run_sql(data_dir, statement(name))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in settings}

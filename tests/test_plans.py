@@ -63,9 +63,14 @@ def test_a_top_k_per_group_is_trimmed_before_its_shuffle(spark, landed, plan_of)
         assert re.search(r"row_number\(\), \d, Partial", plan_of(rows))
 
 
-def test_variants_of_consolidation_scan_the_ledger_once(spark, landed, plan_of):
-    for job in (consolidation.consolidate_local_formats, consolidation.leaf_account_expenses):
-        assert plan_of(job(spark, landed.data_dir)).count("ReadSchema") == 1
+def test_both_number_formats_are_consolidated_from_one_scan(spark, landed, plan_of):
+    plan = plan_of(consolidation.consolidate_local_formats(spark, landed.data_dir))
+    assert plan.count("ReadSchema") == 1
+
+
+def test_subtotals_are_found_without_pairing_or_gathering_accounts(spark, landed, plan_of):
+    plan = plan_of(consolidation.leaf_account_expenses(spark, landed.data_dir))
+    assert not re.search("Join|Window|collect_", plan)
 
 
 def test_a_merge_opens_only_the_quarters_it_touches(spark, output, plan_of):

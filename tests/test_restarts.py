@@ -1,20 +1,21 @@
 """Incremental, streaming and staged jobs that get their input piecemeal and are stopped midway."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
-from itertools import count
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from claimbook import streaming
-from claimbook.plans import incremental, portal_run
+from claimbook.plans import incremental, ingestion, portal_run
 from claimbook.sources.stored import StoredTable
-from claimbook.statements import has_statement
 from claimbook.workspace import Workspace
-from tests.brute_force import BruteForce
+from tests.expectations import assert_expected
 from tests.odd_tables import land_odd_tables
-from tests.support import Landing, assert_matches_statement, assert_rows, line, table_rows
+from tests.support import Landing, assert_rows, line, table_rows
 
 FILE_BY_FILE = streaming.Pace(batch_bytes=1)
 
@@ -28,6 +29,23 @@ STREAM_INPUTS = {
     streaming.stream_ledger_files: "ledger_files",
     streaming.stream_archive_expenses: "filing_archives",
 }
+# Each job with the numbers of writes, of tables or markers, after which it is stopped. Those of
+# the first job are every point within its second batch.
+STOPS = {
+    incremental.merge_ledger_deliveries: (6, 7, 8, 9, 10),
+    incremental.upsert_restated_filings: (4,),
+    incremental.upsert_registry_snapshots: (7,),
+    ingestion.backfill_all_archives: (2,),
+    streaming.stream_quarterly_expenses: (1, 2, 3, 4),
+    streaming.stream_distinct_lines: (1, 4),
+    streaming.stream_insurer_report: (1, 4),
+    streaming.stream_restatement_alerts: (1, 4),
+    streaming.stream_late_arrivals: (1, 2),
+    streaming.stream_registry_latest: (1, 3),
+    streaming.stream_ledger_files: (1, 2, 3),
+    streaming.stream_archive_expenses: (1, 2),
+}
+SCENARIOS = [(job, writes) for job, stops in STOPS.items() for writes in stops]
 
 
 @pytest.fixture(scope="module")
@@ -35,19 +53,36 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return land_odd_tables(Landing(tmp_path_factory.mktemp("odd")))
 
 
-def run_until_stopped(run, owner, method: str, calls: int) -> None:
-    """Start ``run`` and stop it just after its so-manieth call of a method that writes."""
-    original, made = getattr(owner, method), count(1)
+@pytest.fixture(scope="module")
+def stopped_after():
+    """A context in which the job writing to a folder must fail right after so many writes."""
+    writes_left = {}
+
+    def counted(write):
+        def write_then_stop(target, *arguments, **options):
+            result = write(target, *arguments, **options)
+            folder = getattr(target, "workspace", target).root
+            writes_left[folder] = writes_left.get(folder, 0) - 1
+            if writes_left[folder] == 0:
+                raise RuntimeError("stopped by the test")
+            return result
 
-    def stopping(*arguments):
-        result = original(*arguments)
-        if next(made) == calls:
-            raise RuntimeError("stopped by the test")
-        return result
+        return write_then_stop
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(owner, method, stopping)
-        run()
+    @contextmanager
+    def context(writes: int, folder: str):
+        writes_left[folder] = writes
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, method in ((StoredTable, "_write"), (Workspace, "save"), (Workspace, "touch")):
+            patch.setattr(owner, method, counted(getattr(owner, method)))
+        yield context
+
+
+def check(job, data_dir: str, result) -> None:
+    assert_expected(job.__name__, data_dir, result.columns, result.collect())
 
 
 def modification_times(folder: Path) -> dict[Path, int]:
@@ -56,28 +91,36 @@ def modification_times(folder: Path) -> dict[Path, int]:
     return times
 
 
-@pytest.mark.parametrize("writes", [1, 2])
-@pytest.mark.parametrize("job", STREAM_INPUTS)
-def test_a_stream_gives_the_batch_result_despite_order_and_stops(
-    spark, odd_dir, landing, output, job, writes
-):
-    table, name = STREAM_INPUTS[job], job.__name__
-    rows = table_rows(odd_dir, table)
-    random.Random(writes).shuffle(rows)
-    landing.add("insurer_registry", table_rows(odd_dir, "insurer_registry"))
-
-    def run():
-        return job(spark, landing.path, output, FILE_BY_FILE)
-
-    landing.add(table, rows[0::3])
-    run()
-    landing.add(table, rows[1::3])
-    landing.add(table, rows[2::3])
-    run_until_stopped(run, StoredTable, "_write", writes)
-    if has_statement(name):
-        assert_matches_statement(run(), odd_dir, name)
-    else:
-        assert_rows(run(), getattr(BruteForce(odd_dir), name)())
+@pytest.fixture(scope="module")
+def resumed_runs(spark, odd_dir, stopped_after, tmp_path_factory):
+    """Every scenario stopped and started again, side by side. Streams get shuffled thirds."""
+
+    def stop_and_resume(job, writes: int, folder: Path):
+        output = str(folder / "output")
+        run = partial(job, spark, odd_dir, output)
+        if table := STREAM_INPUTS.get(job):
+            landing, rows = Landing(folder / "landed"), table_rows(odd_dir, table)
+            run = partial(job, spark, landing.path, output, FILE_BY_FILE)
+            random.Random(writes).shuffle(rows)
+            landing.add("insurer_registry", table_rows(odd_dir, "insurer_registry"))
+            landing.add(table, rows[0::3])
+            run()
+            landing.add(table, rows[1::3])
+            landing.add(table, rows[2::3])
+        with stopped_after(writes, output):
+            run()
+        return run()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            scenario: pool.submit(stop_and_resume, *scenario, tmp_path_factory.mktemp("stopped"))
+            for scenario in SCENARIOS
+        }
+
+
+@pytest.mark.parametrize(("job", "writes"), SCENARIOS)
+def test_a_stopped_job_resumes_without_losing_or_doubling(resumed_runs, odd_dir, job, writes):
+    check(job, odd_dir, resumed_runs[job, writes].result())
 
 
 def test_an_alert_is_withdrawn_when_the_rest_of_a_filing_arrives(spark, landing, output):
@@ -88,60 +131,47 @@ def test_an_alert_is_withdrawn_when_the_rest_of_a_filing_arrives(spark, landing,
     assert streaming.stream_restatement_alerts(spark, landing.path, output).collect() == []
 
 
-@pytest.mark.parametrize(
-    ("job", "stop"),
-    [
-        (incremental.merge_ledger_deliveries, (StoredTable, "_write", 4)),
-        (incremental.merge_ledger_deliveries, (StoredTable, "_write", 5)),
-        (incremental.merge_ledger_deliveries, (Workspace, "touch", 3)),
-        (incremental.merge_ledger_deliveries, (StoredTable, "_write", 6)),
-        (incremental.upsert_restated_filings, (StoredTable, "_write", 3)),
-        (incremental.upsert_registry_snapshots, (Workspace, "touch", 5)),
-    ],
-)
-def test_a_merge_resumes_without_losing_or_doubling(spark, odd_dir, output, job, stop):
-    run_until_stopped(lambda: job(spark, odd_dir, output), *stop)
-    assert_matches_statement(job(spark, odd_dir, output), odd_dir, job.__name__)
-
-    before = modification_times(Path(output))
-    assert_matches_statement(job(spark, odd_dir, output), odd_dir, job.__name__)
-    assert modification_times(Path(output)) == before
-
-
 @pytest.mark.parametrize(
     "job", [incremental.merge_ledger_deliveries, incremental.upsert_restated_filings]
 )
-def test_a_late_file_touches_only_its_own_quarter(spark, landing, output, job):
+def test_merged_files_are_ignored_and_a_late_one_touches_only_its_quarter(
+    spark, landing, output, job
+):
     job(spark, landing.add("ledger_lines", [line(), line(day="2023-01-01")]), output)
-    (untouched,) = Path(output).glob("*/ano=2025")
-    before = modification_times(untouched)
+    before = modification_times(Path(output))
+    check(job, landing.path, job(spark, landing.path, output))
+    assert modification_times(Path(output)) == before
 
     landing.add("ledger_lines", [line(day="2023-02-01", amount="1", file="z", landed="2024-01-01")])
-    assert_matches_statement(job(spark, landing.path, output), landing.path, job.__name__)
-    assert modification_times(untouched) == before
+    check(job, landing.path, job(spark, landing.path, output))
+    (untouched,) = Path(output).glob("*/ano=2025")
+    assert modification_times(untouched).items() <= before.items()
 
 
 def test_an_older_download_merged_late_overwrites_nothing(spark, landing, output):
-    newer, older = date(2025, 1, 1), date(2024, 1, 1)
+    job, newer, older = incremental.upsert_registry_snapshots, date(2025, 1, 1), date(2024, 1, 1)
     for keys, name, day in ((["1"], "NEW", newer), (["1", "2", None], "OLD", older)):
         landing.add("registry_snapshots", [(key, None, name, "SP", day) for key in keys])
-        insurers = incremental.upsert_registry_snapshots(spark, landing.path, output)
-    assert_matches_statement(insurers, landing.path, "upsert_registry_snapshots")
+        job(spark, landing.path, output)
+    before = modification_times(Path(output))
+    check(job, landing.path, job(spark, landing.path, output))
+    assert modification_times(Path(output)) == before
     assert_rows(spark.read.parquet(f"{output}/keyless_rows"), [(None, None, "OLD", "SP", older)])
 
 
-def test_the_portal_run_resumes_without_redoing_finished_stages(spark, odd_dir, output):
-    def run(stage=None):
-        return portal_run.portal_to_statistics(spark, odd_dir, output, stage)
-
+def test_the_portal_run_resumes_without_redoing_finished_stages(
+    spark, odd_dir, output, stopped_after
+):
+    run = partial(portal_run.portal_to_statistics, spark, odd_dir, output)
     with pytest.raises(ValueError, match="ingest first"):
         run("report")
     run("ingest")
     ingested = modification_times(Path(output, "member_blocks"))
-    run_until_stopped(run, Workspace, "save", 3)
+    with stopped_after(6, output):
+        run()
     consolidated = modification_times(Path(output, "consolidated"))
 
-    assert_rows(run(), BruteForce(odd_dir).portal_to_statistics())
+    check(portal_run.portal_to_statistics, odd_dir, run())
     assert modification_times(Path(output, "member_blocks")) == ingested
     assert modification_times(Path(output, "consolidated")) == consolidated
     unserved = spark.read.parquet(f"{output}/portals_without_registry")

@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from claimbook.functions.cnpj import cnpj_verdict, digits_only
 from claimbook.functions.money import floor_at_zero, parse_amount, rounded_mean
 from claimbook.functions.periods import DAY_FIRST, parse_date
 from claimbook.functions.text import fold_accents, repair_encoding, trim_white_space
+from claimbook.operators.registry import with_cnpj_check
 from tests import brute_force
-from tests.support import evaluate, misread, tax_id
+from tests.support import evaluate, frame, misread, tax_id
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
@@ -104,6 +104,11 @@ def test_folding_drops_accents_and_case(spark):
     assert evaluate(spark, fold_accents, [None]) == [None]
 
 
+def verdicts(spark, tax_ids) -> dict:
+    checked = with_cnpj_check(frame(spark, "cnpj string", zip(tax_ids)))
+    return dict(checked.select("cnpj", "verdict").collect())
+
+
 def test_a_bad_tax_id_gets_the_first_reason_that_applies(spark):
     cases = {
         "11.222.333/0001-81": "ok",
@@ -115,7 +120,7 @@ def test_a_bad_tax_id_gets_the_first_reason_that_applies(spark):
         "11222333000171": "first_digit",
         "11222333000180": "second_digit",
     }
-    check(spark, lambda text: cnpj_verdict(digits_only(text)), cases)
+    assert verdicts(spark, cases) == cases
 
 
 @few_examples
@@ -123,5 +128,4 @@ def test_a_bad_tax_id_gets_the_first_reason_that_applies(spark):
 def test_exactly_one_pair_of_check_digits_is_valid(spark, company, branch):
     valid = tax_id(company, branch)
     endings = [f"{valid[:12]}{ending:02}" for ending in range(100)]
-    verdicts = evaluate(spark, cnpj_verdict, endings)
-    assert [digits for digits, verdict in zip(endings, verdicts) if verdict == "ok"] == [valid]
+    assert [cnpj for cnpj, verdict in verdicts(spark, endings).items() if verdict == "ok"] == [valid]
