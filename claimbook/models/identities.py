@@ -88,7 +88,7 @@ def _known_entries(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     return with_cnpj_check(entries).select(
         F.col("registro_ans").alias("node"),
-        F.when(F.col("cnpj_valido"), F.col("digits")).otherwise(F.col("filed_digits")).alias("cnpj"),
+        F.coalesce(F.when(F.col("cnpj_valido"), F.col("digits")), "filed_digits").alias("cnpj"),
         "cnpj_valido",
         F.nullif("razao_social", F.lit("")).alias("razao_social"),
         F.upper("uf").alias("scope"),

@@ -46,9 +46,11 @@ def risk_profiles(statistics: DataFrame, profiles: int = PROFILES) -> DataFrame:
 
 def _standardised(insurers: DataFrame) -> DataFrame:
     """Add ``point``: the features at mean 0 and variance 1, a constant one at 0."""
-    moments = insurers.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _FEATURES)
-    ).first()
+
+    def describe(name: str) -> Column:
+        return F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name))
+
+    moments = insurers.agg(*map(describe, _FEATURES)).first()
     scaled = [
         (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(_FEATURES, moments)

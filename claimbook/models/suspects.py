@@ -109,12 +109,13 @@ def _seasonal_steps(histories: DataFrame) -> DataFrame:
     """Per class, how far each quarter lies from the mean of all four, in accounts that have all."""
     levels = [F.avg(F.when(F.col("trimestre") == quarter, F.col("level"))) for quarter in _QUARTERS]
     steps = [F.rint(level - sum(levels) / len(levels)) for level in levels]
+    medians = [F.zeroifnull(F.median(F.element_at("steps", quarter))) for quarter in _QUARTERS]
     return (
         histories.select(*_ACCOUNT, "account_class", F.inline("history"))
         .groupBy(*_ACCOUNT, "account_class")
         .agg(F.array(*steps).alias("steps"))
         .groupBy("account_class")
-        .agg(F.array(*(F.zeroifnull(F.median(F.get("steps", at))) for at in range(4))).alias("steps"))
+        .agg(F.array(*medians).alias("steps"))
     )
 
 

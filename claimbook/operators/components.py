@@ -49,7 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = lookup_join(leaders.table, labels.toDF("component", "final"), ["component"], "left")
+        merged = lookup_join(
+            leaders.table, labels.toDF("component", "final"), ["component"], "left"
+        )
         labels = merged.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

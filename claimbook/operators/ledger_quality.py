@@ -90,35 +90,6 @@ def inflation_by_copies(ledger: DataFrame) -> DataFrame:
     ).filter(F.col("extra_lines") > 0)
 
 
-def totals_without_subtotals(ledger: DataFrame) -> DataFrame:
-    """Quarterly totals with and without the accounts that have sub-accounts in the same filing.
-
-    Each line also announces itself under the prefixes of its code. Grouping by code then shows
-    which accounts have descendants, without comparing a filing's accounts in pairs or in one task.
-    """
-    coded = ledger.fillna({"cd_conta": ""})
-    length, depth = F.length("cd_conta"), F.col("depth")
-    # A chart of accounts has only a few levels, and no other prefix can be a code.
-    levels = F.lit(coded.agg(F.collect_set(length)).first()[0]).cast("array<int>")
-    own, is_parent = depth == length, F.col("is_parent")
-    accounts = (
-        kept_lines(coded)
-        .withColumn("depth", F.explode(levels))
-        .filter(own | depth.between(1, length))
-        .groupBy(*INSURER_QUARTER, "source_file", F.left("cd_conta", "depth"))
-        .agg(
-            F.sum(F.when(own, F.col("valor_despesas"))).alias("valor_despesas"),
-            F.count_if(own).alias("lines"),
-            F.bool_or(~own).alias("is_parent"),
-        )
-    )
-    return quarterly_totals(
-        accounts,
-        money_sum(F.when(~is_parent, F.col("valor_despesas"))).alias("valor_leaves"),
-        F.sum(F.when(is_parent, F.col("lines")).otherwise(0)).alias("subtotal_lines"),
-    )
-
-
 def totals_under_both_formats(ledger: DataFrame) -> DataFrame:
     """Quarterly totals by the default and by Brazilian date and number rules, from one scan."""
     readings = [

@@ -36,11 +36,10 @@ class TableSpec:
 
     def sql_types(self, units_per_character: int = 1) -> dict[str, str]:
         """Each column's SQL type, in a store that needs so many units for one code point."""
-
-        def sql_type(kind: Text | str) -> str:
-            return kind if isinstance(kind, str) else f"varchar({kind.length * units_per_character})"
-
-        return {name: sql_type(kind) for name, kind in self.columns.items()}
+        return {
+            name: kind if isinstance(kind, str) else f"varchar({kind.length * units_per_character})"
+            for name, kind in self.columns.items()
+        }
 
 
 # The names, types and lengths that the query service expects.

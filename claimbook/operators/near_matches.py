@@ -45,7 +45,6 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     while True:
         blocks *= _SPLIT
         shared = _shared_signatures(_signatures(pending, blocks))
-        # A signature that blanks single characters is shared only by texts a few edits apart.
         crowded = (F.col("holders") > crowd_size) & F.col("divisible")
         candidates.append(_pair_up(shared.filter(~crowded)))
         if shared.filter(crowded).isEmpty():
@@ -77,6 +76,10 @@ def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
     def start(block: Column) -> Column:
         return quotient(block * places, blocks).cast("int")
 
+    def blanked_letter(block: Column, extras_before: Column) -> Column:
+        single = (places <= blocks) & (first < second)
+        return F.when(single, F.substring(text, start(block) + extras_before + 1, 1)).otherwise("")
+
     remainder = [
         F.substring(text, 1, start(first)),
         F.substring(text, start(first + 1) + extra_1 + 1, start(second) - start(first + 1)),
@@ -96,6 +99,8 @@ def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
             extra_2,
             first,
             second,
+            blanked_letter(first, extra_1).alias("letter_1"),
+            blanked_letter(second, extra_1 + extra_2).alias("letter_2"),
         )
     )
 
@@ -112,5 +117,21 @@ def _shared_signatures(signed: DataFrame) -> DataFrame:
 
 
 def _pair_up(signed: DataFrame) -> DataFrame:
-    left, right = (signed.select("signature", F.col("id").alias(id_)) for id_ in ("id_a", "id_b"))
-    return left.join(right, "signature").filter("id_a < id_b").drop("signature")
+    """Pair the holders of a signature that agree on what each of the two edits is.
+
+    An edit either replaces a character, or is an extra character of exactly one text, before a
+    letter that both have. Once blocks are single letters this leaves little but true matches.
+    """
+
+    def side(own: str, other: str) -> DataFrame:
+        rows = signed.withColumnRenamed("id", own)
+        for edit in (1, 2):
+            mine, theirs = (F.concat(F.lit(owner), f"letter_{edit}") for owner in (own, other))
+            readings = F.when(F.col(f"extra_{edit}") == 1, F.array(mine)).otherwise(
+                F.array(theirs, F.lit("replaced"))
+            )
+            rows = rows.withColumn(f"edit_{edit}", F.explode(readings))
+        return rows.select(own, "signature", "edit_1", "edit_2")
+
+    pairs = side("id_a", "id_b").join(side("id_b", "id_a"), ["signature", "edit_1", "edit_2"])
+    return pairs.filter("id_a < id_b").select("id_a", "id_b")

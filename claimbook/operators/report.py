@@ -76,10 +76,11 @@ def _with_deviation(moments: DataFrame) -> DataFrame:
         "*",
         f"(total_despesas * 100)::{_WHOLE} AS total",
         "greatest(n - 1, 1) AS freedom",
+        "total div n AS whole",
         "total % n AS rest",
         # Four times the sum of squared deviations, rounded down. Splitting the mean into a whole
         # part and a rest keeps every product within 38 digits.
-        "4 * (squares - (total div n) * (total + rest)) - (4 * rest * rest + n - 1) div n AS spread",
+        "4 * (squares - whole * (total + rest)) - (4 * rest * rest + n - 1) div n AS spread",
         # The deviation rounded down: estimated in doubles, then corrected by the exact excess.
         "floor(sqrt(spread::double / freedom / 4)) AS guess",
         f"spread - guess::{_WHOLE} * guess * freedom * 4 AS excess",

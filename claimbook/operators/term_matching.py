@@ -52,7 +52,9 @@ def match_terms(terms: DataFrame, insurers: DataFrame) -> DataFrame:
         .agg(rarest.alias("fragment"))
         .withColumn("regex", F.when(~is_plain(F.col("term")), term_regex(F.col("term"))))
     )
-    candidates = lookup_join(index.join(insurers, "registro_ans"), anchors, ["fragment"])
+    # Spark underestimates exploded rows, and must not take the index for small enough to broadcast.
+    holding = index.hint("merge").join(insurers, "registro_ans")
+    candidates = lookup_join(holding, anchors, ["fragment"])
     found = term_matches(F.col("term"), F.col("regex"), F.col("name"), F.col("tax_id"))
     return candidates.filter(found).select("term", *insurers.columns)
 

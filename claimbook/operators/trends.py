@@ -7,6 +7,7 @@ a window over one insurer is small, and figures per period are safe to broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimbook.functions.cnpj import company_root, digits_only
 from claimbook.functions.money import MONEY, fraction, wide_sum
 from claimbook.functions.periods import PERIOD, period_at, quarter_index
 from claimbook.operators.claims import INSURER_QUARTER, consolidate
@@ -121,6 +122,26 @@ def far_from_median(totals: DataFrame, factor: int = 10, min_quarters: int = 4)
     )
 
 
+def concentration_by_state(observed: DataFrame) -> DataFrame:
+    """Per state and quarter, the largest company's share and the Herfindahl-Hirschman index.
+
+    Branches with one tax root are one company. The index runs up to 10,000, for a single company.
+    """
+    expenses, total = F.col("expenses"), F.sum("expenses")
+    squared_shares = fraction(F.sum(F.pow(expenses, 2)), F.pow(total, 2))
+    return (
+        observed.groupBy("uf", *PERIOD, company_root(digits_only(F.col("cnpj"))))
+        .agg(F.sum("valor_despesas").alias("expenses"))
+        .groupBy("uf", *PERIOD)
+        .agg(
+            F.count("*").alias("companies"),
+            wide_sum(expenses).alias("despesas_totais"),
+            fraction(F.max(expenses), total).alias("largest_share"),
+            F.round(squared_shares * 10_000).cast("int").alias("concentration_index"),
+        )
+    )
+
+
 def rollup_by_state_and_period(observed: DataFrame) -> DataFrame:
     """The report's observations totalled at every level a dashboard drills through."""
     return aggregate_at_grains(

@@ -6,7 +6,7 @@ the functions of ``claimbook.operators.rankings``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.operators import rankings, trends
+from claimbook.operators import accounts, rankings, trends
 from claimbook.operators.rankings import RANKING_SIZE
 from claimbook.operators.report import observations
 from claimbook.plans.landed import Landed
@@ -54,6 +54,17 @@ def state_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rollup_by_state_and_period(observations(landed.totals(), landed.entries()))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per state and quarter how far a few companies dominate the claim expenses."""
+    landed = Landed(spark, data_dir)
+    return trends.concentration_by_state(observations(landed.totals(), landed.entries()))
+
+
+def claims_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of its premiums that each insurer has spent on claims so far in the year."""
+    return accounts.claims_to_premiums(Landed(spark, data_dir).ledger())
+
+
 def expense_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each quarterly total with that of a year earlier, and with the market's growth."""
     return trends.yearly_growth(checkpointed(Landed(spark, data_dir).totals()))

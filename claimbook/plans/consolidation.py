@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.operators import claims, ledger_quality, trends
+from claimbook.operators import accounts, claims, ledger_quality, trends
 from claimbook.plans.landed import Landed
 from claimbook.sources.exports import export_consolidated
 from claimbook.workspace import Workspace
@@ -35,7 +35,7 @@ def consolidate_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_account_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total claim expenses without counting subtotal accounts on top of their own details."""
-    return ledger_quality.totals_without_subtotals(Landed(spark, data_dir).ledger())
+    return accounts.totals_without_subtotals(Landed(spark, data_dir).ledger())
 
 
 def quarterly_expense_increments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,9 @@ def _consolidate_new_archives(
 ) -> DataFrame:
     """Add the listed archives that have no stored totals yet, and return all stored totals."""
     member = "file_url string, member_name string"
-    stored = batch_table(workspace, "member_totals", f"{member}, sha256 string, {CONSOLIDATED_SCHEMA}")
+    stored = batch_table(
+        workspace, "member_totals", f"{member}, sha256 string, {CONSOLIDATED_SCHEMA}"
+    )
     # A batch counts once it is marked; one that a stop cut short is written again.
     batch_no = len(workspace.entries("finished"))
     known = stored.read().filter(F.col("batch_no") < batch_no).select("file_url").distinct()

@@ -56,7 +56,9 @@ def _consolidate(landed: Landed, workspace: Workspace) -> None:
     blocks = workspace.load("member_blocks")
     by_member, rejected = ingestion.member_totals(blocks, idle_cores_width(blocks))
     workspace.save("rejected_ledger_files", rejected)
-    workspace.save("consolidated", ingestion.portal_totals(workspace.load("raw_members"), by_member))
+    workspace.save(
+        "consolidated", ingestion.portal_totals(workspace.load("raw_members"), by_member)
+    )
 
 
 def _report(landed: Landed, workspace: Workspace) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.operators import ledger_quality, profiling, reconciliation, trends
+from claimbook.operators import accounts, ledger_quality, profiling, reconciliation, trends
 from claimbook.operators.report import expense_report
 from claimbook.plans.landed import Landed
 from claimbook.plans.publishing import publish_report
@@ -42,6 +42,11 @@ def repeated_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_quality.inflation_by_copies(Landed(spark, data_dir).ledger())
 
 
+def subtotal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find filed subtotals that differ from the sum of their detail accounts."""
+    return accounts.unbalanced_subtotals(Landed(spark, data_dir).ledger())
+
+
 def missing_filing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of quarters in which a registered insurer has no claim expenses."""
     landed = Landed(spark, data_dir)

@@ -37,7 +37,7 @@ def similar_insurer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insurer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join registrations into business groups by shared tax roots and names, with their expenses."""
+    """Join registrations into business groups by shared tax roots and names, and total them."""
     landed = Landed(spark, data_dir)
     return affiliations.business_groups(landed.registry(), landed.totals())
 

@@ -1,17 +1,7 @@
-WITH local_lines AS (
-    SELECT reg_ans,
-           CASE WHEN regexp_full_match(written, '\d\d?/\d\d?/\d{4}')
-                THEN try_strptime(written, ['%d/%m/%Y', '%m/%d/%Y']) ELSE day END AS local_day,
-           CASE WHEN contains(vl_saldo_final, ',')
-                THEN TRY_CAST(replace(replace(vl_saldo_final, '.', ''), ',', '.') AS DECIMAL(18, 2))
-                ELSE balance END AS local_balance
-    FROM typed_lines
-    WHERE is_claim AND reg_ans IS NOT NULL
-), local_totals AS (
-    SELECT reg_ans, year(local_day)::INTEGER AS ano, quarter(local_day)::INTEGER AS trimestre,
-           sum(greatest(coalesce(local_balance, 0), 0))::DECIMAL(18, 2) AS valor_local
+WITH local_totals AS (
+    SELECT reg_ans, ano, trimestre, sum(greatest(balance, 0))::DECIMAL(18, 2) AS valor_local
     FROM local_lines
-    WHERE local_day IS NOT NULL
+    WHERE is_claim
     GROUP BY ALL
 )
 SELECT reg_ans, ano, trimestre, valor_despesas AS valor_default, valor_local,

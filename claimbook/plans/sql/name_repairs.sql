@@ -5,7 +5,8 @@ SELECT raw_name, repaired,
 FROM (
     SELECT raw_name, coalesce(
         CASE WHEN regexp_full_match(raw_name, '[\x00-\xFF]+') THEN try(decode(unhex(array_to_string(
-            [printf('%02x', unicode(letter)) FOR letter IN regexp_extract_all(raw_name, '(?s).')], ''
+            [printf('%02x', unicode(letter)) FOR letter IN regexp_extract_all(raw_name, '(?s).')],
+            ''
         )))) END,
         raw_name
     ) AS repaired

@@ -14,4 +14,5 @@ SELECT snapshot_date, registro_ans,
             ELSE 'changed' END AS change_kind,
        old_cnpj, old_name, old_uf, new_cnpj, new_name, new_uf
 FROM earlier FULL JOIN later USING (snapshot_date, registro_ans)
-WHERE (was_there, old_cnpj, old_name, old_uf) IS DISTINCT FROM (is_there, new_cnpj, new_name, new_uf)
+WHERE (was_there, old_cnpj, old_name, old_uf)
+    IS DISTINCT FROM (is_there, new_cnpj, new_name, new_uf)

@@ -1,7 +1,8 @@
 WITH searches AS (
     SELECT DISTINCT request_id, coalesce(busca, '') AS term,
            coalesce(page_no, 1) AS page, coalesce(page_size, 10) AS size,
-           page >= 1 AND size BETWEEN 1 AND 100 AS is_valid
+           page >= 1 AND size BETWEEN 1 AND 100 AS is_valid,
+           (page::BIGINT - 1) * size AS skipped
     FROM api_requests
     WHERE route = 'search'
 ), listings AS (
@@ -14,6 +15,6 @@ WITH searches AS (
 )
 SELECT request_id, if(is_valid, 200, 422) AS status, page AS page_no, size AS page_size,
        if(is_valid, coalesce(found, 0), NULL) AS total,
-       if(is_valid, coalesce(listing[(page::BIGINT - 1) * size + 1 : page::BIGINT * size], []), NULL)
+       if(is_valid, coalesce(listing[skipped + 1 : skipped + size], []), NULL)
            AS insurers
 FROM searches LEFT JOIN listings USING (term)

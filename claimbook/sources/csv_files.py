@@ -87,7 +87,7 @@ def parse_registry_files(files: DataFrame, width: int | None = None) -> DataFram
 def file_blocks(files: DataFrame, name: str) -> DataFrame:
     """Cut each file, identified by the column ``name``, into at least one block."""
     text, body = F.col("text"), F.col("body")
-    inspected = files.select(name, delimited.latin_1_text(F.col("file_bytes")).alias("text")).select(
+    inspected = files.withColumn("text", delimited.latin_1_text(F.col("file_bytes"))).select(
         name,
         delimited.header_record(text).alias("header"),
         F.when(text.isNull(), "not_downloaded")

@@ -14,7 +14,9 @@ _FOLDERS = ("plans", "streaming")
 
 @cache
 def _queries() -> dict[str, str]:
-    found = (file for folder in _FOLDERS for file in (files(__package__) / folder / "sql").iterdir())
+    found = (
+        file for folder in _FOLDERS for file in (files(__package__) / folder / "sql").iterdir()
+    )
     return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in found}
 
 
@@ -30,5 +32,7 @@ def statement(name: str) -> str:
         relations = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _queries()[query])
         uses[query] = sorted(filter(has_statement, set(relations)))
         pending += uses[query]
-    steps = (f"{step} AS (\n{_queries()[step]}\n)" for step in TopologicalSorter(uses).static_order())
+    steps = (
+        f"{step} AS (\n{_queries()[step]}\n)" for step in TopologicalSorter(uses).static_order()
+    )
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

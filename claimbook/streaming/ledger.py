@@ -7,6 +7,7 @@ with the ledger are kept in stored tables, of which a batch opens only the quart
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions.money import MONEY
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, report
 from claimbook.operators.claims import (
@@ -73,18 +74,18 @@ def stream_insurer_report(
     """
     workspace = Workspace.open(spark, output_dir)
     totals = StoredTable(workspace, "quarterly_totals", CONSOLIDATED_SCHEMA, PERIOD)
-    figures = ", ".join(f"{name} decimal(18,2)" for name in report.REPORT_FIGURES)
+    figures = ", ".join(f"{name} {MONEY}" for name in report.REPORT_FIGURES)
     rows = StoredTable(workspace, "insurer_report", f"razao_social string, uf string, {figures}")
     registry = repaired_entries(read_table(spark, data_dir, "insurer_registry"))
     entries = checkpointed(report.checked_entries(registry).filter(report.is_reportable()))
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         added = checkpointed(consolidate(lines))
-        filers = entries.join(added.select("reg_ans").distinct(), "reg_ans")
+        filers = entries.join(added, "reg_ans", "left_semi")
         touched = Lookup(filers.select(*report.REPORT_KEY).distinct(), report.REPORT_KEY)
         # A report row pools all registrations of its name and state, touched or not.
         pooled = touched.join(entries, "left_semi")
-        history = totals.read().join(pooled, "reg_ans", "left_semi")
+        history = totals.read().join(pooled.select("reg_ans").distinct(), "reg_ans", "left_semi")
         observed = quarterly_totals(history.unionByName(added)).join(pooled, "reg_ans")
         untouched = touched.join(rows.read(), "left_anti")
         return {
@@ -105,13 +106,10 @@ def stream_restatement_alerts(
     or the rest of one, arrives late.
     """
     workspace = Workspace.open(spark, output_dir)
-    filing = "reg_ans string, ano int, trimestre int, source_file string, valor_despesas decimal(18,2)"
+    filing = f"reg_ans string, ano int, trimestre int, source_file string, valor_despesas {MONEY}"
     filings = StoredTable(workspace, "filings", f"{filing}, landed_at timestamp_ntz", PERIOD)
-    alerts = StoredTable(
-        workspace,
-        "alerts",
-        f"{filing}, previous_file string, previous_valor decimal(18,2), difference decimal(18,2)",
-    )
+    change = f"previous_file string, previous_valor {MONEY}, difference {MONEY}"
+    alerts = StoredTable(workspace, "alerts", f"{filing}, {change}")
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         added = checkpointed(deliveries.filing_totals(lines))

@@ -88,7 +88,9 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def near_pairs(texts) -> list[tuple]:
-    pairs = (pair for pair in combinations(sorted(texts), 2) if abs(len(pair[0]) - len(pair[1])) < 3)
+    pairs = (
+        pair for pair in combinations(sorted(texts), 2) if abs(len(pair[0]) - len(pair[1])) < 3
+    )
     return [(*pair, edits) for pair in pairs if (edits := edit_distance(*pair)) <= 2]
 
 
@@ -166,7 +168,9 @@ def resolved(page: str, href: str) -> str:
 def members_of(packed: bytes | None) -> dict[str, bytes] | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(packed))
-        return {info.filename: archive.read(info) for info in archive.infolist() if not info.is_dir()}
+        return {
+            info.filename: archive.read(info) for info in archive.infolist() if not info.is_dir()
+        }
     except (zipfile.BadZipFile, zlib.error):
         return None
 
@@ -247,7 +251,9 @@ class BruteForce:
 
     def archive_manifest(self):
         for portal, start, _ in self._rows("portals"):
-            yield from ((portal, at, *row, at <= 3) for at, row in enumerate(self._listed(start), 1))
+            yield from (
+                (portal, at, *row, at <= 3) for at, row in enumerate(self._listed(start), 1)
+            )
 
     def crawl_reachable_archives(self):
         for portal, start, _ in self._rows("portals"):

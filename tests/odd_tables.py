@@ -58,11 +58,12 @@ LEDGER_FILES = [
     b'DATA;"REG',
     b"",
 ]
+ONE, TWO = tax_id(1), tax_id(2)
 REGISTRY_FILES = [
-    f"REGISTRO_OPERADORA;CNPJ;Razao_Social;UF\n000001;{tax_id(1)};SAÚDE ;SP\n"
-    f"000002;{tax_id(2)};SAÚDE;SP\n000002;{tax_id(2)};SAÚDE;SP\n000003;{tax_id(3)};C;LONG\n".encode(),
-    f'\ufeff" UF ";Registro_ANS;CNPJ;Razao_Social\nRJ;000001;{tax_id(1)};"A\nB"\nRJ\n;;;;\n'.encode(),
-    f"Registro_ANS;REGISTRO_OPERADORA;CNPJ;Razao_Social;UF\n1;;{tax_id(1)};É;MG\n".encode("latin-1"),
+    f"REGISTRO_OPERADORA;CNPJ;Razao_Social;UF\n000001;{ONE};SAÚDE ;SP\n"
+    f"000002;{TWO};SAÚDE;SP\n000002;{TWO};SAÚDE;SP\n000003;{TWO};C;LONG\n".encode(),
+    f'" UF ";Registro_ANS;CNPJ;Razao_Social\nRJ;000001;{ONE};"A\nB"\nRJ\n;;;;'.encode("utf-8-sig"),
+    f"Registro_ANS;REGISTRO_OPERADORA;CNPJ;Razao_Social;UF\n1;;{ONE};É;MG\n".encode("latin-1"),
     b"<html>Service unavailable</html>",
     None,
 ]
@@ -95,7 +96,9 @@ def _ledger(pick: random.Random) -> list[tuple]:
             mostly(pick.choice(DATES), ODD_DATES),
             pick.choice(ACCOUNTS),
             pick.choice(DESCRIPTIONS),
-            mostly(f"{pick.randrange(10 ** pick.randrange(1, 6))},{pick.randrange(99)}", ODD_AMOUNTS),
+            mostly(
+                f"{pick.randrange(10 ** pick.randrange(1, 6))},{pick.randrange(99)}", ODD_AMOUNTS
+            ),
             f"file_{file}.csv",
             datetime(2024, 1, 1) + timedelta(days=200 * (file // 2), seconds=-pick.randrange(2)),
         )
@@ -183,5 +186,7 @@ def _land_portals(landing: Landing) -> None:
     landing.add("portals", portals)
     landing.add("listing_pages", pages.items())
     landing.add("filing_archives", archives.items())
-    registries = [(f"https://one.example/r/{at}.csv", file) for at, file in enumerate(REGISTRY_FILES)]
+    registries = [
+        (f"https://one.example/r/{at}.csv", file) for at, file in enumerate(REGISTRY_FILES)
+    ]
     landing.add("registry_files", registries)

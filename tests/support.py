@@ -128,7 +128,7 @@ def table_rows(data_dir, table: str) -> list[tuple]:
 
 
 def run_sql(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of DuckDB SQL over the tables of a data folder; absent ones are empty."""
+    """The columns and rows of DuckDB SQL over a data folder's tables; absent ones are empty."""
     with duckdb.connect() as database:
         for table, schema in SCHEMAS.items():
             path = Path(data_dir) / f"{table}.parquet"

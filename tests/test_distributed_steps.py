@@ -19,9 +19,11 @@ from tests.support import assert_rows, frame, session_settings
 
 @pytest.fixture
 def skewed(spark):
-    """9,000 rows: a third are identical, a third have no key, and the rest have keys of their own."""
+    """9,000 rows: a third are identical, a third have no key, and the rest are unique."""
     third = F.col("id") % 3
-    return spark.range(0, 9_000, 1, 30).select(F.when(third == 0, 0).when(third == 1, F.col("id")).alias("key"))
+    return spark.range(0, 9_000, 1, 30).select(
+        F.when(third == 0, 0).when(third == 1, F.col("id")).alias("key")
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -33,7 +35,9 @@ def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, skewed, how
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, without_broadcasts, skewed):
-    lookup = Lookup(frame(spark, "key bigint, value string", [(0, "a")]), ["key"], rows_per_salt=100)
+    lookup = Lookup(
+        frame(spark, "key bigint, value string", [(0, "a")]), ["key"], rows_per_salt=100
+    )
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         tasks = lookup.join(skewed, "left").select(F.spark_partition_id(), "value").collect()
     assert max(Counter(task for task, _ in tasks).values()) < 1_500
@@ -48,7 +52,9 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_fits(spark):
 
 def test_numbers_and_ranks_continue_across_partitions(spark, without_broadcasts):
     pick = random.Random(1)
-    rows = [(pick.choice("aaaabc"), pick.choice([0, 0, pick.randrange(50)]), at) for at in range(900)]
+    rows = [
+        (pick.choice("aaaabc"), pick.choice([0, 0, pick.randrange(50)]), at) for at in range(900)
+    ]
     table = frame(spark, "team string, score int, id int", rows)
 
     def ahead(row, key) -> int:
@@ -78,23 +84,34 @@ def test_components_follow_long_chains_and_hubs_across_batches(spark, without_br
     assert all(node.split()[0] == component.split()[0] for node, component in labels)
 
 
+def in_order(pairs):
+    return pairs.select(F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "distance")
+
+
 def mutated(pick: random.Random, text: str) -> str:
     for _ in range(pick.randrange(1, 4)):
         at = pick.choice([0, len(text), pick.randrange(len(text) + 1)])
-        text = text[:at] + pick.choice(["", "a", "b", "\U0001f600"]) + text[at + pick.randrange(2) :]
+        inserted = pick.choice(["", "a", "b", "\U0001f600"])
+        text = text[:at] + inserted + text[at + pick.randrange(2) :]
     return text
 
 
 @pytest.mark.parametrize("crowd_size", [1, 16])
 def test_no_pair_within_two_edits_is_missed(spark, crowd_size):
     pick = random.Random(crowd_size)
-    seeds = ["".join(pick.choices("abc ", k=length)) for length in (0, 1, 3, 7, 8, 9, 20, 63, 64, 90)]
+    seeds = [
+        "".join(pick.choices("abc ", k=length)) for length in (0, 1, 3, 7, 8, 9, 20, 63, 64, 90)
+    ]
     texts = {*seeds, *(mutated(pick, seed) for seed in seeds for _ in range(14))}
     rows = [*(("one", text) for text in texts), ("other", seeds[3])]
-    found = near_pairs(frame(spark, "scope string, text string", rows), crowd_size).collect()
-    assert_rows(
-        [(*sorted(row[1:3]), row.distance) for row in found], brute_force.near_pairs(texts)
-    )
+    found = near_pairs(frame(spark, "scope string, text string", rows), crowd_size)
+    assert_rows(in_order(found), brute_force.near_pairs(texts))
+
+
+def test_names_that_differ_only_in_a_number_are_all_found(spark):
+    texts = [f"cooperativa {number} de trabalho" for number in range(0, 1_200, 7)]
+    found = near_pairs(frame(spark, "scope string, text string", [("SP", text) for text in texts]))
+    assert_rows(in_order(found), brute_force.near_pairs(texts))
 
 
 def like(term: str, text: str | None) -> bool:
@@ -110,7 +127,7 @@ def test_terms_find_what_comparing_all_pairs_finds(spark):
         return "".join(pick.choices("aaabbb%_\\\n.\U0001f600", k=pick.randrange(1, longest)))
 
     insurers = [(str(at), pick.choice([None, text(30)]), text(8)) for at in range(120)]
-    terms = {text(7) for _ in range(300)} | {name[2:] + "" for _, name, _ in insurers if name} - {""}
+    terms = {text(7) for _ in range(300)} | {name[2:] for _, name, _ in insurers if name} - {""}
     found = match_terms(
         frame(spark, "term string", zip(terms)),
         frame(spark, "registro_ans string, name string, tax_id string", insurers),
@@ -125,5 +142,7 @@ def test_terms_find_what_comparing_all_pairs_finds(spark):
 
 def test_a_term_with_many_wildcards_is_matched_quickly(spark):
     terms = frame(spark, "term string", [("a%" * 60 + "b",), ("a%" * 60,)])
-    insurers = frame(spark, "registro_ans string, name string, tax_id string", [("1", "b" + "a" * 254, None)])
+    insurers = frame(
+        spark, "registro_ans string, name string, tax_id string", [("1", "b" + "a" * 254, None)]
+    )
     assert_rows(match_terms(terms, insurers).select("term"), [("a%" * 60,)])

@@ -20,7 +20,8 @@ ANCHORS = {
     "<SCRIPT>'<!--<a href=no>'</script ><a href=a><style><a href=no></STYLE><a href=b>": ["a", "b"],
     "<scripts><a href=a></scripts>1 < 2 <a hreflang=pt href=b href=no><a href='no": ["a", "b"],
     '<a href="a&amp;b&#38;c&#x26;d&amp;amp;">': ["a&b&c&d&amp;"],
-    '<a href="&eacute;&sol;&#128512;&#0;?x&copy=1&nothing;&">': ["é/\U0001f600�?x&copy=1&nothing;&"],
+    '<a href="&eacute;&sol;&#128512;&#0;">': ["é/\U0001f600\N{REPLACEMENT CHARACTER}"],
+    '<a href="?x&copy=1&nothing;&">': ["?x&copy=1&nothing;&"],
 }
 
 # The examples of RFC 3986, section 5.4, against the base http://a/b/c/d;p?q
@@ -51,7 +52,9 @@ RESOLVED = {
 
 
 def test_only_real_anchors_are_found_and_decoded_once(spark):
-    found = evaluate(spark, lambda html: F.transform(raw_hrefs(html), decode_entities), list(ANCHORS))
+    found = evaluate(
+        spark, lambda html: F.transform(raw_hrefs(html), decode_entities), list(ANCHORS)
+    )
     assert dict(zip(ANCHORS, found)) == ANCHORS
 
 

@@ -60,14 +60,18 @@ def test_without_an_earlier_year_the_forecast_assumes_even_accrual(spark):
 
 
 def profiles_of(spark, points) -> list:
-    rows = [(at, "ALFA", "SP", money(mean), money(mean * cv)) for at, (mean, cv) in enumerate(points)]
+    rows = [
+        (at, "ALFA", "SP", money(mean), money(mean * cv)) for at, (mean, cv) in enumerate(points)
+    ]
     return sorted(risk_profiles(frame(spark, STATISTICS, rows)).collect())
 
 
 def test_planted_risk_profiles_are_recovered_in_order_of_size(spark):
     pick = random.Random(9)
     centres = [(1e2, 0.1), (1e4, 1.5), (1e6, 0.1), (1e8, 1.5)] * 40
-    rows = profiles_of(spark, [(size * pick.uniform(1, 2), cv + pick.random() / 9) for size, cv in centres])
+    rows = profiles_of(
+        spark, [(size * pick.uniform(1, 2), cv + pick.random() / 9) for size, cv in centres]
+    )
     assert [row.profile for row in rows] == [1, 2, 3, 4] * 40
 
 
@@ -124,8 +128,9 @@ def test_identities_survive_renames_typos_and_damage_but_keep_namesakes_apart(sp
     landing.add("registry_snapshots", [("000009", alfa, "ALFA VELHA", "SP", date(2023, 1, 1))])
     landing.add("ledger_lines", [line(key) for key in (" 000010", "20", "999999", None)])
     resolved = resolve_insurer_identities(spark, landing.path).collect()
+    attached = [row for row in resolved if row.matched_by != "self"]
     assert_rows(
-        [(row.insurer_key, row.company_id, row.matched_by) for row in resolved if row.matched_by != "self"],
+        [(row.insurer_key, row.company_id, row.matched_by) for row in attached],
         [
             ("000009", "000010", "tax_id"),
             ("000011", "000010", "tax_id"),

@@ -91,7 +91,9 @@ def test_the_last_accepted_download_stays_in_service(spark, landing, warehouse):
 
 
 def test_a_database_refresh_is_whole_or_nothing(spark, output):
-    rows = [ALFA, ("000001 ", None, None, None), ("", "0", "\U0001f600" * 255, "S"), ("z", "", "É", "")]
+    rows = [
+        ALFA, ("000001 ", None, None, None), ("", "0", "\U0001f600" * 255, "S"), ("z", "", "É", "")
+    ]
     with embedded_database(Workspace.open(spark, output)) as database:
         database.replace(INSURERS, frame(spark, ENTRIES, [("old", *ALFA[1:])]))
         # Every row arrives twice, as it would from tasks that were run again after committing.

@@ -24,9 +24,9 @@ def random_files(count: int, length: int) -> list[tuple[str, bytes]]:
     pick = random.Random(3)
     pieces = [b";", b";", b"\n", b"\r\n", b'"', b'""', b"a", b"NA", b"\xc9", b" ", b'"x;\ny"']
     starts = [b"", b"\xef\xbb\xbf", b"\r\n\n", b'\xef\xbb\xbf"x\n";']
+    bodies = [b"".join(pick.choices(pieces, k=length)) for _ in range(count)]
     return [
-        (f"{at}.csv", pick.choice(starts) + HEADER + b"\n" + b"".join(pick.choices(pieces, k=length)))
-        for at in range(count)
+        (f"{at}.csv", pick.choice(starts) + HEADER + b"\n" + body) for at, body in enumerate(bodies)
     ]
 
 
@@ -53,7 +53,8 @@ def test_a_large_file_is_parsed_by_several_tasks(spark):
     records = b"".join(b'2025-01-01;%d;"a\n""b"";c";1\r\n' % at for at in range(30_000))
     files = [("large.csv", HEADER + b"\n" + records + b';;"' + b'x""' * 10**5 + b'"')]
     parsed = accepted_records(csv_files.parse_ledger_files(frame(spark, FILES, files)))
-    assert_rows(parsed.filter("reg_ans is not null"), expected_records([("large.csv", HEADER + b"\n" + records)]))
+    expected = expected_records([("large.csv", HEADER + b"\n" + records)])
+    assert_rows(parsed.filter("reg_ans is not null"), expected)
     assert parsed.filter("reg_ans is null").first().descricao == 'x"' * 10**5
     assert parsed.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -86,7 +87,8 @@ def test_a_folder_reads_like_the_landed_table(spark, tmp_path):
 
 def test_large_files_are_scanned_in_splits_and_bound_by_their_own_header(spark, tmp_path):
     large = HEADER + b"".join(b"\r\n2025-01-01;%d;\xc9;1" % at for at in range(5_000))
-    files = [(f"a +%20{at}.csv", LEDGER_FILES[at]) for at in (0, 2, 3, 4, 6, 7)] + [("b.csv", large)]
+    files = [(f"a +%20{at}.csv", LEDGER_FILES[at]) for at in (0, 2, 3, 4, 6, 7)]
+    files.append(("b.csv", large))
     for name, content in [*files, ("cut.csv", HEADER + b'\n1;2;"3'), ("c.txt", large)]:
         (tmp_path / name).write_bytes(content)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
@@ -101,14 +103,18 @@ def test_an_archive_cut_after_a_stored_inner_archive_is_unreadable(spark, landin
     inner = zip_of(("inner.csv", b"x"))
     outer = zip_of(("inner.zip", inner), ("last.txt", b"y" * 50), method=zipfile.ZIP_STORED)
     cut = outer[: outer.index(b"yyy")]
-    members = expand_archives(spark, landing.add("filing_archives", [("a", outer), ("b", cut)]), output)
+    members = expand_archives(
+        spark, landing.add("filing_archives", [("a", outer), ("b", cut)]), output
+    )
     assert_rows(
         members.select("file_url", "member_name", "readable"),
         [("a", "inner.zip", True), ("a", "last.txt", True), ("b", "", False)],
     )
     stored = spark.read.parquet(f"{output}/members").filter("member_name = 'inner.zip'")
     assert stored.first().content == inner
-    assert_rows(spark.read.parquet(f"{output}/unreadable_archives"), [("b", "The archive is cut short")])
+    assert_rows(
+        spark.read.parquet(f"{output}/unreadable_archives"), [("b", "The archive is cut short")]
+    )
 
 
 def test_member_names_cannot_leave_their_folder_or_collide(tmp_path):
@@ -128,14 +134,17 @@ def test_ingestion_fills_one_raw_folder_per_portal_and_can_be_repeated(spark, la
     def ingest() -> dict[str, tuple]:
         ingest_latest_filings(spark, data_dir, str(output))
         files = filter(Path.is_file, (output / "raw").rglob("*"))
-        return {str(f.relative_to(output / "raw")): brute_force.digest(f.read_bytes()) for f in files}
+        return {
+            str(f.relative_to(output / "raw")): brute_force.digest(f.read_bytes()) for f in files
+        }
 
     slow = brute_force.BruteForce(data_dir)
     expected = {f"{row[0]}/{safe_path(row[1])}": row[3:5] for row in slow.ingest_latest_filings()}
     assert ingest() == expected
     assert ingest() == expected
     skipped = spark.read.parquet(str(output / "skipped_archives"))
-    assert_rows(skipped.select("portal_id", F.left("reason", F.lit(5))), [(1, "Bad C"), (2, "Never"), (3, "Never")])
+    reasons = skipped.select("portal_id", F.left("reason", F.lit(5)))
+    assert_rows(reasons, [(1, "Bad C"), (2, "Never"), (3, "Never")])
     counts = [(row[0], *row[4:]) for row in slow.ingestion_run_summary() if row[4]]
     assert_rows(spark.read.parquet(str(output / "member_counts")), counts)
 

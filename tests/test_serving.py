@@ -16,7 +16,9 @@ def documents(folder: Path) -> list[dict]:
 def test_search_answers_keep_null_fields(spark, landing, output):
     landing.add("insurer_registry", [entry(uf=None, cnpj=None)])
     asked = datetime(2026, 3, 1)
-    landing.add("api_requests", [(page, asked, "search", "alf", page, None, None) for page in (0, 1)])
+    landing.add(
+        "api_requests", [(page, asked, "search", "alf", page, None, None) for page in (0, 1)]
+    )
     search_insurers(spark, landing.path, output)
     invalid, found = sorted(documents(Path(output, "answers_json")), key=lambda d: d["request_id"])
     assert (invalid["status"], invalid["metadata"]["total"], invalid["data"]) == (422, None, None)

@@ -128,4 +128,5 @@ def test_a_bad_tax_id_gets_the_first_reason_that_applies(spark):
 def test_exactly_one_pair_of_check_digits_is_valid(spark, company, branch):
     valid = tax_id(company, branch)
     endings = [f"{valid[:12]}{ending:02}" for ending in range(100)]
-    assert [cnpj for cnpj, verdict in verdicts(spark, endings).items() if verdict == "ok"] == [valid]
+    judged = verdicts(spark, endings)
+    assert [cnpj for cnpj in endings if judged[cnpj] == "ok"] == [valid]

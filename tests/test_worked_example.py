@@ -130,12 +130,19 @@ def test_the_command_line_answers_from_the_published_tables(warehouse, capsys):
 
     summary = answer("summary")
     assert (summary["total_despesas"], summary["media_geral"]) == (1680.50, 560.17)
-    assert summary["top_5_operadoras"][0] == {"razao_social": "BETA ODONTO", "total_despesas": 1000.5}
+    assert summary["top_5_operadoras"][0] == {
+        "razao_social": "BETA ODONTO", "total_despesas": 1000.5
+    }
     assert answer("lookup", "11222333000180")["razao_social"] == "DELTA"
     assert answer("search", "psilon", "--limit", "1") == {
         "metadata": {"total": 1, "page": 1, "limit": 1},
         "data": [
-            {"registro_ans": "000005", "cnpj": "00000002000180", "razao_social": "ÉPSILON", "uf": None}
+            {
+                "registro_ans": "000005",
+                "cnpj": "00000002000180",
+                "razao_social": "ÉPSILON",
+                "uf": None,
+            }
         ],
     }
     assert main(["lookup", warehouse.workspace.root, "000001"]) == 1
