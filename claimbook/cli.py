@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from claimbook.jobs import all_jobs
 from claimbook.operators import rankings, serving
 from claimbook.operators.claims import BRAZILIAN_RULES, DEFAULT_RULES
-from claimbook.operators.limits import INSURERS, STATISTICS, TableSpec
 from claimbook.plans.folder_run import publish_folder
 from claimbook.session import build_session
 from claimbook.sources.catalog import Warehouse
+from claimbook.sources.published import INSURERS, STATISTICS, TableSpec
 from claimbook.streaming import Pace
 from claimbook.workspace import Workspace
 

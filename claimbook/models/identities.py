@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.cnpj import CNPJ_LENGTH, company_root, digits_only
 from claimbook.functions.text import bare_number, fold_accents, trim_white_space
-from claimbook.operators.components import group_by_shared_tokens
-from claimbook.operators.joins import lookup_join
-from claimbook.operators.near_matches import MAX_EDITS, near_pairs
 from claimbook.operators.registry import cleaned_entries, with_cnpj_check
+from claimbook.scaling.components import group_by_shared_tokens
+from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.near_matches import MAX_EDITS, near_pairs
 from claimbook.workspace import checkpointed
 
 # A tax ID with fewer digits than this says nothing about its company.

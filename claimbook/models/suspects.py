@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from claimbook.functions.money import floor_at_zero, money_sum
 from claimbook.operators.claims import DEFAULT_RULES, placed_lines
 from claimbook.operators.deliveries import FILING
-from claimbook.operators.joins import lookup_join
-from claimbook.operators.numbering import number_rows
+from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.numbering import number_rows
 from claimbook.workspace import checkpointed
 
 # Fewer filings than this do not tell which of them is the unusual one.

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from claimbook.functions.cnpj import company_root
 from claimbook.functions.money import wide_sum
 from claimbook.functions.text import fold_accents
-from claimbook.operators.components import group_by_shared_tokens
-from claimbook.operators.joins import lookup_join
-from claimbook.operators.near_matches import near_pairs
 from claimbook.operators.registry import cleaned_entries, with_cnpj_check
+from claimbook.scaling.components import group_by_shared_tokens
+from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.near_matches import near_pairs
 from claimbook.workspace import checkpointed
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, money_sum, parse_amount
 from claimbook.functions.periods import DAY_FIRST, MONTH_FIRST, PERIOD, parse_date, period_of
-from claimbook.operators.evaluation import computed_once
+from claimbook.scaling.evaluation import computed_once
 from claimbook.workspace import checkpointed
 
 INSURER_QUARTER = ("reg_ans", *PERIOD)

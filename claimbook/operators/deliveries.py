@@ -12,7 +12,7 @@ from claimbook.operators.claims import (
     placed_lines,
     quarterly_totals,
 )
-from claimbook.operators.numbering import number_rows
+from claimbook.scaling.numbering import number_rows
 
 # A filing is what one delivered file says about one insurer's quarter.
 FILING = (*INSURER_QUARTER, "source_file")

@@ -14,9 +14,9 @@ from claimbook.functions.links import (
     resolve_url,
     without_fragment,
 )
-from claimbook.operators.evaluation import across_idle_cores, computed_once, spread
-from claimbook.operators.joins import Lookup, lookup_join
-from claimbook.operators.numbering import number_rows, top_rows_per_group
+from claimbook.scaling.evaluation import across_idle_cores, computed_once, spread
+from claimbook.scaling.joins import Lookup, lookup_join
+from claimbook.scaling.numbering import number_rows, top_rows_per_group
 from claimbook.workspace import checkpointed
 
 LATEST_ARCHIVES = 3

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.links import has_extension
 from claimbook.operators.claims import consolidate_records, quarterly_totals
-from claimbook.operators.evaluation import idle_cores_width, spread
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.evaluation import idle_cores_width, spread
+from claimbook.scaling.joins import lookup_join
 from claimbook.sources.archives import MEMBER, ledger_blocks, unpack
 from claimbook.sources.csv_files import LEDGER_LAYOUT, parse_blocks
 

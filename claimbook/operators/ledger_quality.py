@@ -15,7 +15,7 @@ from claimbook.operators.claims import (
     kept_lines,
     quarterly_totals,
 )
-from claimbook.operators.numbering import top_rows_per_group
+from claimbook.scaling.numbering import top_rows_per_group
 
 AUDIT_DRAWS = 20
 

@@ -1,68 +1,20 @@
-"""The two published tables, and the checks a row must pass to enter one.
+"""The checks a row must pass to enter a published table.
 
 Parquet enforces no keys and a failed insert would come too late, so limits are checked first.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import MONEY
 from claimbook.functions.text import trim_white_space
-from claimbook.operators.evaluation import computed_once
-from claimbook.operators.joins import lookup_join
-from claimbook.operators.numbering import number_rows
 from claimbook.operators.registry import INSURER_COLUMNS
-from claimbook.operators.report import REPORT_FIGURES
-
-
-@dataclass(frozen=True)
-class Text:
-    """A text column's greatest length in code points, and what exceeding it is called."""
-
-    length: int
-    violation: str
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A published table: its name, its key, and each column's text limit or SQL type."""
-
-    name: str
-    key: str
-    columns: Mapping[str, Text | str]
-
-    def sql_types(self, units_per_character: int = 1) -> dict[str, str]:
-        """Each column's SQL type, in a store that needs so many units for one code point."""
-        return {
-            name: kind if isinstance(kind, str) else f"varchar({kind.length * units_per_character})"
-            for name, kind in self.columns.items()
-        }
-
-
-# The names, types and lengths that the query service expects.
-INSURERS = TableSpec(
-    "operadoras",
-    key="registro_ans",
-    columns={
-        "registro_ans": Text(20, "long_key"),
-        "cnpj": Text(14, "long_cnpj"),
-        "razao_social": Text(255, "long_name"),
-        "uf": Text(2, "long_uf"),
-    },
-)
-STATISTICS = TableSpec(
-    "despesas_estatisticas",
-    key="id",
-    columns={
-        "id": "bigint",
-        "razao_social": Text(255, "long_name"),
-        "uf": Text(2, "long_uf"),
-        **dict.fromkeys(REPORT_FIGURES, MONEY),
-    },
-)
+from claimbook.scaling.evaluation import computed_once
+from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.numbering import number_rows
+from claimbook.sources.published import INSURERS, STATISTICS, TableSpec, Text
 
 
 def check_insurers(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, fraction, rounded_mean, wide_sum
-from claimbook.operators.numbering import number_rows, top_rows, top_rows_per_group
+from claimbook.scaling.numbering import number_rows, top_rows, top_rows_per_group
 
 RANKING_SIZE = 5
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from claimbook.functions.cnpj import cnpj_verdict, digits_only
 from claimbook.functions.periods import parse_iso_date
 from claimbook.functions.text import repair_encoding, trim_white_space
-from claimbook.operators.evaluation import computed_once
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.evaluation import computed_once
+from claimbook.scaling.joins import lookup_join
 
 INSURER_COLUMNS = ("registro_ans", "cnpj", "razao_social", "uf")
 

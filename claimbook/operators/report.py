@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.money import from_cents, money_sum, rounded_mean
 from claimbook.functions.periods import PERIOD, period_at, quarter_index
-from claimbook.operators.numbering import rank_descending
 from claimbook.operators.registry import with_cnpj_check
+from claimbook.scaling.numbering import rank_descending
 
 REPORT_KEY = ("razao_social", "uf")
 REPORT_FIGURES = ("total_despesas", "media_trimestral", "desvio_padrao")

@@ -9,10 +9,10 @@ from claimbook.functions.money import quotient, wide_sum
 from claimbook.functions.periods import PERIOD
 from claimbook.functions.search_terms import term_regex
 from claimbook.functions.text import fold_accents, fold_ascii_case
-from claimbook.operators.joins import lookup_join
-from claimbook.operators.numbering import number_rows, top_rows
 from claimbook.operators.registry import INSURER_COLUMNS
 from claimbook.operators.term_matching import match_terms, term_matches
+from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.numbering import number_rows, top_rows
 from claimbook.workspace import checkpointed
 
 # The paging defaults and limit of the query service, and the HTTP statuses it answers with.

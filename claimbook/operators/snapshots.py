@@ -85,9 +85,11 @@ def entry_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def _download_calendar(snapshots: DataFrame) -> DataFrame:
-    days = snapshots.select("snapshot_date").distinct()
-    following = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
-    return days.withColumn("next_date", following)
+    """Each download day with the ``next_date``."""
+    days = snapshots.agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    return days.select("days", F.posexplode("days").alias("at", "snapshot_date")).select(
+        "snapshot_date", F.get("days", F.col("at") + 1).alias("next_date")
+    )
 
 
 def entry_changes(snapshots: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.search_terms import is_plain, literal_runs, term_regex
-from claimbook.operators.evaluation import across_idle_cores
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.evaluation import across_idle_cores
+from claimbook.scaling.joins import lookup_join
 from claimbook.workspace import checkpointed
 
 # A term uses the longest of these that fits between its wildcards. Long fragments are selective;

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import discovery
-from claimbook.operators.evaluation import idle_cores_width
 from claimbook.plans.landed import Landed
+from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace
 

@@ -3,9 +3,9 @@
 from pyspark.sql import SparkSession
 
 from claimbook.operators.claims import DEFAULT_RULES, ClaimRules, consolidate_records
-from claimbook.operators.evaluation import idle_cores_width
 from claimbook.operators.report import expense_report
 from claimbook.plans.publishing import publish_registry, publish_report
+from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources import csv_files, exports, folders
 from claimbook.sources.catalog import Warehouse
 from claimbook.workspace import Workspace, checkpointed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, snapshots
-from claimbook.operators.joins import Lookup
+from claimbook.scaling.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.stored import Changes, Journal, StoredTable, batch_table
 from claimbook.sources.tables import read_table

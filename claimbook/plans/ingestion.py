@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import ingestion
 from claimbook.operators.discovery import LATEST_ARCHIVES, latest_archives
-from claimbook.operators.evaluation import across_idle_cores, idle_cores_width
-from claimbook.operators.joins import lookup_join
 from claimbook.plans.landed import Landed
+from claimbook.scaling.evaluation import across_idle_cores, idle_cores_width
+from claimbook.scaling.joins import lookup_join
 from claimbook.sources.archives import MEMBER, member_listing, unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.raw_folder import write_raw_folders

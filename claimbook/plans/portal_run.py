@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import ingestion, limits
 from claimbook.operators.discovery import LATEST_ARCHIVES, locate_registries
-from claimbook.operators.evaluation import idle_cores_width
-from claimbook.operators.joins import lookup_join
 from claimbook.operators.report import expense_report
 from claimbook.plans.ingestion import store_latest_members
 from claimbook.plans.landed import Landed
+from claimbook.scaling.evaluation import idle_cores_width
+from claimbook.scaling.joins import lookup_join
 from claimbook.sources import csv_files
+from claimbook.sources.published import STATISTICS
 from claimbook.workspace import Workspace, checkpointed
 
 
@@ -82,7 +83,7 @@ def _publish(landed: Landed, workspace: Workspace) -> None:
     checked = limits.check_statistics(workspace.load("report"))
     workspace.save("refused_statistics", limits.refused(checked))
     numbered = limits.number_statistics(limits.accepted(checked), by=["portal_id"])
-    workspace.save(limits.STATISTICS.name, numbered)
+    workspace.save(STATISTICS.name, numbered)
 
 
 # Each stage, in running order, with the table it leaves for the next.
@@ -90,5 +91,5 @@ STAGES = {
     "ingest": ("raw_members", _ingest),
     "consolidate": ("consolidated", _consolidate),
     "report": ("report", _report),
-    "publish": (limits.STATISTICS.name, _publish),
+    "publish": (STATISTICS.name, _publish),
 }

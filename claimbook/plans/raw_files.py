@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.operators.claims import consolidate_records
-from claimbook.operators.evaluation import idle_cores_width
+from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources import csv_files
 from claimbook.sources.exports import export_consolidated
 from claimbook.sources.tables import read_table

@@ -1,9 +1,15 @@
 -- Every search term with every insurer that it finds.
-WITH letters AS (SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS upper_case, lower(upper_case) AS lower_case)
-SELECT term, insurer.*
-FROM search_terms CROSS JOIN publish_insurers AS insurer CROSS JOIN letters
-WHERE term = ''
-   OR translate(razao_social, upper_case, lower_case)
-          LIKE '%' || translate(term, upper_case, lower_case) || '%' ESCAPE '\'
-   OR translate(cnpj, upper_case, lower_case)
-          LIKE '%' || translate(term, upper_case, lower_case) || '%' ESCAPE '\'
+WITH patterns AS (
+    SELECT term, '%' || translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                     || '%' AS pattern
+    FROM search_terms
+), searchable AS (
+    SELECT *,
+           translate(razao_social, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS name,
+           translate(cnpj, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tax_id
+    FROM publish_insurers
+)
+SELECT term, registro_ans, cnpj, razao_social, uf
+FROM patterns
+JOIN searchable ON term = '' OR name LIKE pattern ESCAPE '\' OR tax_id LIKE pattern ESCAPE '\'

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.operators.joins import Lookup, lookup_join
+from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.workspace import Workspace
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import quotient
-from claimbook.operators.evaluation import across_idle_cores
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.evaluation import across_idle_cores
+from claimbook.scaling.joins import lookup_join
 from claimbook.workspace import checkpointed
 
 MAX_EDITS = 2

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.joins import lookup_join
 from claimbook.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -49,7 +49,8 @@ def rank_descending(
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1."""
-    place = F.row_number().over(Window.orderBy(*order))
+    # A top-k ends as one ordered partition, in which row IDs count up from zero.
+    place = (F.monotonically_increasing_id() + 1).cast("int")
     return rows.orderBy(*order).limit(count).withColumn(name, place)
 
 

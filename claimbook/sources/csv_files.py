@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions import delimited
 from claimbook.functions.text import repair_encoding, trim_white_space
-from claimbook.operators.evaluation import computed_once, idle_cores_width, spread
+from claimbook.scaling.evaluation import computed_once, idle_cores_width, spread
 
 RECORDS_PER_BLOCK = 2_500
 _SINGLE_BLOCK_BYTES = 100 * RECORDS_PER_BLOCK

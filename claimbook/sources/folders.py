@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.functions import delimited
-from claimbook.operators.joins import lookup_join
+from claimbook.scaling.joins import lookup_join
 from claimbook.sources.csv_files import ENDS_INSIDE_QUOTES, Layout, bind_columns, parse_records
 from claimbook.workspace import Workspace
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import file_loads, ingestion
 from claimbook.operators.claims import quarterly_totals
-from claimbook.operators.evaluation import idle_cores_width, spread
+from claimbook.scaling.evaluation import idle_cores_width, spread
 from claimbook.sources import csv_files
 from claimbook.sources.archives import unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA

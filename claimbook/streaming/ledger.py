@@ -17,8 +17,8 @@ from claimbook.operators.claims import (
     kept_lines,
     quarterly_totals,
 )
-from claimbook.operators.joins import Lookup
 from claimbook.operators.registry import repaired_entries
+from claimbook.scaling.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.stored import Changes, StoredTable, batch_table
 from claimbook.sources.tables import read_table

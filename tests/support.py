@@ -33,6 +33,7 @@ def start_session(warehouse_dir: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.sql.warehouse.dir": str(warehouse_dir),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",

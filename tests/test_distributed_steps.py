@@ -8,11 +8,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.operators.components import connected_components
-from claimbook.operators.joins import Lookup
-from claimbook.operators.near_matches import near_pairs
-from claimbook.operators.numbering import number_rows, rank_descending, top_rows_per_group
 from claimbook.operators.term_matching import match_terms
+from claimbook.scaling.components import connected_components
+from claimbook.scaling.joins import Lookup
+from claimbook.scaling.near_matches import near_pairs
+from claimbook.scaling.numbering import number_rows, rank_descending, top_rows_per_group
 from tests import brute_force
 from tests.support import assert_rows, frame, session_settings
 

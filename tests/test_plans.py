@@ -4,14 +4,18 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimbook.operators import discovery, serving
+from claimbook.operators.claims import consolidate
+from claimbook.operators.report import expense_report
 from claimbook.plans import analytics, consolidation
 from claimbook.plans.landed import Landed
 from claimbook.sources import csv_files
 from claimbook.sources.stored import StoredTable
+from claimbook.sources.tables import SCHEMAS
 from claimbook.workspace import Workspace, shared_folder
-from tests.support import frame
+from tests.support import frame, line, session_settings, tax_id
 
 
 @pytest.fixture
@@ -73,6 +77,27 @@ def test_subtotals_are_found_without_pairing_or_gathering_accounts(spark, landed
     assert not re.search("Join|Window|collect_", plan)
 
 
+def test_the_report_join_splits_a_hot_registry_key(spark, without_broadcasts, plan_of):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
+    entries = spark.range(0, 30_000, 1, 12).select(
+        key.alias("registro_ans"),
+        F.lit(tax_id(1)).alias("cnpj"),
+        F.sha1(F.col("id").cast("string")).alias("razao_social"),
+        F.lit("SP").alias("uf"),
+    )
+    totals = consolidate(frame(spark, SCHEMAS["ledger_lines"], [line("0"), line("1")]))
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, scaled_down):
+        report = expense_report(totals, entries)
+        assert len(report.collect()) == 10_001
+        assert "skew=true" in plan_of(report)
+
+
 def test_a_merge_opens_only_the_quarters_it_touches(spark, output, plan_of):
     schema = "value int, ano int, trimestre int"
     table = StoredTable(Workspace.open(spark, output), "totals", schema, ("ano", "trimestre"))

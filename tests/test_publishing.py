@@ -7,12 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from claimbook.operators.limits import INSURERS, STATISTICS
 from claimbook.plans import publishing
 from claimbook.sources import exports
 from claimbook.sources.catalog import Warehouse
 from claimbook.sources.jdbc import embedded_database
+from claimbook.sources.published import INSURERS, STATISTICS
 from claimbook.workspace import Workspace
+from tests.expectations import assert_expected
 from tests.support import Landing, assert_rows, entry, frame, line, tax_id
 
 ENTRIES = "registro_ans string, cnpj string, razao_social string, uf string"
@@ -89,6 +90,11 @@ def test_the_last_accepted_download_stays_in_service(spark, landing, warehouse):
     publishing.reload_registry_snapshots(spark, landing.path, warehouse.workspace.root)
     assert_rows(warehouse.read(INSURERS).select("registro_ans"), [("2",), ("3",)])
 
+    landing.add("registry_snapshots", [(None, *ALFA[1:], date(2025, 1, 4))])
+    attempts = publishing.reload_registry_snapshots(spark, landing.path, warehouse.workspace.root)
+    assert_expected("reload_registry_snapshots", landing.path, attempts.columns, attempts.collect())
+    assert_rows(spark.sql("SELECT registro_ans FROM operadoras"), [("2",), ("3",)])
+
 
 def test_a_database_refresh_is_whole_or_nothing(spark, output):
     rows = [

@@ -8,8 +8,8 @@ import pytest
 
 from claimbook.cli import main
 from claimbook.operators import rankings, serving
-from claimbook.operators.limits import INSURERS, STATISTICS
 from claimbook.plans.folder_run import publish_folder
+from claimbook.sources.published import INSURERS, STATISTICS
 from tests.support import assert_rows, entry, line
 
 LEDGER = """\
