@@ -139,10 +139,10 @@ def _summary(options: argparse.Namespace) -> None:
 
 
 def _published(options: argparse.Namespace, spec: TableSpec) -> DataFrame:
-    workspace = Workspace.open(build_session(), options.output_dir)
-    if not workspace.exists(Warehouse.folder(spec)):
+    warehouse = Warehouse.open(Workspace.open(build_session(), options.output_dir))
+    if not warehouse.is_loaded(spec):
         raise ValueError(f"{spec.name} has not been published to {options.output_dir}")
-    return Warehouse.open(workspace).read(spec)
+    return warehouse.read(spec)
 
 
 def _json(answer: DataFrame) -> str | None:

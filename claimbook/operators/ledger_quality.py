@@ -16,6 +16,7 @@ from claimbook.operators.claims import (
     quarterly_totals,
 )
 from claimbook.scaling.numbering import top_rows_per_group
+from claimbook.workspace import checkpointed
 
 AUDIT_DRAWS = 20
 
@@ -118,12 +119,13 @@ def totals_under_both_formats(ledger: DataFrame) -> DataFrame:
 
 def draw_audit_lines(ledger: DataFrame, draws: int = AUDIT_DRAWS) -> DataFrame:
     """The kept lines behind ``draws`` totals per period, drawn by a hash of their key alone."""
-    lines = kept_lines(ledger)
     ticket = F.sha2(F.concat_ws("|", *INSURER_QUARTER), 256)
-    keys = lines.select(*INSURER_QUARTER).distinct().withColumn("ticket", ticket)
+    keys = kept_lines(ledger).select(*INSURER_QUARTER).distinct().withColumn("ticket", ticket)
     # At most ``draws`` rows for each quarter of the calendar.
-    drawn = top_rows_per_group(keys, PERIOD, ["ticket"], draws, "draw_no").drop("ticket")
-    return lines.join(F.broadcast(drawn), list(INSURER_QUARTER))
+    drawn = checkpointed(top_rows_per_group(keys, PERIOD, ["ticket"], draws, "draw_no"))
+    # Naming the insurers lets the second scan skip all other lines, and often whole row groups.
+    theirs = ledger.filter(F.col("reg_ans").isin(drawn.agg(F.collect_set("reg_ans")).first()[0]))
+    return kept_lines(theirs).join(F.broadcast(drawn.drop("ticket")), list(INSURER_QUARTER))
 
 
 def audit_totals(drawn_lines: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from claimbook.functions.money import quotient, wide_sum
 from claimbook.functions.periods import PERIOD
 from claimbook.functions.search_terms import term_regex
 from claimbook.functions.text import fold_accents, fold_ascii_case
+from claimbook.operators.claims import consolidate
 from claimbook.operators.registry import INSURER_COLUMNS
 from claimbook.operators.term_matching import match_terms, term_matches
-from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.scaling.numbering import number_rows, top_rows
 from claimbook.workspace import checkpointed
 
@@ -137,14 +138,13 @@ def answer_lookups(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     )
 
 
-def looked_up_expenses(requests: DataFrame, insurers: DataFrame, totals: DataFrame) -> DataFrame:
+def looked_up_expenses(requests: DataFrame, insurers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Quarterly expenses of every tax ID that was looked up, across its registrations."""
     asked = _route(requests, "lookup").select("cnpj").distinct()
-    registrations = lookup_join(
-        insurers.select(F.col("registro_ans").alias("reg_ans"), "cnpj"), asked, ["cnpj"]
-    )
+    keys = insurers.select(F.col("registro_ans").alias("reg_ans"), "cnpj")
+    registrations = Lookup(lookup_join(keys, asked, ["cnpj"]), ["reg_ans"])
     return (
-        registrations.join(totals, "reg_ans")
+        registrations.join(consolidate(registrations.narrow(ledger)))
         .groupBy("cnpj", *PERIOD)
         .agg(
             wide_sum("valor_despesas").alias("valor_despesas"), F.count("*").alias("registrations")

@@ -67,9 +67,7 @@ def _merge_new_files(
     merged = file_log.read().filter(F.col("batch_no") < len(journal.applied))
     unmerged = deliveries.delivered_files(ledger).join(merged, "source_file", "left_anti")
     files = Lookup(deliveries.landing_spans(unmerged, batches), ["source_file"])
-    # Raw lines are narrowed down only if that takes no shuffle.
-    lines = files.join(ledger, "left_semi") if files.fits_broadcast else ledger
-    parts = checkpointed(files.join(summarize(lines)))
+    parts = checkpointed(files.join(summarize(files.narrow(ledger))))
 
     def changes(span: int) -> Changes:
         in_span = F.col("span") == span

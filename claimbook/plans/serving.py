@@ -49,4 +49,4 @@ def cnpj_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the quarterly claim expenses of every company looked up, over all its registrations."""
     landed = Landed(spark, data_dir)
     requests = landed.table("api_requests")
-    return serving.looked_up_expenses(requests, landed.insurers(), landed.totals())
+    return serving.looked_up_expenses(requests, landed.insurers(), landed.ledger())

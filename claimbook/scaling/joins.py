@@ -35,6 +35,10 @@ class Lookup:
         size = (text_bytes or 0) + self.count * len(table.columns) * _FIELD_OVERHEAD_BYTES
         self.fits_broadcast = size <= _broadcast_limit(table.sparkSession)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a match early, ahead of costly work, if that takes no shuffle."""
+        return self.join(rows, "left_semi") if self.fits_broadcast else rows
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits_broadcast:

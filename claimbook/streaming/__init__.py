@@ -1,5 +1,6 @@
 """Streaming jobs. Started again with the same ``output_dir``, each goes on where it stopped."""
 
+from claimbook.streaming.feed import Pace
 from claimbook.streaming.files import stream_archive_expenses, stream_ledger_files
 from claimbook.streaming.ledger import (
     stream_distinct_lines,
@@ -9,7 +10,6 @@ from claimbook.streaming.ledger import (
     stream_restatement_alerts,
 )
 from claimbook.streaming.registry import stream_registry_latest
-from claimbook.streaming.runner import Pace
 
 __all__ = [
     "Pace",

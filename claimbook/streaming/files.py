@@ -10,7 +10,7 @@ from claimbook.sources import csv_files
 from claimbook.sources.archives import unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.stored import batch_table
-from claimbook.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
 from claimbook.workspace import Workspace, checkpointed
 
 _REASON = "problem string, record string"
@@ -44,7 +44,7 @@ def stream_ledger_files(
         rejected.append_batch(csv_files.rejections(records, "file_path"), batch_no)
         load_log.append_batch(file_loads.load_outcomes(files, records), batch_no)
 
-    pace.run(pace.follow(spark, data_dir, "ledger_files"), workspace, store)
+    Feed(workspace, data_dir, "ledger_files", pace).each_batch(store)
     return load_log.read().drop("batch_no")
 
 
@@ -68,5 +68,5 @@ def stream_archive_expenses(
         rejected.append_batch(rejections, batch_no)
         totals.append_batch(quarterly_totals(by_member, by=["file_url"]), batch_no)
 
-    pace.run(pace.follow(spark, data_dir, "filing_archives"), workspace, store)
+    Feed(workspace, data_dir, "filing_archives", pace).each_batch(store)
     return totals.read().drop("batch_no")

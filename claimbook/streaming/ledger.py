@@ -22,7 +22,7 @@ from claimbook.scaling.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.stored import Changes, StoredTable, batch_table
 from claimbook.sources.tables import read_table
-from claimbook.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
 from claimbook.workspace import Workspace, checkpointed
 
 _COUNTED_TOTALS = f"{CONSOLIDATED_SCHEMA}, line_count bigint"
@@ -38,7 +38,7 @@ def stream_quarterly_expenses(
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         return {totals: _add_lines(totals, kept_lines(lines))}
 
-    pace.merge(pace.follow(spark, data_dir, "ledger_lines"), workspace, changes, totals)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals)
     return totals.read()
 
 
@@ -61,7 +61,7 @@ def stream_distinct_lines(
         seen.append_batch(fresh.withColumn("valor_despesas", DEFAULT_RULES.expense()), batch_no)
         return {totals: _add_lines(totals, seen.read().filter(F.col("batch_no") == batch_no))}
 
-    pace.merge(pace.follow(spark, data_dir, "ledger_lines"), workspace, changes, totals)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals)
     return totals.read()
 
 
@@ -93,7 +93,7 @@ def stream_insurer_report(
             rows: untouched.unionByName(report.summarize(observed, report.REPORT_KEY)),
         }
 
-    pace.merge(pace.follow(spark, data_dir, "ledger_lines"), workspace, changes, totals, rows)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals, rows)
     return rows.read()
 
 
@@ -119,7 +119,7 @@ def stream_restatement_alerts(
         untouched = alerts.read().join(quarters, list(PERIOD), "left_anti")
         return {filings: current, alerts: untouched.unionByName(deliveries.restatements(current))}
 
-    pace.merge(pace.follow(spark, data_dir, "ledger_lines"), workspace, changes, filings, alerts)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, filings, alerts)
     return alerts.read()
 
 
@@ -130,11 +130,8 @@ def stream_late_arrivals(
 
     There is one row per week, so the figures are simply held as the stream's state.
     """
-    workspace = Workspace.open(spark, output_dir)
-    weeks = deliveries.weekly_lateness(pace.follow(spark, data_dir, "ledger_lines"))
-    table = StoredTable(workspace, "weekly_arrivals", weeks.schema.toDDL())
-    pace.run(weeks, workspace, lambda rows, batch_no: table.replace(rows), output_mode="complete")
-    return table.read()
+    feed = Feed(Workspace.open(spark, output_dir), data_dir, "ledger_lines", pace)
+    return feed.keep_aggregate("weekly_arrivals", deliveries.weekly_lateness)
 
 
 def _add_lines(totals: StoredTable, lines: DataFrame) -> DataFrame:

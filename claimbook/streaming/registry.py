@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbook.operators.registry import with_cnpj_check
 from claimbook.operators.snapshots import keyed_rows, latest_entries
 from claimbook.sources.stored import Changes, StoredTable
-from claimbook.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
 from claimbook.workspace import Workspace
 
 
@@ -25,5 +25,5 @@ def stream_registry_latest(
         candidates = insurers.read().drop("cnpj_valido").unionByName(keyed_rows(rows))
         return {insurers: with_cnpj_check(latest_entries(candidates))}
 
-    pace.merge(pace.follow(spark, data_dir, "registry_snapshots"), workspace, changes, insurers)
+    Feed(workspace, data_dir, "registry_snapshots", pace).merge(changes, insurers)
     return insurers.read()

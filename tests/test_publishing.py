@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from claimbook.plans import publishing
 from claimbook.sources import exports
@@ -22,7 +23,7 @@ ALFA = ("000001", tax_id(1), "ALFA", "SP")
 
 @pytest.fixture
 def warehouse(spark, output) -> Warehouse:
-    return Warehouse.open(Workspace.open(spark, output))
+    return Warehouse.open(Workspace.open(spark, f"{output}/it's here"))
 
 
 def write_report(warehouse: Warehouse, total: int) -> None:
@@ -65,6 +66,17 @@ def test_a_refused_registry_keeps_the_old_rows_and_lets_the_statistics_load(
     assert_rows(outcome, [(INSURERS.name, 3, 1, False, 1), (STATISTICS.name, 2, 0, True, 2)])
 
 
+def test_a_load_that_dies_while_writing_leaves_the_old_rows_in_service(spark, warehouse):
+    for name in ("FIRST", "SECOND", "THIRD"):
+        rows = [(*ALFA[:2], name, "SP")]
+        assert_rows(warehouse.replace(INSURERS, frame(spark, ENTRIES, rows)), rows)
+        dying = frame(spark, ENTRIES, rows).repartition(2).withColumn("uf", F.raise_error("lost"))
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace(INSURERS, dying)
+        assert_rows(warehouse.read(INSURERS), rows)
+    assert_rows(Warehouse.open(warehouse.workspace, "fresh_catalog").read(INSURERS), rows)
+
+
 def test_the_statistics_load_is_skipped_without_a_report(spark, warehouse):
     outcome = publishing.load_tables(warehouse, frame(spark, ENTRIES, [ALFA]))
     assert_rows(outcome, [(INSURERS.name, 1, 0, True, 1), (STATISTICS.name, 0, 0, False, 0)])
