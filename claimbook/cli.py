@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimbook.jobs import all_jobs
 from claimbook.operators import rankings, serving
-from claimbook.operators.claims import BRAZILIAN_RULES, DEFAULT_RULES
+from claimbook.operators.claims import BRAZILIAN_RULES, DEFAULT_RULES, ClaimRules
 from claimbook.plans.folder_run import publish_folder
 from claimbook.session import build_session
 from claimbook.sources.catalog import Warehouse
@@ -19,6 +19,9 @@ from claimbook.sources.published import INSURERS, STATISTICS, TableSpec
 from claimbook.streaming import Pace
 from claimbook.workspace import Workspace
 
+# Job parameters that are given as a JSON object of their fields.
+_STRUCTURED_PARAMETERS = {"pace": Pace, "rules": ClaimRules}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -91,8 +94,8 @@ def _run_job(options: argparse.Namespace) -> None:
     parameters, accepted = dict(options.set), list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(parameters.keys() - set(accepted)):
         raise ValueError(f"{options.job} has no parameter {', '.join(unknown)}")
-    if "pace" in parameters:
-        parameters["pace"] = Pace(**parameters["pace"])
+    for name in parameters.keys() & _STRUCTURED_PARAMETERS:
+        parameters[name] = _STRUCTURED_PARAMETERS[name](**parameters[name])
 
     spark = build_session(f"claimbook {options.job}")
     if "output_dir" in accepted:

@@ -20,7 +20,7 @@ from claimbook.scaling.joins import lookup_join
 from claimbook.scaling.near_matches import MAX_EDITS, near_pairs
 from claimbook.workspace import checkpointed
 
-# A tax ID with fewer digits than this says nothing about its company.
+# A tax ID with fewer digits than this, or with one digit repeated, says nothing about its company.
 _READABLE_DIGITS = 11
 _SOURCES = ("in_ledger", "in_registry", "in_snapshots")
 
@@ -34,7 +34,7 @@ def resolve_identities(ledger: DataFrame, registry: DataFrame, snapshots: DataFr
     entries = checkpointed(_known_entries(registry, snapshots))
     keys = checkpointed(_known_keys(ledger, registry, snapshots))
     tokens = keys.select("node", F.concat(F.lit("number:"), _number("node")).alias("token")).union(
-        entries.filter("cnpj_valido").select("node", F.concat(F.lit("root:"), _root())).distinct()
+        entries.filter("cnpj_valido").select("node", F.concat(F.lit("root:"), "root")).distinct()
     )
     firm = checkpointed(group_by_shared_tokens(keys, tokens.dropna()))
 
@@ -61,19 +61,20 @@ def resolve_identities(ledger: DataFrame, registry: DataFrame, snapshots: DataFr
     )
 
 
-def _known_keys(*tables: DataFrame) -> DataFrame:
-    ledger, registry, snapshots = (
-        table.select(F.col(key).alias("node"), F.lit(source).alias("source"))
-        for table, key, source in zip(
-            tables, ("reg_ans", "registro_operadora", "registro_operadora"), _SOURCES
-        )
+def _known_keys(ledger: DataFrame, registry: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every distinct key as a ``node``, with the tables it occurs in."""
+    sightings = (
+        ledger.select("reg_ans", F.lit("in_ledger"))
+        .union(registry.select("registro_operadora", F.lit("in_registry")))
+        .union(snapshots.select("registro_operadora", F.lit("in_snapshots")))
+        .toDF("node", "source")
     )
     seen_in = (F.bool_or(F.col("source") == source).alias(source) for source in _SOURCES)
-    return ledger.union(registry).union(snapshots).dropna().groupBy("node").agg(*seen_in)
+    return sightings.filter(F.col("node").isNotNull()).groupBy("node").agg(*seen_in)
 
 
 def _known_entries(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every distinct registry entry, with when it was last seen and its tax ID's lost zeros."""
+    """Every distinct registry entry and when it was last seen, with lost leading zeros restored."""
     current = registry.withColumn("snapshot_date", F.lit("9999-12-31").cast("date"))
     distinct = (
         snapshots.unionByName(current.select(*snapshots.columns))
@@ -82,11 +83,12 @@ def _known_entries(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
         .agg(F.max("snapshot_date").alias("last_seen"))
     )
     filed = digits_only(F.col("cnpj"))
-    readable = F.when(F.length(filed).between(_READABLE_DIGITS, CNPJ_LENGTH), filed)
+    filler = filed.rlike(r"\A(\d)\1*+\z")
+    readable = F.when(F.length(filed).between(_READABLE_DIGITS, CNPJ_LENGTH) & ~filler, filed)
     entries = cleaned_entries(distinct).withColumns(
         {"filed_digits": readable, "cnpj": F.lpad(readable, CNPJ_LENGTH, "0")}
     )
-    return with_cnpj_check(entries).select(
+    checked = with_cnpj_check(entries).select(
         F.col("registro_ans").alias("node"),
         F.coalesce(F.when(F.col("cnpj_valido"), F.col("digits")), "filed_digits").alias("cnpj"),
         "cnpj_valido",
@@ -94,16 +96,15 @@ def _known_entries(registry: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.upper("uf").alias("scope"),
         "last_seen",
     )
+    return checked.withColumns(
+        {"root": company_root(F.col("cnpj")), "text": fold_accents(F.col("razao_social"))}
+    )
 
 
 def _soft_matches(entries: DataFrame) -> DataFrame:
     """The one ``partner`` with a valid tax ID that a ``component`` without any fits best."""
     anchored = entries.groupBy("component").agg(F.bool_or("cnpj_valido").alias("anchored"))
-    entries = checkpointed(
-        lookup_join(entries, anchored, ["component"]).withColumns(
-            {"text": fold_accents(F.col("razao_social")), "root": _root()}
-        )
-    )
+    entries = lookup_join(entries, anchored, ["component"])
     loose, valid = entries.filter("not anchored"), entries.filter("cnpj_valido")
 
     by_root = lookup_join(loose, _sole_owners(valid, "root"), ["root"])
@@ -125,6 +126,7 @@ def _soft_matches(entries: DataFrame) -> DataFrame:
     fits = clues.groupBy("component", "partner").agg(
         F.count_distinct("clue").alias("clues"), F.min("clue").alias("evidence")
     )
+    # Among the partners with the most clues, the greatest is also the least only if it is alone.
     best = F.max(F.struct("clues", "partner", "evidence"))
     rival = F.min(F.struct(-F.col("clues"), "partner"))
     return (
@@ -184,10 +186,5 @@ def _number(key: str) -> Column:
     return F.nullif(bare_number(digits), F.lit(""))
 
 
-def _root() -> Column:
-    """The company part of a tax ID, unless the ID is a filler of one repeated digit."""
-    return F.when(~F.col("cnpj").rlike(r"\A(\d)\1*\z"), company_root(F.col("cnpj")))
-
-
 def _alike(text: str, other: str) -> Column:
     return F.struct(F.col(text).alias("text"), F.col(other).alias("alike"))

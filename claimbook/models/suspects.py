@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, money_sum
+from claimbook.functions.periods import PERIOD
 from claimbook.operators.claims import DEFAULT_RULES, placed_lines
 from claimbook.operators.deliveries import FILING
 from claimbook.scaling.joins import lookup_join
@@ -131,7 +132,7 @@ def _filing_signs(residuals: DataFrame) -> DataFrame:
         residuals.groupBy(*FILING).agg(
             money_sum("valor_despesas").alias("valor_despesas"),
             F.count("cd_conta").alias("accounts"),
-            (F.zeroifnull(shift) / _GRID).alias("level_shift"),
+            (shift / _GRID).alias("level_shift"),
             (F.zeroifnull(spike) / _GRID).alias("account_spike"),
             (F.sum("unreadable") / F.sum("lines")).alias("unreadable_amounts"),
             (F.zeroifnull(repeats) / F.sum("lines")).alias("repeated_accounts"),
@@ -141,6 +142,12 @@ def _filing_signs(residuals: DataFrame) -> DataFrame:
         F.when(F.count("*") >= MIN_HISTORY, F.median("accounts")).alias("usual_accounts")
     )
     missing = 1 - F.try_divide(F.col("accounts"), F.col("usual_accounts"))
-    return lookup_join(filings, usual, ["reg_ans"]).withColumn(
-        "missing_accounts", F.greatest(missing, F.lit(0.0))
+    # What all filings of a period share, such as inflation, is not suspect. One row per quarter.
+    drift = F.when(F.count("level_shift") >= MIN_HISTORY, F.median(F.round("level_shift", 2)))
+    market = filings.groupBy(*PERIOD).agg(F.zeroifnull(drift).alias("drift"))
+    return (
+        lookup_join(filings, usual, ["reg_ans"])
+        .join(F.broadcast(market), list(PERIOD))
+        .withColumn("missing_accounts", F.greatest(missing, F.lit(0.0)))
+        .withColumn("level_shift", F.zeroifnull(F.col("level_shift") - F.col("drift")))
     )

@@ -33,6 +33,7 @@ class ClaimRules:
         return F.col("descricao").rlike("(?i)" + "|".join(map(re.escape, self.keywords)))
 
     def day(self) -> Column:
+        """The day reported on; null if unreadable."""
         return parse_date(F.col("data_ref"), self.date_forms)
 
     def balance(self) -> Column:

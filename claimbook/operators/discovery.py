@@ -69,6 +69,7 @@ def locate_registries(portals: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def portals_without_start_page(portals: DataFrame, pages: DataFrame) -> DataFrame:
+    """The portals whose start page is absent or failed to download."""
     fetched = _fetched_pages(pages, "filings_url")
     return portals.join(fetched, "filings_url", "left_anti").select("portal_id", "filings_url")
 

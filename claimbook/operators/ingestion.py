@@ -16,6 +16,7 @@ RELEVANT_EXTENSIONS = ("csv", "txt", "xlsx")
 
 
 def is_relevant(member_name: Column) -> Column:
+    """Whether a member's path suggests claim expenses. Consolidation does not depend on it."""
     has_word = member_name.rlike("(?i)" + "|".join(RELEVANT_WORDS))
     return has_word & has_extension(member_name, *RELEVANT_EXTENSIONS)
 

@@ -129,6 +129,7 @@ def draw_audit_lines(ledger: DataFrame, draws: int = AUDIT_DRAWS) -> DataFrame:
 
 
 def audit_totals(drawn_lines: DataFrame) -> DataFrame:
+    """The drawn totals, with how many lines and files make up each."""
     return quarterly_totals(
         drawn_lines,
         F.min("draw_no").alias("draw_no"),

@@ -57,10 +57,12 @@ def is_violating() -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked rows that break no limit."""
     return checked.filter(~is_violating()).drop("violations")
 
 
 def refused(checked: DataFrame) -> DataFrame:
+    """The checked rows that break a limit, with their ``violations``."""
     return checked.filter(is_violating()).drop("load_order")
 
 

@@ -75,7 +75,8 @@ def dominant_filers(ledger: DataFrame, one_in: int = 1000) -> DataFrame:
 
     Counts are exact: tasks shuffle one count per insurer, which is as cheap as a sketch would be.
     """
-    counts = ledger.dropna(subset="reg_ans").groupBy("reg_ans").agg(F.count("*").alias("est_lines"))
+    keyed = ledger.filter(F.col("reg_ans").isNotNull())
+    counts = keyed.groupBy("reg_ans").agg(F.count("*").alias("est_lines"))
     total = counts.agg(F.sum("est_lines")).scalar()
     return counts.withColumn("total_lines", total).filter(
         F.col("est_lines") * one_in >= F.col("total_lines")

@@ -16,11 +16,13 @@ RANKING_SIZE = 5
 def largest_insurers(
     statistics: DataFrame, count: int = RANKING_SIZE, tie_break: str = "id"
 ) -> DataFrame:
+    """The ``count`` rows with the highest total, each with its ``place``."""
     ranked = top_rows(statistics, [F.desc("total_despesas"), tie_break], count)
     return ranked.select("place", "razao_social", "uf", "total_despesas")
 
 
 def largest_states(statistics: DataFrame, count: int = RANKING_SIZE) -> DataFrame:
+    """The ``count`` states with the highest total, with their mean per row and their rows."""
     states = statistics.groupBy("uf").agg(
         wide_sum("total_despesas").alias("despesas_totais"),
         rounded_mean(F.sum("total_despesas"), F.count("*")).alias("media_por_operadora"),

@@ -3,27 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import accounts, claims, ledger_quality, trends
+from claimbook.operators.claims import DEFAULT_RULES, ClaimRules
 from claimbook.plans.landed import Landed
 from claimbook.sources.exports import export_consolidated
 from claimbook.workspace import Workspace
 
 
 def consolidate_claim_expenses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: ClaimRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Total the claim expenses per insurer and quarter, and export them as ``consolidated_csv``."""
-    return export_consolidated(Landed(spark, data_dir).totals(), Workspace.open(spark, output_dir))
+    totals = Landed(spark, data_dir, rules).totals()
+    return export_consolidated(totals, Workspace.open(spark, output_dir))
 
 
 def clean_claim_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: ClaimRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the claim lines typed and cleaned, and set aside those that cannot be placed.
 
     One scan writes ``claim_lines``, divided by outcome, year and quarter. ``outcome=kept`` is the
     clean table; the other outcomes are the quarantine and also hold each line's raw values.
     """
-    lines = claims.classify_claim_lines(Landed(spark, data_dir).ledger())
+    lines = claims.classify_claim_lines(Landed(spark, data_dir).ledger(), rules)
     workspace = Workspace.open(spark, output_dir)
     return workspace.save("claim_lines", lines, ["outcome", "ano", "trimestre"]).drop("raw")
 

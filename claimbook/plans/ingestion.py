@@ -9,7 +9,7 @@ from claimbook.operators.discovery import LATEST_ARCHIVES, latest_archives
 from claimbook.plans.landed import Landed
 from claimbook.scaling.evaluation import across_idle_cores, idle_cores_width
 from claimbook.scaling.joins import lookup_join
-from claimbook.sources.archives import MEMBER, member_listing, unpack
+from claimbook.sources.archives import BLOCK_STORAGE, MEMBER, member_listing, unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.raw_folder import write_raw_folders
 from claimbook.sources.stored import batch_table
@@ -26,7 +26,7 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace = Workspace.open(spark, output_dir)
     archives = read_table(spark, data_dir, "filing_archives")
     blocks = unpack(across_idle_cores(archives, "file_url"))
-    listing = member_listing(workspace.save("members", blocks))
+    listing = member_listing(workspace.save("members", blocks, options=BLOCK_STORAGE))
     readable = F.col("error").isNull()
     workspace.save("unreadable_archives", listing.filter(~readable).select("file_url", "error"))
     return listing.withColumn("readable", readable).drop("error")
@@ -54,7 +54,8 @@ def store_latest_members(
     """Store each portal's ``raw_members`` and the ``member_blocks`` that hold their contents."""
     archives = landed.table("filing_archives")
     chosen = checkpointed(latest_archives(landed.listed_archives(), latest))
-    blocks = workspace.save("member_blocks", ingestion.unpack_chosen(chosen, archives))
+    unpacked = ingestion.unpack_chosen(chosen, archives)
+    blocks = workspace.save("member_blocks", unpacked, options=BLOCK_STORAGE)
     listing = member_listing(blocks)
     workspace.save("skipped_archives", ingestion.skipped_archives(chosen, archives, listing))
     return workspace.save("raw_members", ingestion.extracted_members(chosen, listing)), blocks

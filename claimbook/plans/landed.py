@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import limits
-from claimbook.operators.claims import consolidate
+from claimbook.operators.claims import DEFAULT_RULES, ClaimRules, consolidate
 from claimbook.operators.discovery import listed_archives, page_links
 from claimbook.operators.registry import repaired_entries
 from claimbook.operators.report import expense_report
@@ -15,8 +15,11 @@ from claimbook.workspace import checkpointed
 
 @dataclass(frozen=True)
 class Landed:
+    """A data folder, and the ``rules`` by which its ledger is read."""
+
     spark: SparkSession
     data_dir: str
+    rules: ClaimRules = DEFAULT_RULES
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -29,7 +32,7 @@ class Landed:
 
     def totals(self) -> DataFrame:
         """Claim expenses per insurer and quarter."""
-        return consolidate(self.ledger())
+        return consolidate(self.ledger(), self.rules)
 
     def entries(self) -> DataFrame:
         """The registry with repaired, untrimmed names."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook.operators.claims import consolidate_records
+from claimbook.operators.claims import DEFAULT_RULES, ClaimRules, consolidate_records
 from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources import csv_files
 from claimbook.sources.exports import export_consolidated
@@ -40,7 +40,10 @@ def ledger_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_ledger_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: ClaimRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Turn the raw ledger files into ``consolidated_csv``: claim expenses per insurer and quarter.
 
@@ -48,7 +51,7 @@ def consolidate_ledger_files(
     """
     workspace = Workspace.open(spark, output_dir)
     parsed = csv_files.parse_ledger_files(read_table(spark, data_dir, "ledger_files"))
-    totals, rejected = consolidate_records(parsed, source=["file_path"])
+    totals, rejected = consolidate_records(parsed, source=["file_path"], rules=rules)
     workspace.save("rejected", rejected)
     return export_consolidated(totals, workspace)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import report, snapshots
+from claimbook.operators.claims import DEFAULT_RULES, ClaimRules
 from claimbook.operators.registry import entries_under_latest_names
 from claimbook.plans.landed import Landed
 from claimbook.sources import exports
@@ -13,14 +14,17 @@ from claimbook.workspace import Workspace, checkpointed
 
 
 def insurer_expense_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: ClaimRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Report total, mean and deviation of quarterly claim expenses per insurer name and state.
 
     Only registered insurers with a valid tax ID count. The totals pass through
     ``consolidated_csv``, and the report is exported as ``report_csv``.
     """
-    landed, workspace = Landed(spark, data_dir), Workspace.open(spark, output_dir)
+    landed, workspace = Landed(spark, data_dir, rules), Workspace.open(spark, output_dir)
     totals = exports.export_consolidated(landed.totals(), workspace)
     return exports.export_report(report.expense_report(totals, landed.entries()), workspace)
 

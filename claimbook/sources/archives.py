@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 256 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 1024
+# How to store blocks as Parquet. A reader holds thousands of rows of one row group at a time, which
+# with the usual group size would be gigabytes of unpacked text.
+BLOCK_STORAGE = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.max": 100}
 
 MEMBER = ("file_url", "member_name")
 _BLOCK_SCHEMA = pa.schema(

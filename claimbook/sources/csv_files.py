@@ -171,6 +171,7 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records without a problem."""
     return parsed.filter(F.col("problem").isNull()).drop("problem", "record")
 
 

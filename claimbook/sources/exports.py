@@ -78,6 +78,7 @@ def export_consolidated(totals: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def read_consolidated(workspace: Workspace) -> DataFrame:
+    """Read exported totals, keeping the leading zeros of their keys."""
     return read_csv(workspace.spark, workspace.path(CONSOLIDATED_CSV), CONSOLIDATED_SCHEMA)
 
 

@@ -5,7 +5,7 @@ Both live on storage that every executor can reach, so losing an executor loses
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -76,10 +76,16 @@ class Workspace:
         file_system, path = self._locate(name)
         file_system.create(path).close()
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """Write a Parquet table in place of an earlier one, and return the stored rows."""
-        path = self.path(name)
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        path, writer = self.path(name), rows.write.options(**(options or {}))
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def save_rows(self, name: str, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -118,6 +118,7 @@ def test_identities_survive_renames_typos_and_damage_but_keep_namesakes_apart(sp
             entry("000021", "Beta Saude Ltd", cnpj="ISENTO"),
             entry("000022", "SEM RELACAO", "MG", wrong_check_digits),
             entry("000023", "BETA SAUDE LTDA", cnpj="98765432000100"),
+            entry("000024", "BETA SAUDE LTDA.", cnpj="1" * 14),
             entry("000030", "GAMA ODONTO", cnpj=gama),
             entry("000040", "GAMA ODONTO", cnpj=twin),
             entry("000050", "GAMA ODONTO", cnpj=None),
@@ -138,6 +139,7 @@ def test_identities_survive_renames_typos_and_damage_but_keep_namesakes_apart(sp
             ("000010-PROVISORIO", "000010", "key_format"),
             ("20", "000020", "key_format"),
             ("000021", "000020", "name"),
+            ("000024", "000020", "name"),
             ("000022", "000020", "damaged_tax_id"),
         ],
     )

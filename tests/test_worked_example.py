@@ -170,3 +170,10 @@ def test_the_command_line_runs_a_job_with_parameters(spark, landing, output):
     landing.add("insurer_registry", [entry(), entry("000002", "BETA")])
     assert main(["run", "top_insurers", landing.path, output, "--set", "count=1"]) == 0
     assert_rows(spark.read.parquet(f"{output}/result"), [(1, "BETA", "SP", 20)])
+
+
+def test_the_command_line_passes_claim_rules(spark, landing, output):
+    landing.add("ledger_lines", [line(amount="1.234,56", description="Glosas (a.b)"), line()])
+    rules = 'rules={"keywords": ["GLOSAS (A.B)"], "thousands_separators": true}'
+    assert main(["run", "consolidate_claim_expenses", landing.path, output, "--set", rules]) == 0
+    assert exported(output, "consolidated_csv").splitlines()[1:] == ["000001,2025,1,1234.56"]
