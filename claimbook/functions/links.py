@@ -1,6 +1,7 @@
 """Anchors in directory pages: finding, decoding, classifying and resolving them."""
 
 import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -25,6 +26,9 @@ _HREF_GROUP = 2
 
 _ENTITY_OR_TEXT = r"&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++[;=]?|&|[^&]++"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items()})
+# HTML reads the numbers 128 to 159 as Windows-1252, not as control characters.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_1252 = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
 
 # RFC 3986, appendix B. Each part keeps its delimiter, so an absent part is empty text.
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
@@ -54,7 +58,7 @@ def _decode_entity(piece: Column) -> Column:
     ).otherwise("\N{REPLACEMENT CHARACTER}")
     named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), piece)
     return (
-        F.when(piece.startswith("&#"), character)
+        F.when(piece.startswith("&#"), F.translate(character, _CONTROLS, _WINDOWS_1252))
         .when(piece.startswith("&"), F.coalesce(named, piece))
         .otherwise(piece)
     )

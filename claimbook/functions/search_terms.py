@@ -22,9 +22,9 @@ def term_regex(term: Column) -> Column:
 
     def translate(token: Column) -> Column:
         literal = F.concat(F.lit(r"\x{"), F.hex(F.ascii(F.substring(token, -1, 1))), F.lit("}"))
-        return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(literal)
+        return F.when(token.startswith("%"), ")(?>.*?").when(token == "_", ".").otherwise(literal)
 
-    tokens = F.regexp_extract_all(_pattern(term), F.lit(r"(?s)\\?."), 0)
+    tokens = F.regexp_extract_all(_pattern(term), F.lit(r"(?s)%+|\\?."), 0)
     body = F.array_join(F.transform(tokens, translate), "")
     return F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))
 

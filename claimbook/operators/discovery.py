@@ -60,7 +60,9 @@ def locate_registries(portals: DataFrame, pages: DataFrame) -> DataFrame:
     """Per portal, the first CSV link of its registry page, or why there is none."""
     hrefs = F.transform(raw_hrefs(F.col("html")), decode_entities)
     first_csv = F.get(F.filter(hrefs, lambda href: has_extension(href, "csv")), 0)
-    offered = pages.filter(F.col("html").isNotNull()).select("page_url", first_csv.alias("href"))
+    wanted = Lookup(portals.select(F.col("registry_url").alias("page_url")), ["page_url"])
+    fetched = wanted.narrow(pages.filter(F.col("html").isNotNull()))
+    offered = fetched.select("page_url", first_csv.alias("href"))
     page, href = F.col("page_url"), F.col("href")
     outcome = F.when(page.isNull(), "no_page").when(href.isNull(), "no_link").otherwise("found")
     return portals.join(offered, F.col("registry_url") == page, "left").select(

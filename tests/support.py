@@ -80,7 +80,11 @@ class Landing:
         folder = self.folder / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
-        pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+        # Spark ignores a hidden file, so a running stream never sees half of one.
+        part = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
+        hidden = part.with_name(f".{part.name}")
+        pq.write_table(content, hidden)
+        hidden.rename(part)
         return self.path
 
 

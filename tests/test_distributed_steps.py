@@ -146,3 +146,13 @@ def test_a_term_with_many_wildcards_is_matched_quickly(spark):
         spark, "registro_ans string, name string, tax_id string", [("1", "b" + "a" * 254, None)]
     )
     assert_rows(match_terms(terms, insurers).select("term"), [("a%" * 60,)])
+
+
+def test_very_long_terms_do_not_overflow_the_matcher(spark):
+    terms = ["%" * 50_000, "_" * 50_000, "a%" * 20_000, "a" * 5_000]
+    insurers = [("1", "a" * 255, None)]
+    found = match_terms(
+        frame(spark, "term string", zip(terms)),
+        frame(spark, "registro_ans string, name string, tax_id string", insurers),
+    )
+    assert_rows(found.select("term"), [(terms[0],)])

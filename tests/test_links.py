@@ -21,6 +21,7 @@ ANCHORS = {
     "<scripts><a href=a></scripts>1 < 2 <a hreflang=pt href=b href=no><a href='no": ["a", "b"],
     '<a href="a&amp;b&#38;c&#x26;d&amp;amp;">': ["a&b&c&d&amp;"],
     '<a href="&eacute;&sol;&#128512;&#0;">': ["é/\U0001f600\N{REPLACEMENT CHARACTER}"],
+    '<a href="&#128;&#x96;">': ["\N{EURO SIGN}\N{EN DASH}"],
     '<a href="?x&copy=1&nothing;&">': ["?x&copy=1&nothing;&"],
 }
 

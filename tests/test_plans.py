@@ -1,6 +1,7 @@
 """The shape of physical plans, where a change would not show in results but would at scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -116,3 +117,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+
+
+def test_a_single_machine_may_leave_its_shared_folder_unset():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+    assert Path(chosen[0]).is_dir()

@@ -1,6 +1,7 @@
 """Incremental, streaming and staged jobs that get their input piecemeal and are stopped midway."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -123,6 +124,26 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(resumed_runs, odd_dir,
     check(job, odd_dir, resumed_runs[job, writes].result())
 
 
+def test_a_polling_stream_takes_in_files_that_land_while_it_runs(spark, landing, output):
+    def wait_for_batch(batch_no: int) -> None:
+        deadline = time.monotonic() + 120
+        while not Path(output, "checkpoint", "commits", str(batch_no)).exists():
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.1)
+
+    job, pace = streaming.stream_quarterly_expenses, streaming.Pace(poll="200 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(job, spark, landing.add("ledger_lines", [line()]), output, pace)
+        try:
+            wait_for_batch(0)
+            landing.add("ledger_lines", [line(amount="5")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(watching.result(), [("000001", 2025, 1, 15, 2)])
+
+
 def test_an_alert_is_withdrawn_when_the_rest_of_a_filing_arrives(spark, landing, output):
     again = line(amount="4", file="b.csv", landed="2025-06-01")
     landing.add("ledger_lines", [line(amount="8"), again])
