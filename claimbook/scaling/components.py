@@ -5,6 +5,7 @@ order. The graph shrinks by a constant factor each time, so even a long chain ne
 logarithmic number of passes, and a hub is handled by partial aggregation.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.workspace import Workspace
 
+_EDGES_PER_TASK = 100_000
+
 
 def group_by_shared_tokens(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add a ``component`` to ``nodes``, equal for those that a chain of shared tokens connects.
@@ -34,20 +37,24 @@ def group_by_shared_tokens(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of ``edges`` (``node``, ``other``) with one node of their ``component``."""
+    """Label the ends of ``edges`` (``node``, ``other``) with one node of their ``component``.
+
+    Nodes are texts or long integers.
+    """
     # Written tables, unlike checkpoints, also reset the size estimates that compound in a loop.
     scratch = Workspace.open(edges.sparkSession)
     passes: list[Lookup] = []
     for seed in count():
         edges = scratch.save(f"edges_{seed}", _distinct_links(edges))
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / _EDGES_PER_TASK)
+        if not tasks:
             break
-        leaders = Lookup(_leaders(edges, seed), ["node"])
+        leaders = Lookup(_leaders(edges.coalesce(tasks), seed), ["node"])
         passes.append(leaders)
         for _ in ("node", "other"):
             edges = leaders.join(edges).select("other", "component").toDF("node", "other")
 
-    labels = edges.toDF("node", "component")
+    labels = passes.pop().table if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
         merged = lookup_join(
             leaders.table, labels.toDF("component", "final"), ["component"], "left"
@@ -64,31 +71,39 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The least node, in hash order, that each node is known to be connected to.
 
-    Within one batch of edges that is the least of the whole connected piece, which contracts much
-    further than a look at direct neighbours would.
+    Among the edges that a task holds at a time, that is the least of the whole connected piece,
+    which contracts much further than a look at direct neighbours would.
     """
+    most_nodes = 2 * _EDGES_PER_TASK
 
     def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parents: dict[tuple, tuple] = {}
+        parents: dict[tuple, tuple] = {}
+
+        def root(node: tuple) -> tuple:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
 
-            def root(node: tuple) -> tuple:
-                while (parent := parents.setdefault(node, node)) != node:
-                    parents[node] = node = parents[parent]
-                return node
+        def flush() -> Iterator[pa.RecordBatch]:
+            if rows := [(node[1], *root(node)) for node in parents]:
+                yield pa.record_batch(list(map(list, zip(*rows))), ["node", "rank", "leader"])
+            parents.clear()
 
+        for batch in batches:
             rank, name, other_rank, other = (column.to_pylist() for column in batch.columns)
             for ends in zip(zip(rank, name), zip(other_rank, other)):
                 lesser, greater = sorted(map(root, ends))
                 parents[greater] = lesser
-            if rows := [(node[1], *root(node)) for node in parents]:
-                yield pa.record_batch(list(map(list, zip(*rows))), ["node", "rank", "leader"])
+            if len(parents) >= most_nodes:
+                yield from flush()
+        yield from flush()
 
+    kind = dict(edges.dtypes)["node"]
     ranked = edges.select(
         F.xxhash64(F.lit(seed), "node"), "node", F.xxhash64(F.lit(seed), "other"), "other"
     ).toDF("rank", "node", "other_rank", "other")
     return (
-        ranked.mapInArrow(collapse, "node string, rank bigint, leader string")
+        ranked.mapInArrow(collapse, f"node {kind}, rank bigint, leader {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
     )

@@ -1,6 +1,6 @@
 """Control over how often, and in how many tasks, costly per-row work runs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is set to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def idle_cores_width(scan: DataFrame) -> int | None:
     """The cluster's number of cores if ``scan`` has too few partitions to use them, else None.
 

@@ -7,15 +7,13 @@ excludes the commonest case here, joining per-key figures back to the rows they
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.scaling.bloom import BloomFilter
+from claimbook.scaling.evaluation import shuffle_width
 from claimbook.workspace import checkpointed
 
-ROWS_PER_SALT = 250_000
-# Bounds the broadcast list of hot keys. A key beyond it joins unsalted, and holds less than this
-# fraction of the rows.
-MAX_HOT_KEYS = 2_000
 _FIELD_OVERHEAD_BYTES = 8
 
 
@@ -26,39 +24,45 @@ class Lookup:
     shuffled, with each hot key of the other side split over as many tasks as its size calls for.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpointed(table)
         self.keys = list(keys)
-        self.rows_per_salt = rows_per_salt
         text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
         self.count, text_bytes = self.table.agg(F.count("*"), F.sum(F.octet_length(text))).first()
         size = (text_bytes or 0) + self.count * len(table.columns) * _FIELD_OVERHEAD_BYTES
         self.fits_broadcast = size <= _broadcast_limit(table.sparkSession)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part ``rows``, without a shuffle, into those that may have a match and those that cannot.
+
+        A table too large to broadcast is represented by a Bloom filter of bounded size.
+        """
+        if self.fits_broadcast:
+            return self.join(rows, "left_semi"), self.join(rows, "left_anti")
+        return BloomFilter(self.table.select(*self.keys), self.count).split(rows)
+
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows without a match early, ahead of costly work, if that takes no shuffle."""
-        return self.join(rows, "left_semi") if self.fits_broadcast else rows
+        """Drop nearly all rows without a match, ahead of costly work or of a shuffle."""
+        return self.split(rows)[0]
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        ``counts`` gives the ``count`` of rows per key, if known, and saves a pass over ``rows``.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        hot_keys = F.broadcast(
-            rows.dropna(subset=self.keys)
-            .groupBy(*self.keys)
-            .agg(F.ceil(F.count("*") / self.rows_per_salt).cast("int").alias("_salts"))
-            .filter(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), *self.keys)
-            .limit(MAX_HOT_KEYS)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-        # The source partition separates even identical rows, and is the same when a task is
-        # retried. Rows with a null key match nothing, so they may go anywhere.
-        source = F.spark_partition_id()
+        if counts is None:
+            counts = rows.dropna(subset=self.keys).groupBy(*self.keys).count()
+        hot_keys = F.broadcast(self._hot_keys(counts))
+        salts, scatter = F.coalesce("_salts", F.lit(1)), self._scatter(rows)
+        # Rows with a null key match nothing, so they may go anywhere.
         keyless = F.greatest(F.lit(False), *(F.isnull(key) for key in self.keys))
         salted = rows.join(hot_keys, self.keys, "left").withColumn(
-            "_salt", F.when(keyless, source).otherwise(source % salts)
+            "_salt", F.when(keyless, scatter).otherwise(F.pmod(scatter, salts))
         )
         copies = self.table.join(hot_keys, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -66,6 +70,26 @@ class Lookup:
         joined = salted.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def _hot_keys(self, counts: DataFrame) -> DataFrame:
+        """The keys with more than one task's share of the rows; there are fewer than tasks."""
+        total = counts.agg(F.sum("count")).scalar()
+        shares = F.try_divide(F.col("count") * shuffle_width(counts.sparkSession), total)
+        salted = counts.select(*self.keys, F.ceil(shares).cast("int").alias("_salts"))
+        return salted.filter(F.col("_salts") > 1)
+
+    def _scatter(self, rows: DataFrame) -> Column:
+        """A number that differs between the rows of a key, and is the same in a retried task.
+
+        The source partition separates identical rows, and the other columns separate the rows of
+        one partition. Nested and binary columns are left out, being costly or impossible to hash.
+        """
+        plain = (
+            name
+            for name, kind in rows.dtypes
+            if name not in self.keys and not re.match("array|map|struct|binary|variant", kind)
+        )
+        return F.hash(F.spark_partition_id(), *plain)
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

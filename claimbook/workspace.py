@@ -5,7 +5,8 @@ Both live on storage that every executor can reach, so losing an executor loses
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,6 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, measured from the first row on, keep tables of very wide rows splittable.
+_INTERMEDIATE_FORMAT = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,3 +110,43 @@ class Workspace:
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class Scratch:
+    """Intermediate tables, in a folder of their own that is newly made inside the shared folder.
+
+    As a context manager it removes that folder at the end, so nothing may read the tables later.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Workspace.open(spark)
+        self._tables = 0
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, own_folder = self._folder._locate("")
+        file_system.delete(own_folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as compressed columns, and free the shuffle files that made them."""
+        self._tables += 1
+        with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return self._folder.save(f"table_{self._tables}", rows, options=_INTERMEDIATE_FORMAT)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a table: better for large rows of which readers need only parts."""
+    return Scratch(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

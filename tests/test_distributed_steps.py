@@ -29,20 +29,35 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, skewed, how):
     table = frame(spark, "key bigint, value string", [(0, "a"), (0, "b"), (4, "c"), (None, "d")])
-    lookup = Lookup(table, ["key"], rows_per_salt=100)
+    lookup = Lookup(table, ["key"])
     assert not lookup.fits_broadcast
     assert_rows(lookup.join(skewed, how), skewed.join(table, "key", how).collect())
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, without_broadcasts, skewed):
-    lookup = Lookup(
-        frame(spark, "key bigint, value string", [(0, "a")]), ["key"], rows_per_salt=100
-    )
+    lookup = Lookup(frame(spark, "key bigint, value string", [(0, "a")]), ["key"])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         tasks = lookup.join(skewed, "left").select(F.spark_partition_id(), "value").collect()
     assert max(Counter(task for task, _ in tasks).values()) < 1_500
 
 
+def test_a_hot_key_from_one_partition_is_spread(spark, without_broadcasts):
+    rows = spark.range(0, 16_000, 1, 1).withColumn("key", F.col("id") * 0)
+    table = frame(spark, "key bigint, value string", [(0, "a")])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = Lookup(table, ["key"]).join(rows).select("*", F.spark_partition_id()).collect()
+    assert max(Counter(row[-1] for row in joined).values()) < 5_000
+    assert_rows([row[:-1] for row in joined], rows.join(table, "key").collect())
+
+
+def test_narrowing_filters_without_a_shuffle_above_the_broadcast_limit(spark, without_broadcasts):
+    lookup = Lookup(spark.range(0, 100_000, 50).select(F.col("id").cast("int")), ["id"])
+    likely, others = lookup.split(spark.range(0, 100_000, 1, 7))
+    found = {row.id for row in likely.collect()}
+    assert set(range(0, 100_000, 50)) <= found and len(found) < 4_000
+    assert others.count() == 100_000 - len(found) and likely.rdd.getNumPartitions() == 7
+
+
 def test_a_lookup_is_broadcast_only_while_its_measured_size_fits(spark):
     table = frame(spark, "key string", [("x" * 600,), ("y" * 600,)])
     for limit, fits in (("2k", True), ("1KB", False), ("1300", True)):
