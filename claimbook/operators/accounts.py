@@ -19,6 +19,7 @@ from claimbook.operators.claims import (
     quarterly_totals,
 )
 from claimbook.operators.deliveries import FILING
+from claimbook.scaling.evaluation import computed_once
 
 # The accounts under which insurers book premium revenue and claim costs.
 PREMIUM_ACCOUNT, CLAIM_ACCOUNT = "31", "41"
@@ -37,10 +38,12 @@ def totals_without_subtotals(ledger: DataFrame) -> DataFrame:
 def unbalanced_subtotals(ledger: DataFrame) -> DataFrame:
     """The filed subtotals that differ from the sum of the detail accounts below them.
 
-    Balances keep their sign and are read by Brazilian rules; an unreadable one counts as zero.
+    Balances keep their sign and are read by Brazilian rules; an unreadable one counts as zero, and
+    an account filed on several lines is their sum. ``unreadable_lines`` and ``repeated_lines``
+    count such lines in the subtotal and its details. Where both are 0, the filer miscounted.
     """
     lengths, balance = _code_lengths(ledger), F.col("balance")
-    accounts = _filed_accounts(_signed_lines(ledger), lengths, "balance")
+    accounts = _filed_accounts(_signed_lines(ledger), lengths, "balance", "unreadable")
     is_subtotal = F.col("own") & F.col("is_parent")
     is_detail = ~F.col("own") & ~F.col("is_parent")
     return (
@@ -51,6 +54,8 @@ def unbalanced_subtotals(ledger: DataFrame) -> DataFrame:
             F.sum(F.when(is_subtotal, balance)).cast(WIDE_MONEY).alias("subtotal"),
             wide_sum(F.when(is_detail, balance)).alias("details"),
             F.count_if(is_detail).alias("detail_accounts"),
+            F.sum("unreadable").alias("unreadable_lines"),
+            F.sum(F.col("lines") - 1).alias("repeated_lines"),
         )
         .withColumn("difference", (F.col("subtotal") - F.col("details")).cast(WIDE_MONEY))
         .filter(F.col("difference") != 0)
@@ -84,8 +89,10 @@ def claims_to_premiums(ledger: DataFrame) -> DataFrame:
 
 
 def _signed_lines(ledger: DataFrame) -> DataFrame:
-    balance = F.zeroifnull(BRAZILIAN_RULES.balance())
-    return placed_lines(ledger, BRAZILIAN_RULES).withColumn("balance", balance)
+    lines = computed_once(placed_lines(ledger, BRAZILIAN_RULES), filed=BRAZILIAN_RULES.balance())
+    return lines.withColumns(
+        {"balance": F.zeroifnull("filed"), "unreadable": F.isnull("filed").cast("int")}
+    )
 
 
 def _code_lengths(ledger: DataFrame) -> list[int]:
@@ -104,14 +111,14 @@ def _under_prefixes(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     )
 
 
-def _filed_accounts(lines: DataFrame, lengths: Sequence[int], amount: str) -> DataFrame:
-    """One row per filing and account, with its own lines' sum and whether it ``is_parent``."""
+def _filed_accounts(lines: DataFrame, lengths: Sequence[int], *amounts: str) -> DataFrame:
+    """One row per filing and account, with its own lines' sums and whether it ``is_parent``."""
     own = F.col("own")
     return (
         _under_prefixes(lines, lengths)
         .groupBy(*FILING, "cd_conta")
         .agg(
-            F.sum(F.when(own, F.col(amount))).alias(amount),
+            *(F.sum(F.when(own, F.col(amount))).alias(amount) for amount in amounts),
             F.count_if(own).alias("lines"),
             F.bool_or(~own).alias("is_parent"),
             F.max("landed_at").alias("landed_at"),

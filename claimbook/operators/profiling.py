@@ -4,7 +4,7 @@ There are few quarters and very many scan tasks. Sketches are therefore merged i
 in lanes of tasks and then per quarter, so that no task receives a sketch from all the others.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import from_cents, to_cents
@@ -12,8 +12,8 @@ from claimbook.functions.periods import PERIOD
 from claimbook.operators.claims import kept_lines, placed_lines
 from claimbook.operators.grains import aggregate_at_grains
 
-# A standard error of 0.6 percent in distinct counts.
-_HLL_LOG_BUCKETS = 15
+# A standard error of 0.8 percent in distinct counts, and none below 16,384 values.
+_LOG_KEPT_HASHES = 14
 # A rank error below 0.04 percent, with 99 percent confidence.
 _KLL_SIZE = 8192
 _MERGE_LANES = 256
@@ -23,19 +23,23 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def estimate_coverage(ledger: DataFrame) -> DataFrame:
-    """Lines, and estimated distinct insurers and accounts, per quarter, per year and overall."""
+    """Lines, and estimated distinct insurers and accounts, per quarter, per year and overall.
+
+    A union of theta sketches keeps exactly the least hashes of its values, so an estimate depends
+    on the set of values alone: not on repeats, on order or on partitioning.
+    """
     account = F.when(F.col("cd_conta").isNotNull(), F.xxhash64("reg_ans", "cd_conta"))
     lanes = _by_quarter_and_lane(placed_lines(ledger)).agg(
         F.count("*").alias("lines"),
-        F.hll_sketch_agg(F.xxhash64("reg_ans"), _HLL_LOG_BUCKETS).alias("insurer_sketch"),
-        F.hll_sketch_agg(account, _HLL_LOG_BUCKETS).alias("account_sketch"),
+        F.theta_sketch_agg(F.xxhash64("reg_ans"), _LOG_KEPT_HASHES).alias("insurer_sketch"),
+        F.theta_sketch_agg(account, _LOG_KEPT_HASHES).alias("account_sketch"),
     )
     return aggregate_at_grains(
         lanes,
         _COVERAGE_GRAINS,
         line_count=F.sum("lines"),
-        insurers=F.hll_sketch_estimate(F.hll_union_agg("insurer_sketch")),
-        insurer_accounts=F.hll_sketch_estimate(F.hll_union_agg("account_sketch")),
+        insurers=_distinct_values("insurer_sketch"),
+        insurer_accounts=_distinct_values("account_sketch"),
     )
 
 
@@ -83,6 +87,10 @@ def dominant_filers(ledger: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
+def _distinct_values(sketch: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, _LOG_KEPT_HASHES))
+
+
 def _by_quarter_and_lane(lines: DataFrame) -> GroupedData:
     lane = F.spark_partition_id() % _MERGE_LANES
     return lines.withColumn("lane", lane).groupBy(*PERIOD, "lane")

@@ -58,13 +58,14 @@ def rolling_report_backfill(
 ) -> DataFrame:
     """Rebuild the insurer report, with ranks, for the window that ends at each past quarter.
 
-    In the table ``rolling_reports`` only the computed windows are replaced. Returns that table.
+    In the table ``rolling_reports`` only the computed windows are replaced, and those are returned.
     """
     landed, workspace = Landed(spark, data_dir), Workspace.open(spark, output_dir)
-    reports = report.rolling_reports(checkpointed(landed.totals()), landed.entries(), quarters)
+    totals = checkpointed(landed.totals())
+    reports = report.rolling_reports(totals, landed.entries(), quarters)
     table = StoredTable(workspace, "rolling_reports", reports.schema.toDDL(), PERIOD)
     table.replace_partitions(reports)
-    return table.read()
+    return table.read_quarters_of(totals)
 
 
 def enrich_quarterly_expenses(

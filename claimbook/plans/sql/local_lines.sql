@@ -1,7 +1,7 @@
 -- The lines with an insurer and a period, read with day-first dates and thousands separators.
 SELECT reg_ans, year(local_day)::INTEGER AS ano, quarter(local_day)::INTEGER AS trimestre,
        source_file, landed_at, cd_conta, is_claim,
-       coalesce(local_balance, 0)::DECIMAL(18, 2) AS balance
+       coalesce(local_balance, 0)::DECIMAL(18, 2) AS balance, local_balance IS NULL AS unreadable
 FROM (
     SELECT *,
            CASE WHEN regexp_full_match(written, '\d\d?/\d\d?/\d{4}')

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from claimbook.operators.profiling import estimate_coverage
 from claimbook.operators.report import summarize
 from claimbook.plans.analytics import expense_summary
 from claimbook.plans.consolidation import clean_claim_lines, consolidate_claim_expenses
-from claimbook.plans.quality import audit_sample
+from claimbook.plans.quality import audit_sample, subtotal_mismatches
 from claimbook.plans.reports import rolling_report_backfill
 from claimbook.sources.exports import read_csv, write_csv
 from tests import brute_force
@@ -75,7 +76,8 @@ def test_a_backfill_replaces_only_the_windows_it_computes(spark, landing, output
     landing.add("ledger_lines", [line(day="2023-01-01"), line()])
     later.add("ledger_lines", [line(amount="30")])
     for folder in (landing, later):
-        rolling_report_backfill(spark, folder.add("insurer_registry", [entry()]), output)
+        computed = rolling_report_backfill(spark, folder.add("insurer_registry", [entry()]), output)
+    assert_rows(computed.select("ano", "total_despesas"), [(2025, 30)])
     stored = spark.read.parquet(f"{output}/rolling_reports")
     assert_rows(stored.select("ano", "total_despesas"), [(2023, 10), (2025, 30)])
 
@@ -98,3 +100,36 @@ def test_the_summary_is_one_json_document(spark, landing, output):
         "media_geral": total,
         "top_5_operadoras": [{"razao_social": "ALFA", "total_despesas": total}],
     }
+
+
+def test_coverage_estimates_depend_on_the_set_of_values_alone(spark):
+    ledger = spark.range(0, 240_000, 1, 2).selectExpr(
+        "string(id div 2) AS reg_ans",
+        "format_string('2025-%02d-01', id div 120000 * 3 + 1) AS data_ref",
+        "string(id % 2) AS cd_conta",
+    )
+    once = estimate_coverage(ledger).collect()
+    assert_rows(estimate_coverage(ledger.repartition(17)), once)
+    twice = estimate_coverage(ledger.union(ledger.repartition(5)))
+    assert_rows(twice.withColumn("line_count", twice.line_count / 2), once)
+    for row in once:
+        assert row[4:] == pytest.approx((row.line_count / 2, row.line_count), rel=0.05)
+
+
+def test_a_subtotal_mismatch_tells_bad_delivery_from_bad_arithmetic(spark, landing):
+    filings = {
+        "adds up": [("41", "5"), ("411", "2"), ("412", "3")],
+        "miscounted": [("41", "6"), ("411", "2"), ("412", "3")],
+        "garbled": [("41", "5"), ("411", "2"), ("412", "?")],
+        "repeated": [("41", "5"), ("411", "2"), ("412", "3"), ("412", "3")],
+    }
+    lines = [
+        line(key, account=account, amount=amount)
+        for key, accounts in filings.items()
+        for account, amount in accounts
+    ]
+    found = subtotal_mismatches(spark, landing.add("ledger_lines", lines))
+    assert_rows(
+        found.select("reg_ans", "difference", "unreadable_lines", "repeated_lines"),
+        [("miscounted", 1, 0, 0), ("garbled", 3, 1, 0), ("repeated", -3, 0, 1)],
+    )
