@@ -13,6 +13,14 @@ def is_plain(term: Column) -> Column:
     return ~term.rlike(r"[%_\\]")
 
 
+def least_length(term: Column) -> Column:
+    """For a term of wildcards alone, the length from which a text matches; null for any other.
+
+    The empty term gives -1, since it also finds insurers that have no text at all.
+    """
+    return F.when(term == "", -1).when(~term.rlike("[^%_]"), F.length(F.replace(term, F.lit("%"))))
+
+
 def term_regex(term: Column) -> Column:
     """The term as a regular expression.
 

@@ -109,7 +109,7 @@ def _soft_matches(entries: DataFrame) -> DataFrame:
 
     by_root = lookup_join(loose, _sole_owners(valid, "root"), ["root"])
     named = entries.dropna(subset=["scope", "text"])
-    typos = near_pairs(named).select(
+    typos = near_pairs(named, sought=~F.col("anchored")).select(
         "scope",
         F.inline(F.array(_alike("text_a", "text_b"), _alike("text_b", "text_a"))),
     )

@@ -1,19 +1,19 @@
 """Search, lookup and paging over the published insurers, for one request or a whole log."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import quotient, wide_sum
 from claimbook.functions.periods import PERIOD
-from claimbook.functions.search_terms import term_regex
+from claimbook.functions.search_terms import is_plain, term_regex
 from claimbook.functions.text import fold_accents, fold_ascii_case
 from claimbook.operators.claims import consolidate
 from claimbook.operators.registry import INSURER_COLUMNS
-from claimbook.operators.term_matching import match_terms, term_matches
+from claimbook.operators.term_matching import count_matches, term_matches
 from claimbook.scaling.joins import Lookup, lookup_join
-from claimbook.scaling.numbering import number_rows, top_rows
+from claimbook.scaling.numbering import number_rows, top_rows, top_rows_per_group
 from claimbook.workspace import checkpointed
 
 # The paging defaults and limit of the query service, and the HTTP statuses it answers with.
@@ -22,6 +22,8 @@ OK, NOT_FOUND, INVALID = 200, 404, 422
 
 # Pages that end within this many rows are cut from a top-k; later ones from a distributed sort.
 _SHALLOW_ROWS = 10_000
+# Logged searches count their matches per stretch of this many rows of the listing.
+_STRETCH_ROWS = 128
 
 
 def search_page(
@@ -59,7 +61,11 @@ def find_by_cnpj(insurers: DataFrame, cnpj: str) -> DataFrame:
 
 
 def answer_searches(requests: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Answer every logged search. Each distinct term is matched, and each page cut, only once."""
+    """Answer every logged search. Each distinct term is matched, and each page cut, only once.
+
+    Only the insurers are sorted. A term's matches are counted per stretch of that listing, and
+    fetched from just the stretches that hold a requested page.
+    """
     page_no, page_size = F.col("page_no"), F.col("page_size")
     page = ["term", "page_no", "page_size"]
     valid = (page_no >= FIRST_PAGE) & page_size.between(1, MAX_PAGE_SIZE)
@@ -69,23 +75,27 @@ def answer_searches(requests: DataFrame, insurers: DataFrame) -> DataFrame:
         F.coalesce(page_no, F.lit(FIRST_PAGE)).alias("page_no"),
         F.coalesce(page_size, F.lit(DEFAULT_PAGE_SIZE)).alias("page_size"),
     )
-    pages = searches.filter(valid).select(*page).distinct()
-
-    matches = match_terms(pages, _searchable(insurers, fold_ascii_case))
-    ordered = number_rows(
-        matches.select("term", *INSURER_COLUMNS), ["term", *_listing_order()], "position"
-    )
-    # A term's matches hold consecutive positions, so a page is a short range of them.
-    spans = ordered.groupBy("term").agg(
-        F.min("position").alias("first"), F.count("*").alias("total")
+    pages = checkpointed(searches.filter(valid).select(*page).distinct())
+
+    ranked = number_rows(_searchable(insurers, fold_ascii_case), _listing_order(), "position")
+    ranked = ranked.withColumn("stretch", quotient(F.col("position"), _STRETCH_ROWS))
+    of_term = Window.partitionBy("term")
+    counts = checkpointed(
+        count_matches(pages, ranked, by=["stretch"]).withColumns(
+            {
+                "before": F.sum("matches").over(of_term.orderBy("stretch")) - F.col("matches"),
+                "total": F.sum("matches").over(of_term),
+            }
+        )
     )
+    totals = counts.filter(F.col("before") == 0).select("term", "total")
     skipped = (page_no.cast("bigint") - 1) * page_size
     last = F.least(skipped + page_size, F.col("total")) - 1
-    on_page = F.when(skipped <= last, F.sequence(F.col("first") + skipped, F.col("first") + last))
+    wanted = pages.join(totals, "term").withColumn(
+        "nth", F.explode_outer(F.when(skipped <= last, F.sequence(skipped, last)))
+    )
     answers = (
-        lookup_join(pages, spans, ["term"])
-        .withColumn("position", F.explode_outer(on_page))
-        .join(ordered.drop("term"), "position", "left")
+        wanted.join(_nth_matches(wanted, counts, ranked), ["term", "nth"], "left")
         .groupBy(*page, "total")
         .agg(_page_list("position").alias("insurers"))
     )
@@ -99,6 +109,26 @@ def answer_searches(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     )
 
 
+def _nth_matches(wanted: DataFrame, counts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The matches in the stretches around the wanted ones, numbered from 0 per term as ``nth``."""
+    term, before = F.col("term"), F.col("before")
+    bands = (quotient(nth, MAX_PAGE_SIZE) for nth in (before, before + F.col("matches") - 1))
+    asked = wanted.select(term, quotient(F.col("nth"), MAX_PAGE_SIZE).alias("band")).distinct()
+    stretches = (
+        counts.withColumn("band", F.explode(F.sequence(*bands)))
+        .join(asked, ["term", "band"], "left_semi")
+        .select(term, "stretch", before)
+        .distinct()
+        .withColumn("regex", F.when(~is_plain(term), term_regex(term)))
+    )
+    place = F.row_number().over(Window.partitionBy(term, "stretch").orderBy("position"))
+    return (
+        stretches.join(ranked, "stretch")
+        .filter(term_matches(term, F.col("regex"), F.col("name"), F.col("tax_id")))
+        .select(term, (before + place - 1).alias("nth"), "position", *INSURER_COLUMNS)
+    )
+
+
 def search_documents(answers: DataFrame) -> DataFrame:
     """Search answers in the shape of the service's JSON responses."""
     metadata = _metadata(F.col("total"), F.col("page_no"), F.col("page_size"))
@@ -120,8 +150,8 @@ def accent_insensitive_reach(requests: DataFrame, insurers: DataFrame) -> DataFr
     for name, fold in (("matches", fold_ascii_case), ("folded_matches", fold_accents)):
         # A term of nothing but accents folds away, yet still needs some text to match.
         term = F.coalesce(F.nullif(fold(busca), F.lit("")), F.lit("%"))
-        matches = match_terms(terms.select(term.alias("term")), _searchable(insurers, fold))
-        counts = matches.groupBy("term").agg(F.count("*").alias(name))
+        searchable = checkpointed(_searchable(insurers, fold))
+        counts = count_matches(terms.select(term.alias("term")), searchable).toDF("term", name)
         reach = lookup_join(reach.withColumn("term", term), counts, ["term"], "left")
     return reach.select(busca, "requests", "matches", "folded_matches").fillna(0)
 
@@ -170,6 +200,12 @@ def directory_pages(insurers: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) ->
     )
 
 
+def first_pages(insurers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``by`` group, the ``first_page`` that a search without a term gives."""
+    leading = top_rows_per_group(insurers, by, _listing_order(), DEFAULT_PAGE_SIZE)
+    return leading.groupBy(*by).agg(_page_list("place").alias("first_page"))
+
+
 def directory_documents(pages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One row per directory page, in the shape of the service's JSON responses."""
     metadata = _metadata(F.col("total"), F.col("page_no"), F.lit(page_size))

@@ -2,19 +2,22 @@
 
 Whatever a term matches contains all of its literal text. Each term is therefore anchored on its
 rarest fragment, joined to the insurers that contain that fragment, and tested only against those.
+A term of wildcards alone has no fragment, and is answered from counts by length of text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.search_terms import is_plain, literal_runs, term_regex
+from claimbook.functions.search_terms import is_plain, least_length, literal_runs, term_regex
 from claimbook.scaling.evaluation import across_idle_cores
 from claimbook.scaling.joins import lookup_join
 from claimbook.workspace import checkpointed
 
 # A term uses the longest of these that fits between its wildcards. Long fragments are selective;
-# few sizes keep the index small. A term without literal text has the empty fragment.
-FRAGMENT_SIZES = (0, 1, 2, 3, 5, 8)
+# few sizes keep the index small.
+FRAGMENT_SIZES = (1, 2, 3, 5, 8)
 
 
 def term_matches(term: Column, regex: Column, name: Column, tax_id: Column) -> Column:
@@ -29,13 +32,37 @@ def term_matches(term: Column, regex: Column, name: Column, tax_id: Column) -> C
     )
 
 
-def match_terms(terms: DataFrame, insurers: DataFrame) -> DataFrame:
-    """One row per distinct ``term`` and insurer that it finds, with all the insurer's columns.
+def count_matches(terms: DataFrame, insurers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of ``matches`` of each distinct ``term`` in each ``by`` group that has any.
 
-    ``insurers`` has a unique ``registro_ans``, and ``name`` and ``tax_id`` folded like the terms.
+    ``insurers`` is stored, and has a unique ``registro_ans``, and ``name`` and ``tax_id`` folded
+    like the terms. Matches are counted where they are found, and never shuffled.
     """
-    insurers = checkpointed(insurers)
-    options = checkpointed(_term_fragments(terms.select("term").distinct()))
+    terms, least = terms.select("term").distinct(), least_length(F.col("term"))
+    literal = _match_literal(terms.filter(least.isNull()), insurers)
+    counted = literal.groupBy("term", *by).agg(F.count("*").alias("matches"))
+    return counted.unionByName(_count_by_length(terms.withColumn("least", least), insurers, by))
+
+
+def _count_by_length(terms: DataFrame, insurers: DataFrame, by: Sequence[str]) -> DataFrame:
+    longest = F.greatest(F.length("name"), F.length("tax_id"), F.lit(-1))
+    # Only lengths that a published name can have are of interest, and these are few.
+    asked = terms.filter(F.col("least") <= insurers.agg(F.max(longest)).scalar())
+    reached = F.filter("lengths", lambda least: least <= F.col("longest"))
+    counts = (
+        insurers.groupBy(*by, longest.alias("longest"))
+        .count()
+        .withColumn("lengths", asked.agg(F.collect_set("least")).scalar())
+        .select(*by, "count", F.explode(reached).alias("least"))
+        .groupBy(*by, "least")
+        .agg(F.sum("count").alias("matches"))
+    )
+    return counts.join(terms, "least").select("term", *by, "matches")
+
+
+def _match_literal(terms: DataFrame, insurers: DataFrame) -> DataFrame:
+    """One row per term and insurer that it finds, with all the insurer's columns."""
+    options = checkpointed(_term_fragments(terms))
     sizes = options.agg(F.collect_set(F.length("fragment"))).first()[0]
     wanted = options.select("fragment").distinct()
     index = checkpointed(
@@ -72,7 +99,7 @@ def _term_fragments(terms: DataFrame) -> DataFrame:
     long_enough = F.filter(runs, lambda run: F.length(run) >= size)
     options = F.array_distinct(F.flatten(F.transform(long_enough, fragments)))
     return (
-        terms.withColumn("runs", F.array_append(literal_runs(F.col("term")), ""))
+        terms.withColumn("runs", literal_runs(F.col("term")))
         .withColumn("size", fitting)
         .select("term", F.explode(options).alias("fragment"))
     )
@@ -81,7 +108,7 @@ def _term_fragments(terms: DataFrame) -> DataFrame:
 def _insurer_fragments(insurers: DataFrame, sizes: list[int]) -> DataFrame:
     """Every fragment of the given sizes in each insurer's searchable text."""
     size = F.col("size")
-    last_start = F.when(size == 0, 1).otherwise(F.length("text") - size + 1)
+    last_start = F.length("text") - size + 1
     return (
         across_idle_cores(insurers, "registro_ans")
         .select("registro_ans", F.concat_ws("\n", "name", "tax_id").alias("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.money import quotient
 from claimbook.scaling.evaluation import across_idle_cores
-from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.workspace import checkpointed
 
 MAX_EDITS = 2
@@ -25,13 +25,19 @@ CROWD_SIZE = 16
 _SPLIT = 8
 
 
-def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def near_pairs(
+    texts: DataFrame, crowd_size: int = CROWD_SIZE, sought: Column | None = None
+) -> DataFrame:
     """Pairs of different ``text`` values in one ``scope`` that are at most two edits apart.
 
-    Returns ``scope``, ``text_a``, ``text_b`` and ``distance``, each pair once in either order.
+    Returns ``scope``, ``text_a``, ``text_b`` and ``distance``, each pair once in either order. With
+    ``sought``, only pairs with a text from a row where that holds are looked for.
     """
+    wanted = F.bool_or(F.lit(True) if sought is None else sought).eqNullSafe(True).alias("sought")
+    # The lowest bit of a text's ID says whether it is sought.
+    number = (2 * F.monotonically_increasing_id() + F.col("sought").cast("int")).alias("id")
     numbered = checkpointed(
-        texts.select("scope", "text").distinct().withColumn("id", F.monotonically_increasing_id())
+        texts.groupBy("scope", "text").agg(wanted).select("scope", "text", number)
     )
     zero_or_one = F.explode(F.lit([0, 1]))
     pending = (
@@ -44,7 +50,11 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     candidates, blocks = [], 1
     while True:
         blocks *= _SPLIT
-        shared = _shared_signatures(_signatures(pending, blocks))
+        signed = _signatures(pending, blocks)
+        if sought is not None:
+            own = _signatures(pending.filter(_is_sought("id")), blocks).select("signature")
+            signed = Lookup(own, ["signature"]).narrow(signed)
+        shared = _shared_signatures(signed)
         crowded = (F.col("holders") > crowd_size) & F.col("divisible")
         candidates.append(_pair_up(shared.filter(~crowded)))
         if shared.filter(crowded).isEmpty():
@@ -107,9 +117,10 @@ def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:
     """The rows whose signature another text has too, with the number of rows that hold it."""
+    in_use = (F.min("id") < F.max("id")) & F.bool_or(_is_sought("id"))
     shared = (
         signed.groupBy("signature")
-        .agg(F.count("*").alias("holders"), (F.min("id") < F.max("id")).alias("shared"))
+        .agg(F.count("*").alias("holders"), in_use.alias("shared"))
         .filter("shared")
         .drop("shared")
     )
@@ -134,4 +145,9 @@ def _pair_up(signed: DataFrame) -> DataFrame:
         return rows.select(own, "signature", "edit_1", "edit_2")
 
     pairs = side("id_a", "id_b").join(side("id_b", "id_a"), ["signature", "edit_1", "edit_2"])
-    return pairs.filter("id_a < id_b").select("id_a", "id_b")
+    wanted = pairs.filter("id_a < id_b").filter(_is_sought("id_a") | _is_sought("id_b"))
+    return wanted.select("id_a", "id_b")
+
+
+def _is_sought(number: str) -> Column:
+    return F.col(number) % 2 == 1

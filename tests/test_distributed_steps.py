@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from claimbook.operators.term_matching import match_terms
+from claimbook.operators.term_matching import count_matches
 from claimbook.scaling.components import connected_components
 from claimbook.scaling.joins import Lookup
 from claimbook.scaling.near_matches import near_pairs
@@ -135,6 +135,15 @@ def like(term: str, text: str | None) -> bool:
     return text is not None and re.fullmatch(regex, text, re.DOTALL) is not None
 
 
+def test_a_one_sided_search_finds_the_pairs_of_the_sought_texts_only(spark, without_broadcasts):
+    pick = random.Random(8)
+    texts = {"plano " + "".join(pick.choices("abc", k=pick.randint(4, 7))) for _ in range(150)}
+    rows = frame(spark, "scope string, text string", [("SP", text) for text in texts])
+    found = near_pairs(rows, sought=F.col("text").endswith("cc")).collect()
+    expected = [row for row in brute_force.near_pairs(texts) if "cc" in (row[0][-2:], row[1][-2:])]
+    assert_rows([(*sorted(row[1:3]), row.distance) for row in found], expected)
+
+
 def test_terms_find_what_comparing_all_pairs_finds(spark):
     pick = random.Random(6)
 
@@ -143,12 +152,13 @@ def test_terms_find_what_comparing_all_pairs_finds(spark):
 
     insurers = [(str(at), pick.choice([None, text(30)]), text(8)) for at in range(120)]
     terms = {text(7) for _ in range(300)} | {name[2:] for _, name, _ in insurers if name} - {""}
-    found = match_terms(
+    found = count_matches(
         frame(spark, "term string", zip(terms)),
         frame(spark, "registro_ans string, name string, tax_id string", insurers),
+        by=["registro_ans", "name", "tax_id"],
     )
     expected = [
-        (term, *insurer)
+        (term, *insurer, 1)
         for term, insurer in product(terms, insurers)
         if like(term, insurer[1]) or like(term, insurer[2])
     ]
@@ -160,13 +170,13 @@ def test_a_term_with_many_wildcards_is_matched_quickly(spark):
     insurers = frame(
         spark, "registro_ans string, name string, tax_id string", [("1", "b" + "a" * 254, None)]
     )
-    assert_rows(match_terms(terms, insurers).select("term"), [("a%" * 60,)])
+    assert_rows(count_matches(terms, insurers).select("term"), [("a%" * 60,)])
 
 
 def test_very_long_terms_do_not_overflow_the_matcher(spark):
     terms = ["%" * 50_000, "_" * 50_000, "a%" * 20_000, "a" * 5_000]
     insurers = [("1", "a" * 255, None)]
-    found = match_terms(
+    found = count_matches(
         frame(spark, "term string", zip(terms)),
         frame(spark, "registro_ans string, name string, tax_id string", insurers),
     )

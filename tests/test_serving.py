@@ -1,10 +1,13 @@
-"""The JSON that the serving jobs export."""
+"""How the serving jobs cut pages, and the JSON that they export."""
 
 import json
 from datetime import datetime
 from pathlib import Path
 
+from claimbook.operators import serving
 from claimbook.plans.serving import insurer_directory_pages, search_insurers
+from claimbook.scaling.numbering import number_rows
+from tests.expectations import assert_expected
 from tests.support import entry
 
 
@@ -37,3 +40,23 @@ def test_directory_pages_add_up_to_the_listing(spark, landing, output):
         {"total": 7, "page": number, "limit": 3} for number in (1, 2, 3)
     ]
     assert [insurer["razao_social"] for page in pages for insurer in page["data"]] == names
+
+
+def test_broad_terms_sort_the_insurers_once_and_reach_deep_pages(spark, landing, monkeypatch):
+    sorted_rows = []
+
+    def counted_sort(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(serving, "number_rows", counted_sort)
+    landing.add("insurer_registry", [entry(str(at), f"SAUDE {at * 7919}") for at in range(1_000)])
+    broad = [(term + "%" * extra, 1, 10) for term in ("sau", "_") for extra in range(100)]
+    deep = [(term, page, 37) for term in ("", "1", "77", "_" * 15) for page in (2, 4, 13, 28, 29)]
+    asked = datetime(2026, 3, 1)
+    landing.add(
+        "api_requests", [(at, asked, "search", *one, None) for at, one in enumerate(broad + deep)]
+    )
+    answers = search_insurers(spark, landing.path)
+    assert_expected("search_insurers", landing.path, answers.columns, answers.collect())
+    assert sorted_rows == [1_000]
