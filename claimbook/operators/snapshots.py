@@ -27,38 +27,36 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_entries(rows: DataFrame, **extra: Column) -> DataFrame:
-    """Each key's row from its latest download. Applying this to its own output changes nothing."""
+def latest_entries(rows: DataFrame, *carried: str, **extra: Column) -> DataFrame:
+    """Each key's row from its latest download. Applying this to its own output changes nothing.
+
+    The ``carried`` columns come from that row too; ``extra`` aggregates are over all rows.
+    """
     aggregates = (aggregate.alias(name) for name, aggregate in extra.items())
-    winners = rows.groupBy("registro_ans").agg(_winning_row().alias("row"), *aggregates)
-    return winners.select(
-        "registro_ans", *(f"row.{name}" for name in (*ENTRY_VALUES, "snapshot_date")), *extra
-    )
+    winners = rows.groupBy("registro_ans").agg(_winning_row(*carried).alias("row"), *aggregates)
+    values = (f"row.{name}" for name in (*ENTRY_VALUES, "snapshot_date", *carried))
+    return winners.select("registro_ans", *values, *extra)
 
 
-def _winning_row() -> Column:
+def _winning_row(*carried: str) -> Column:
     """Aggregate: the latest row and, of several, the least by its values, nulls last."""
     ranking = [(-F.unix_date("snapshot_date")).alias("age")]
     for name in ENTRY_VALUES:
         ranking += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
-    return F.min(F.struct(*ranking, "snapshot_date"))
+    return F.min(F.struct(*ranking, "snapshot_date", *carried))
 
 
-def merge_snapshot(insurers: DataFrame, snapshot: DataFrame, latest_day: Column) -> DataFrame:
-    """Merge a download into the table of all insurers ever seen.
+def sightings(snapshot: DataFrame) -> DataFrame:
+    """A download's keyed rows as changes to the table of all insurers ever seen."""
+    seen = (F.col("snapshot_date").alias(name) for name in ("first_seen", "last_seen"))
+    return keyed_rows(snapshot).select(*INSURER_COLUMNS, *seen)
 
-    An insurer is ``active`` if it is in the download of ``latest_day``, the newest merged so far.
-    """
-    known = insurers.select(
-        *INSURER_COLUMNS, F.col("last_seen").alias("snapshot_date"), "first_seen"
-    )
-    offered = keyed_rows(snapshot).withColumn("first_seen", F.col("snapshot_date"))
-    return latest_entries(known.unionByName(offered), first_seen=F.min("first_seen")).select(
-        *INSURER_COLUMNS,
-        "first_seen",
-        F.col("snapshot_date").alias("last_seen"),
-        (F.col("snapshot_date") == latest_day).alias("active"),
-    )
+
+def combine_sightings(rows: DataFrame) -> DataFrame:
+    """Each key's latest entry, with when it was first and last seen."""
+    dated = rows.withColumnRenamed("last_seen", "snapshot_date")
+    latest = latest_entries(dated, first_seen=F.min("first_seen"))
+    return latest.withColumnRenamed("snapshot_date", "last_seen")
 
 
 def entry_versions(snapshots: DataFrame) -> DataFrame:

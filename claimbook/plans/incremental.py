@@ -4,18 +4,19 @@ Run one again with the same ``output_dir`` to take in what has landed since, or
 stop. What was merged already is ignored.
 """
 
+import re
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, snapshots
 from claimbook.scaling.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.stored import Changes, Journal, StoredTable, batch_table
-from claimbook.sources.tables import read_table
+from claimbook.sources.merged import Changes, Journal, MergedTable
+from claimbook.sources.stored import StoredTable, batch_table
+from claimbook.sources.tables import SCHEMAS, read_table, table_files
 from claimbook.workspace import Workspace, checkpointed
 
 Step = Callable[[DataFrame], DataFrame]
@@ -31,9 +32,9 @@ def merge_ledger_deliveries(
 ) -> DataFrame:
     """Add newly landed files, late ones included, to the stored ``quarterly_totals``."""
     schema = f"{CONSOLIDATED_SCHEMA}, line_count bigint, last_landed_at timestamp_ntz"
-    table = StoredTable(Workspace.open(spark, output_dir), "quarterly_totals", schema, PERIOD)
-    ledger = read_table(spark, data_dir, "ledger_lines")
-    return _merge_new_files(ledger, table, deliveries.file_totals, deliveries.add_totals, batches)
+    workspace = Workspace.open(spark, output_dir)
+    table = MergedTable(workspace, "quarterly_totals", schema, "reg_ans", deliveries.add_totals)
+    return _merge_new_files(data_dir, table, deliveries.file_totals, batches)
 
 
 def upsert_restated_filings(
@@ -44,25 +45,33 @@ def upsert_restated_filings(
 ) -> DataFrame:
     """Keep each quarter's last filing in ``latest_filings``, so that a restatement replaces it."""
     schema = f"{CONSOLIDATED_SCHEMA}, source_file string, landed_at timestamp_ntz, filings bigint"
-    table = StoredTable(Workspace.open(spark, output_dir), "latest_filings", schema, PERIOD)
+    workspace = Workspace.open(spark, output_dir)
+    table = MergedTable(workspace, "latest_filings", schema, "reg_ans", deliveries.latest_filings)
 
     def filings(lines: DataFrame) -> DataFrame:
         return deliveries.filing_totals(lines).withColumn("filings", F.lit(1))
 
-    ledger = read_table(spark, data_dir, "ledger_lines")
-    return _merge_new_files(ledger, table, filings, deliveries.latest_filings, batches)
+    return _merge_new_files(data_dir, table, filings, batches)
 
 
-def _merge_new_files(
-    ledger: DataFrame, table: StoredTable, summarize: Step, combine: Step, batches: int
-) -> DataFrame:
-    """Merge the files missing from ``merged_files``, in ``batches`` spans of landing time.
+def _merge_new_files(data_dir: str, table: MergedTable, summarize: Step, batches: int) -> DataFrame:
+    """Merge the deliveries missing from ``merged_files``, in ``batches`` spans of landing time.
 
-    ``summarize`` reduces lines to rows per file, once for all batches. ``combine`` merges such
-    rows with the stored ones of the same quarters; other quarters are left untouched.
+    ``summarize`` reduces lines to rows per delivery, once for all batches. The ledger's Parquet
+    files that a finished run has read are listed in ``read_inputs``, and are not opened again.
     """
-    journal = Journal(table.workspace, table)
-    file_log = batch_table(table.workspace, "merged_files", "source_file string")
+    workspace = table.workspace
+    inputs = unread = table_files(workspace.spark, data_dir, "ledger_lines")
+    if workspace.exists("read_inputs/_SUCCESS"):
+        unread = inputs.subtract(workspace.load("read_inputs"))
+    # Spark itself holds the list of a scan's files in this process.
+    if not (paths := [row.path for row in unread.collect()]):
+        return table.read()
+    patterns = (re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path) for path in paths)
+    ledger = workspace.spark.read.schema(SCHEMAS["ledger_lines"]).parquet(*patterns)
+
+    journal = Journal(workspace)
+    file_log = batch_table(workspace, "merged_files", "source_file string")
     # The log is written ahead of its batch, and counts only once that batch is applied.
     merged = file_log.read().filter(F.col("batch_no") < len(journal.applied))
     unmerged = deliveries.delivered_files(ledger).join(merged, "source_file", "left_anti")
@@ -72,10 +81,11 @@ def _merge_new_files(
     def changes(span: int) -> Changes:
         in_span = F.col("span") == span
         file_log.append_batch(files.table.filter(in_span), len(journal.applied))
-        return {table: combine(table.with_quarters_of(parts.filter(in_span)))}
+        return {table: parts.filter(in_span)}
 
     for span in sorted(files.table.agg(F.collect_set("span")).first()[0]):
         journal.apply(str(len(journal.applied)), partial(changes, span))
+    workspace.save("read_inputs", inputs)
     return table.read()
 
 
@@ -88,13 +98,15 @@ def upsert_registry_snapshots(
     """
     workspace = Workspace.open(spark, output_dir)
     downloads = read_table(spark, data_dir, "registry_snapshots")
-    insurers = StoredTable(
+    insurers = MergedTable(
         workspace,
         "insurers",
         "registro_ans string, cnpj string, razao_social string, uf string, "
-        "first_seen date, last_seen date, active boolean",
+        "first_seen date, last_seen date",
+        "registro_ans",
+        snapshots.combine_sightings,
     )
-    journal = Journal(workspace, insurers)
+    journal = Journal(workspace)
     day = F.col("snapshot_date")
     # One value per download day.
     offered = set(downloads.agg(F.collect_set(day.cast("string"))).first()[0])
@@ -104,10 +116,9 @@ def upsert_registry_snapshots(
     keyless.replace_partitions(downloads.filter(F.isnull("registro_operadora") & day.isin(pending)))
 
     def changes(date: str) -> Changes:
-        newest = F.lit(max({date, *journal.applied})).cast("date")
-        download = downloads.filter(day == F.lit(date).cast("date"))
-        return {insurers: snapshots.merge_snapshot(insurers.read(), download, newest)}
+        return {insurers: snapshots.sightings(downloads.filter(day == F.lit(date).cast("date")))}
 
     for date in pending:
         journal.apply(date, partial(changes, date))
-    return insurers.read()
+    newest = F.lit(max(journal.applied, default=None)).cast("date")
+    return insurers.read().withColumn("active", F.col("last_seen") == newest)

@@ -1,9 +1,9 @@
-"""Plain Parquet tables that are kept current batch by batch, and survive a stop at any point."""
+"""Plain Parquet tables that are replaced by partition, or grow batch by batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +28,7 @@ class StoredTable:
         if self.exists():
             stored = spark.read.schema(schema).parquet(self.workspace.path(self.name))
             return stored.select(*schema.names)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(1).select(*nulls).limit(0)
+        return empty_table(spark, self.schema)
 
     def read_quarters_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the quarters that occur in ``rows``; no other quarter is opened."""
@@ -39,11 +38,6 @@ class StoredTable:
         quarters = rows.agg(F.collect_set(quarter_index())).first()[0]
         return self.read().filter(quarter_index().isin(quarters))
 
-    def with_quarters_of(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of their quarters, ready to be combined."""
-        stored = self.read_quarters_of(rows)
-        return stored.union(rows.select(*stored.columns))
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")
@@ -67,40 +61,7 @@ def batch_table(workspace: Workspace, name: str, schema: str, *partition_by: str
     return StoredTable(workspace, name, f"{schema}, batch_no bigint", [*partition_by, "batch_no"])
 
 
-Changes = Mapping[StoredTable, DataFrame]
-
-
-class Journal:
-    """Applies each named batch to a set of tables exactly once.
-
-    A merge reads the partitions it is about to replace, so it cannot simply be repeated after a
-    stop. The new partitions are therefore staged and marked first, and only then copied into the
-    tables, which can be repeated safely. One job at a time may write to a workspace.
-    """
-
-    def __init__(self, workspace: Workspace, *tables: StoredTable):
-        self._workspace = workspace
-        self._staging = {
-            table: StoredTable(workspace, f"staging/{table.name}", table.schema) for table in tables
-        }
-        marks = set(workspace.entries("journal"))
-        self.applied = {mark.removesuffix(".staged") for mark in marks if mark.endswith(".staged")}
-        for batch in self.applied:
-            if f"{batch}.done" not in marks:
-                self._install(batch)
-
-    def apply(self, batch: str, changes: Callable[[], Changes]) -> None:
-        """Install the new partitions of every table, unless ``batch`` was applied before."""
-        if batch in self.applied:
-            return
-        new_partitions = changes()
-        for table, staging in self._staging.items():
-            staging.replace(new_partitions[table])
-        self._workspace.touch(f"journal/{batch}.staged")
-        self._install(batch)
-        self.applied.add(batch)
-
-    def _install(self, batch: str) -> None:
-        for table, staging in self._staging.items():
-            table.replace_partitions(staging.read())
-        self._workspace.touch(f"journal/{batch}.done")
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(one.dataType).alias(one.name) for one in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)

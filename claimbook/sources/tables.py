@@ -38,3 +38,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     pattern = f"{{{entry}}}" if Workspace(spark, str(data_dir)).is_file(entry) else entry
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{data_dir}/{pattern}")
+
+
+def table_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files of landed tables."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from claimbook.sources.stored import Changes, Journal, StoredTable
+from claimbook.sources.merged import Changes, Journal
+from claimbook.sources.stored import StoredTable
 from claimbook.sources.tables import stream_table
 from claimbook.workspace import Workspace
 
@@ -41,9 +42,9 @@ class Feed:
         """
         self._run(self._rows(), "append", store)
 
-    def merge(self, changes: Callable[[DataFrame, int], Changes], *tables: StoredTable) -> None:
-        """Apply the ``changes`` that each batch makes to ``tables``, exactly once."""
-        journal = Journal(self.workspace, *tables)
+    def merge(self, changes: Callable[[DataFrame, int], Changes]) -> None:
+        """Apply the ``changes`` that each batch makes to the workspace's tables, exactly once."""
+        journal = Journal(self.workspace)
 
         def store(rows: DataFrame, batch_no: int) -> None:
             journal.apply(str(batch_no), lambda: changes(rows, batch_no))

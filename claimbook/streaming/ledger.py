@@ -1,7 +1,7 @@
 """Streaming jobs over arriving ledger lines.
 
 Filings arrive up to years late and must still count, so no job sets a watermark. Figures that grow
-with the ledger are kept in stored tables, of which a batch opens only the quarters it touches.
+with the ledger are kept in merged tables, to which a batch adds only the keys that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from claimbook.functions.periods import PERIOD
 from claimbook.operators import deliveries, report
 from claimbook.operators.claims import (
     DEFAULT_RULES,
+    INSURER_QUARTER,
     LINE_IDENTITY,
     consolidate,
     kept_lines,
@@ -20,25 +21,24 @@ from claimbook.operators.claims import (
 from claimbook.operators.registry import repaired_entries
 from claimbook.scaling.joins import Lookup
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.stored import Changes, StoredTable, batch_table
+from claimbook.sources.merged import Changes, MergedTable, latest_version
+from claimbook.sources.stored import batch_table
 from claimbook.sources.tables import read_table
 from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
 from claimbook.workspace import Workspace, checkpointed
 
-_COUNTED_TOTALS = f"{CONSOLIDATED_SCHEMA}, line_count bigint"
-
 
 def stream_quarterly_expenses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep ``quarterly_totals``, the claim expenses per insurer and quarter, current."""
     workspace = Workspace.open(spark, output_dir)
-    totals = StoredTable(workspace, "quarterly_totals", _COUNTED_TOTALS, PERIOD)
+    totals = _counted_totals(workspace)
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
-        return {totals: _add_lines(totals, kept_lines(lines))}
+        return {totals: kept_lines(lines).withColumn("line_count", F.lit(1))}
 
-    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes)
     return totals.read()
 
 
@@ -50,18 +50,23 @@ def stream_distinct_lines(
     Every line seen is stored once in ``distinct_lines``, which is how copies are recognised.
     """
     workspace = Workspace.open(spark, output_dir)
-    totals = StoredTable(workspace, "quarterly_totals", _COUNTED_TOTALS, PERIOD)
-    texts = "cd_conta string, descricao string, vl_saldo_final string"
+    totals = _counted_totals(workspace)
+    texts = "cd_conta string, descricao string, vl_saldo_final string, digest bigint"
     seen = batch_table(workspace, "distinct_lines", f"{CONSOLIDATED_SCHEMA}, {texts}", *PERIOD)
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
-        offered = kept_lines(lines).select(*LINE_IDENTITY)
-        earlier = seen.read_quarters_of(offered).filter(F.col("batch_no") < batch_no)
-        fresh = offered.distinct().subtract(earlier.select(*LINE_IDENTITY))
+        digest = F.xxhash64(*LINE_IDENTITY).alias("digest")
+        fresh = kept_lines(lines).select(*LINE_IDENTITY, digest).distinct()
+        if batch_no:
+            # Of the earlier lines, only likely copies of this batch's are shuffled.
+            offered = Lookup(fresh, ["digest"])
+            earlier = seen.read_quarters_of(offered.table).filter(F.col("batch_no") < batch_no)
+            fresh = offered.table.subtract(offered.narrow(earlier).select(*fresh.columns))
         seen.append_batch(fresh.withColumn("valor_despesas", DEFAULT_RULES.expense()), batch_no)
-        return {totals: _add_lines(totals, seen.read().filter(F.col("batch_no") == batch_no))}
+        added = seen.read().filter(F.col("batch_no") == batch_no)
+        return {totals: added.withColumn("line_count", F.lit(1))}
 
-    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals)
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes)
     return totals.read()
 
 
@@ -73,28 +78,34 @@ def stream_insurer_report(
     The statistics are over quarterly totals, which are kept beside it in ``quarterly_totals``.
     """
     workspace = Workspace.open(spark, output_dir)
-    totals = StoredTable(workspace, "quarterly_totals", CONSOLIDATED_SCHEMA, PERIOD)
+    totals = MergedTable(
+        workspace, "quarterly_totals", CONSOLIDATED_SCHEMA, "reg_ans", quarterly_totals
+    )
     figures = ", ".join(f"{name} {MONEY}" for name in report.REPORT_FIGURES)
-    rows = StoredTable(workspace, "insurer_report", f"razao_social string, uf string, {figures}")
+    rows = MergedTable(
+        workspace,
+        "insurer_report",
+        f"razao_social string, uf string, {figures}, version bigint",
+        "razao_social",
+        latest_version(*report.REPORT_KEY),
+    )
     registry = repaired_entries(read_table(spark, data_dir, "insurer_registry"))
     entries = checkpointed(report.checked_entries(registry).filter(report.is_reportable()))
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         added = checkpointed(consolidate(lines))
-        filers = entries.join(added, "reg_ans", "left_semi")
+        keys = Lookup(added.select("reg_ans").distinct(), ["reg_ans"])
+        filers = keys.join(keys.narrow(entries), "left_semi")
         touched = Lookup(filers.select(*report.REPORT_KEY).distinct(), report.REPORT_KEY)
         # A report row pools all registrations of its name and state, touched or not.
-        pooled = touched.join(entries, "left_semi")
-        history = totals.read().join(pooled.select("reg_ans").distinct(), "reg_ans", "left_semi")
+        pooled = touched.join(touched.narrow(entries), "left_semi")
+        history = totals.read_matching(Lookup(pooled.select("reg_ans").distinct(), ["reg_ans"]))
         observed = quarterly_totals(history.unionByName(added)).join(pooled, "reg_ans")
-        untouched = touched.join(rows.read(), "left_anti")
-        return {
-            totals: quarterly_totals(totals.with_quarters_of(added)),
-            rows: untouched.unionByName(report.summarize(observed, report.REPORT_KEY)),
-        }
+        updated = report.summarize(observed, report.REPORT_KEY)
+        return {totals: added, rows: updated.withColumn("version", F.lit(batch_no))}
 
-    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, totals, rows)
-    return rows.read()
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes)
+    return rows.read().drop("version")
 
 
 def stream_restatement_alerts(
@@ -107,20 +118,31 @@ def stream_restatement_alerts(
     """
     workspace = Workspace.open(spark, output_dir)
     filing = f"reg_ans string, ano int, trimestre int, source_file string, valor_despesas {MONEY}"
-    filings = StoredTable(workspace, "filings", f"{filing}, landed_at timestamp_ntz", PERIOD)
-    change = f"previous_file string, previous_valor {MONEY}, difference {MONEY}"
-    alerts = StoredTable(workspace, "alerts", f"{filing}, {change}")
+    filings = MergedTable(
+        workspace,
+        "filings",
+        f"{filing}, landed_at timestamp_ntz",
+        "reg_ans",
+        deliveries.add_filing_parts,
+    )
+    change = f"previous_file string, previous_valor {MONEY}, difference {MONEY}, version bigint"
+    alerts = MergedTable(
+        workspace, "alerts", f"{filing}, {change}", "reg_ans", latest_version(*deliveries.FILING)
+    )
+    standing = F.col("difference") != 0
 
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         added = checkpointed(deliveries.filing_totals(lines))
-        current = checkpointed(deliveries.add_filing_parts(filings.with_quarters_of(added)))
-        # The calendar bounds the number of quarters.
-        quarters = F.broadcast(added.select(*PERIOD).distinct())
-        untouched = alerts.read().join(quarters, list(PERIOD), "left_anti")
-        return {filings: current, alerts: untouched.unionByName(deliveries.restatements(current))}
+        touched = Lookup(added.select(*INSURER_QUARTER).distinct(), INSURER_QUARTER)
+        current = deliveries.add_filing_parts(filings.read_matching(touched).unionByName(added))
+        # All alerts of a touched quarter are withdrawn, and then those that hold are raised anew.
+        withdrawn = alerts.read_matching(touched).filter(standing)
+        withdrawn = withdrawn.withColumns({"difference": F.lit(0), "version": F.lit(2 * batch_no)})
+        raised = deliveries.restatements(current).withColumn("version", F.lit(2 * batch_no + 1))
+        return {filings: added, alerts: withdrawn.unionByName(raised)}
 
-    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes, filings, alerts)
-    return alerts.read()
+    Feed(workspace, data_dir, "ledger_lines", pace).merge(changes)
+    return alerts.read().filter(standing).drop("version")
 
 
 def stream_late_arrivals(
@@ -134,7 +156,9 @@ def stream_late_arrivals(
     return feed.keep_aggregate("weekly_arrivals", deliveries.weekly_lateness)
 
 
-def _add_lines(totals: StoredTable, lines: DataFrame) -> DataFrame:
-    """The quarters of ``totals`` that kept ``lines`` touch, with those lines added."""
-    added = checkpointed(quarterly_totals(lines, F.count("*").alias("line_count")))
-    return quarterly_totals(totals.with_quarters_of(added), F.sum("line_count").alias("line_count"))
+def _counted_totals(workspace: Workspace) -> MergedTable:
+    def add(parts: DataFrame) -> DataFrame:
+        return quarterly_totals(parts, F.sum("line_count").alias("line_count"))
+
+    schema = f"{CONSOLIDATED_SCHEMA}, line_count bigint"
+    return MergedTable(workspace, "quarterly_totals", schema, "reg_ans", add)

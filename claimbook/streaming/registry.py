@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators.registry import with_cnpj_check
 from claimbook.operators.snapshots import keyed_rows, latest_entries
-from claimbook.sources.stored import Changes, StoredTable
+from claimbook.sources.merged import Changes, MergedTable
 from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
 from claimbook.workspace import Workspace
 
@@ -14,16 +14,17 @@ def stream_registry_latest(
 ) -> DataFrame:
     """Keep each insurer's latest registry entry in ``insurers``, whatever order rows arrive in."""
     workspace = Workspace.open(spark, output_dir)
-    insurers = StoredTable(
+    insurers = MergedTable(
         workspace,
         "insurers",
         "registro_ans string, cnpj string, razao_social string, uf string, "
         "snapshot_date date, cnpj_valido boolean",
+        "registro_ans",
+        lambda rows: latest_entries(rows, "cnpj_valido"),
     )
 
     def changes(rows: DataFrame, batch_no: int) -> Changes:
-        candidates = insurers.read().drop("cnpj_valido").unionByName(keyed_rows(rows))
-        return {insurers: with_cnpj_check(latest_entries(candidates))}
+        return {insurers: with_cnpj_check(latest_entries(keyed_rows(rows)))}
 
-    Feed(workspace, data_dir, "registry_snapshots", pace).merge(changes, insurers)
+    Feed(workspace, data_dir, "registry_snapshots", pace).merge(changes)
     return insurers.read()
