@@ -6,7 +6,7 @@ import json
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.jobs import all_jobs
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     publish = command("publish-folder", _publish_folder, "raw_dir", "registry_file", "output_dir")
-    publish.add_argument("--large-files", action="store_true", help="read each file in splits")
+    publish.add_argument("--zipped", action="store_true", help="read the folder's ZIP files")
     publish.add_argument(
         "--brazilian-formats", action="store_true", help="day-first dates and 1.234,56 amounts"
     )
@@ -67,8 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--page", type=int, default=serving.FIRST_PAGE)
     search.add_argument("--limit", type=int, default=serving.DEFAULT_PAGE_SIZE)
 
-    command("lookup", _lookup, "output_dir", "cnpj")
-    command("summary", _summary, "output_dir")
+    ranking = command("ranking", _ranking, "output_dir")
+    ranking.add_argument("name", choices=rankings.RANKINGS)
+
+    lookup = command("lookup", _lookup, "output_dir", "cnpj")
+    summary = command("summary", _summary, "output_dir")
+    for query in (search, ranking, lookup, summary):
+        query.add_argument("--portal", type=int, help="one portal of a run for many")
     return parser
 
 
@@ -114,7 +119,7 @@ def _publish_folder(options: argparse.Namespace) -> None:
         options.registry_file,
         options.output_dir,
         rules=BRAZILIAN_RULES if options.brazilian_formats else DEFAULT_RULES,
-        large_files=options.large_files,
+        zipped=options.zipped,
     )
     for spec in (INSURERS, STATISTICS):
         print(f"{spec.name}: {warehouse.read(spec).count()} rows")
@@ -141,14 +146,23 @@ def _summary(options: argparse.Namespace) -> None:
     print(_json(rankings.dashboard_summary(_published(options, STATISTICS))))
 
 
+def _ranking(options: argparse.Namespace) -> None:
+    """Print a ranking of the published statistics, one JSON line per place."""
+    ranked = rankings.RANKINGS[options.name](_published(options, STATISTICS)).orderBy("place")
+    for (line,) in ranked.select(_row_as_json()).toLocalIterator():
+        print(line)
+
+
 def _published(options: argparse.Namespace, spec: TableSpec) -> DataFrame:
     warehouse = Warehouse.open(Workspace.open(build_session(), options.output_dir))
-    if not warehouse.is_loaded(spec):
-        raise ValueError(f"{spec.name} has not been published to {options.output_dir}")
-    return warehouse.read(spec)
+    return warehouse.published(spec, options.portal)
+
+
+def _row_as_json() -> Column:
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
 
 
 def _json(answer: DataFrame) -> str | None:
     """The only row of an answer as JSON; None if there is no row."""
-    row = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()
+    row = answer.select(_row_as_json()).first()
     return row and row[0]

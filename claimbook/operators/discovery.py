@@ -1,7 +1,6 @@
 """Finding filing archives and registry files in the stored directory pages of portals."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +13,33 @@ from claimbook.functions.links import (
     resolve_url,
     without_fragment,
 )
-from claimbook.scaling.evaluation import across_idle_cores, computed_once, spread
+from claimbook.scaling.evaluation import across_idle_cores, computed_once, dealt_out
 from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.scaling.numbering import number_rows, top_rows_per_group
 from claimbook.workspace import checkpointed
 
 LATEST_ARCHIVES = 3
+_LONG_PAGE_BYTES = 64 * 1024
 _MANIFEST_COLUMNS = ("portal_id", "place", "file_url", "file_name", "ano", "quarter_folder")
 
 
-def page_links(pages: DataFrame, width: int | None = None) -> DataFrame:
-    """One row per anchor: ``page_url``, ``link_no`` in document order, ``href`` and ``kind``.
+def page_links(pages: DataFrame) -> DataFrame:
+    """One row per anchor: ``page_url``, ``link_no`` in document order, ``href`` and ``kind``."""
+    return _classified(_anchors(pages))
 
-    With a ``width`` the links are dealt out to so many tasks, ahead of costly work on each.
-    """
-    anchors = pages.select("page_url", F.posexplode(raw_hrefs(F.col("html"))).alias("at", "href"))
-    anchors = spread(anchors, width, "page_url", "at")
+
+def balanced_links(pages: DataFrame) -> DataFrame:
+    """The ``page_links``, with those of long pages dealt out ahead of costly work on each."""
+    is_long = F.octet_length("html") > _LONG_PAGE_BYTES
+    short = _anchors(across_idle_cores(pages.filter(~is_long), "page_url"))
+    return _classified(short.union(dealt_out(_anchors(pages.filter(is_long)), "page_url", "at")))
+
+
+def _anchors(pages: DataFrame) -> DataFrame:
+    return pages.select("page_url", F.posexplode(raw_hrefs(F.col("html"))).alias("at", "href"))
+
+
+def _classified(anchors: DataFrame) -> DataFrame:
     return computed_once(anchors, href=decode_entities(F.col("href"))).select(
         "page_url",
         (F.col("at") + 1).alias("link_no"),
@@ -164,23 +174,18 @@ def reachable_archives(portals: DataFrame, links: DataFrame) -> DataFrame:
 def _reachable_pages(portals: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from all start pages at once, until a level finds nothing new."""
     portal, target = ["portal_id", "filings_url"], F.col("target")
-    reached = portals.select(
-        *portal, F.col("filings_url").alias("page_url"), F.lit(0).alias("depth")
-    )
-    for depth in count():
-        frontier = Lookup(reached.filter(F.col("depth") == depth), ["page_url"])
-        if frontier.count == 0:
-            return reached
-        followed = (
+    level = portals.select(*portal, F.col("filings_url").alias("page_url"), F.lit(0).alias("depth"))
+    reached = level.limit(0)
+    while (frontier := Lookup(level, ["page_url"])).count:
+        reached = reached.unionByName(frontier.table)
+        level = (
             frontier.join(edges)
             .filter(target.startswith(F.col("filings_url")))
             .select(*portal, target.alias("page_url"), (F.col("depth") + 1).alias("depth"))
+            .distinct()
+            .join(reached, [*portal, "page_url"], "left_anti")
         )
-        reached = checkpointed(
-            reached.unionByName(followed)
-            .groupBy(*portal, "page_url")
-            .agg(F.min("depth").alias("depth"))
-        )
+    return reached
 
 
 def _fetched_pages(pages: DataFrame, name: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.links import has_extension
 from claimbook.operators.claims import consolidate_records, quarterly_totals
-from claimbook.scaling.evaluation import idle_cores_width, spread
-from claimbook.scaling.joins import lookup_join
-from claimbook.sources.archives import MEMBER, ledger_blocks, unpack
-from claimbook.sources.csv_files import LEDGER_LAYOUT, parse_blocks
+from claimbook.scaling.evaluation import across_idle_cores
+from claimbook.scaling.joins import Lookup
+from claimbook.sources.archives import MEMBER
 
 # A member concerns claim expenses if its path has one of these words and one of these extensions.
 RELEVANT_WORDS = ("despesas", "sinistros", "eventos")
@@ -21,10 +20,15 @@ def is_relevant(member_name: Column) -> Column:
     return has_word & has_extension(member_name, *RELEVANT_EXTENSIONS)
 
 
-def unpack_chosen(chosen: DataFrame, archives: DataFrame, contents: bool = True) -> DataFrame:
-    """Unpack each archive named in ``chosen`` once, however often it is listed."""
-    wanted = lookup_join(archives, chosen.select("file_url").distinct(), ["file_url"], "left_semi")
-    return unpack(spread(wanted, idle_cores_width(archives), "file_url"), contents)
+def chosen_files(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each download named in ``chosen``, once. The others are dropped before any shuffle."""
+    urls = Lookup(chosen.select("file_url").distinct(), ["file_url"])
+    return urls.join(urls.narrow(downloads), "left_semi")
+
+
+def chosen_archives(chosen: DataFrame, archives: DataFrame) -> DataFrame:
+    """The ``chosen_files`` among archives, ready to be unpacked by all cores."""
+    return across_idle_cores(chosen_files(chosen, archives), "file_url", scan=archives)
 
 
 def skipped_archives(chosen: DataFrame, archives: DataFrame, listing: DataFrame) -> DataFrame:
@@ -90,10 +94,9 @@ def ingestion_counts(
     )
 
 
-def member_totals(blocks: DataFrame, width: int | None) -> tuple[DataFrame, DataFrame]:
-    """Quarterly totals of each ledger member, and the rejected archives, members and records."""
-    dealt = spread(ledger_blocks(blocks), width, *MEMBER, "block_no")
-    return consolidate_records(parse_blocks(dealt, LEDGER_LAYOUT), MEMBER, by=[*MEMBER, "sha256"])
+def member_totals(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Quarterly totals of each parsed member, and the rejected archives, members and records."""
+    return consolidate_records(records, MEMBER, by=[*MEMBER, "sha256"])
 
 
 def portal_totals(members: DataFrame, totals_by_member: DataFrame) -> DataFrame:

@@ -46,10 +46,10 @@ def check_statistics(report: DataFrame) -> DataFrame:
     return computed_once(trimmed, violations=_violations(STATISTICS))
 
 
-def number_statistics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give accepted statistics their ``id``, from 1 in each ``by`` group."""
+def number_statistics(rows: DataFrame, by: Sequence[str] = (), *extra: str) -> DataFrame:
+    """Give accepted statistics their ``id``, from 1 in each ``by`` group; keep ``extra`` too."""
     order = [F.desc("total_despesas"), "load_order"]
-    return number_rows(rows, order, STATISTICS.key, by).select(*by, *STATISTICS.columns)
+    return number_rows(rows, order, STATISTICS.key, by).select(*by, *STATISTICS.columns, *extra)
 
 
 def is_violating() -> Column:

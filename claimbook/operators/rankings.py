@@ -4,7 +4,10 @@
 for statistics that have not been numbered.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, fraction, rounded_mean, wide_sum
@@ -66,11 +69,46 @@ def dashboard_summary(
     statistics: DataFrame, count: int = RANKING_SIZE, tie_break: str = "id"
 ) -> DataFrame:
     """One row: the grand total, the mean per insurer and the largest insurers in order."""
-    insurer = F.struct("razao_social", "total_despesas").alias("insurer")
-    leaders = largest_insurers(statistics, count, tie_break).agg(
-        F.sort_array(F.collect_list(F.struct("place", insurer)))["insurer"]
+    leaders = largest_insurers(statistics, count, tie_break).agg(_leader_list())
+    return statistics.agg(*_grand_figures()).withColumn(f"top_{count}_operadoras", leaders.scalar())
+
+
+def group_summaries(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``dashboard_summary`` of each ``by`` group of published statistics."""
+    leaders = top_rows_per_group(statistics, by, [F.desc("total_despesas"), "id"], RANKING_SIZE)
+    lists = leaders.groupBy(*by).agg(_leader_list().alias(f"top_{RANKING_SIZE}_operadoras"))
+    return statistics.groupBy(*by).agg(*_grand_figures()).join(lists, list(by))
+
+
+def all_rankings(statistics: DataFrame) -> DataFrame:
+    """The three ``RANKINGS`` of published statistics in one table, each ranked by ``valor``."""
+    top = top_rows(statistics, [F.desc("total_despesas"), "id"], RANKING_SIZE)
+    name, no_count = F.col("razao_social"), F.lit(None).cast("bigint")
+    parts = (
+        top.select("place", name, "uf", "total_despesas", "media_trimestral", no_count),
+        largest_states(statistics).select(
+            "place", F.lit(None), "uf", "despesas_totais", "media_por_operadora", "qtd_operadoras"
+        ),
+        above_average_deviation(statistics).select("*", no_count),
     )
+    labelled = (rows.select(F.lit(ranking), "*") for ranking, rows in zip(RANKINGS, parts))
+    columns = ("ranking", "place", "razao_social", "uf", "valor", "media", "qtd_operadoras")
+    return reduce(DataFrame.union, labelled).toDF(*columns)
+
+
+def _grand_figures() -> list[Column]:
     mean = rounded_mean(F.sum("total_despesas"), F.count("*"))
-    return statistics.agg(
-        wide_sum("total_despesas").alias("total_despesas"), floor_at_zero(mean).alias("media_geral")
-    ).withColumn(f"top_{count}_operadoras", leaders.scalar())
+    total = wide_sum("total_despesas").alias("total_despesas")
+    return [total, floor_at_zero(mean).alias("media_geral")]
+
+
+def _leader_list() -> Column:
+    insurer = F.struct("razao_social", "total_despesas").alias("insurer")
+    return F.sort_array(F.collect_list(F.struct("place", insurer)))["insurer"]
+
+
+RANKINGS = {
+    "top_insurers": largest_insurers,
+    "top_states": largest_states,
+    "volatile_insurers": above_average_deviation,
+}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.money import from_cents, money_sum, rounded_mean
 from claimbook.functions.periods import PERIOD, period_at, quarter_index
 from claimbook.operators.registry import with_cnpj_check
+from claimbook.scaling.joins import lookup_join
 from claimbook.scaling.numbering import rank_descending
 
 REPORT_KEY = ("razao_social", "uf")
@@ -112,3 +113,19 @@ def rolling_reports(
     reports = summarize(windowed, [*PERIOD, *REPORT_KEY])
     ranked = rank_descending(reports, "total_despesas", "place", PERIOD, REPORT_KEY)
     return ranked.select(*PERIOD, *REPORT_KEY, *REPORT_FIGURES, "place")
+
+
+def registration_links(observed: DataFrame, numbered: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Per ``id`` of ``numbered`` statistics and registration behind it: its share, and its listing.
+
+    Observations are matched through ``load_order``, which holds the name before it was trimmed.
+    """
+    shares = observed.groupBy(
+        F.col("razao_social").alias("untrimmed"), "uf", F.col("reg_ans").alias("registro_ans")
+    ).agg(F.count("*").alias("observations"), money_sum("valor_despesas").alias("valor_despesas"))
+    ids = numbered.select("id", *REPORT_KEY, F.col("load_order.razao_social").alias("untrimmed"))
+    listed = insurers.select("registro_ans", F.lit(True).alias("listed"), "cnpj")
+    linked = lookup_join(shares, ids, ["untrimmed", "uf"]).join(listed, "registro_ans", "left")
+    return linked.fillna({"listed": False}).select(
+        "id", "registro_ans", *REPORT_KEY, "observations", "valor_despesas", "listed", "cnpj"
+    )

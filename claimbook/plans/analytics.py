@@ -1,7 +1,7 @@
 """Jobs that rank insurers and states and follow expenses over time.
 
-They compute the statistics from the landed tables. To rank an already published table, pass it to
-the functions of ``claimbook.operators.rankings``.
+They compute the statistics from the landed tables. To rank an already published table, use the
+command ``ranking``, or pass the table to the functions of ``claimbook.operators.rankings``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators import discovery
 from claimbook.plans.landed import Landed
-from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace
 
@@ -19,8 +18,7 @@ def resolve_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
     pages = landed.table("listing_pages")
     downloads = landed.table("filing_archives"), landed.table("registry_files")
-    links = discovery.page_links(pages, idle_cores_width(pages))
-    return discovery.mark_downloaded(links, pages, *downloads)
+    return discovery.mark_downloaded(discovery.balanced_links(pages), pages, *downloads)
 
 
 def find_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,41 @@
-"""The whole run for one source whose files lie in a folder rather than in landed tables."""
+"""The whole run for one source: from its ledger files or ZIP archives to the published tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.operators.claims import DEFAULT_RULES, ClaimRules, consolidate_records
+from claimbook.operators.rankings import all_rankings
 from claimbook.operators.report import expense_report
+from claimbook.plans.landed import Landed
 from claimbook.plans.publishing import publish_registry, publish_report
-from claimbook.scaling.evaluation import idle_cores_width
+from claimbook.scaling.evaluation import across_idle_cores
 from claimbook.sources import csv_files, exports, folders
+from claimbook.sources.archives import MEMBER, parse_archives
 from claimbook.sources.catalog import Warehouse
 from claimbook.workspace import Workspace, checkpointed
 
 
+def archives_to_rankings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    archive_dir: str | None = None,
+    rules: ClaimRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish both tables from all downloaded archives, and answer the three rankings from them.
+
+    The archives are the table ``filing_archives``, or the ZIP files in ``archive_dir``. Every
+    member counts, even a republished one; what cannot be read goes to ``rejected``.
+    """
+    landed = Landed(spark, data_dir)
+    warehouse = Warehouse.open(Workspace.open(spark, output_dir), database)
+    if archive_dir:
+        archives = folders.read_archives(spark, archive_dir)
+    else:
+        archives = landed.table("filing_archives")
+    return all_rankings(_publish(warehouse, *_archive_totals(archives, rules), landed.entries()))
+
+
 def publish_folder(
     spark: SparkSession,
     raw_dir: str,
@@ -18,31 +43,43 @@ def publish_folder(
     output_dir: str | None = None,
     database: str | None = None,
     rules: ClaimRules = DEFAULT_RULES,
-    large_files: bool = False,
+    zipped: bool = False,
 ) -> Warehouse:
     """Consolidate a folder of ledger files, report on it and publish both tables.
 
-    Both CSV exports are left in ``output_dir``. With ``large_files`` the ledger files may be of
-    any size, but may not have line breaks inside quotes.
+    The ledger files may be of any size. With ``zipped`` they are the members of the folder's ZIP
+    files. Both CSV exports are left in ``output_dir``.
     """
     workspace = Workspace.open(spark, output_dir)
     download = folders.read_downloads(spark, registry_file)
-    registry = checkpointed(csv_files.parse_registry_files(download, idle_cores_width(download)))
+    registry = checkpointed(csv_files.parse_registry_files(download))
     workspace.save("rejected_registry", csv_files.rejections(registry, "file_url"))
     entries = csv_files.accepted_records(registry)
     if entries.isEmpty():
         raise ValueError(f"{registry_file} holds no registry records; nothing was published")
 
-    if large_files:
-        ledger = folders.scan_large_files(spark, raw_dir, csv_files.LEDGER_LAYOUT)
+    if zipped:
+        totals, rejected = _archive_totals(folders.read_archives(spark, raw_dir), rules)
     else:
-        ledger = csv_files.parse_ledger_files(folders.read_raw_folder(spark, raw_dir))
-    totals, rejected = consolidate_records(ledger, source=["file_path"], rules=rules)
+        ledger = folders.read_csv_folder(spark, raw_dir, csv_files.LEDGER_LAYOUT)
+        totals, rejected = consolidate_records(ledger, source=["file_path"], rules=rules)
+    warehouse = Warehouse.open(workspace, database)
+    _publish(warehouse, totals, rejected, entries)
+    return warehouse
+
+
+def _archive_totals(archives: DataFrame, rules: ClaimRules) -> tuple[DataFrame, DataFrame]:
+    records = parse_archives(across_idle_cores(archives, "file_url"))
+    return consolidate_records(records, source=MEMBER, rules=rules)
+
+
+def _publish(
+    warehouse: Warehouse, totals: DataFrame, rejected: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """Store the rejections and both exports, publish both tables, and return the statistics."""
+    workspace = warehouse.workspace
     workspace.save("rejected", rejected)
     exports.export_consolidated(totals, workspace)
     report = exports.export_report(expense_report(totals, entries), workspace)
-
-    warehouse = Warehouse.open(workspace, database)
     publish_registry(warehouse, entries)
-    publish_report(warehouse, report)
-    return warehouse
+    return publish_report(warehouse, report)

@@ -7,15 +7,16 @@ from claimbook.functions.periods import PERIOD
 from claimbook.operators import ingestion
 from claimbook.operators.discovery import LATEST_ARCHIVES, latest_archives
 from claimbook.plans.landed import Landed
-from claimbook.scaling.evaluation import across_idle_cores, idle_cores_width
-from claimbook.scaling.joins import lookup_join
-from claimbook.sources.archives import BLOCK_STORAGE, MEMBER, member_listing, unpack
+from claimbook.scaling.evaluation import across_idle_cores
+from claimbook.sources.archives import BLOCK_STORAGE, member_listing, parse_archives, unpack
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
-from claimbook.sources.raw_folder import write_raw_folders
+from claimbook.sources.raw_folder import with_raw_paths, write_raw_files
 from claimbook.sources.stored import batch_table
 from claimbook.sources.tables import read_table
 from claimbook.workspace import Workspace, checkpointed
 
+BACKFILL_BATCHES = 3
+
 
 def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every downloaded archive, reporting broken ones instead of failing.
@@ -35,30 +36,30 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_latest_filings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, latest: int = LATEST_ARCHIVES
 ) -> DataFrame:
-    """Unpack each portal's ``latest`` archives into ``raw/<portal_id>`` and list the members.
+    """Unpack each portal's ``latest`` archives into its raw folder and list the members.
 
-    A missing or broken archive goes to ``skipped_archives`` and is not replaced by an older one.
+    ``raw_folders`` names each portal's current folder, and ``raw_members`` each member's path. A
+    missing or broken archive goes to ``skipped_archives`` and is not replaced by an older one.
     ``member_counts`` tells how many members were extracted and how many concern claims.
     """
     workspace = Workspace.open(spark, output_dir)
-    members, blocks = store_latest_members(Landed(spark, data_dir), workspace, latest)
-    owned_blocks = lookup_join(blocks, members.select("portal_id", *MEMBER), MEMBER)
-    write_raw_folders(owned_blocks, workspace.path("raw"))
+    extracted, blocks = unpack_latest(Landed(spark, data_dir), workspace, latest)
+    members = workspace.save("raw_members", with_raw_paths(checkpointed(extracted)))
+    write_raw_files(blocks, members, workspace.path(""))
+    workspace.save("raw_folders", members.select("portal_id", "raw_dir").distinct())
     workspace.save("member_counts", ingestion.member_counts(members))
-    return members.drop("copies")
+    return members.drop("copies", "raw_dir", "raw_path")
 
 
-def store_latest_members(
-    landed: Landed, workspace: Workspace, latest: int
-) -> tuple[DataFrame, DataFrame]:
-    """Store each portal's ``raw_members`` and the ``member_blocks`` that hold their contents."""
+def unpack_latest(landed: Landed, workspace: Workspace, latest: int) -> tuple[DataFrame, DataFrame]:
+    """Each portal's members, and the stored ``member_blocks`` that hold their contents."""
     archives = landed.table("filing_archives")
     chosen = checkpointed(latest_archives(landed.listed_archives(), latest))
-    unpacked = ingestion.unpack_chosen(chosen, archives)
+    unpacked = unpack(ingestion.chosen_archives(chosen, archives))
     blocks = workspace.save("member_blocks", unpacked, options=BLOCK_STORAGE)
     listing = member_listing(blocks)
     workspace.save("skipped_archives", ingestion.skipped_archives(chosen, archives, listing))
-    return workspace.save("raw_members", ingestion.extracted_members(chosen, listing)), blocks
+    return ingestion.extracted_members(chosen, listing), blocks
 
 
 def ingestion_run_summary(
@@ -68,7 +69,8 @@ def ingestion_run_summary(
     landed = Landed(spark, data_dir)
     archives, listed = landed.table("filing_archives"), checkpointed(landed.listed_archives())
     chosen = latest_archives(listed, latest)
-    listing = checkpointed(member_listing(ingestion.unpack_chosen(chosen, archives, False)))
+    described = unpack(ingestion.chosen_archives(chosen, archives), contents=False)
+    listing = checkpointed(member_listing(described))
     return ingestion.ingestion_counts(
         landed.table("portals"),
         listed,
@@ -79,37 +81,56 @@ def ingestion_run_summary(
 
 
 def backfill_all_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Consolidate every portal's whole archive history, counting a republished file once.
 
-    Each archive is unpacked and parsed once, into ``member_totals``. A later run with the same
-    ``output_dir`` does that only for archives it lacks. The result is ``totals``, by quarter;
-    what could not be read is in ``rejected`` and ``absent_archives``.
+    Archives are parsed into ``member_totals`` in ``batches`` that are committed one by one. A later
+    run with the same ``output_dir`` parses only those that are new or have other bytes. The result
+    is ``totals``, by quarter; what could not be read is in ``rejected`` and ``absent_archives``.
     """
     landed, workspace = Landed(spark, data_dir), Workspace.open(spark, output_dir)
     archives = landed.table("filing_archives")
     listed = checkpointed(landed.listed_archives().select("portal_id", "file_url").distinct())
     workspace.save("absent_archives", listed.join(archives, "file_url", "left_anti"))
-    by_member = _consolidate_new_archives(listed, archives, workspace)
+    by_member, rejected = _consolidate_archives(listed, archives, workspace, batches)
+    workspace.save("rejected", rejected)
     totals = ingestion.portal_totals(ingestion.distinct_contents(listed, by_member), by_member)
     return workspace.save("totals", totals, partition_by=PERIOD)
 
 
-def _consolidate_new_archives(
-    listed: DataFrame, archives: DataFrame, workspace: Workspace
-) -> DataFrame:
-    """Add the listed archives that have no stored totals yet, and return all stored totals."""
-    member = "file_url string, member_name string"
-    stored = batch_table(
-        workspace, "member_totals", f"{member}, sha256 string, {CONSOLIDATED_SCHEMA}"
-    )
+def _consolidate_archives(
+    listed: DataFrame, archives: DataFrame, workspace: Workspace, batches: int
+) -> list[DataFrame]:
+    """The totals and the rejections of the listed archives, parsing those not yet processed."""
+    member, version = "file_url string, member_name string", ["file_url", "digest"]
+    results = [
+        batch_table(workspace, "member_totals", f"{member}, sha256 string, {CONSOLIDATED_SCHEMA}"),
+        batch_table(
+            workspace, "member_problems", f"{member}, problem string, record string, copies bigint"
+        ),
+    ]
+    processed = batch_table(workspace, "processed_archives", "file_url string, digest bigint")
     # A batch counts once it is marked; one that a stop cut short is written again.
-    batch_no = len(workspace.entries("finished"))
-    known = stored.read().filter(F.col("batch_no") < batch_no).select("file_url").distinct()
-    blocks = ingestion.unpack_chosen(listed.join(known, "file_url", "left_anti"), archives)
-    totals, rejected = ingestion.member_totals(blocks, idle_cores_width(archives))
-    stored.append_batch(totals, batch_no)
-    batch_table(workspace, "rejected", rejected.schema.toDDL()).append_batch(rejected, batch_no)
-    workspace.touch(f"finished/{batch_no}")
-    return stored.read()
+    finished = len(workspace.entries("finished"))
+    known = processed.read().filter(F.col("batch_no") < finished)
+    digests = archives.select("file_url", F.xxhash64("file_bytes").alias("digest"))
+    wanted = checkpointed(
+        digests.join(listed.select("file_url").distinct(), "file_url")
+        .join(known, version, "left")
+        .withColumn("share", F.when(F.isnull("batch_no"), F.pmod(F.xxhash64("file_url"), batches)))
+    )
+    for share in sorted(wanted.agg(F.collect_set("share")).first()[0]):
+        batch = wanted.filter(F.col("share") == share)
+        records = parse_archives(ingestion.chosen_archives(batch, archives))
+        for table, rows in zip([*results, processed], [*ingestion.member_totals(records), batch]):
+            table.append_batch(rows, finished)
+        workspace.touch(f"finished/{finished}")
+        finished += 1
+
+    current = processed.read().filter(F.col("batch_no") < finished).join(wanted, version, "semi")
+    sources = ["file_url", "batch_no"]
+    return [table.read().join(current, sources, "semi").drop("batch_no") for table in results]

@@ -1,95 +1,118 @@
-"""The whole run for every portal, from directory pages to published statistics."""
+"""The whole run for every portal, from directory pages to published tables and dashboards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimbook.operators import ingestion, limits
+from claimbook.operators.dashboards import portal_dashboards
 from claimbook.operators.discovery import LATEST_ARCHIVES, locate_registries
 from claimbook.operators.report import expense_report
-from claimbook.plans.ingestion import store_latest_members
+from claimbook.plans.ingestion import unpack_latest
 from claimbook.plans.landed import Landed
-from claimbook.scaling.evaluation import idle_cores_width
-from claimbook.scaling.joins import lookup_join
+from claimbook.plans.publishing import publish_accepted
 from claimbook.sources import csv_files
-from claimbook.sources.published import STATISTICS
+from claimbook.sources.archives import parse_stored_blocks
+from claimbook.sources.catalog import Warehouse
+from claimbook.sources.published import INSURERS, STATISTICS
+from claimbook.sources.tables import table_files
 from claimbook.workspace import Workspace, checkpointed
 
+_INPUTS = ("portals", "listing_pages", "filing_archives", "registry_files")
+
 
 def portal_to_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Ingest, consolidate, report and publish, separately for every portal.
+    """Ingest, consolidate, report and publish both tables, separately for every portal.
 
-    Each stage stores its output and is then marked as finished, so a run restarted with the same
-    ``output_dir`` goes on where it stopped. Naming a ``stage`` runs that one alone, finished or
-    not, from the stored output of the one before. Returns the last stage's output.
+    Each stage stores its output and is then marked as finished for the present input files. An
+    unfinished run goes on where it stopped while these are unchanged; any other starts afresh.
+    Naming a ``stage`` runs that one alone, from the stored output of the one before. Returns the
+    last stage's output.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}")
     landed, workspace = Landed(spark, data_dir), Workspace.open(spark, output_dir)
-    names = list(STAGES)
-    finished = _finished_stages(workspace)
+    warehouse, names = Warehouse.open(workspace, database), list(STAGES)
+    files = table_files(spark, data_dir, *_INPUTS)
+    inputs = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+    finished = _finished_stages(workspace, inputs)
     if stage and names.index(stage) > finished:
         raise ValueError(f"run the stage {names[finished]} first")
-    for name in [stage] if stage else names[finished:]:
-        _, run = STAGES[name]
-        _record_progress(workspace, names.index(name))
-        run(landed, workspace)
-        _record_progress(workspace, names.index(name) + 1)
-    output, _ = STAGES[stage or names[-1]]
-    return workspace.load(output)
+    for name in [stage] if stage else names[finished % len(names) :]:
+        _record_progress(workspace, inputs, names.index(name))
+        output = STAGES[name](landed, warehouse)
+        _record_progress(workspace, inputs, names.index(name) + 1)
+    return output
+
+
+def serve_portal_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run all stages for every portal, and build its dashboard from the two published tables."""
+    workspace = Workspace.open(spark, output_dir)
+    statistics = portal_to_statistics(spark, data_dir, workspace.root, database=database)
+    dashboards = portal_dashboards(
+        Landed(spark, data_dir).table("portals"),
+        Warehouse.open(workspace, database).read(INSURERS.per_portal()),
+        workspace.load(f"quarantine/{INSURERS.name}"),
+        statistics,
+    )
+    return workspace.save("dashboards", dashboards)
 
 
-def _finished_stages(workspace: Workspace) -> int:
+def _finished_stages(workspace: Workspace, inputs: str) -> int:
     """How many stages, from the first, are up to date. Redoing one outdates those after it."""
     marks = workspace.entries("progress")
-    return int(marks[-1].rpartition("-")[2]) if marks else 0
+    return int(marks[-1].rpartition("-")[2]) if marks and f"-{inputs}-" in marks[-1] else 0
 
 
-def _record_progress(workspace: Workspace, finished: int) -> None:
-    workspace.touch(f"progress/{len(workspace.entries('progress')):06}-finished-{finished}")
+def _record_progress(workspace: Workspace, inputs: str, finished: int) -> None:
+    number = len(workspace.entries("progress"))
+    workspace.touch(f"progress/{number:06}-{inputs}-finished-{finished}")
 
 
-def _ingest(landed: Landed, workspace: Workspace) -> None:
-    store_latest_members(landed, workspace, LATEST_ARCHIVES)
+def _ingest(landed: Landed, warehouse: Warehouse) -> DataFrame:
+    members, _ = unpack_latest(landed, warehouse.workspace, LATEST_ARCHIVES)
+    return warehouse.workspace.save("raw_members", members)
 
 
-def _consolidate(landed: Landed, workspace: Workspace) -> None:
-    blocks = workspace.load("member_blocks")
-    by_member, rejected = ingestion.member_totals(blocks, idle_cores_width(blocks))
+def _consolidate(landed: Landed, warehouse: Warehouse) -> DataFrame:
+    workspace = warehouse.workspace
+    records = parse_stored_blocks(workspace.load("member_blocks"))
+    by_member, rejected = ingestion.member_totals(records)
     workspace.save("rejected_ledger_files", rejected)
-    workspace.save(
-        "consolidated", ingestion.portal_totals(workspace.load("raw_members"), by_member)
-    )
+    totals = ingestion.portal_totals(workspace.load("raw_members"), by_member)
+    return workspace.save("consolidated", totals)
 
 
-def _report(landed: Landed, workspace: Workspace) -> None:
+def _report(landed: Landed, warehouse: Warehouse) -> DataFrame:
+    workspace, files = warehouse.workspace, landed.table("registry_files")
     located = locate_registries(landed.table("portals"), landed.table("listing_pages"))
     located = checkpointed(located.withColumnRenamed("csv_url", "file_url"))
-    files = landed.table("registry_files")
-    current = lookup_join(files, located.select("file_url").distinct(), ["file_url"], "left_semi")
-    parsed = checkpointed(csv_files.parse_registry_files(current, idle_cores_width(files)))
+    current = ingestion.chosen_files(located, files)
+    parsed = checkpointed(csv_files.parse_registry_files(current, scan=files))
     records = csv_files.accepted_records(parsed)
 
     workspace.save("rejected_registry_files", csv_files.rejections(parsed, "file_url"))
     unserved = located.join(records.select("file_url").distinct(), "file_url", "left_anti")
     workspace.save("portals_without_registry", unserved.replace("found", "no_records", "outcome"))
 
-    entries = records.join(located, "file_url")
+    entries = workspace.save("registry_entries", records.join(located, "file_url").drop("outcome"))
     report = expense_report(workspace.load("consolidated"), entries, by=["portal_id"])
-    workspace.save("report", report)
+    return workspace.save("report", report)
 
 
-def _publish(landed: Landed, workspace: Workspace) -> None:
-    checked = limits.check_statistics(workspace.load("report"))
-    workspace.save("refused_statistics", limits.refused(checked))
-    numbered = limits.number_statistics(limits.accepted(checked), by=["portal_id"])
-    workspace.save(STATISTICS.name, numbered)
+def _publish(landed: Landed, warehouse: Warehouse) -> DataFrame:
+    entries, report = map(warehouse.workspace.load, ("registry_entries", "report"))
+    insurers = limits.check_insurers(entries, by=["portal_id"])
+    publish_accepted(warehouse, INSURERS.per_portal(), insurers)
+    return publish_accepted(warehouse, STATISTICS.per_portal(), limits.check_statistics(report))
 
 
-# Each stage, in running order, with the table it leaves for the next.
-STAGES = {
-    "ingest": ("raw_members", _ingest),
-    "consolidate": ("consolidated", _consolidate),
-    "report": ("report", _report),
-    "publish": (STATISTICS.name, _publish),
-}
+# In running order. Each returns the table that it leaves for the next.
+STAGES = {"ingest": _ingest, "consolidate": _consolidate, "report": _report, "publish": _publish}

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.operators.claims import DEFAULT_RULES, ClaimRules, consolidate_records
-from claimbook.scaling.evaluation import idle_cores_width
 from claimbook.sources import csv_files
 from claimbook.sources.exports import export_consolidated
 from claimbook.sources.tables import read_table
@@ -29,8 +28,7 @@ def read_registry_files(
 
     Rejected files and records are kept, with their reasons, in ``records/status=quarantined``.
     """
-    files = read_table(spark, data_dir, "registry_files")
-    parsed = csv_files.parse_registry_files(files, idle_cores_width(files))
+    parsed = csv_files.parse_registry_files(read_table(spark, data_dir, "registry_files"))
     return _store_records(parsed, Workspace.open(spark, output_dir))
 
 

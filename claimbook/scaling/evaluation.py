@@ -1,7 +1,16 @@
 """Control over how often, and in how many tasks, costly per-row work runs."""
 
+import re
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BATCH_BYTES = 16 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 1024
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,21 +29,46 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def idle_cores_width(scan: DataFrame) -> int | None:
-    """The cluster's number of cores if ``scan`` has too few partitions to use them, else None.
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session's setting of a size, such as ``10MB``, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks by ``keys``, however few bytes they have; each stands for work."""
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_width(spark), spark.sparkContext.defaultParallelism), *keys)
+
+
+def across_idle_cores(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out if they, or the ``scan`` they come from, have too few partitions for the cores.
 
-    Tables of packed files are small on disk and costly to parse. A large one already fills the
-    cluster and is not worth shuffling.
+    This only helps small inputs along. What must be split at any size goes through ``dealt_out``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return cores if scan.rdd.getNumPartitions() < 2 * cores else None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if partitions < 2 * cores else rows
 
 
-def spread(rows: DataFrame, width: int | None, *keys: str) -> DataFrame:
-    """Deal rows out to ``width`` tasks by ``keys``; leave them in place without a width."""
-    return rows.repartition(width, *keys) if width else rows
+def flat_map_rows(
+    rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Turn each row into any number of rows, in Arrow batches of bounded size."""
+    fields = StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
 
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        pending, size = [], 0
+        for result in (result for row in given for result in function(row)):
+            pending.append(result)
+            size += sum(len(value) for value in result.values() if isinstance(value, (bytes, str)))
+            if size + len(pending) * _ROW_OVERHEAD_BYTES >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, layout)
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, layout)
 
-def across_idle_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small ``scan`` out to all cores, ahead of a step that multiplies its size."""
-    return spread(scan, idle_cores_width(scan), *keys)
+    return rows.mapInArrow(convert, fields)

@@ -7,11 +7,11 @@ excludes the commonest case here, joining per-key figures back to the rows they
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.scaling.bloom import BloomFilter
-from claimbook.scaling.evaluation import shuffle_width
+from claimbook.scaling.evaluation import byte_setting, shuffle_width
 from claimbook.workspace import checkpointed
 
 _FIELD_OVERHEAD_BYTES = 8
@@ -30,7 +30,8 @@ class Lookup:
         text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
         self.count, text_bytes = self.table.agg(F.count("*"), F.sum(F.octet_length(text))).first()
         size = (text_bytes or 0) + self.count * len(table.columns) * _FIELD_OVERHEAD_BYTES
-        self.fits_broadcast = size <= _broadcast_limit(table.sparkSession)
+        limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        self.fits_broadcast = size <= limit
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part ``rows``, without a shuffle, into those that may have a match and those that cannot.
@@ -96,9 +97,3 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``table``, which has few rows per key, to ``rows``, which may have hot keys."""
     return Lookup(table, keys).join(rows, how)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")

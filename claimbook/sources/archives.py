@@ -1,59 +1,55 @@
 """ZIP archives, held as bytes in a table, unpacked inside Spark tasks.
 
-Members are streamed as blocks that end on record boundaries. A member of any size therefore fits
-in memory, and its blocks can be parsed by different tasks.
+Members are streamed as blocks of bounded size, whatever they hold. Blocks end after whole records
+where they can, so that those of a large member are parsed by different tasks.
 """
 
 import hashlib
 import io
 import lzma
-import re
 import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimbook.functions import delimited
-from claimbook.sources.csv_files import ENDS_INSIDE_QUOTES, is_ledger_path
+from claimbook.scaling.evaluation import across_idle_cores, dealt_out, flat_map_rows
+from claimbook.sources.csv_files import (
+    ENDS_INSIDE_QUOTES,
+    LEDGER_LAYOUT,
+    is_ledger_path,
+    parse_blocks,
+)
+from claimbook.sources.record_cuts import (
+    BLOCK_BYTES,
+    ENDLESS_HEADER,
+    FILE_START,
+    cut_blocks,
+    read_opening,
+)
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 256 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 1024
 # How to store blocks as Parquet. A reader holds thousands of rows of one row group at a time, which
 # with the usual group size would be gigabytes of unpacked text.
 BLOCK_STORAGE = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.max": 100}
+# This much of an archive is held while the rest is checked; anything more is inflated again.
+_HELD_BYTES = 32 * 1024 * 1024
 
 MEMBER = ("file_url", "member_name")
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "file_url": pa.string(),
-        "member_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "sha256": pa.string(),
-        "error": pa.string(),
-        "header": pa.string(),
-        "open_quote": pa.bool_(),
-        "block_no": pa.int32(),
-        "content": pa.binary(),
-    }
+# ``first_block`` is where a block's first record begins: itself, unless that record is very long.
+_BLOCK_SCHEMA = (
+    "file_url string, member_name string, size_bytes bigint, sha256 string, error string, "
+    "header string, problem string, block_no int, first_block int, content binary"
 )
-BLOCK_SCHEMA = from_arrow_schema(_BLOCK_SCHEMA)
-
-_LINES = rf"(?:(?:{delimited.RECORD})?+\r?\n)++"
-_FIRST_BLOCK = re.compile((delimited.PREAMBLE + _LINES).encode())
-_LATER_BLOCK = re.compile(_LINES.encode())
-_HEADER = re.compile(delimited.HEADER.encode())
-_OPEN_QUOTE = re.compile(delimited.OPEN_QUOTE.encode())
 
 # What ``zipfile`` raises on damaged, encrypted or unsupported input.
 _DAMAGE = (
@@ -75,17 +71,7 @@ def unpack(archives: DataFrame, contents: bool = True, block_bytes: int = BLOCK_
     A member's content is its blocks in ``block_no`` order; without ``contents`` it has one row
     that only describes it. An unreadable archive gives one row with ``error`` set and no members.
     """
-
-    def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            {"file_url": url.as_py(), "block_no": 0, **row}
-            for batch in batches
-            for url, packed in zip(*batch.columns)
-            for row in _archive_rows(packed.as_py(), contents, block_bytes)
-        )
-        return _in_batches(rows)
-
-    return archives.select("file_url", "file_bytes").mapInArrow(unpack_batches, BLOCK_SCHEMA)
+    return _unpack(archives, lambda _: contents, block_bytes)
 
 
 def member_listing(blocks: DataFrame) -> DataFrame:
@@ -93,38 +79,105 @@ def member_listing(blocks: DataFrame) -> DataFrame:
     return blocks.filter(F.col("block_no") == 0).select(*MEMBER, "size_bytes", "sha256", "error")
 
 
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """The records of the archives' ledger members, as ``parse_blocks`` gives them.
+
+    The blocks of an archive with a large member are dealt out; other archives are parsed by the
+    task that inflates them. Its index tells which kind an archive is, so each is inflated once.
+    """
+    small, large = (_unpack(archives, _is_ledger, BLOCK_BYTES, kind) for kind in (False, True))
+    return parse_blocks(_as_text(_of_ledgers(small)).union(ledger_blocks(large)), LEDGER_LAYOUT)
+
+
+def parse_stored_blocks(blocks: DataFrame) -> DataFrame:
+    """Like ``parse_archives``, for a stored result of ``unpack``."""
+    is_large = F.zeroifnull("size_bytes") > BLOCK_BYTES
+    small = across_idle_cores(_of_ledgers(blocks).filter(~is_large), *MEMBER)
+    large = ledger_blocks(blocks.filter(F.col("size_bytes") > BLOCK_BYTES))
+    return parse_blocks(_as_text(small).union(large), LEDGER_LAYOUT)
+
+
 def ledger_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks of the ledger members, ready to parse. An unreadable archive is a ``problem``."""
+    """The ledger members in blocks of whole records, dealt out to all tasks and ready to parse."""
+    described = [*MEMBER, "first_block", "sha256", "error", "header", "problem"]
+    parts = F.sort_array(F.collect_list(F.struct("block_no", "content")))["content"]
+    whole = (
+        dealt_out(_of_ledgers(blocks), *MEMBER, "first_block")
+        .groupBy(*described)
+        .agg(F.array_join(parts.cast("array<string>"), "").cast("binary").alias("content"))
+    )
+    return _as_text(whole)
+
+
+def _of_ledgers(blocks: DataFrame) -> DataFrame:
+    return blocks.filter(is_ledger_path(F.col("member_name")) | F.col("error").isNotNull())
+
+
+def _as_text(blocks: DataFrame) -> DataFrame:
+    """An unreadable archive becomes a ``problem``."""
     text = delimited.latin_1_text(F.col("content"))
-    unreadable = F.concat(F.lit("unreadable_archive: "), "error")
-    return blocks.filter(is_ledger_path(F.col("member_name")) | unreadable.isNotNull()).select(
+    return blocks.select(
         *MEMBER,
         "sha256",
         "header",
-        F.coalesce(unreadable, F.when(F.col("open_quote"), ENDS_INSIDE_QUOTES)).alias("problem"),
-        "block_no",
-        F.when(F.col("block_no") == 0, delimited.without_header(text))
-        .otherwise(text)
+        F.coalesce(F.concat(F.lit("unreadable_archive: "), "error"), "problem").alias("problem"),
+        F.col("first_block").alias("block_no"),
+        F.when(F.col("first_block") == 0, delimited.without_header(text))
+        .otherwise(F.concat(F.lit("\n"), text))
         .alias("body"),
     )
 
 
-def _archive_rows(packed: bytes | None, contents: bool, block_bytes: int) -> Iterator[dict]:
+def _is_ledger(name: str) -> bool:
+    return name.endswith(".csv") and "/" not in name
+
+
+def _unpack(
+    archives: DataFrame, wanted: Callable[[str], bool], block_bytes: int, large: bool | None = None
+) -> DataFrame:
+    """Unpack the ``wanted`` members of all archives, or only of those that are or are not large."""
+
+    def rows(archive: dict) -> Iterator[dict]:
+        packed, place = archive["file_bytes"], {"block_no": 0, "first_block": 0}
+        if large is None or large == _has_large_ledger(packed):
+            for row in _archive_rows(packed, wanted, block_bytes):
+                yield {"file_url": archive["file_url"], **place, **row}
+
+    return flat_map_rows(archives.select("file_url", "file_bytes"), rows, _BLOCK_SCHEMA)
+
+
+def _has_large_ledger(packed: bytes | None) -> bool:
+    try:
+        entries = _open_archive(packed).infolist()
+    except _DAMAGE:
+        return False
+    return any(entry.file_size > BLOCK_BYTES and _is_ledger(entry.filename) for entry in entries)
+
+
+def _archive_rows(
+    packed: bytes | None, wanted: Callable[[str], bool], block_bytes: int
+) -> Iterator[dict]:
     """Check every entry before giving out any, since one bad checksum condemns the archive."""
+    members, room = {}, _HELD_BYTES
     try:
         archive = _open_archive(packed)
-        members = {
-            entry.filename: (entry, _describe(archive, entry, block_bytes))
-            for entry in archive.infolist()
-            if not entry.filename.endswith("/")
-        }
+        for entry in archive.infolist():
+            if not entry.filename.endswith("/"):
+                blocks = partial(_blocks, archive, entry, block_bytes)
+                if wanted(entry.filename) and entry.file_size <= room:
+                    blocks, room = list(blocks()).copy, room - entry.file_size
+                members[entry.filename] = _describe(blocks()), blocks
     except _DAMAGE as damage:
         yield {"member_name": "", "error": str(damage) or type(damage).__name__}
         return
-    for entry, description in members.values():
-        blocks = _blocks(archive, entry, block_bytes) if contents else [None]
-        for block_no, block in enumerate(blocks):
-            yield {**description, "block_no": block_no, "content": block}
+    for name, (description, blocks) in members.items():
+        first = 0
+        for number, (_, content, whole) in enumerate(blocks() if wanted(name) else [(None,) * 3]):
+            place = {"block_no": number, "first_block": first}
+            yield {"member_name": name, **description, **place, "content": content}
+            # The blocks of a rejected member are never put together again.
+            if whole or description["problem"]:
+                first = number + 1
 
 
 def _open_archive(packed: bytes | None) -> zipfile.ZipFile:
@@ -138,40 +191,26 @@ def _open_archive(packed: bytes | None) -> zipfile.ZipFile:
     return archive
 
 
-def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int) -> dict:
-    digest, size, header, block = hashlib.sha256(), 0, None, b""
-    for block in _blocks(archive, entry, block_bytes):
-        header = header or _HEADER.match(block)
-        digest.update(block)
-        size += len(block)
+def _describe(blocks: Iterator[tuple]) -> dict:
+    digest, size = hashlib.sha256(), 0
+    for header, content, whole in blocks:
+        digest.update(content)
+        size += len(content)
+    problem = ENDLESS_HEADER if header is None else None
     return {
-        "member_name": entry.filename,
         "size_bytes": size,
         "sha256": digest.hexdigest(),
-        "header": header[1].decode("latin-1") if header else "",
-        "open_quote": _OPEN_QUOTE.match(block) is not None,
+        "header": (header or b"").decode("latin-1"),
+        "problem": problem if whole else ENDS_INSIDE_QUOTES,
     }
 
 
-def _blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int) -> Iterator[bytes]:
-    """A member's bytes, cut after whole records. The first block holds the header."""
-    pending, whole_records = b"", _FIRST_BLOCK
+def _blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int) -> Iterator[tuple]:
+    """A member's header with each of its blocks, and whether that ends after a whole record."""
     with archive.open(entry) as stream:
-        while chunk := stream.read(max(block_bytes, len(pending))):
-            if found := whole_records.match(pending):
-                yield found[0]
-                pending, whole_records = pending[found.end() :], _LATER_BLOCK
-            pending += chunk
-    yield pending
-
-
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += len(row.get("content") or b"") + _ROW_OVERHEAD_BYTES
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(batch, _BLOCK_SCHEMA)
-            batch, size = [], 0
-    if batch:
-        yield pa.RecordBatch.from_pylist(batch, _BLOCK_SCHEMA)
+        rest = iter(partial(stream.read, block_bytes), b"")
+        if _is_ledger(entry.filename):
+            opening, header, _ = read_opening(stream, block_bytes)
+            yield from ((header, *cut) for cut in cut_blocks(chain([opening], rest), FILE_START))
+        else:
+            yield from ((b"", chunk, True) for chunk in chain([stream.read(block_bytes)], rest))

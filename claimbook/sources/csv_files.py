@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions import delimited
 from claimbook.functions.text import repair_encoding, trim_white_space
-from claimbook.scaling.evaluation import computed_once, idle_cores_width, spread
+from claimbook.scaling.evaluation import across_idle_cores, computed_once, dealt_out
 
 RECORDS_PER_BLOCK = 2_500
 _SINGLE_BLOCK_BYTES = 100 * RECORDS_PER_BLOCK
@@ -71,37 +71,40 @@ def is_ledger_path(path: Column) -> Column:
 def parse_ledger_files(files: DataFrame) -> DataFrame:
     """Parse the ledger files among ``files`` (``file_path``, ``file_bytes``)."""
     chosen = files.filter(is_ledger_path(F.col("file_path")))
-    blocks = file_blocks(chosen, "file_path")
-    return parse_blocks(
-        spread(blocks, idle_cores_width(files), "file_path", "block_no"), LEDGER_LAYOUT
-    )
+    return parse_blocks(file_blocks(chosen, "file_path", files), LEDGER_LAYOUT)
 
 
-def parse_registry_files(files: DataFrame, width: int | None = None) -> DataFrame:
+def parse_registry_files(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Parse registry downloads (``file_url``, ``file_bytes``) and repair the names in them."""
-    blocks = spread(file_blocks(files, "file_url"), width, "file_url", "block_no")
-    records = parse_blocks(blocks, REGISTRY_LAYOUT)
+    records = parse_blocks(file_blocks(files, "file_url", scan), REGISTRY_LAYOUT)
     return records.withColumn("razao_social", repair_encoding(F.col("razao_social")))
 
 
-def file_blocks(files: DataFrame, name: str) -> DataFrame:
-    """Cut each file, identified by the column ``name``, into at least one block."""
+def file_blocks(files: DataFrame, name: str, scan: DataFrame | None = None) -> DataFrame:
+    """Cut each file, identified by the column ``name``, into at least one block.
+
+    A small file is one block and stays where it was read. A large one's blocks are dealt out.
+    ``scan`` is the table from which ``files`` were chosen, if they were.
+    """
     text, body = F.col("text"), F.col("body")
-    inspected = files.withColumn("text", delimited.latin_1_text(F.col("file_bytes"))).select(
-        name,
-        delimited.header_record(text).alias("header"),
-        F.when(text.isNull(), "not_downloaded")
-        .when(delimited.ends_inside_quotes(text), ENDS_INSIDE_QUOTES)
-        .alias("problem"),
-        delimited.without_header(text).alias("body"),
-    )
-    blocks = (
-        F.when(F.col("problem").isNotNull(), F.lit(None))
-        .when(F.octet_length(body) <= _SINGLE_BLOCK_BYTES, F.array(body))
-        .otherwise(delimited.record_blocks(body, RECORDS_PER_BLOCK))
-    )
+
+    def inspected(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn("text", delimited.latin_1_text(F.col("file_bytes"))).select(
+            name,
+            delimited.header_record(text).alias("header"),
+            F.when(text.isNull(), "not_downloaded")
+            .when(delimited.ends_inside_quotes(text), ENDS_INSIDE_QUOTES)
+            .alias("problem"),
+            delimited.without_header(text).alias("body"),
+        )
+
+    is_large = F.zeroifnull(F.length("file_bytes")) > _SINGLE_BLOCK_BYTES
+    small = inspected(across_idle_cores(files.filter(~is_large), name, scan=scan))
+    blocks = F.when(F.col("problem").isNull(), delimited.record_blocks(body, RECORDS_PER_BLOCK))
     cut = F.posexplode_outer(blocks).alias("block_no", "body")
-    return inspected.select(name, "header", "problem", cut).fillna({"block_no": 0})
+    large = inspected(files.filter(is_large)).select(name, "header", "problem", cut)
+    dealt = dealt_out(large.fillna({"block_no": 0}), name, "block_no")
+    return dealt.unionByName(small.withColumn("block_no", F.lit(0)))
 
 
 def parse_blocks(blocks: DataFrame, layout: Layout) -> DataFrame:

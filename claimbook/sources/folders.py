@@ -1,62 +1,149 @@
-"""Raw files read straight from a folder, for users who do not land them in tables first."""
+"""Raw files read straight from a folder, for users who do not land them in tables first.
 
+CSV files of any size are read in byte ranges, although a quoted field may hold line breaks. A first
+pass scans each range from every quote state it could start in. Chaining those results per file
+tells where records really end, and a second pass parses from one such end to the next. Executors
+read through ``pyarrow.fs``, which reaches shared mounts, HDFS and object stores.
+"""
+
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.functions import delimited
-from claimbook.scaling.joins import lookup_join
-from claimbook.sources.csv_files import ENDS_INSIDE_QUOTES, Layout, bind_columns, parse_records
+from claimbook.scaling.evaluation import byte_setting, dealt_out, flat_map_rows
+from claimbook.sources.csv_files import ENDS_INSIDE_QUOTES, Layout, parse_blocks
+from claimbook.sources.record_cuts import (
+    BLOCK_BYTES,
+    ENDLESS_HEADER,
+    FIELD_START,
+    FILE_START,
+    IN_QUOTES,
+    LATER_STATES,
+    cut_blocks,
+    read_opening,
+    scan_chunk,
+)
 from claimbook.workspace import Workspace
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below ``folder``, shaped like the table ``ledger_files``.
+_HEAD = "file_path string, header binary, problem string"
+_SCAN = "state: binary, cut: bigint, after: binary"
 
-    A file must be under 2 GB to fit one value; ``scan_large_files`` has no such limit.
-    """
-    root = Workspace(spark, folder).path("")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
-        F.col("content").alias("file_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-    )
+Opener = Callable[[str], pa.NativeFile]
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path or pattern, shaped like ``filing_archives`` and ``registry_files``."""
-    files = spark.read.load(path, "binaryFile")
+def read_downloads(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The files at a path, shaped like ``filing_archives`` and ``registry_files``."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
     return files.select(F.col("path").alias("file_url"), F.col("content").alias("file_bytes"))
 
 
-def scan_large_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Parse a folder's top-level ``.csv`` files line by line, so that each is read in splits.
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's top-level ZIP files, each under 2 GB."""
+    return read_downloads(spark, folder, "*.[zZ][iI][pP]")
+
 
-    Files may be of any size, but a record must fit one line: a line that ends inside quotes is
-    rejected. The result has the shape that ``parse_blocks`` gives, with each ``file_path``.
+def arrow_location(address: str) -> tuple[FileSystem, str]:
+    """The file system and path that ``pyarrow.fs`` uses for a Hadoop address."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", address), safe="/:@"))
+
+
+def read_csv_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Parse a folder's top-level ``.csv`` files as ``parse_blocks`` does, with each ``file_path``.
+
+    Ranges are ``spark.sql.files.maxPartitionBytes`` long; the result does not depend on that.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        delimited.latin_1_text(F.col("value").cast("binary")).alias("record"),
+    file_system, root = arrow_location(Workspace(spark, folder).path(""))
+    listed = file_system.get_file_info(FileSelector(root))
+    found = [info for info in listed if info.is_file and info.base_name.endswith(".csv")]
+    files = pa.table(
+        [[info.base_name for info in found], [info.size for info in found]],
+        schema=pa.schema({"file_path": pa.string(), "size": pa.int64()}),
     )
-    record, problem = F.col("record"), F.col("problem")
-    lines = lines.filter(record != "")
-    headers = (
-        lines.filter(F.col("split_start") == 0)
-        .withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("record", "line_no").alias("first_line"))
-        .withColumns({"header": F.col("first_line"), "problem": F.lit(None).cast("string")})
+
+    def open_file(name: str) -> pa.NativeFile:
+        return file_system.open_input_file(f"{root}/{name}")
+
+    # The first range must hold a byte-order mark whole.
+    step = max(4, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
+    ranges = (
+        spark.createDataFrame(files)
+        .withColumn("start", F.explode(starts))
+        .withColumn("end", F.least(F.col("start") + step, "size"))
     )
-    # A rejected file is reported through its header line; any other file loses only that line.
-    is_header = record == F.col("first_line")
-    open_quote = F.when(delimited.ends_inside_quotes(record), ENDS_INSIDE_QUOTES)
-    records = (
-        lookup_join(lines, bind_columns(headers, layout), ["file_path"])
-        .filter(is_header == problem.isNotNull())
-        .withColumns(
-            {"record": F.when(~is_header, record), "problem": F.coalesce(problem, open_quote)}
-        )
+    scanned = flat_map_rows(
+        dealt_out(ranges, "file_path", "start"),
+        lambda part: [_scan_range(open_file, part)],
+        f"start bigint, end bigint, {_HEAD}, body_start bigint, scans array<struct<{_SCAN}>>",
     )
-    return parse_records(records.drop("split_start", "first_line"), layout)
+    by_file = scanned.groupBy("file_path").agg(F.collect_list(F.struct("*")).alias("parts"))
+    aligned = flat_map_rows(by_file, _align, f"{_HEAD}, start bigint, end bigint, block_no int")
+    blocks = flat_map_rows(
+        dealt_out(aligned, "file_path", "start"),
+        lambda part: _read_range(open_file, part),
+        f"{_HEAD}, block_no int, body binary",
+    )
+    texts = {name: delimited.latin_1_text(F.col(name)) for name in ("header", "body")}
+    return parse_blocks(blocks.withColumns(texts), layout)
+
+
+def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    return (file.read_at(min(BLOCK_BYTES, end - at), at) for at in range(start, end, BLOCK_BYTES))
+
+
+def _scan_range(open_file: Opener, part: dict) -> dict:
+    """For each possible starting state, the range's last record end and its ending state."""
+    states = LATER_STATES if part["start"] else [FILE_START]
+    scans, at = [{"state": state, "cut": 0, "after": state} for state in states], part["start"]
+    with open_file(part["file_path"]) as file:
+        if at == 0:
+            _, part["header"], part["body_start"] = read_opening(file, 4096)
+        for chunk in _chunks(file, at, part["end"]):
+            results = {state: scan_chunk(state, chunk) for state in {s["after"] for s in scans}}
+            for scan in scans:
+                cut, scan["after"] = results[scan["after"]]
+                scan["cut"] = at + cut if cut else scan["cut"]
+            at += len(chunk)
+    return {**part, "scans": scans}
+
+
+def _align(file: dict) -> Iterator[dict]:
+    """Ranges of whole records after the header; a rejected file gets one empty range."""
+    parts = sorted(file["parts"], key=lambda part: part["start"])
+    state, first, cuts = FILE_START, parts[0], []
+    for part in parts:
+        (scan,) = (scan for scan in part["scans"] if scan["state"] == state)
+        state = scan["after"]
+        if scan["cut"] > first["body_start"] and part is not parts[-1]:
+            cuts.append(scan["cut"])
+    if state == IN_QUOTES or first["header"] is None:
+        problem = ENDS_INSIDE_QUOTES if state == IN_QUOTES else ENDLESS_HEADER
+        yield {**first, "header": b"", "problem": problem, "end": 0, "block_no": 0}
+        return
+    for number, (start, end) in enumerate(pairwise([first["body_start"], *cuts, parts[-1]["end"]])):
+        yield {**first, "start": start, "end": end, "block_no": number}
+
+
+def _read_range(open_file: Opener, part: dict) -> Iterator[dict]:
+    """Blocks of whole records. Only a file's first has the number 0, which reports its problem."""
+    pending, number = [], part["block_no"]
+    with open_file(part["file_path"]) as file:
+        for block, whole in cut_blocks(_chunks(file, part["start"], part["end"]), FIELD_START):
+            pending.append(block)
+            if whole:
+                yield {**part, "block_no": number, "body": b"".join([b"\n", *pending])}
+                pending, number = [], number + 1
+    if pending:
+        raise OSError(f"{part['file_path']} changed while it was being read")

@@ -1,4 +1,4 @@
-"""The definitions of the two published tables."""
+"""The definitions of the two published tables, and of the links between them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -29,6 +29,10 @@ class TableSpec:
             for name, kind in self.columns.items()
         }
 
+    def per_portal(self) -> "TableSpec":
+        """The same table for many portals; its key is unique within each ``portal_id``."""
+        return TableSpec(self.name, self.key, {"portal_id": "bigint", **self.columns})
+
 
 # The names, types and lengths that the query service expects.
 INSURERS = TableSpec(
@@ -53,3 +57,17 @@ STATISTICS = TableSpec(
         "desvio_padrao": MONEY,
     },
 )
+LINKS = TableSpec(
+    "vinculos",
+    key="id",
+    columns={
+        "id": "bigint",
+        "registro_ans": "string",
+        "razao_social": "string",
+        "uf": "string",
+        "observations": "bigint",
+        "valor_despesas": MONEY,
+        "listed": "boolean",
+        "cnpj": "string",
+    },
+)

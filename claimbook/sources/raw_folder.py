@@ -1,44 +1,86 @@
 """Archive members written out as ordinary files, one raw folder per portal.
 
+A folder is named for the members it holds, so it never keeps leftovers of an earlier selection.
 Executors write through ``pyarrow.fs``, which reaches shared mounts, HDFS and object stores.
 """
 
-import hashlib
 import posixpath
-import re
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from claimbook.sources.archives import MEMBER
+from claimbook.sources.folders import arrow_location
 
-_UNSAFE_IN_FILE = re.compile(r"[\x00-\x1f\\:%]")
-_UNSAFE_IN_FOLDER = re.compile(r"[\x00-\x1f\\:%.]")
-_LONGEST_SEGMENT_BYTES = 200
+_UNSAFE_CHARACTER = r"[\x00-\x1f\\:]"
+_LONGEST_SEGMENT_BYTES = 255
 
 
-def write_raw_folders(blocks: DataFrame, root: str) -> int:
-    """Write member blocks to ``root/<portal_id>/<member_name>`` and count the files written.
+def with_raw_paths(members: DataFrame) -> DataFrame:
+    """Add each portal's ``raw_dir``, and each member's ``raw_path`` below it."""
+    name, parts = F.col("member_name"), F.split("member_name", "/")
+    selection = F.lower(F.hex(F.bit_xor(F.xxhash64(name, "sha256"))))
+    folders = members.groupBy("portal_id").agg(
+        F.concat_ws("/", F.lit("raw"), "portal_id", selection).alias("raw_dir")
+    )
+    parents = F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1),
+        lambda depth: F.array_join(F.slice(parts, 1, depth), "/"),
+    )
+    subfolders = members.filter(name.contains("/")).select(
+        "portal_id", F.explode(parents).alias("member_name"), F.lit(True).alias("taken")
+    )
+    path = F.concat_ws("/", "raw_dir", safe_path(name, F.isnotnull("taken")))
+    return (
+        members.join(subfolders.distinct(), ["portal_id", "member_name"], "left")
+        .join(folders, "portal_id")
+        .select(*members.columns, "raw_dir", path.alias("raw_path"))
+    )
+
+
+def safe_path(member_name: Column, is_also_folder: Column) -> Column:
+    """A relative path for a member that stays inside its folder, whatever the archive calls it.
+
+    A part of the name is changed only if it is unsafe, too long or taken. It then gets a digest of
+    its own before its extension; so does a part that merely looks as if it had one.
+    """
+    parts = F.split(member_name, "/")
+
+    def safe(part: Column, at: Column) -> Column:
+        is_file = at == F.size(parts) - 1
+        unsafe = (
+            part.isin("", ".", "..")
+            | part.rlike(rf"{_UNSAFE_CHARACTER}|~[0-9a-f]{{16}}")
+            | (F.octet_length(part) > _LONGEST_SEGMENT_BYTES)
+            | (is_file & is_also_folder)
+        )
+        renamed = F.format_string(
+            "%s~%.16s%s",
+            F.left(F.regexp_replace(part, _UNSAFE_CHARACTER, "_"), F.lit(40)),
+            F.sha2(F.concat(is_file.cast("string"), part), 256),
+            F.regexp_extract(part, r"\.\w{1,8}\z", 0),
+        )
+        return F.when(unsafe, renamed).otherwise(part)
+
+    return F.array_join(F.transform(parts, safe), "/")
+
+
+def write_raw_files(blocks: DataFrame, members: DataFrame, root: str) -> int:
+    """Write each member's blocks to its ``raw_path`` below ``root``, and count the files.
 
     A retried task or a second run writes the same bytes to the same names.
     """
-    address = quote(re.sub(r"\As3[an]:", "s3:", root), safe="/:@")
+    file_system, folder = arrow_location(root)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = FileSystem.from_uri(address)
         rows = (row for batch in batches for row in batch.to_pylist())
         written = 0
-        for (portal_id, name), parts in groupby(rows, itemgetter("portal_id", "member_name")):
-            path = f"{folder}/{portal_id}/{safe_path(name)}"
+        for raw_path, parts in groupby(rows, itemgetter("raw_path")):
+            path = f"{folder}/{raw_path}"
             file_system.create_dir(posixpath.dirname(path))
             with file_system.open_output_stream(path, compression=None) as file:
                 for part in parts:
@@ -46,29 +88,12 @@ def write_raw_folders(blocks: DataFrame, root: str) -> int:
             written += 1
         yield pa.record_batch({"files": [written]})
 
+    # One shuffle both brings a member's blocks together and lets them meet its owners.
     in_order = (
-        blocks.select("portal_id", "member_name", "block_no", "content")
-        .repartition("portal_id", "member_name")
-        .sortWithinPartitions("portal_id", "member_name", "block_no")
+        blocks.select(*MEMBER, "block_no", "content")
+        .repartition(*MEMBER)
+        .join(members.select(*MEMBER, "raw_path"), list(MEMBER))
+        .sortWithinPartitions("raw_path", "block_no")
+        .select("raw_path", "content")
     )
     return in_order.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
-
-
-def safe_path(member_name: str) -> str:
-    """A relative path for a member that stays inside its folder, whatever the archive calls it.
-
-    Ordinary names are unchanged. Folder names never keep a dot and file names always have one,
-    which disarms ``..`` and keeps a file from clashing with a folder.
-    """
-    *folders, file = member_name.split("/")
-    file = _escape(file, _UNSAFE_IN_FILE)
-    if "." not in file or not file.strip("."):
-        file += ".%"
-    return "/".join([*(_escape(folder, _UNSAFE_IN_FOLDER) or "%" for folder in folders), file])
-
-
-def _escape(segment: str, unsafe: re.Pattern) -> str:
-    escaped = unsafe.sub(lambda found: f"%{ord(found[0]):02X}", segment)
-    if len(escaped.encode()) <= _LONGEST_SEGMENT_BYTES:
-        return escaped
-    return f"%%{hashlib.sha256(segment.encode()).hexdigest()}{escaped[-20:]}"

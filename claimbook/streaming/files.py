@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimbook.functions.periods import PERIOD
 from claimbook.operators import file_loads, ingestion
 from claimbook.operators.claims import quarterly_totals
-from claimbook.scaling.evaluation import idle_cores_width, spread
+from claimbook.scaling.evaluation import across_idle_cores
 from claimbook.sources import csv_files
-from claimbook.sources.archives import unpack
+from claimbook.sources.archives import parse_archives
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from claimbook.sources.stored import batch_table
 from claimbook.streaming.feed import UNTIL_CAUGHT_UP, Feed, Pace
@@ -62,9 +62,8 @@ def stream_archive_expenses(
     )
 
     def store(archives: DataFrame, batch_no: int) -> None:
-        width = idle_cores_width(archives)
-        blocks = unpack(spread(archives, width, "file_url"))
-        by_member, rejections = ingestion.member_totals(blocks, width)
+        records = parse_archives(across_idle_cores(archives, "file_url"))
+        by_member, rejections = ingestion.member_totals(records)
         rejected.append_batch(rejections, batch_no)
         totals.append_batch(quarterly_totals(by_member, by=["file_url"]), batch_no)
 

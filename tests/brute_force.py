@@ -144,6 +144,22 @@ def figures(amounts: list[Decimal]) -> tuple[Decimal, Decimal, Decimal]:
     return sum(amounts), (2 * sum(cents) + count) // (2 * count) * CENT, deviation * CENT
 
 
+def statistics(files, entries) -> list[tuple]:
+    """The published statistics of ledger files and repaired registry entries."""
+    totals, observed = defaultdict(list), defaultdict(list)
+    for key, _, _, total in consolidated(files):
+        totals[key].append(total)
+    for key, cnpj, name, uf in entries:
+        if key in totals and is_valid_tax_id(cnpj) and None not in (name, uf):
+            observed[name, uf] += totals[key]
+    ranked = sorted(observed, key=lambda pair: (-sum(observed[pair]), pair))
+    fitting = [(name, uf) for name, uf in ranked if len(name.strip()) < 256 and len(uf) < 3]
+    return [
+        (at, name.strip(), uf, *figures(observed[name, uf]))
+        for at, (name, uf) in enumerate(fitting, 1)
+    ]
+
+
 def hrefs(html: str | None) -> list[str]:
     found = []
 
@@ -326,21 +342,50 @@ class BruteForce:
             missing = ",".join(name for name in LEDGER_HEADINGS if name not in names)
             yield ";".join(names), len(times), min(times), max(times), missing
 
+    def _portal_registries(self) -> dict[int, list[tuple]]:
+        files = dict(self._rows("registry_files"))
+        located = self.find_registry_csv()
+        return {portal: registry_records(files.get(url)) for portal, _, url in located}
+
     def portal_to_statistics(self):
-        registries = dict(self._rows("registry_files"))
-        csv_urls = {portal: url for portal, _, url in self.find_registry_csv()}
+        registries = self._portal_registries()
         for portal, start, _ in self._rows("portals"):
-            totals, observed = defaultdict(list), defaultdict(list)
             files = ((name, content) for name, (_, content) in self._raw_folder(start).items())
-            for key, _, _, total in consolidated(files):
-                totals[key].append(total)
-            for key, cnpj, name, uf in registry_records(registries.get(csv_urls[portal])):
-                if key in totals and is_valid_tax_id(cnpj) and None not in (name, uf):
-                    observed[name, uf] += totals[key]
-            ranked = sorted(observed, key=lambda pair: (-sum(observed[pair]), pair))
-            fitting = [(name, uf) for name, uf in ranked if len(name.strip()) < 256 and len(uf) < 3]
-            for at, (name, uf) in enumerate(fitting, 1):
-                yield portal, at, name.strip(), uf, *figures(observed[name, uf])
+            yield from ((portal, *row) for row in statistics(files, registries[portal]))
+
+    def serve_portal_dashboards(self):
+        published = list(self.portal_to_statistics())
+        for portal, registry in self._portal_registries().items():
+            keys = Counter(key for key, *_ in registry)
+            trimmed = [(key, cnpj, name and name.strip(), uf) for key, cnpj, name, uf in registry]
+            insurers = [
+                row
+                for row in trimmed
+                if row[0] is not None
+                and keys[row[0]] == 1
+                and all(len(value or "") <= most for value, most in zip(row, (20, 14, 255, 2)))
+            ]
+            page = sorted(insurers, key=lambda row: (row[2] is None, row[2], row[0]))[:10]
+            ranked = [(row[2], row[4]) for row in published if row[0] == portal]
+            total, mean, _ = figures([amount for _, amount in ranked] or [0])
+            counts = len(insurers), len(registry) - len(insurers)
+            yield portal, *counts, page, total, mean, ranked[:5]
+
+    def archives_to_rankings(self):
+        files = (file for members in self._archives.values() for file in (members or {}).items())
+        entries = [(*row[:2], repaired(row[2]), row[3]) for row in self._rows("insurer_registry")]
+        rows, states = statistics(files, entries), defaultdict(list)
+        for place, name, uf, total, mean, _ in rows:
+            states[uf].append(total)
+            if place <= 5:
+                yield "top_insurers", place, name, uf, total, mean, None
+        for place, uf in enumerate(sorted(states, key=lambda uf: (-sum(states[uf]), uf))[:5], 1):
+            yield "top_states", place, None, uf, *figures(states[uf])[:2], len(states[uf])
+        overall = sum(row[5] for row in rows)
+        volatile = [row for row in rows if row[5] * len(rows) > overall]
+        volatile.sort(key=lambda row: -row[5])
+        for place, (_, name, uf, _, mean, deviation) in enumerate(volatile, 1):
+            yield "volatile_insurers", place, name, uf, deviation, mean, None
 
     def similar_insurer_names(self):
         states = defaultdict(set)

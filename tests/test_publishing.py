@@ -1,7 +1,12 @@
 """Loading the published tables into the catalog and into a database."""
 
+import re
+import shutil
+import subprocess
+import sys
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +20,7 @@ from claimbook.sources.jdbc import embedded_database
 from claimbook.sources.published import INSURERS, STATISTICS
 from claimbook.workspace import Workspace
 from tests.expectations import assert_expected
-from tests.support import Landing, assert_rows, entry, frame, line, tax_id
+from tests.support import Landing, assert_rows, entry, frame, line, tax_id, zip_of
 
 ENTRIES = "registro_ans string, cnpj string, razao_social string, uf string"
 ALFA = ("000001", tax_id(1), "ALFA", "SP")
@@ -108,6 +113,38 @@ def test_the_last_accepted_download_stays_in_service(spark, landing, warehouse):
     assert_rows(spark.sql("SELECT registro_ans FROM operadoras"), [("2",), ("3",)])
 
 
+def test_a_download_that_lands_late_is_logged_and_displaces_no_newer_one(
+    spark, landing, warehouse, monkeypatch
+):
+    def reload(key: str | None, year: int):
+        landing.add("registry_snapshots", [(key, *ALFA[1:], date(year, 1, 1))])
+        return publishing.reload_registry_snapshots(spark, landing.path, warehouse.workspace.root)
+
+    for key, year in (("new", 2025), ("old", 2023), (None, 2024)):
+        log = reload(key, year)
+        assert_expected("reload_registry_snapshots", landing.path, log.columns, log.collect())
+        assert_rows(warehouse.read(INSURERS).select("registro_ans"), [("new",)])
+
+    landing.add("registry_snapshots", [(None, *ALFA[1:], date(2026, 1, 1))])
+    monkeypatch.delattr(Warehouse, "replace")
+    with pytest.raises(AttributeError):
+        reload("never loaded", 2027)
+    assert warehouse.workspace.load("load_log").count() == 4
+
+
+def test_links_join_both_published_tables_by_name(spark, landing, output):
+    landing.add("ledger_lines", [line(), line("2", amount="5"), line("3", amount="1")])
+    landing.add("insurer_registry", [entry(), entry("2"), entry("2"), entry("3", "ALFA ")])
+    publishing.link_published_tables(spark, landing.path, output, database="linked")
+    joined = spark.sql(
+        "SELECT id, registro_ans, valor_despesas, total_despesas, listed, operadoras.uf "
+        "FROM linked.vinculos JOIN linked.despesas_estatisticas USING (id) "
+        "LEFT JOIN linked.operadoras USING (registro_ans)"
+    )
+    expected = [(1, "000001", 10, 20, True, "SP"), (1, "2", 10, 20, False, None)]
+    assert_rows(joined, [*expected, (2, "3", 1, 1, True, "SP")])
+
+
 def test_a_database_refresh_is_whole_or_nothing(spark, output):
     rows = [
         ALFA, ("000001 ", None, None, None), ("", "0", "\U0001f600" * 255, "S"), ("z", "", "É", "")
@@ -129,3 +166,36 @@ def test_the_export_takes_its_connection_as_a_parameter(spark, landing, output):
     with embedded_database(Workspace.open(spark, output)) as database:
         publishing.export_to_sql_database(spark, landing.path, url=database.url)
         assert_rows(database.read(STATISTICS), [(1, "ALFA", "SP", 10, 10, 0)])
+
+
+def test_the_export_can_start_from_published_tables(spark, landing, output, tmp_path):
+    landing.add("ledger_lines", [line()])
+    publishing.load_published_tables(spark, landing.add("insurer_registry", [entry()]), output)
+    with embedded_database(Workspace.open(spark, str(tmp_path))) as database:
+        publishing.export_to_sql_database(spark, "absent", url=database.url, published_dir=output)
+        assert_rows(database.read(STATISTICS), [(1, "ALFA", "SP", 10, 10, 0)])
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="the stub needs a Java compiler")
+def test_a_jdbc_class_from_spark_jars_creates_its_missing_database(tmp_path):
+    """This takes a process of its own, since ``spark.jars`` is read when the JVM starts."""
+    tests = Path(__file__).parent
+    subprocess.run(["javac", "-d", tmp_path, tests / "StubJdbc.java"], check=True, timeout=120)
+    jar = tmp_path / "stub.jar"
+    jar.write_bytes(zip_of(*((file.name, file.read_bytes()) for file in tmp_path.glob("*.class"))))
+    program = f"""
+from claimbook.session import build_session
+from claimbook.sources.jdbc import SqlDatabase
+from claimbook.sources.published import INSURERS
+
+spark = build_session(settings={{"spark.master": "local[1]", "spark.jars": "{jar}"}})
+database = SqlDatabase(spark, "jdbc:stub:/claims", {{"driver": "StubJdbc"}}, "jdbc:stub:/admin")
+database.replace(INSURERS, spark.sql("SELECT '1', '2', 'A', 'SP'").toDF(*INSURERS.columns))
+"""
+    done = subprocess.run(
+        [sys.executable, "-c", program], cwd=tests.parent, capture_output=True, timeout=300
+    )
+    assert done.returncode == 0, done.stderr.decode()[-2000:]
+    statements = re.findall(r"executed (.*)", done.stderr.decode())
+    assert statements[0] == 'on jdbc:stub:/admin: CREATE DATABASE "claims"'
+    assert any("claims: INSERT INTO operadoras SELECT" in one for one in statements)

@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from claimbook.operators.ingestion import chosen_files
 from claimbook.plans.ingestion import backfill_all_archives, expand_archives, ingest_latest_filings
 from claimbook.plans.raw_files import consolidate_ledger_files, read_ledger_files
 from claimbook.sources import csv_files, folders
-from claimbook.sources.archives import ledger_blocks, unpack
+from claimbook.sources.archives import ledger_blocks, parse_archives, unpack
 from claimbook.sources.csv_files import LEDGER_LAYOUT, accepted_records
-from claimbook.sources.raw_folder import safe_path
+from claimbook.sources.raw_folder import with_raw_paths
 from tests import brute_force
 from tests.odd_tables import HEADER, LEDGER_FILES, land_odd_tables
-from tests.support import assert_rows, frame, session_settings, zip_of
+from tests.support import assert_rows, frame, session_settings, table_rows, zip_of
 
 FILES, ARCHIVES = "file_path string, file_bytes binary", "file_url string, file_bytes binary"
 
@@ -59,6 +60,44 @@ def test_a_large_file_is_parsed_by_several_tasks(spark):
     assert parsed.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_large_file_or_member_is_dealt_out_however_many_partitions_the_scan_has(spark):
+    large = HEADER + b"".join(b'\n2025-01-01;%d;"a\nb";1' % at for at in range(60_000))
+    files = [("large.csv", large), ("small.csv", LEDGER_FILES[0])]
+    archives = [(name, zip_of((name, content))) for name, content in files]
+    many = 4 * spark.sparkContext.defaultParallelism
+    for parsed in (
+        csv_files.parse_ledger_files(frame(spark, FILES, files).repartition(many)),
+        parse_archives(frame(spark, ARCHIVES, archives).repartition(many)),
+    ):
+        records = accepted_records(parsed).drop("file_url", "sha256")
+        rows = records.select("*", F.spark_partition_id()).collect()
+        assert_rows([row[:-1] for row in rows], expected_records(files))
+        assert len({row[-1] for row in rows if row[0] == "large.csv"}) > 2
+
+
+@pytest.mark.parametrize(
+    ("start", "filler", "problem"),
+    [(HEADER + b'\n1;"', b"a;b\n", "ends_inside_quotes"), (b"", b"abcd", "endless_header")],
+)
+def test_a_huge_member_without_record_ends_gives_bounded_blocks(spark, start, filler, problem):
+    content = start + filler * 25 * 2**20
+    archives = frame(spark, ARCHIVES, [("a.zip", zip_of(("a.csv", content)))])
+    size = F.length("content")
+    largest, *described = unpack(archives).agg(F.max(size), F.sum(size), F.max("sha256")).first()
+    assert largest <= 2**20 and tuple(described) == brute_force.digest(content)
+    assert_rows(parse_archives(archives).select("problem"), [(problem,)])
+
+
+def test_unchosen_archives_are_dropped_before_their_bytes_are_shuffled(spark, without_broadcasts):
+    archives = spark.range(50).select(
+        F.col("id").cast("string").alias("file_url"), F.unhex(F.hex("id")).alias("file_bytes")
+    )
+    kept = chosen_files(archives.limit(2), archives)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning(file_url") < plan.index("_bits")
+    assert kept.count() == 2
+
+
 def test_rejected_files_and_records_are_kept_with_their_reasons(spark, landing, output):
     data_dir = land_odd_tables(landing)
     expected = [
@@ -76,27 +115,26 @@ def test_rejected_files_and_records_are_kept_with_their_reasons(spark, landing,
         assert_rows(stored.select("file_path", "problem", "record"), expected)
 
 
-def test_a_folder_reads_like_the_landed_table(spark, tmp_path):
+def assert_folder_reads_like_a_table(spark, folder: Path, files, split_bytes: int) -> None:
+    for name, content in files:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        parsed = folders.read_csv_folder(spark, str(folder), LEDGER_LAYOUT)
+    assert_rows(parsed, csv_files.parse_ledger_files(frame(spark, FILES, files)).collect())
+
+
+@pytest.mark.parametrize("split_bytes", [5, 64, 10**6])
+def test_a_folder_reads_like_the_landed_table_in_any_splits(spark, tmp_path, split_bytes):
     files = [(f"a +%20{at}.csv", content) for at, content in enumerate(LEDGER_FILES)]
-    (tmp_path / "sub").mkdir()
-    for name, content in [*files, ("sub/ignored.csv", LEDGER_FILES[0])]:
-        (tmp_path / name).write_bytes(content)
-    parsed = csv_files.parse_ledger_files(folders.read_raw_folder(spark, str(tmp_path)))
-    assert_rows(accepted_records(parsed), expected_records(files))
+    files += [(name, LEDGER_FILES[0]) for name in ("sub/ignored.csv", "c.txt", "_b.csv")]
+    files += [("empty.csv", b""), *random_files(60, 120)]
+    assert_folder_reads_like_a_table(spark, tmp_path / "raw files", files, split_bytes)
 
 
-def test_large_files_are_scanned_in_splits_and_bound_by_their_own_header(spark, tmp_path):
-    large = HEADER + b"".join(b"\r\n2025-01-01;%d;\xc9;1" % at for at in range(5_000))
-    files = [(f"a +%20{at}.csv", LEDGER_FILES[at]) for at in (0, 2, 3, 4, 6, 7)]
-    files.append(("b.csv", large))
-    for name, content in [*files, ("cut.csv", HEADER + b'\n1;2;"3'), ("c.txt", large)]:
-        (tmp_path / name).write_bytes(content)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        parsed = folders.scan_large_files(spark, str(tmp_path), LEDGER_LAYOUT)
-        assert_rows(accepted_records(parsed), expected_records(files))
-        assert parsed.rdd.getNumPartitions() > len(files) + 1
-    reasons = ["too_many_fields"] * 2 + ["missing_columns: REG_ANS", "ends_inside_quotes"]
-    assert_rows(csv_files.rejections(parsed).select("problem"), zip(reasons))
+def test_the_sample_files_give_the_same_rows_and_rejections_from_disk(spark, data_root, tmp_path):
+    files = [row[:2] for row in table_rows(data_root / "sf0.01", "ledger_files")]
+    assert_folder_reads_like_a_table(spark, tmp_path, files, 16 * 1024)
 
 
 def test_an_archive_cut_after_a_stored_inner_archive_is_unreadable(spark, landing, output):
@@ -117,31 +155,39 @@ def test_an_archive_cut_after_a_stored_inner_archive_is_unreadable(spark, landin
     )
 
 
-def test_member_names_cannot_leave_their_folder_or_collide(tmp_path):
-    names = ["a", "a/b.csv", "a.%", "a.csv", "a.csv/b", "../x.csv", "/x.csv", "..", ".", "", "a//b"]
-    names += ["..\\x.csv", "%2E%2E/x.csv", "c:/x.csv", "é" * 300 + ".csv", "é" * 301 + ".csv"]
-    for name in names:
-        path = tmp_path / safe_path(name)
-        assert tmp_path.resolve() in path.resolve().parents
+def test_member_names_cannot_leave_their_folder_or_collide(spark, tmp_path):
+    harmless = ["LEIAME", "v1.0/a.csv", "x/relatório 1T.csv", "100%.csv", "a/b.csv", "a.csv/b"]
+    names = ["a", "a.csv", "../x.csv", "/x.csv", "..", ".", "", "a//b", "..\\x.csv", "c:/x.csv"]
+    names += ["%2E%2E/x.csv", "é" * 300 + ".csv", "é" * 301 + ".csv", "a~0123456789abcdef"]
+    schema = "portal_id bigint, member_name string, sha256 string"
+    members = frame(spark, schema, [(1, name, "") for name in harmless + names])
+    for row in with_raw_paths(members).collect():
+        path = tmp_path / row.raw_path
+        assert (tmp_path / row.raw_dir).resolve() in path.resolve().parents
+        assert row.member_name not in harmless or row.raw_path == f"{row.raw_dir}/{row.member_name}"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.touch(exist_ok=False)
-    assert safe_path("eventos/relatório 1T.csv") == "eventos/relatório 1T.csv"
 
 
 def test_ingestion_fills_one_raw_folder_per_portal_and_can_be_repeated(spark, landing, tmp_path):
     data_dir, output = land_odd_tables(landing), tmp_path / "out put"
 
-    def ingest() -> dict[str, tuple]:
-        ingest_latest_filings(spark, data_dir, str(output))
-        files = filter(Path.is_file, (output / "raw").rglob("*"))
-        return {
-            str(f.relative_to(output / "raw")): brute_force.digest(f.read_bytes()) for f in files
-        }
-
-    slow = brute_force.BruteForce(data_dir)
-    expected = {f"{row[0]}/{safe_path(row[1])}": row[3:5] for row in slow.ingest_latest_filings()}
-    assert ingest() == expected
-    assert ingest() == expected
+    def ingest(latest: int) -> set[str]:
+        members = ingest_latest_filings(spark, data_dir, str(output), latest)
+        current = dict(spark.read.parquet(str(output / "raw_folders")).collect())
+        on_disk = [
+            (portal, str(file.relative_to(output)), *brute_force.digest(file.read_bytes()))
+            for portal, folder in current.items()
+            for file in filter(Path.is_file, (output / folder).rglob("*"))
+        ]
+        stored = spark.read.parquet(str(output / "raw_members"))
+        assert_rows(stored.select("portal_id", "raw_path", "size_bytes", "sha256"), on_disk)
+        assert_rows(stored.select(*members.columns), members.collect())
+        return set(current.values())
+
+    slow, first = brute_force.BruteForce(data_dir), ingest(3)
+    assert ingest(1) != first
+    assert ingest(3) == first
     skipped = spark.read.parquet(str(output / "skipped_archives"))
     reasons = skipped.select("portal_id", F.left("reason", F.lit(5)))
     assert_rows(reasons, [(1, "Bad C"), (2, "Never"), (3, "Never")])
@@ -152,7 +198,12 @@ def test_ingestion_fills_one_raw_folder_per_portal_and_can_be_repeated(spark, la
 def test_a_repeated_backfill_adds_new_archives_and_counts_none_twice(spark, landing, output):
     data_dir = land_odd_tables(landing)
     before = backfill_all_archives(spark, data_dir, output).collect()
+    logs = [f"{output}/{name}" for name in ("rejected", "processed_archives")]
+    rejected, processed = (spark.read.parquet(log).collect() for log in logs)
     assert_rows(backfill_all_archives(spark, data_dir, output), before)
+    assert_rows(spark.read.parquet(logs[0]), rejected)
+    assert_rows(spark.read.parquet(logs[1]), processed)
+    assert rejected and len({row.batch_no for row in processed}) > 1
 
     late = zip_of(("late.csv", LEDGER_FILES[1]), ("republished.csv", LEDGER_FILES[0]))
     landing.add("filing_archives", [("https://two.example/f/2025/d.zip", late)])

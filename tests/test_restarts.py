@@ -1,5 +1,6 @@
 """Incremental, streaming and staged jobs that get their input piecemeal and are stopped midway."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,15 +9,20 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimbook import streaming
+from claimbook.cli import main
 from claimbook.plans import incremental, ingestion, portal_run
+from claimbook.scaling.joins import Lookup
+from claimbook.sources.merged import Journal, MergedTable
 from claimbook.sources.stored import StoredTable
 from claimbook.workspace import Workspace
 from tests.expectations import assert_expected
 from tests.odd_tables import land_odd_tables
-from tests.support import Landing, assert_rows, line, table_rows
+from tests.support import Landing, assert_rows, entry, frame, line, table_rows
 
 FILE_BY_FILE = streaming.Pace(batch_bytes=1)
 
@@ -31,12 +37,12 @@ STREAM_INPUTS = {
     streaming.stream_archive_expenses: "filing_archives",
 }
 # Each job with the numbers of writes, of tables or markers, after which it is stopped. Those of
-# the first job are every point within its second batch.
+# the first job are every point from its second batch on.
 STOPS = {
-    incremental.merge_ledger_deliveries: (6, 7, 8, 9, 10),
+    incremental.merge_ledger_deliveries: (4, 5, 6, 7, 8, 9, 10),
     incremental.upsert_restated_filings: (4,),
     incremental.upsert_registry_snapshots: (7,),
-    ingestion.backfill_all_archives: (2,),
+    ingestion.backfill_all_archives: (2, 4, 6),
     streaming.stream_quarterly_expenses: (1, 2, 3, 4),
     streaming.stream_distinct_lines: (1, 4),
     streaming.stream_insurer_report: (1, 4),
@@ -155,7 +161,7 @@ def test_an_alert_is_withdrawn_when_the_rest_of_a_filing_arrives(spark, landing,
 @pytest.mark.parametrize(
     "job", [incremental.merge_ledger_deliveries, incremental.upsert_restated_filings]
 )
-def test_merged_files_are_ignored_and_a_late_one_touches_only_its_quarter(
+def test_merged_files_are_ignored_and_a_late_one_rewrites_nothing(
     spark, landing, output, job
 ):
     job(spark, landing.add("ledger_lines", [line(), line(day="2023-01-01")]), output)
@@ -165,10 +171,52 @@ def test_merged_files_are_ignored_and_a_late_one_touches_only_its_quarter(
 
     landing.add("ledger_lines", [line(day="2023-02-01", amount="1", file="z", landed="2024-01-01")])
     check(job, landing.path, job(spark, landing.path, output))
-    (untouched,) = Path(output).glob("*/ano=2025")
+    (untouched,) = Path(output).glob("*/level_0_part_0")
     assert modification_times(untouched).items() <= before.items()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streaming.stream_quarterly_expenses,
+        streaming.stream_distinct_lines,
+        streaming.stream_insurer_report,
+        streaming.stream_restatement_alerts,
+        streaming.stream_registry_latest,
+    ],
+)
+def test_a_batch_for_one_insurer_stores_only_its_own_rows(spark, landing, output, job):
+    def land(keys: list[str], day: int) -> None:
+        landing.add("ledger_lines", [line(key, amount=str(day), file=str(day)) for key in keys])
+        landing.add("registry_snapshots", [(*entry(key)[:4], date(2025, 1, day)) for key in keys])
+
+    keys = [str(at) for at in range(40)]
+    land(keys, 1)
+    job(spark, landing.add("insurer_registry", [entry(key, key) for key in keys]), output)
+    before = modification_times(Path(output))
+    land(keys[:1], 2)
+    check(job, landing.path, job(spark, landing.path, output))
+    after = modification_times(Path(output))
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before) <= 2
+
+
+def test_a_merged_table_folds_its_parts_as_batches_go_by(spark, output):
+    def add(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    workspace, schema = Workspace.open(spark, output), "key string, total bigint"
+    table, journal = MergedTable(workspace, "totals", schema, "key", add), Journal(workspace)
+    for batch in range(18):
+        rows = frame(spark, schema, [("all", 2**batch), (str(batch), 1)])
+        for _ in range(2):
+            journal.apply(str(batch), lambda: {table: rows})
+    assert_rows(table.read(), [("all", 2**18 - 1), *((str(batch), 1) for batch in range(18))])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    asked = Lookup(frame(spark, "key string", [("3",), ("absent",)]), ["key"])
+    assert_rows(table.read_matching(asked), [("3", 1)])
+
+
 def test_an_older_download_merged_late_overwrites_nothing(spark, landing, output):
     job, newer, older = incremental.upsert_registry_snapshots, date(2025, 1, 1), date(2024, 1, 1)
     for keys, name, day in ((["1"], "NEW", newer), (["1", "2", None], "OLD", older)):
@@ -200,7 +248,31 @@ def test_the_portal_run_resumes_without_redoing_finished_stages(
         unserved.select("portal_id", "outcome"), [(3, "no_link"), (4, "no_page"), (5, "no_page")]
     )
 
-    published = modification_times(Path(output, "despesas_estatisticas"))
+    published = modification_times(Path(output, "warehouse"))
     run("report")
     run()
-    assert modification_times(Path(output, "despesas_estatisticas")) != published
+    assert modification_times(Path(output, "warehouse")).items() > published.items()
+
+
+def test_a_portal_run_on_changed_input_starts_afresh_and_can_be_served(
+    spark, landing, output, stopped_after, capsys
+):
+    job = portal_run.serve_portal_dashboards
+    run = partial(job, spark, land_odd_tables(landing), output)
+    first_portal = table_rows(landing.path, "portals")[0]
+    with stopped_after(9, output):
+        run()
+    for portal_id in (6, 7):
+        landing.add("portals", [(portal_id, *first_portal[1:])])
+        dashboards = run()
+        check(job, landing.path, dashboards)
+
+    def answer(command: str) -> dict:
+        assert main([command, output, "--portal", "7"]) == 0
+        return json.loads(capsys.readouterr().out)
+
+    shown = dashboards.filter("portal_id = 7").first()
+    assert answer("search")["metadata"]["total"] == shown.insurers_total > 0
+    assert answer("summary")["total_despesas"] == float(shown.total_despesas) > 0
+    with pytest.raises(SystemExit, match="2"):
+        main(["summary", output])

@@ -8,9 +8,9 @@ import pytest
 
 from claimbook.cli import main
 from claimbook.operators import rankings, serving
-from claimbook.plans.folder_run import publish_folder
+from claimbook.plans.folder_run import archives_to_rankings, publish_folder
 from claimbook.sources.published import INSURERS, STATISTICS
-from tests.support import assert_rows, entry, line
+from tests.support import assert_rows, entry, line, zip_of
 
 LEDGER = """\
 DATA;REG_ANS;DESCRICAO;VL_SALDO_FINAL
@@ -154,9 +154,30 @@ def test_bad_paging_is_a_usage_error(warehouse, arguments):
         main(["search", warehouse.workspace.root, *arguments])
 
 
-def test_the_command_line_publishes_large_files(spark, inputs, output):
-    assert main(["publish-folder", *inputs, output, "--large-files"]) == 0
+def test_zip_files_on_disk_lead_to_all_three_rankings(spark, inputs, output, tmp_path, capsys):
+    (tmp_path / "1T.ZIP").write_bytes(zip_of(("ledger.csv", LEDGER.encode("latin-1"))))
+    (tmp_path / "2T.zip").write_bytes(b"a made-up error page")
+    assert main(["publish-folder", str(tmp_path), inputs[1], output, "--zipped"]) == 0
     assert exported(output, "report_csv") == REPORT
+    assert spark.read.parquet(f"{output}/rejected").count() == 1
+
+    def ranking(name: str) -> list[str]:
+        capsys.readouterr()
+        assert main(["ranking", output, name]) == 0
+        return [json.loads(row)["uf"] for row in capsys.readouterr().out.splitlines()]
+
+    assert list(map(ranking, rankings.RANKINGS)) == [["RJ", "SP", "SP"], ["RJ", "SP"], ["SP", "SP"]]
+
+
+def test_archives_rank_alike_from_a_folder_and_from_a_table(spark, landing, output, tmp_path):
+    packed = zip_of(("ledger.csv", LEDGER.encode("latin-1")))
+    (tmp_path / "a.zip").write_bytes(packed)
+    landing.add("filing_archives", [("a.zip", packed)])
+    landing.add("insurer_registry", [entry(), entry("000002", "BETA")])
+    from_table = archives_to_rankings(spark, landing.path, output).collect()
+    from_folder = archives_to_rankings(spark, landing.path, output, archive_dir=str(tmp_path))
+    assert_rows(from_folder, from_table)
+    assert len(from_table) == 4
 
 
 def test_an_unusable_registry_publishes_nothing(spark, inputs, output):
