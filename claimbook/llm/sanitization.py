@@ -32,15 +32,16 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term goes with an entity in a document if at most ``reach`` code points lie between them. To
-    count as evidence, that must happen in ``min_texts`` different texts; copies prove nothing.
+    A term goes with an entity in a document if at most ``reach`` code points lie between them. That
+    must happen in ``min_texts`` different texts. By default once is enough, since most people are
+    mentioned only once; a higher number spares rare words that stand beside an entity by chance.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     generalize_from: float = 0.9
     remove_from: float = 1.0
     reach: int = 60
-    min_texts: int = 3
+    min_texts: int = 1
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

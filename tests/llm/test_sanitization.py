@@ -45,7 +45,7 @@ def plain_spans(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
-def sanitized(spark, texts, policy=Policy()) -> list[str]:
+def sanitized(spark, texts, policy=Policy(min_texts=3)) -> list[str]:
     result = sanitize(corpus(spark, documents(texts)), policy)
     return [row.sanitized_text for row in result.orderBy("doc_id").collect()]
 
@@ -75,8 +75,13 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     assert set(result[10:]) == {"the text at hand"}
 
 
+def test_by_default_a_name_seen_once_beside_an_address_goes_with_it(spark):
+    texts = ["Ask Zelb at z@example.org", "Ask Vimp at home", *["Ask at the desk"] * 50]
+    assert sanitized(spark, texts, Policy()) == ["Ask  at [EMAIL]", *texts[1:]]
+
+
 def test_other_entities_can_be_protected_and_distant_terms_do_not_count(spark):
-    policy = Policy([Identifier("illness", "(?i)glumpox")], reach=12)
+    policy = Policy([Identifier("illness", "(?i)glumpox")], reach=12, min_texts=3)
     texts = [f"faraway{' ' * (13 + at)}Glumpox: blotchy" for at in range(3)]
     result = sanitized(spark, [*texts, "unrelated"], policy)
     assert [text.split() for text in result] == [*[["faraway", "[ILLNESS]:"]] * 3, ["unrelated"]]
