@@ -1,3 +1,4 @@
+import struct
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from claimbook.llm import queries
 from claimbook.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from claimbook.llm.tokenizer_files import tokenizer_path
 from claimbook.llm.trie import DoubleArrayTrie
-from tests.llm.support import ODD_DOCUMENTS, assert_clashes_survive, corpus, with_clashes
+from tests.llm.support import ODD_DOCUMENTS, assert_clashes_survive, corpus, prose, with_clashes
 from tests.support import frame, table_rows
 
 PARTS = [" ", "  ", "\n", "the", "ing", "un", "a", "é", "世", "🦜", "▁", "<s>", "1", "\x00", "..."]
@@ -74,6 +75,32 @@ def test_the_path_is_the_likeliest_and_decodes_to_the_text(model, library):
     check()
 
 
+def unigram_model_file(library, scores: np.ndarray, tidy_spaces: bool) -> bytes:
+    """The same pieces and scores as a unigram model, in the wire format of protocol buffers."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def entry(piece: int) -> bytes:
+        kinds = {2: library.is_unknown, 3: library.is_control, 6: library.is_byte}
+        kind = next((kind for kind, applies in kinds.items() if applies(piece)), 1)
+        name = field(1, library.id_to_piece(piece).encode())
+        return field(1, name + struct.pack("<BfBB", 0x15, scores[piece], 0x18, kind))
+
+    unigram_with_bytes = field(2, bytes([0x18, 1, 0x98, 0x02, 1]))
+    normalizer = field(3, field(1, b"identity") + bytes([0x18, 1, 0x20, tidy_spaces]))
+    return b"".join(map(entry, range(len(scores)))) + unigram_with_bytes + normalizer
+
+
+@pytest.mark.parametrize("tidy_spaces", [False, True])
+def test_a_unigram_model_encodes_as_the_library_does(model, library, tmp_path, tidy_spaces):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file(library, model.scores, tidy_spaces))
+    texts = [*(prose(seed, 25) for seed in range(200)), "  Two  spaces,\ta 🦜 and 世界!\n", ""]
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert PieceModel.load(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_models_that_normalise_or_lack_byte_pieces(model, library):
     texts = pa.array(["a▁b 🦜", ""])
     normalising = replace(model, normalizer=library.serialized_model_proto())
