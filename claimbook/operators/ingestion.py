@@ -22,8 +22,7 @@ def is_relevant(member_name: Column) -> Column:
 
 def chosen_files(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each download named in ``chosen``, once. The others are dropped before any shuffle."""
-    urls = Lookup(chosen.select("file_url").distinct(), ["file_url"])
-    return urls.join(urls.narrow(downloads), "left_semi")
+    return Lookup(chosen.select("file_url").distinct(), ["file_url"]).matching(downloads)
 
 
 def chosen_archives(chosen: DataFrame, archives: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.search_terms import is_plain, least_length, literal_runs, term_regex
 from claimbook.scaling.evaluation import across_idle_cores
-from claimbook.scaling.joins import lookup_join
+from claimbook.scaling.joins import Lookup, lookup_join
 from claimbook.workspace import checkpointed
 
 # A term uses the longest of these that fits between its wildcards. Long fragments are selective;
@@ -64,9 +64,9 @@ def _match_literal(terms: DataFrame, insurers: DataFrame) -> DataFrame:
     """One row per term and insurer that it finds, with all the insurer's columns."""
     options = checkpointed(_term_fragments(terms))
     sizes = options.agg(F.collect_set(F.length("fragment"))).first()[0]
-    wanted = options.select("fragment").distinct()
+    wanted = Lookup(options.select("fragment").distinct(), ["fragment"])
     index = checkpointed(
-        lookup_join(_insurer_fragments(insurers, sizes), wanted, ["fragment"], "left_semi")
+        wanted.narrow(_insurer_fragments(insurers, sizes))
         .filter(F.position("fragment", "text") == F.col("start"))
         .select("fragment", "registro_ans")
     )

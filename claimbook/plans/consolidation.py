@@ -17,7 +17,7 @@ def consolidate_claim_expenses(
 ) -> DataFrame:
     """Total the claim expenses per insurer and quarter, and export them as ``consolidated_csv``."""
     totals = Landed(spark, data_dir, rules).totals()
-    return export_consolidated(totals, Workspace.open(spark, output_dir))
+    return export_consolidated(totals, Workspace.open(spark, output_dir), ordered=False)
 
 
 def clean_claim_lines(

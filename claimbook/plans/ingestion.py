@@ -43,23 +43,25 @@ def ingest_latest_filings(
     ``member_counts`` tells how many members were extracted and how many concern claims.
     """
     workspace = Workspace.open(spark, output_dir)
-    extracted, blocks = unpack_latest(Landed(spark, data_dir), workspace, latest)
-    members = workspace.save("raw_members", with_raw_paths(checkpointed(extracted)))
-    write_raw_files(blocks, members, workspace.path(""))
+    extracted, skipped = unpack_latest(Landed(spark, data_dir), workspace, latest)
+    members, *_ = workspace.save_all(
+        raw_members=with_raw_paths(extracted),
+        skipped_archives=skipped,
+        member_counts=ingestion.member_counts(extracted),
+    )
+    write_raw_files(workspace.load("member_blocks"), members, workspace.path(""))
     workspace.save("raw_folders", members.select("portal_id", "raw_dir").distinct())
-    workspace.save("member_counts", ingestion.member_counts(members))
     return members.drop("copies", "raw_dir", "raw_path")
 
 
 def unpack_latest(landed: Landed, workspace: Workspace, latest: int) -> tuple[DataFrame, DataFrame]:
-    """Each portal's members, and the stored ``member_blocks`` that hold their contents."""
+    """Store the contents as ``member_blocks``; give each portal's members and skipped archives."""
     archives = landed.table("filing_archives")
     chosen = checkpointed(latest_archives(landed.listed_archives(), latest))
     unpacked = unpack(ingestion.chosen_archives(chosen, archives))
-    blocks = workspace.save("member_blocks", unpacked, options=BLOCK_STORAGE)
-    listing = member_listing(blocks)
-    workspace.save("skipped_archives", ingestion.skipped_archives(chosen, archives, listing))
-    return ingestion.extracted_members(chosen, listing), blocks
+    listing = member_listing(workspace.save("member_blocks", unpacked, options=BLOCK_STORAGE))
+    skipped = ingestion.skipped_archives(chosen, archives, listing)
+    return ingestion.extracted_members(chosen, listing), skipped
 
 
 def ingestion_run_summary(

@@ -10,6 +10,7 @@ from claimbook.operators.report import expense_report
 from claimbook.plans.ingestion import unpack_latest
 from claimbook.plans.landed import Landed
 from claimbook.plans.publishing import publish_accepted
+from claimbook.scaling.evaluation import together
 from claimbook.sources import csv_files
 from claimbook.sources.archives import parse_stored_blocks
 from claimbook.sources.catalog import Warehouse
@@ -77,17 +78,16 @@ def _record_progress(workspace: Workspace, inputs: str, finished: int) -> None:
 
 
 def _ingest(landed: Landed, warehouse: Warehouse) -> DataFrame:
-    members, _ = unpack_latest(landed, warehouse.workspace, LATEST_ARCHIVES)
-    return warehouse.workspace.save("raw_members", members)
+    members, skipped = unpack_latest(landed, warehouse.workspace, LATEST_ARCHIVES)
+    return warehouse.workspace.save_all(raw_members=members, skipped_archives=skipped)[0]
 
 
 def _consolidate(landed: Landed, warehouse: Warehouse) -> DataFrame:
     workspace = warehouse.workspace
     records = parse_stored_blocks(workspace.load("member_blocks"))
     by_member, rejected = ingestion.member_totals(records)
-    workspace.save("rejected_ledger_files", rejected)
     totals = ingestion.portal_totals(workspace.load("raw_members"), by_member)
-    return workspace.save("consolidated", totals)
+    return workspace.save_all(consolidated=totals, rejected_ledger_files=rejected)[0]
 
 
 def _report(landed: Landed, warehouse: Warehouse) -> DataFrame:
@@ -98,20 +98,27 @@ def _report(landed: Landed, warehouse: Warehouse) -> DataFrame:
     parsed = checkpointed(csv_files.parse_registry_files(current, scan=files))
     records = csv_files.accepted_records(parsed)
 
-    workspace.save("rejected_registry_files", csv_files.rejections(parsed, "file_url"))
     unserved = located.join(records.select("file_url").distinct(), "file_url", "left_anti")
-    workspace.save("portals_without_registry", unserved.replace("found", "no_records", "outcome"))
-
-    entries = workspace.save("registry_entries", records.join(located, "file_url").drop("outcome"))
+    entries, *_ = workspace.save_all(
+        registry_entries=records.join(located, "file_url").drop("outcome"),
+        rejected_registry_files=csv_files.rejections(parsed, "file_url"),
+        portals_without_registry=unserved.replace("found", "no_records", "outcome"),
+    )
     report = expense_report(workspace.load("consolidated"), entries, by=["portal_id"])
     return workspace.save("report", report)
 
 
 def _publish(landed: Landed, warehouse: Warehouse) -> DataFrame:
-    entries, report = map(warehouse.workspace.load, ("registry_entries", "report"))
-    insurers = limits.check_insurers(entries, by=["portal_id"])
-    publish_accepted(warehouse, INSURERS.per_portal(), insurers)
-    return publish_accepted(warehouse, STATISTICS.per_portal(), limits.check_statistics(report))
+    def insurers() -> DataFrame:
+        entries = warehouse.workspace.load("registry_entries")
+        checked = limits.check_insurers(entries, by=["portal_id"])
+        return publish_accepted(warehouse, INSURERS.per_portal(), checked)
+
+    def statistics() -> DataFrame:
+        checked = limits.check_statistics(warehouse.workspace.load("report"))
+        return publish_accepted(warehouse, STATISTICS.per_portal(), checked)
+
+    return together(landed.spark, statistics, insurers)[0]
 
 
 # In running order. Each returns the table that it leaves for the next.

@@ -25,7 +25,7 @@ def insurer_expense_report(
     ``consolidated_csv``, and the report is exported as ``report_csv``.
     """
     landed, workspace = Landed(spark, data_dir, rules), Workspace.open(spark, output_dir)
-    totals = exports.export_consolidated(landed.totals(), workspace)
+    totals = exports.export_consolidated(landed.totals(), workspace, ordered=False)
     return exports.export_report(report.expense_report(totals, landed.entries()), workspace)
 
 

@@ -46,6 +46,10 @@ class Lookup:
         """Drop nearly all rows without a match, ahead of costly work or of a shuffle."""
         return self.split(rows)[0]
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a match, for when these are a small part of all."""
+        return self.join(rows if self.fits_broadcast else self.narrow(rows), "left_semi")
+
     def join(
         self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None
     ) -> DataFrame:

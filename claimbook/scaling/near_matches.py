@@ -118,13 +118,10 @@ def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
 def _shared_signatures(signed: DataFrame) -> DataFrame:
     """The rows whose signature another text has too, with the number of rows that hold it."""
     in_use = (F.min("id") < F.max("id")) & F.bool_or(_is_sought("id"))
-    shared = (
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("holders"), in_use.alias("shared"))
-        .filter("shared")
-        .drop("shared")
-    )
-    return checkpointed(lookup_join(signed, shared, ["signature"]))
+    counted = signed.groupBy("signature").agg(F.count("*").alias("count"), in_use.alias("shared"))
+    shared = Lookup(counted.filter("shared").drop("shared"), ["signature"])
+    held = shared.join(shared.narrow(signed), counts=shared.table)
+    return checkpointed(held.withColumnRenamed("count", "holders"))
 
 
 def _pair_up(signed: DataFrame) -> DataFrame:

@@ -70,10 +70,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_CSV_OPTIONS, **_READ_OPTIONS).csv(path)
 
 
-def export_consolidated(totals: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write quarterly totals in key order, and return them as read back."""
-    ordered = totals.orderBy("reg_ans", "ano", "trimestre")
-    write_csv(ordered, workspace.path(CONSOLIDATED_CSV), CONSOLIDATED_HEADER)
+def export_consolidated(totals: DataFrame, workspace: Workspace, ordered: bool = True) -> DataFrame:
+    """Write quarterly totals, in key order if ``ordered``, and return them as read back."""
+    rows = totals.orderBy("reg_ans", "ano", "trimestre") if ordered else totals
+    write_csv(rows, workspace.path(CONSOLIDATED_CSV), CONSOLIDATED_HEADER)
     return read_consolidated(workspace)
 
 

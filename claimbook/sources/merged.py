@@ -45,7 +45,7 @@ class MergedTable:
         """The rows with one of ``keys``, which include ``key``; no others are shuffled."""
         buckets = keys.table.agg(F.collect_set(self._bucket())).first()[0]
         stored = self._stored().filter(F.col("bucket").isin(buckets))
-        return self._combined(keys.join(keys.narrow(stored), "left_semi"))
+        return self._combined(keys.matching(stored))
 
     def write(self, changes: DataFrame, batches_before: int) -> None:
         """Write the one part that the next batch brings; ``Journal`` makes it current."""

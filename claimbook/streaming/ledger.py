@@ -95,10 +95,10 @@ def stream_insurer_report(
     def changes(lines: DataFrame, batch_no: int) -> Changes:
         added = checkpointed(consolidate(lines))
         keys = Lookup(added.select("reg_ans").distinct(), ["reg_ans"])
-        filers = keys.join(keys.narrow(entries), "left_semi")
+        filers = keys.matching(entries)
         touched = Lookup(filers.select(*report.REPORT_KEY).distinct(), report.REPORT_KEY)
         # A report row pools all registrations of its name and state, touched or not.
-        pooled = touched.join(touched.narrow(entries), "left_semi")
+        pooled = touched.matching(entries)
         history = totals.read_matching(Lookup(pooled.select("reg_ans").distinct(), ["reg_ans"]))
         observed = quarterly_totals(history.unionByName(added)).join(pooled, "reg_ans")
         updated = report.summarize(observed, report.REPORT_KEY)

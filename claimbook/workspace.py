@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimbook.scaling.evaluation import together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, measured from the first row on, keep tables of very wide rows splittable.
@@ -96,6 +99,10 @@ class Workspace:
         writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def save_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Like ``save`` for each name and table, side by side."""
+        return together(self.spark, *(partial(self.save, *table) for table in tables.items()))
+
     def save_rows(self, name: str, rows: Sequence[tuple], schema: str) -> DataFrame:
         """Store a few rows that describe a run, such as the outcome of each load."""
         fields = StructType.fromDDL(schema)
