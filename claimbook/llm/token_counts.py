@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 from collections.abc import Callable
 from functools import cached_property
 from importlib.metadata import version
@@ -60,6 +61,8 @@ class TokenCounter:
         if self.library == "sentencepiece":
             model = sentencepiece.SentencePieceProcessor(model_proto=self.definition)
             return lambda texts: model.encode(texts, num_threads=1)
+        # A task has one core, and each thread of the library's pool would keep its own word cache.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_buffer(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
