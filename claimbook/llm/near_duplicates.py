@@ -56,17 +56,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document, with its results and its number of ``rows`` in the input."""
     with Scratch(docs.sparkSession) as scratch:
-        sketched = scratch.store(_sketch(docs, similarity))
-        sets = scratch.store(
-            sketched.filter(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(
-                F.min(F.struct(*KEY, "doc_id", "set_id", "size", "least")).alias("first"),
-                F.count("*").alias("count"),
-            )
-            .select("digest", "first.*", "count")
-        )
-        suspects = scratch.store(_suspects(sketched, sets, similarity))
+        with Scratch(docs.sparkSession) as brief:
+            sketched = brief.store(_sketch(docs, similarity))
+            documents = scratch.store(sketched.groupBy(*KEY, "doc_id", "size", "digest").count())
+            sets = scratch.store(_distinct_sets(sketched))
+            suspects = scratch.store(_suspects(sketched, sets, similarity))
         shingles = scratch.store(_full_sets(docs, suspects, similarity))
         postings = _postings(shingles, similarity, scratch)
 
@@ -85,14 +79,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .filter(F.isnotnull("leader") | (F.col("count") > 1))
             .select("digest", F.coalesce("leader", first).alias("leader"))
         )
-        documents = sketched.groupBy(*KEY, "doc_id", "size", "digest").agg(
-            F.count("*").alias("rows")
-        )
         leader = F.coalesce("leader", first)
         return materialized(
             lookup_join(documents, shared_sets, ["digest"], "left").select(
                 *KEY,
-                "rows",
+                F.col("count").alias("rows"),
                 F.col("size").alias("n_shingles"),
                 leader["doc_id"].alias("component_id"),
                 (leader == first).alias("kept"),
@@ -121,6 +112,13 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _distinct_sets(sketched: DataFrame) -> DataFrame:
+    """Each set that is not empty, with its first document and the ``count`` of its rows."""
+    first = F.min(F.struct(*KEY, "doc_id", "set_id", "size", "least")).alias("first")
+    sets = sketched.filter(F.col("size") > 0).groupBy("digest")
+    return sets.agg(first, F.count("*").alias("count")).select("digest", "first.*", "count")
+
+
 def _as_lists(sets: list[np.ndarray]) -> pa.Array:
     return lists(np.concatenate(sets), np.array([len(values) for values in sets]))
 
@@ -142,7 +140,9 @@ def _own_values(rows: DataFrame, owner: str, values: str) -> DataFrame:
 
 def _suspects(sketched: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a near duplicate, each with its ``slot`` in the numbering."""
-    sketches = sketched.join(sets.select("set_id"), "set_id", "left_semi")
+    copies = Lookup(sketched.select("set_id").join(sets, "set_id", "left_anti"), ["set_id"])
+    doubtful, originals = copies.split(sketched.select("set_id", "sketch"))
+    sketches = originals.unionByName(copies.join(doubtful, "left_anti"))
     counted = sets.join(_own_values(sketches, "set_id", "sketch"), "set_id", "left")
     suspects = counted.filter(F.coalesce("own", F.lit(0)) <= _spare_values(similarity))
     numbered = number_rows(suspects, ["least", "size", *KEY], "slot")
