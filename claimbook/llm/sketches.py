@@ -14,7 +14,6 @@ from claimbook.llm.arrays import (
     distinct,
     hash_strings,
     offsets_of,
-    owners,
     split_words,
     window_hashes,
 )
@@ -81,38 +80,56 @@ class Similarity:
     ) -> list[tuple[int, int]]:
         """Links between ``groups`` that connect every similar pair of a probing and a probed set.
 
-        Pairs are tried in order of sketch overlap, and skipped once they are connected.
+        Pairs whose sketches overlap enough are screened by the sketch of their union, and then
+        verified on the full sets. Those that are connected already are skipped.
         """
         sizes = np.array([len(values) for values in sets])
-        retained = np.minimum(sizes, self.sketch_size)
-        overlap = self._overlaps(sets, retained, probing, probed)
+        found, ranks = distinct(np.concatenate(sets))
+        ranked = np.split(ranks, offsets_of(sizes)[1:-1])
+        # Values become their ranks among all at hand; one more rank pads the short sketches.
+        padding, retained = len(found), np.minimum(sizes, self.sketch_size)
+        sketches = np.full((len(sets), self.sketch_size), padding, np.int32)
+        for sketch, values, count in zip(sketches, ranked, retained):
+            sketch[:count] = values[:count]
+
         one, other = sizes[probing, None], sizes[None, probed]
         least = np.maximum(retained[probing, None], retained[None, probed]) - self.tolerated_misses
-        possible = (overlap >= least.clip(1)) & self.reached(np.minimum(one, other), one, other)
-        rows, columns = np.nonzero(possible)
-        order = np.argsort(-overlap[rows, columns], kind="stable")
+        possible = _overlaps(sketches[probing], sketches[probed], padding) >= least.clip(1)
+        possible &= self.reached(np.minimum(one, other), one, other)
 
         labels, links = np.array(groups), []
-        for a, b in zip(probing[rows[order]].tolist(), probed[columns[order]].tolist()):
-            if labels[a] != labels[b] and self._similar(sets[a], sets[b]):
-                labels[labels == labels[b]] = labels[a]
-                links.append((groups[a], groups[b]))
+        for a, candidates in zip(probing, possible):
+            others = probed[candidates & (labels[probed] != labels[a])]
+            misses = _union_misses(sketches[a], sketches[others], padding)
+            if not len(others := others[misses <= self.tolerated_misses]):
+                continue
+            held = np.zeros(padding, bool)
+            held[ranked[a]] = True
+            common = np.array([np.count_nonzero(held.take(ranked[b])) for b in others])
+            for b in others[self.reached(common, sizes[a], sizes[others])]:
+                if labels[a] != labels[b]:
+                    labels[labels == labels[b]] = labels[a]
+                    links.append((groups[a], groups[b]))
         return links
 
-    def _overlaps(
-        self, sets: list[np.ndarray], retained: np.ndarray, probing: np.ndarray, probed: np.ndarray
-    ) -> np.ndarray:
-        """In how many inverted lists each probing set meets each probed one."""
-        found, value = distinct(np.concatenate([values[: self.sketch_size] for values in sets]))
-        listed = np.zeros((len(sets), len(found)), np.float32)
-        listed[owners(retained), value] = 1
-        return listed[probing] @ listed[probed].T
-
-    def _similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Estimate from the sketch of the union first, and then verify on the full sets."""
-        size = self.sketch_size
-        _, holders = np.unique(np.concatenate([one[:size], other[:size]]), return_counts=True)
-        if np.count_nonzero(holders[:size] == 1) > self.tolerated_misses:
-            return False
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return self.reached(common, len(one), len(other))
+
+def _overlaps(probing: np.ndarray, probed: np.ndarray, padding: int) -> np.ndarray:
+    """In how many inverted lists each probing sketch meets each probed one."""
+    shared = np.intersect1d(probing[probing != padding], probed)
+
+    def listed(sketches: np.ndarray) -> np.ndarray:
+        column = np.full(padding + 1, len(shared))
+        column[shared] = np.arange(len(shared))
+        members = np.zeros((len(sketches), len(shared) + 1), np.float32)
+        np.put_along_axis(members, column[sketches], 1, axis=1)
+        return members[:, :-1]
+
+    return listed(probing) @ listed(probed).T
+
+
+def _union_misses(sketch: np.ndarray, others: np.ndarray, padding: int) -> np.ndarray:
+    """For each of ``others``, how many values in the sketch of the union only one side has."""
+    merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]))
+    edges = np.diff(merged, prepend=-1, append=padding) > 0
+    first, last = edges[:, :-1], edges[:, 1:]
+    return np.count_nonzero(first & last & (np.cumsum(first, axis=1) <= len(sketch)), axis=1)
