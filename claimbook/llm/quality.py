@@ -181,7 +181,7 @@ def _excesses(scales: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
 
 def _measured(rows: DataFrame, text: Column | str) -> DataFrame:
     measure = blockwise(measure_texts, ", ".join(f"{name} bigint" for name in MEASURES))
-    return computed_once(rows, found=measure(text))
+    return computed_once(rows, found=measure(F.make_valid_utf8(text)))
 
 
 def _with_leniency(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
