@@ -18,13 +18,14 @@ from claimbook.llm.arrays import distinct, hash_strings, offsets_of, split_words
 from claimbook.llm.automaton import END, BackoffAutomaton, TokenStream
 from claimbook.llm.corpus import KEY, attach, keyed
 from claimbook.llm.tallies import (
-    each_row,
     pack,
     pack_ascending,
     total_counts,
     unpack,
     unpack_ascending,
+    unpack_totals,
 )
+from claimbook.scaling.evaluation import flat_map_rows
 from claimbook.workspace import Scratch, materialized
 
 _BLOCK_SCHEMA = (
@@ -66,7 +67,7 @@ def score_documents(
         )
         n_tokens, train_tokens = _totals(blocks, "n_tokens", "train_tokens")
         counts = [
-            scratch.store(total_counts(blocks, partial(_training_counts, order=order), n_tokens))
+            total_counts(blocks, partial(_training_counts, order=order), n_tokens, scratch)
             for order in orders
         ]
         (vocabulary_size,) = _totals(counts[0], "n_counted")
@@ -74,11 +75,9 @@ def score_documents(
             totals = table.select("block", F.col("totals").alias(f"counts_{order}"))
             blocks = blocks.join(totals, "block", "left")
 
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in each_row(batches):
-                yield _score(block, train_tokens + vocabulary_size + 1, strengths)
-
-        scores = materialized(blocks.mapInArrow(score, _SCORE_SCHEMA).dropDuplicates(KEY))
+        mass = train_tokens + vocabulary_size + 1
+        score = partial(_score, unigram_mass=mass, strengths=strengths)
+        scores = materialized(flat_map_rows(blocks, score, _SCORE_SCHEMA).dropDuplicates(KEY))
     return attach(docs, scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
@@ -120,22 +119,16 @@ def _training_counts(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams.keys, np.bincount(grams.index[counted], minlength=len(grams.keys))
 
 
-def _score(block: dict, unigram_mass: int, strengths: Sequence[float]) -> pa.RecordBatch:
+def _score(block: dict, unigram_mass: int, strengths: Sequence[float]) -> Iterator[dict]:
     stream = _stream(block)
-    counts = [
-        np.concatenate([np.zeros(0), *map(unpack, block[f"counts_{order}"] or [])])
-        for order in range(1, len(strengths) + 2)
-    ]
-    weights = BackoffAutomaton.compile(stream, counts, unigram_mass, strengths).traverse(
-        stream.tokens
-    )
+    counts = [unpack_totals(block[f"counts_{order}"]) for order in range(1, len(strengths) + 2)]
+    automaton = BackoffAutomaton.compile(stream, counts, unigram_mass, strengths)
     seen, starts = counts[0][stream.tokens], offsets_of(stream.lengths)[:-1]
-    return pa.record_batch(
-        {
-            **{name: block[name] for name in KEY},
-            "n_tokens": stream.lengths,
-            "n_known": sums(seen > 0, stream.lengths),
-            "base_score": np.add.reduceat(np.log10((seen + 1) / unigram_mass), starts),
-            "score": np.add.reduceat(weights, starts),
-        }
-    )
+    columns = {
+        **{name: block[name] for name in KEY},
+        "n_tokens": block["lengths"],
+        "n_known": sums(seen > 0, stream.lengths),
+        "base_score": np.add.reduceat(np.log10((seen + 1) / unigram_mass), starts),
+        "score": np.add.reduceat(automaton.traverse(stream.tokens), starts),
+    }
+    return (dict(zip(columns, values)) for values in zip(*columns.values()))

@@ -3,6 +3,10 @@
 The 64-bit keys are divided by range among shards. Each block sends each shard one packed row of its
 distinct keys and their counts; the shard adds up and answers with the totals in the same order. The
 commonest key therefore reaches its shard once per block, and no machine holds all counts.
+
+With very many shards such rows would hold hardly any keys. Blocks then ask a bounded number of wide
+ranges instead, where bundles of requests are merged into new blocks that ask narrower ranges in
+turn. Rows stay large, and the number of steps grows with the logarithm of the corpus.
 """
 
 import math
@@ -14,10 +18,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.llm.arrays import distinct, offsets_of
-from claimbook.scaling.evaluation import shuffle_width
+from claimbook.llm.arrays import changes, distinct, offsets_of
+from claimbook.scaling.evaluation import flat_map_rows, shuffle_width
+from claimbook.workspace import Scratch
+
+KeyCounter = Callable[[dict], tuple[np.ndarray, np.ndarray]]
 
 _KEYS_PER_SHARD = 2_000_000
+_FAN_OUT = 2048
+
+_REQUEST = "block bigint, shard bigint, keys binary, counts binary"
+_BUNDLE = f"{_REQUEST}, askers array<bigint>, places array<binary>"
+_ANSWER = "block bigint, shard bigint, totals binary, n_counted bigint"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -38,57 +50,98 @@ def unpack_ascending(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed))
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows as dictionaries, one at a time because they are large."""
-    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-
-
 def total_counts(
-    blocks: DataFrame, count_keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], most_keys: int
+    blocks: DataFrame,
+    count_keys: KeyCounter,
+    most_keys: int,
+    scratch: Scratch,
+    fan_out: int = _FAN_OUT,
 ) -> DataFrame:
-    """Per ``block``, the ``totals`` of its keys over all blocks, as a list of packed parts.
+    """Store per ``block`` the ``totals`` of its keys over all blocks, as a list of packed parts.
 
     ``count_keys`` gives a row's distinct, evenly spread keys in ascending order, and their counts.
     ``most_keys`` bounds the number of keys that all rows give. The column ``n_counted`` adds up to
-    the number of distinct keys with a positive total.
+    the number of distinct keys with a positive total. ``fan_out`` has no effect on the result.
     """
-    shards = max(shuffle_width(blocks.sparkSession), math.ceil(most_keys / _KEYS_PER_SHARD))
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            keys, counts = count_keys(row)
-            if not len(keys):
-                continue
-            home = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            asked, starts = np.unique(home, return_index=True)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(asked), row["block"]),
-                    "shard": asked.astype(np.int32),
-                    "keys": [pack_ascending(part) for part in np.split(keys, starts[1:])],
-                    "counts": [pack(part) for part in np.split(counts, starts[1:])],
-                }
-            )
-
-    def answer(requests: pa.Table) -> pa.Table:
-        keys = [unpack_ascending(packed.as_py()) for packed in requests["keys"]]
-        counts = np.concatenate([unpack(packed.as_py()) for packed in requests["counts"]])
-        _, index = distinct(np.concatenate(keys))
-        totals = np.bincount(index, counts).astype(np.int64)
-        n_counted = np.zeros(len(keys), np.int64)
-        n_counted[0] = np.count_nonzero(totals)
-        parts = np.split(index, offsets_of(list(map(len, keys)))[1:-1])
-        answers = {"totals": [pack(totals[part]) for part in parts], "n_counted": n_counted}
-        return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
-
-    return (
-        blocks.mapInArrow(ask, "block bigint, shard int, keys binary, counts binary")
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(answer, "block bigint, shard int, totals binary, n_counted bigint")
-        .groupBy("block")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"].alias("totals"),
-            F.sum("n_counted").alias("n_counted"),
+    spark = blocks.sparkSession
+    shards = max(shuffle_width(spark), math.ceil(most_keys / _KEYS_PER_SHARD))
+
+    def exchange(askers: DataFrame, keys_of: KeyCounter, ranges: int, relays: Scratch) -> DataFrame:
+        ranges = min(ranges, shards)
+        bundles = math.ceil(shards / ranges)
+        bundle = F.col("shard") * bundles + F.pmod(F.xxhash64("block"), F.lit(bundles))
+        requests = (
+            flat_map_rows(askers, lambda row: _ask(row["block"], *keys_of(row), ranges), _REQUEST)
+            .withColumn("bundle", bundle.cast("int"))
+            .repartitionById(ranges * bundles, "bundle")
+            .groupBy("bundle")
+        )
+        if bundles == 1:
+            answers = requests.applyInArrow(_answer, _ANSWER)
+        else:
+            merged = relays.store(requests.applyInArrow(_merge, _BUNDLE))
+            totals = exchange(merged.drop("places"), _unpack_request, ranges * fan_out, relays)
+            answered = merged.drop("keys", "counts").join(totals, "block")
+            answers = flat_map_rows(answered, _relay, _ANSWER)
+        parts = F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"]
+        return answers.groupBy("block").agg(
+            parts.alias("totals"), F.sum("n_counted").alias("n_counted")
         )
-    )
+
+    with Scratch(spark) as relays:
+        return scratch.store(exchange(blocks, count_keys, fan_out, relays))
+
+
+def unpack_totals(parts: Iterable[bytes] | None) -> np.ndarray:
+    """A block's ``totals`` as one array; a block without keys has none."""
+    return np.concatenate([np.zeros(0), *map(unpack, parts or [])])
+
+
+def _ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> Iterator[dict]:
+    shard = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(changes(shard)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(keys)]):
+        packed = {"keys": pack_ascending(keys[start:end]), "counts": pack(counts[start:end])}
+        yield {"block": block, "shard": int(shard[start]), **packed}
+
+
+def _unpack_request(request: dict) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_ascending(request["keys"]), unpack(request["counts"])
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, their totals, and where each request's keys are among them."""
+    keys, counts = zip(*map(_unpack_request, requests.to_pylist()))
+    everyone = np.concatenate(keys)
+    found, index = distinct(everyone)
+    places = np.split(index, offsets_of(list(map(len, keys)))[1:-1])
+    return everyone[found], np.bincount(index, np.concatenate(counts)), places
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    _, totals, places = _add_up(requests)
+    n_counted = np.zeros(len(places), np.int64)
+    n_counted[0] = np.count_nonzero(totals)
+    answers = {"totals": [pack(totals[own]) for own in places], "n_counted": n_counted}
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers})
+
+
+def _merge(requests: pa.Table) -> pa.Table:
+    keys, totals, places = _add_up(requests)
+    bundle = {
+        "block": requests["bundle"][0].as_py(),
+        "shard": requests["shard"][0].as_py(),
+        "keys": pack_ascending(keys),
+        "counts": pack(totals),
+        "askers": requests["block"].to_pylist(),
+        "places": [pack_ascending(own.astype(np.uint64)) for own in places],
+    }
+    return pa.Table.from_pylist([bundle])
+
+
+def _relay(bundle: dict) -> Iterator[dict]:
+    totals, answer = unpack_totals(bundle["totals"]), {"n_counted": bundle["n_counted"]}
+    for block, places in zip(bundle["askers"], bundle["places"]):
+        own = pack(totals[unpack_ascending(places)])
+        yield {**answer, "block": block, "shard": bundle["shard"], "totals": own}
+        answer = {"n_counted": 0}

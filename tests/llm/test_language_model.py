@@ -2,6 +2,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from claimbook.llm import queries
 from claimbook.llm.language_model import score_documents
+from claimbook.llm.tallies import total_counts, unpack_totals
+from claimbook.workspace import Scratch
 from tests.llm.support import (
     ODD_DOCUMENTS,
     assert_clashes_survive,
@@ -67,6 +70,24 @@ def test_the_automaton_gives_the_scores_of_the_formula(spark, without_broadcasts
     assert sum(chances) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("fan_out", [2, 3, 2048])
+def test_counts_are_exact_through_any_number_of_relays(spark, fan_out):
+    generator = np.random.default_rng(0)
+    universe = np.sort(generator.integers(0, 2**64, 500, np.uint64))
+    counts = generator.integers(-20, 3, (40, 500))
+    totals = counts.clip(0).sum(axis=0)
+
+    def count_keys(row):
+        own = counts[row["block"]]
+        return universe[own >= 0], own[own >= 0]
+
+    blocks = spark.range(40).toDF("block")
+    rows = total_counts(blocks, count_keys, counts.size, Scratch(spark), fan_out).collect()
+    assert len(rows) == 40 and sum(row.n_counted for row in rows) == np.count_nonzero(totals)
+    for row in rows:
+        assert list(unpack_totals(row.totals)) == list(totals[counts[row.block] >= 0])
+
+
 def test_tables_without_training_rows_words_or_rows(spark):
     untrained = score_documents(corpus(spark, documents(["a b", None])), F.lit(False))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
