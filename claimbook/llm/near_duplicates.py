@@ -7,7 +7,8 @@
 4. Every list's members are compared with its most typical member, its *hub*. That connects a
    crowd of near copies at a cost in proportion to its size.
 5. Members outside the hub's group are then compared with the rest of their lists, so no link is
-   lost. Exact counts of shared shingles rule out most of these beforehand.
+   lost. Exact counts of shared shingles rule out most of these beforehand; each of the rest costs
+   as many comparisons as its lists are long.
 
 Pairs never become rows. Suspects are numbered so that similar ones are neighbours, 64 numbers make
 a *chunk*, and a task compares the members of two chunks that a pair of bit masks names.
@@ -67,8 +68,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         unlinked = shingles.withColumn("group", F.col("slot"))
         near_hubs = scratch.store(_compare(_hub_tiles(postings), unlinked, similarity))
         groups = scratch.store(_merge(unlinked.select("slot", "group"), near_hubs))
-        remaining = _remaining_tiles(postings, groups, similarity, scratch)
-        others = scratch.store(_compare(remaining, shingles.join(groups, "slot"), similarity))
+        others = scratch.store(_remaining_links(postings, groups, shingles, similarity, scratch))
         members = scratch.store(suspects.join(_merge(groups, others), "slot"))
 
         first = F.struct(*KEY, "doc_id")
@@ -159,10 +159,11 @@ def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 def _postings(shingles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The inverted lists: each ``value`` with its ``hub`` and, in ``slot``, another member.
 
-    ``shared`` counts the member's shingles that any other suspect has, which bounds every
-    intersection with it.
+    No intersection with a set exceeds the number of its shingles that any other suspect has. That
+    bounds the size of its near duplicates, and this bound is its ``reach``.
     """
-    size, shared = F.col("size"), F.col("shared")
+    size, shared, reach = F.col("size"), F.col("shared"), F.col("reach")
+    numerator, denominator = similarity.ratio
     entries = scratch.store(
         shingles.select(
             "slot",
@@ -172,7 +173,8 @@ def _postings(shingles: DataFrame, similarity: Similarity, scratch: Scratch) ->
         .join(_own_values(shingles, "slot", "shingles"), "slot", "left")
         .withColumn("shared", size - F.coalesce("own", F.lit(0)))
         .filter(similarity.reached(shared, size, shared))
-        .select("slot", "size", "shared", F.explode("sketch").alias("value"))
+        .withColumn("reach", F.floor(shared * (numerator + denominator) / numerator) - size)
+        .select("slot", "size", "reach", F.explode("sketch").alias("value"))
     )
     lengths = Lookup(entries.groupBy("value").count().filter(F.col("count") > 1), ["value"])
     rarest_first = Window.partitionBy("slot").orderBy(F.asc_nulls_first("count"), "value")
@@ -180,17 +182,23 @@ def _postings(shingles: DataFrame, similarity: Similarity, scratch: Scratch) ->
         lengths.join(entries, "left", counts=lengths.table)
         .withColumn("rarity", F.row_number().over(rarest_first))
         .filter((F.col("rarity") <= _spare_values(similarity) + 1) & F.isnotnull("count"))
-        .select("value", "slot", "size", "shared")
+        .select("value", "slot", "size", "reach")
     )
-    typical_first = F.struct((-shared / size).alias("oddness"), "size", "slot")
+    typical_first = F.struct((-reach / size).alias("oddness"), "size", "slot")
     hubs = Lookup(
         listed.groupBy("value")
-        .agg(F.min(typical_first)["slot"].alias("hub"), F.count("*").alias("count"))
+        .agg(
+            F.min(typical_first)["slot"].alias("hub"),
+            F.count("*").alias("count"),
+            F.min(size).alias("least_size"),
+            F.max(reach).alias("most_reach"),
+        )
         .filter(F.col("count") > 1),
         ["value"],
     )
+    in_reach = (reach >= F.col("least_size")) & (size <= F.col("most_reach"))
     members = hubs.join(listed, counts=hubs.table).filter(F.col("slot") != F.col("hub"))
-    return scratch.store(members)
+    return scratch.store(members.filter(in_reach).drop("least_size", "most_reach"))
 
 
 def _chunk(slot: str) -> Column:
@@ -209,31 +217,48 @@ def _hub_tiles(postings: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(
-    postings: DataFrame, groups: DataFrame, similarity: Similarity, scratch: Scratch
+def _remaining_links(
+    postings: DataFrame,
+    groups: DataFrame,
+    shingles: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Members outside their hub's group against the others in their lists."""
+    """The links of list members that ended up ``outside`` their hub's group."""
     hub_groups = groups.select(F.col("slot").alias("hub"), F.col("group").alias("hub_group"))
-    members = lookup_join(postings.filter(F.col("count") > 2), hub_groups, ["hub"])
-    outside = (F.col("group") != F.col("hub_group")).alias("outside")
+    members = scratch.store(
+        lookup_join(postings.filter(F.col("count") > 2), hub_groups, ["hub"])
+        .join(groups, "slot")
+        .withColumn("outside", F.col("group") != F.col("hub_group"))
+    )
+    # A crowd's few outsiders would make every pair of its chunks a tile, so they move together.
+    moves = number_rows(members.filter("outside").select("slot").distinct(), ["slot"], "place")
+
+    def moved(rows: DataFrame) -> DataFrame:
+        slot = F.coalesce(-F.col("place"), "slot")
+        return rows.join(moves, "slot", "left").withColumn("slot", slot).drop("place")
+
+    tiles = _outsider_tiles(moved(members), similarity, scratch)
+    return _compare(tiles, moved(shingles.join(groups, "slot")), similarity)
+
+
+def _outsider_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Outsiders against the other members of their lists."""
     entries = scratch.store(
-        members.join(groups, "slot")
-        .groupBy("value", _chunk("slot").alias("chunk"), outside)
-        .agg(
+        members.groupBy("value", _chunk("slot").alias("chunk"), "outside").agg(
             _mask("slot").alias("mask"),
             F.min("size").alias("size"),
-            F.max("shared").alias("shared"),
+            F.max("reach").alias("reach"),
             F.when(F.min("group") == F.max("group"), F.min("group")).alias("sole_group"),
         )
     )
     outsiders = entries.filter("outside").select("value", F.struct("*").alias("probe"))
     probe = F.col("probe")
-    common = F.least(probe["shared"], "shared")
     return (
         lookup_join(entries, outsiders, ["value"])
         .filter(~F.col("outside") | (probe["chunk"] <= F.col("chunk")))
         .filter(F.coalesce(probe["sole_group"] != F.col("sole_group"), F.lit(True)))
-        .filter(similarity.reached(common, probe["size"], F.col("size")))
+        .filter((probe["reach"] >= F.col("size")) & (F.col("reach") >= probe["size"]))
         .groupBy(probe["chunk"].alias("probe_chunk"), "chunk")
         .agg(F.bit_or(probe["mask"]), F.bit_or("mask"))
         .toDF("chunk", "other_chunk", "mask", "other_mask")

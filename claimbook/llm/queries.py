@@ -40,7 +40,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85 percent of their three-word shingles."""
     similarity = Similarity(shingle_words=3, threshold=0.85)
     grouped = group_near_duplicates(read_corpus(spark, data_dir), similarity)
-    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return grouped.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
