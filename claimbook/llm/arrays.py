@@ -1,6 +1,8 @@
 """NumPy and Arrow helpers for the work inside tasks, which takes a bounded block at a time."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -38,6 +40,7 @@ def text_blocks(
     for batch in batches:
         for part in bounded_slices(pc.binary_length(batch[column]).to_numpy(), budget):
             yield batch[part]
+    _release_memory()
 
 
 def blockwise(
@@ -51,10 +54,18 @@ def blockwise(
             measure = "list_value_length" if pa.types.is_list(values.type) else "binary_length"
             for part in bounded_slices(pc.call_function(measure, [values]).to_numpy(), budget):
                 yield kernel(values[part])
+        _release_memory()
 
     return on_blocks
 
 
+def _release_memory() -> None:
+    """Give freed memory back after a task, since its worker stays alive beside the executor."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
