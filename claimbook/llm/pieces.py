@@ -35,6 +35,7 @@ WHITESPACE_MARKER = "▁"
 # What an unknown piece decodes to, and how far its score lies below the lowest.
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
+_ENCODE_BLOCK_BYTES = 2**19
 _DECODE_BLOCK_TOKENS = 2**19
 
 
@@ -180,7 +181,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     wins. A null or empty text gives no pieces. Rows are independent, so repeated ones and null IDs
     need no care, and an empty table gives an empty one.
     """
-    encode = blockwise(model.encode, "array<int>")
+    encode = blockwise(model.encode, "array<int>", _ENCODE_BLOCK_BYTES)
     encoded = computed_once(keyed(docs), ids=encode(F.make_valid_utf8("text")))
     return unboxed(encoded, token_ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
 

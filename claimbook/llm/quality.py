@@ -40,6 +40,7 @@ RULES: Mapping[str, Callable[[Column], Column]] = {
 }
 LENIENCIES = tuple(2 ** (step / 8) for step in range(65))
 
+_BLOCK_BYTES = 2**19
 _LEAST_SPREAD = 0.01
 _FIT_ONE_IN = 4
 _POOL = "pooled"
@@ -180,7 +181,8 @@ def _excesses(scales: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
 
 
 def _measured(rows: DataFrame, text: Column | str) -> DataFrame:
-    measure = blockwise(measure_texts, ", ".join(f"{name} bigint" for name in MEASURES))
+    fields = ", ".join(f"{name} bigint" for name in MEASURES)
+    measure = blockwise(measure_texts, fields, _BLOCK_BYTES)
     return computed_once(rows, found=measure(F.make_valid_utf8(text)))
 
 
