@@ -20,14 +20,26 @@ from claimbook.llm.corpus import or_empty
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+TURNS_PER_PART = 1024
 
 _REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 _PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message"]
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def part_of(turn: Column | str, turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a turn belongs to; null for a null turn."""
+    return F.call_function("div", turn, F.lit(turns_per_part))
+
+
+def fold_events(
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_id: str | None = None
+) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
+    Where several messages share a turn, as the results of parallel tool calls do, ``message_id``
+    names the column that tells them apart. Null is an ID like any other.
+
     A turn's role is the last one given. A null text or role is empty, a null kind is ``message``,
     and events of other kinds are ignored. A null ``conv_id`` is a conversation of its own; a null
     ``turn`` comes last and a null ``seq`` first. An event delivered twice counts once. Among events
@@ -40,8 +52,9 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     log = (
         events.select(
             "conv_id",
-            F.call_function("div", "turn", F.lit(turns_per_part)).alias("part"),
+            part_of("turn", turns_per_part).alias("part"),
             "turn",
+            (F.col(message_id) if message_id else F.lit(0)).alias("message"),
             "seq",
             F.coalesce("kind", F.lit("message")).alias("kind"),
             "role",
@@ -52,7 +65,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
         .distinct()
     )
     order = [F.col("seq"), kind == "delta", kind, F.col("text"), F.col("role")]
-    newest_first = Window.partitionBy(*_PART, "turn").orderBy(*map(F.desc_nulls_last, order))
+    newest_first = Window.partitionBy(*_MESSAGE).orderBy(*map(F.desc_nulls_last, order))
     newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     aged = log.withColumns(
         {
@@ -62,12 +75,12 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     )
     live = F.col("live")
     texts = F.sort_array(F.collect_list(F.when(live, F.struct("age", "text"))), asc=False)
-    folded = aged.groupBy(*_PART, "turn").agg(
+    folded = aged.groupBy(*_MESSAGE).agg(
         or_empty(F.min_by("role", F.when(F.isnotnull("role"), F.col("age")))).alias("role"),
         F.array_join(texts["text"], "").alias("text"),
         F.bool_or(live & (kind == "delete")).alias("deleted"),
     )
-    return folded.filter(~F.col("deleted")).drop("deleted")
+    return folded.filter(~F.col("deleted")).drop("message", "deleted")
 
 
 def render_messages(
@@ -78,17 +91,19 @@ def render_messages(
     A turn is ``TURN_START``, its role, a line break, its escaped text, ``TURN_END`` and a line
     break. ``loss_spans`` marks, in code points with the end exclusive, the texts of
     ``trained_roles``, with their end marks if ``train_turn_end``. A conversation is its parts in
-    order, null last. Empty texts keep their turns, and long ones are not cut.
+    order, null last. Messages that share a turn go by role and text. Empty texts keep their turns,
+    and long ones are not cut.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turns = messages.select(
-        *_PART, "turn", "role", header.alias("header"), escape("text").alias("body")
-    ).withColumn("rendered", F.concat("header", "body", F.lit(f"{TURN_END}\n")))
-    so_far = Window.partitionBy(*_PART).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum(F.length("rendered")).over(so_far) - F.length("rendered") + F.length("header")
-    end = F.col("start") + F.length("body") + (len(TURN_END) if train_turn_end else 0)
+    footer, order = F.lit(f"{TURN_END}\n"), ["turn", "role", "text"]
+    turns = messages.select(*_PART, *order, F.length(escape("text")).alias("body_chars"))
+    so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    after_header = F.col("body_chars") + F.length(footer)
+    start = F.sum(F.length(header) + after_header).over(so_far) - after_header
+    end = F.col("start") + F.col("body_chars") + (len(TURN_END) if train_turn_end else 0)
     span = F.when(F.col("role").isin(list(trained_roles)), F.struct("start", end.alias("end")))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "rendered")))
+    rendered = F.concat(header, escape("text"), footer).alias("rendered")
+    in_order = F.sort_array(F.collect_list(F.struct("start", rendered)))
     return (
         turns.withColumn("start", start)
         .groupBy(*_PART)
