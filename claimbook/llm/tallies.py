@@ -6,11 +6,13 @@ commonest key therefore reaches its shard once per block, and no machine holds a
 
 With very many shards such rows would hold hardly any keys. Blocks then ask a bounded number of wide
 ranges instead, where bundles of requests are merged into new blocks that ask narrower ranges in
-turn. Rows stay large, and the number of steps grows with the logarithm of the corpus.
+turn. Rows stay large, and the number of steps grows with the logarithm of the corpus. Such a relay
+holds the keys on disk a second time, so it takes one half of all keys after the other.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ KeyCounter = Callable[[dict], tuple[np.ndarray, np.ndarray]]
 
 _KEYS_PER_SHARD = 2_000_000
 _FAN_OUT = 2048
+_RELAYED_PASSES = 2
 
 _REQUEST = "block bigint, shard bigint, keys binary, counts binary"
 _BUNDLE = f"{_REQUEST}, askers array<bigint>, places array<binary>"
@@ -88,8 +91,23 @@ def total_counts(
             parts.alias("totals"), F.sum("n_counted").alias("n_counted")
         )
 
-    with Scratch(spark) as relays:
-        return scratch.store(exchange(blocks, count_keys, fan_out, relays))
+    def stored(keys_of: KeyCounter, folder: Scratch) -> DataFrame:
+        with Scratch(spark) as relays:
+            return folder.store(exchange(blocks, keys_of, fan_out, relays))
+
+    if shards <= fan_out:
+        return stored(count_keys, scratch)
+    with Scratch(spark) as brief:
+        passes = (
+            stored(_in_pass(count_keys, at), brief).withColumn("at", F.lit(at))
+            for at in range(_RELAYED_PASSES)
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("at", "totals")))["totals"]
+        return scratch.store(
+            reduce(DataFrame.unionByName, passes)
+            .groupBy("block")
+            .agg(F.flatten(in_order).alias("totals"), F.sum("n_counted").alias("n_counted"))
+        )
 
 
 def unpack_totals(parts: Iterable[bytes] | None) -> np.ndarray:
@@ -97,8 +115,21 @@ def unpack_totals(parts: Iterable[bytes] | None) -> np.ndarray:
     return np.concatenate([np.zeros(0), *map(unpack, parts or [])])
 
 
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+
+
+def _in_pass(count_keys: KeyCounter, at: int) -> KeyCounter:
+    def count_own_keys(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = count_keys(row)
+        own = _range_of(keys, _RELAYED_PASSES) == at
+        return keys[own], counts[own]
+
+    return count_own_keys
+
+
 def _ask(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> Iterator[dict]:
-    shard = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    shard = _range_of(keys, ranges)
     starts = np.flatnonzero(changes(shard)).tolist()
     for start, end in zip(starts, [*starts[1:], len(keys)]):
         packed = {"keys": pack_ascending(keys[start:end]), "counts": pack(counts[start:end])}
