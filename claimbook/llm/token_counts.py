@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimbook.llm.arrays import blockwise, bounded_slices, raw_bytes, split_at, sums
 from claimbook.llm.corpus import keyed, or_empty, unboxed
 from claimbook.llm.tokenizer_files import read_tokenizer_file
+from claimbook.scaling.evaluation import computed_once
 from claimbook.scaling.joins import Lookup
 from claimbook.workspace import Workspace, materialized
 
@@ -96,8 +97,8 @@ def count_tokens(
 
     Counts are kept in ``cache_dir`` (by default a new folder) under the SHA-256 of the normalised
     text and a digest of the tokenizer's file and library version. Only distinct texts that miss
-    are shuffled and encoded, and their counts are appended. The text counted is the normalised
-    one; the default ``normalize`` alters nothing but invalid UTF-8.
+    are encoded, and their counts are appended. The text counted is the normalised one; the default
+    ``normalize`` alters nothing but invalid UTF-8.
 
     A null or empty text has 0 tokens, and a long one is counted whole. Every row comes back,
     repeated ones and those without an ID included; an empty table gives an empty one.
@@ -113,21 +114,15 @@ def count_tokens(
         return entries.filter(F.col("tokenizer_digest") == counter.digest).dropDuplicates(_DIGESTS)
 
     content = or_empty(normalize(F.col("text")))
-    texts = keyed(docs).select(
-        "row",
-        content.alias("content"),
-        F.unhex(F.sha2(content, 256)).alias("content_digest"),
-        F.lit(counter.digest).alias("tokenizer_digest"),
-    )
+    texts = computed_once(
+        keyed(docs).select("row", content.alias("content")),
+        content_digest=F.unhex(F.sha2("content", 256)),
+    ).withColumn("tokenizer_digest", F.lit(counter.digest))
     wanted = materialized(texts.groupBy(*_DIGESTS).count().join(stored_counts(), _DIGESTS, "left"))
     misses = Lookup(wanted.filter(F.isnull("n_tokens")).select("content_digest"), _DIGESTS[:1])
     if misses.count:
         count = blockwise(counter, "bigint", _BLOCK_BYTES)
-        unseen = (
-            misses.narrow(texts.select("content_digest", "content"))
-            .dropDuplicates(misses.keys)
-            .join(misses.table, misses.keys)
-        )
+        unseen = _distinct_misses(texts.select("content_digest", "content"), wanted, misses)
         counted = unseen.select("content_digest", count("content").alias("n_tokens"))
         folder = cache.path(f"token_counts/tokenizer_digest={counter.digest}")
         counted.write.mode("append").parquet(folder)
@@ -136,3 +131,11 @@ def count_tokens(
     answers = Lookup(asked.join(stored_counts(), _DIGESTS).drop("tokenizer_digest"), misses.keys)
     answered = answers.join(texts.select("row", "content_digest"), counts=wanted)
     return unboxed(answered, n_tokens=F.col("n_tokens"), cache_hit=F.col("cache_hit"))
+
+
+def _distinct_misses(texts: DataFrame, wanted: DataFrame, misses: Lookup) -> DataFrame:
+    """Each text that misses, once. One known to have no copy is not shuffled to find that out."""
+    cached_or_copied = wanted.filter(F.isnotnull("n_tokens") | (F.col("count") > 1))
+    others = Lookup(cached_or_copied.select(*misses.keys), misses.keys)
+    doubtful, single = others.split(misses.narrow(texts))
+    return single.unionByName(doubtful.dropDuplicates(misses.keys).join(misses.table, misses.keys))

@@ -70,6 +70,15 @@ def test_only_distinct_misses_are_appended_per_tokenizer(spark, output):
     assert (hits([]), stored()) == ([], 4)
 
 
+def test_a_cache_too_large_to_broadcast_gets_each_text_once(spark, without_broadcasts, output):
+    count, texts = library_count(BYTE_LEVEL), [f"text {at}" for at in range(4_000)]
+    for batch in (texts[:2_000], texts + texts[1_500:2_500]):
+        docs = corpus(spark, documents(batch))
+        rows = count_tokens(docs, tokenizer_path(BYTE_LEVEL), output).select("text", "n_tokens")
+        assert_rows(rows, [(text, count(text)) for text in batch])
+        assert spark.read.parquet(f"{output}/token_counts").count() == len(set(batch))
+
+
 def test_the_query_on_the_sample_corpus(spark, data_root):
     count, data_dir = library_count(BYTE_LEVEL), str(data_root / "sf0.001")
     expected = [
