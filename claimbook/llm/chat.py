@@ -91,12 +91,13 @@ def render_messages(
     A turn is ``TURN_START``, its role, a line break, its escaped text, ``TURN_END`` and a line
     break. ``loss_spans`` marks, in code points with the end exclusive, the texts of
     ``trained_roles``, with their end marks if ``train_turn_end``. A conversation is its parts in
-    order, null last. Messages that share a turn go by role and text. Empty texts keep their turns,
-    and long ones are not cut.
+    order, null last. Messages that share a turn go by role and text. A null role or text is empty,
+    empty texts keep their turns, and long ones are not cut.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     footer, order = F.lit(f"{TURN_END}\n"), ["turn", "role", "text"]
-    turns = messages.select(*_PART, *order, F.length(escape("text")).alias("body_chars"))
+    given = messages.select(*_PART, *order).fillna("", ["role", "text"])
+    turns = given.withColumn("body_chars", F.length(escape("text")))
     so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     after_header = F.col("body_chars") + F.length(footer)
     start = F.sum(F.length(header) + after_header).over(so_far) - after_header
