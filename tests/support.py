@@ -1,10 +1,12 @@
 """Builders for small input tables, and comparison of results. All rows here are made up."""
 
 import io
+import threading
 import warnings
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -37,6 +39,8 @@ def start_session(warehouse_dir: Path) -> SparkSession:
             "spark.sql.warehouse.dir": str(warehouse_dir),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            # The recovery tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Many tiny jobs: start-up and code generation cost more than the rows do.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -170,3 +174,36 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession):
+    """Keep telling Spark that the machine with all shuffle output is gone, so stages are redone.
+
+    The pauses grow, so that a job of any length gets to finish.
+    """
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def lose_repeatedly() -> None:
+        pause = 0.1
+        while not finished.wait(pause):
+            context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
+def assert_survives_losses(spark: SparkSession, job, data_dir: Path) -> None:
+    """A job gives the same rows when its stages have to be redone."""
+    expected = job(spark, str(data_dir)).collect()
+    with losing_shuffle_output(spark):
+        found = job(spark, str(data_dir)).collect()
+    assert expected
+    assert_rows(found, expected)
