@@ -1,12 +1,12 @@
 """Masking personal data, and the words that would give it away, with DataFrames only.
 
-Masking an address is of little use if a name beside it goes with that address everywhere else. As
+Masking an address is of little use if a name in its document goes with it everywhere else. As
 in C-sanitisation (Sánchez and Batet, 2016), a term ``t`` discloses the share
 
     PMI(e; t) / IC(e) = log(P(e | t) / P(e)) / log(1 / P(e))
 
 of the information in a protected entity ``e``. The probabilities come from counts of documents over
-the whole corpus. A share of 1 means that the term never occurs without the entity nearby.
+the whole corpus. A share of 1 means that the term occurs in no document without the entity.
 """
 
 from collections.abc import Sequence
@@ -32,24 +32,28 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term goes with an entity in a document if at most ``reach`` code points lie between them. That
-    must happen in ``min_texts`` different texts. By default once is enough, since most people are
-    mentioned only once; a higher number spares rare words that stand beside an entity by chance.
+    A term goes with an entity if one document holds both, however far apart. That must happen in
+    ``min_texts`` different texts. By default once is enough, since most people are mentioned only
+    once; a higher number spares rare words that share a document with an entity by chance.
+
+    If a ``reach`` is given, a document keeps the terms that never come within that many code points
+    of an identifier. It has no effect on how much a term discloses.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     generalize_from: float = 0.9
     remove_from: float = 1.0
-    reach: int = 60
+    reach: int | None = None
     min_texts: int = 1
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add the sensitive ``spans`` (``kind``, ``start``, ``end``) and the ``sanitized_text``.
 
-    An identifier becomes its kind, such as ``[EMAIL]``. A term that stands near one and discloses
-    too much of it is treated throughout that document: ``generalized`` to ``[NAME]``, ``[NUMBER]``
-    or ``[WORD]``, or ``removed``. Documents without identifiers are never changed.
+    An identifier becomes its kind, such as ``[EMAIL]``. Terms are the words outside identifiers.
+    One that discloses too much of an identifier is treated in every document that holds both:
+    ``generalized`` to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, or ``removed``. Documents without
+    identifiers are never changed.
 
     Spans count code points and are ordered by start, then by the order of the identifiers; they
     may overlap. A null or empty text has no spans and stays as it is, and long ones are searched
@@ -59,16 +63,11 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = keyed(docs).drop("row")
     with Scratch(docs.sparkSession) as scratch:
         exposed = scratch.store(_exposed(texts, policy))
-        contexts = scratch.store(_contexts(exposed, policy.reach))
-        risky = _disclosures(texts, exposed, contexts, policy.min_texts, scratch).filter(
-            F.col("disclosure") >= min(policy.generalize_from, policy.remove_from)
-        )
-        revealing = (
-            lookup_join(contexts, risky, ["entity", "term"])
-            .groupBy(*KEY, "term")
-            .agg(F.max("disclosure").alias("disclosure"))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("revealing"))
+        risky = _disclosures(texts, exposed, policy, scratch)
+        if policy.reach is not None:
+            risky = risky.join(_nearby(exposed, policy.reach), [*KEY, "term"], "left_semi")
+        revealing = risky.groupBy(*KEY).agg(
+            F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("revealing")
         )
         spans = _spans(policy).alias("spans")
         marked = attach_sparse(docs, exposed.join(revealing, KEY, "left").select(*KEY, spans))
@@ -84,15 +83,20 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def _exposed(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The documents with ``mentions``; ``masked`` has blanks in their place."""
+def _masked(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Add each text's ``mentions``; ``masked`` has blanks in their place."""
     found = computed_once(texts, mentions=find_mentions(F.col("text"), policy.identifiers))
     blanked = replace_spans(
         F.col("text"), F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length)
     )
+    return found.withColumn("masked", blanked)
+
+
+def _exposed(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The ``masked`` documents that have ``mentions``, each with its number of ``rows``."""
     return (
-        found.filter(F.size("mentions") > 0)
-        .withColumn("masked", blanked)
+        _masked(texts, policy)
+        .filter(F.size("mentions") > 0)
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("rows"),
@@ -102,53 +106,90 @@ def _exposed(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
-    """Each document's distinct pairs of an ``entity`` and a ``term`` within ``reach`` of it."""
+def _each_term() -> Column:
+    """A row for each distinct ``term`` of a ``masked`` text."""
+    spelled = F.array_distinct(F.regexp_extract_all("masked", F.lit(TERM), 0))
+    lowered = F.array_distinct(F.transform(spelled, lambda term: F.lower(term)))
+    return F.explode(lowered).alias("term")
 
-    def around(terms: Column, mention: Column) -> Column:
-        skipped = count_leading(terms, lambda term: term["end"] < mention["start"] - reach)
-        through = count_leading(terms, lambda term: term["start"] <= mention["end"] + reach)
-        return F.transform(
-            F.slice(terms, skipped + 1, through - skipped),
-            lambda term: F.struct(
-                mention["entity"].alias("entity"), F.lower(term["value"]).alias("term")
-            ),
-        )
 
-    pairs = let(
-        locate(F.col("masked"), TERM),
-        lambda terms: F.flatten(F.transform("mentions", lambda mention: around(terms, mention))),
+def _entities(exposed: DataFrame) -> DataFrame:
+    """Each document's entities, and the number of rows ``with_entity``.
+
+    Entities found in exactly the same documents score alike with every term, so they form one
+    ``cohort``, named by a hash of those documents. A long list of addresses is thus paired once.
+    """
+    held = exposed.select(
+        *KEY, "rows", F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    )
+    counted = held.groupBy("entity").agg(
+        F.sum("rows").alias("with_entity"), F.bit_xor(F.xxhash64(*KEY)).alias("cohort")
+    )
+    return lookup_join(held, counted, ["entity"]).select(*KEY, "cohort", "with_entity").distinct()
+
+
+def _terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """The exposed documents' terms: how many rows are ``with_term``, and of these ``exposed``."""
+    asked = Lookup(exposed.select(_each_term()).distinct(), ["term"])
+    flagged = _masked(texts, policy).select("masked", (F.size("mentions") > 0).alias("exposed"))
+    return (
+        asked.narrow(flagged.select("exposed", _each_term()))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"), F.count_if("exposed").alias("exposed"))
+        .filter(F.col("exposed") > 0)
     )
-    return exposed.select(*KEY, "rows", F.inline(pairs)).distinct()
 
 
 def _disclosures(
-    texts: DataFrame, exposed: DataFrame, contexts: DataFrame, min_texts: int, scratch: Scratch
+    texts: DataFrame, exposed: DataFrame, policy: Policy, scratch: Scratch
 ) -> DataFrame:
-    """The ``disclosure`` of each pair with enough evidence; null for an entity found everywhere."""
+    """Each document's terms that reach a threshold, with the greatest ``disclosure`` of each."""
+    n_rows, threshold = texts.count(), min(policy.generalize_from, policy.remove_from)
+
+    def share(together: Column, with_entity: Column) -> Column:
+        doubt = F.log(F.try_divide("with_term", together))
+        return 1 - F.try_divide(doubt, F.log(n_rows / with_entity))
+
+    # The share rises with the rows that hold both and with the entity's rarity. Terms, and then
+    # pairs, that fall short even at the best values left to them need not be counted.
+    entities, with_entity = scratch.store(_entities(exposed)), F.col("with_entity")
+    commonest = entities.agg(F.max(with_entity)).first()[0] or 1
+    at_best = share(F.least("exposed", F.lit(commonest)), F.lit(1))
+    terms = Lookup(_terms(texts, exposed, policy).filter(at_best >= threshold), ["term"])
+    used = scratch.store(terms.narrow(exposed.select(*KEY, "rows", _each_term())))
     pairs = scratch.store(
-        contexts.groupBy("entity", "term")
-        .agg(F.sum("rows").alias("together"), F.count_distinct("variant").alias("n_texts"))
-        .filter(F.col("n_texts") >= min_texts)
+        lookup_join(terms.join(used), entities, KEY).filter(
+            share(F.least("exposed", with_entity), with_entity) >= threshold
+        )
     )
-    entities = (
-        exposed.select("rows", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("rows").alias("with_entity"))
-        .filter(F.col("with_entity") >= min_texts)
+
+    pair = ["cohort", "with_entity", "term"]
+    risky = (
+        pairs.groupBy(*pair, "with_term")
+        .agg(F.sum("rows").alias("together"), F.count_distinct("variant").alias("n_texts"))
+        .filter(F.col("n_texts") >= policy.min_texts)
+        .select(*pair, share(F.col("together"), with_entity).alias("disclosure"))
+        .filter(F.col("disclosure") >= threshold)
     )
-    spelled = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
-    lowered = F.array_distinct(F.transform(spelled, lambda term: F.lower(term)))
-    occurrences = texts.select(F.explode(lowered).alias("term"))
-    asked = Lookup(pairs.select("term").distinct(), ["term"])
-    terms = asked.narrow(occurrences).groupBy("term").agg(F.count("*").alias("with_term"))
-
-    information = F.log(texts.count() / F.col("with_entity"))
-    doubt = F.log(F.greatest("with_term", "together") / F.col("together"))
-    counted = lookup_join(lookup_join(pairs, entities, ["entity"]), terms, ["term"], "left")
-    return counted.select(
-        "entity", "term", (1 - F.try_divide(doubt, information)).alias("disclosure")
+    found = lookup_join(pairs.select(*KEY, *pair), risky, pair)
+    return found.groupBy(*KEY, "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _nearby(exposed: DataFrame, reach: int) -> DataFrame:
+    """Each ``term`` of a document that stands within ``reach`` of one of its mentions."""
+
+    def around(terms: Column, mention: Column) -> Column:
+        skipped = count_leading(terms, lambda term: term["end"] < mention["start"] - reach)
+        through = count_leading(terms, lambda term: term["start"] <= mention["end"] + reach)
+        return F.transform(
+            F.slice(terms, skipped + 1, through - skipped), lambda term: F.lower(term["value"])
+        )
+
+    near = let(
+        locate(F.col("masked"), TERM),
+        lambda terms: F.flatten(F.transform("mentions", lambda mention: around(terms, mention))),
     )
+    return exposed.select(*KEY, F.explode(near).alias("term"))
 
 
 def _spans(policy: Policy) -> Column:

@@ -1,8 +1,12 @@
 """All names, addresses, phone numbers and card numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from claimbook.llm import queries
 from claimbook.llm.identifiers import Identifier
@@ -45,6 +49,37 @@ def plain_spans(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def all_pairs_spans(texts: list[str], policy: Policy) -> list[list[tuple]]:
+    """Each text's spans, from scoring every term against every entity of its document."""
+    with_entity, with_term, parsed = defaultdict(set), defaultdict(set), []
+    for at, text in enumerate(texts):
+        spans = plain_spans(text)
+        entities = {text[start:end].lower() for _, start, end in spans}
+        for _, start, end in spans:
+            text = text[:start] + " " * (end - start) + text[end:]
+        terms = list(re.finditer(r"[^\W_]+", text.lower()))
+        for entity in entities:
+            with_entity[entity].add(at)
+        for term in terms:
+            with_term[term[0]].add(at)
+        parsed.append((spans, entities, terms))
+
+    def disclosure(entity: str, term: str) -> float:
+        both = with_entity[entity] & with_term[term]
+        if len({texts[at] for at in both}) < policy.min_texts:
+            return 0
+        information = math.log(len(texts) / len(with_entity[entity]))
+        return 1 - math.log(len(with_term[term]) / len(both)) / information
+
+    for spans, entities, terms in parsed:
+        for term in terms:
+            share = max((disclosure(entity, term[0]) for entity in entities), default=0)
+            if share >= policy.generalize_from:
+                kind = "removed" if share >= policy.remove_from else "generalized"
+                spans.append((kind, *term.span()))
+    return [sorted(spans, key=lambda span: span[1]) for spans, *_ in parsed]
+
+
 def sanitized(spark, texts, policy=Policy(min_texts=3)) -> list[str]:
     result = sanitize(corpus(spark, documents(texts)), policy)
     return [row.sanitized_text for row in result.orderBy("doc_id").collect()]
@@ -80,6 +115,46 @@ def test_by_default_a_name_seen_once_beside_an_address_goes_with_it(spark):
     assert sanitized(spark, texts, Policy()) == ["Ask  at [EMAIL]", *texts[1:]]
 
 
+def test_a_name_goes_with_an_address_at_any_distance(spark):
+    body = " the text at hand" * 50
+    texts = [f"Zelb{body * at} z@example.org" for at in range(4)] + [f"Vimp{body} v@example.org"]
+    result = sanitized(spark, [*texts, *[body] * 995], Policy())
+    assert result[:5] == [f"{body * at} [EMAIL]" for at in (0, 1, 2, 3, 1)]
+    assert set(result[5:]) == {body}
+
+
+def test_a_name_inside_its_address_is_no_evidence_against_it(spark):
+    texts = ["Ask Zelb at zelb@example.org", *["Ask at zelb@example.org"] * 3, *["Ask at"] * 50]
+    assert sanitized(spark, texts, Policy())[0] == "Ask  at [EMAIL]"
+
+
+@pytest.mark.parametrize(
+    "policy", [Policy(), Policy(generalize_from=0.7, remove_from=0.9, min_texts=2)]
+)
+def test_spans_are_those_of_scoring_all_pairs(spark, without_broadcasts, policy):
+    pick, texts = random.Random(9), []
+    for _ in range(1_200):
+        words = [f"w{int(pick.paretovariate(0.6))}x" for _ in range(30)]
+        for person in (int(pick.paretovariate(0.4)) % 90 for _ in range(pick.randrange(3))):
+            traits = {f"Name{person}x": 0.8, f"name{person}x@example.org": 0.85}
+            traits[f"host{person}x10.0.0.{person}"] = 0.3
+            words += [trait for trait, chance in traits.items() if pick.random() < chance]
+        texts.append(" ".join(pick.sample(words, len(words))))
+    rows = documents(texts + texts[:30])
+    rows += rows[20:60]
+    expected = all_pairs_spans([text for _, text, *_ in rows], policy)
+    assert {"generalized", "removed"} <= {span[0] for spans in expected for span in spans}
+    found = sanitize(corpus(spark, rows), policy).select("doc_id", "spans")
+    assert_rows(found, [(row[0], spans) for row, spans in zip(rows, expected)])
+
+
+def test_a_long_directory_loses_all_its_names(spark):
+    names = [f"Name{at}x" for at in range(20_000)]
+    text = " ".join([*names, *(f"u{at}@example.org" for at in range(20_000))])
+    result = sanitized(spark, [text, text, "unrelated"], Policy())
+    assert [set(text.split()) for text in result] == [{"[EMAIL]"}, {"[EMAIL]"}, {"unrelated"}]
+
+
 def test_other_entities_can_be_protected_and_distant_terms_do_not_count(spark):
     policy = Policy([Identifier("illness", "(?i)glumpox")], reach=12, min_texts=3)
     texts = [f"faraway{' ' * (13 + at)}Glumpox: blotchy" for at in range(3)]
