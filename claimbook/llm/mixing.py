@@ -86,16 +86,19 @@ def plan_mix(
     )
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, whole: bool = False) -> DataFrame:
     """The rows of ``docs`` in the order they start in ``mix``, once for each time it takes them.
 
-    The document at which a source reaches its target is cut there. Of rows that agree in ID, text
-    and source, any one supplies the other columns.
+    The document at which a source reaches its target is cut there. With ``whole`` it is instead
+    kept entire or left out, whichever ends nearer the target; a tie keeps it. Of rows that agree in
+    ID, text and source, any one supplies the other columns.
     """
     origin = group_key(F.col("source").cast("string")).alias("origin")
     takes = mix.schedule.groupBy(*KEY, origin, "unit", "epoch", "size").agg(
         F.min(F.struct("slot", "offset")).alias("start"), F.sum("n_words").alias("taken")
     )
+    if whole:
+        takes = takes.filter(2 * F.col("taken") >= F.col("size")).withColumn("taken", F.col("size"))
     rows = keyed(docs).select(*KEY, "row", "row.source").select(*KEY, origin, "row")
     joined = rows.dropDuplicates([*KEY, "origin"]).join(takes, [*KEY, "origin"])
     first_words = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", "taken"))

@@ -34,9 +34,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, in training order."""
+    """Repeat or leave out documents until the sources have their weights, in training order.
+
+    No document is cut, so a source may miss its target by up to half of its last document.
+    """
     mix = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
-    return _restored(mixed_documents(_carried(docs), mix))
+    return _restored(mixed_documents(_carried(docs), mix, whole=True))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_blocks_are_equal_and_every_prefix_keeps_the_weights(spark):
         assert all(abs(seen[name] - share * (slot + 1)) < 4 for name, share in shares.items())
 
 
+def test_whole_documents_end_as_near_their_targets_as_they_can(spark):
+    targets = {"a": 49, "b": 50, "c": 51, "d": 100, "e": 149, "f": 150, "g": 151}
+    rows = [document(at, prose(at, 100), source=name) for at, name in enumerate(targets)]
+    docs, weights = corpus(spark, rows), frame(spark, "source string, weight int", targets.items())
+    mixed = mixed_documents(docs, plan_mix(docs, weights, 1.0, block_words=32), whole=True)
+    times = [0, 1, 1, 1, 1, 2, 2]
+    expected = [row for row, count in zip(rows, times) for _ in range(count)]
+    assert_rows(mixed.select(*docs.columns), expected)
+
+
 def test_tables_without_words_give_an_empty_schedule(spark):
     for rows in ([], [document(1, None), document(2, " ")]):
         docs = corpus(spark, rows)

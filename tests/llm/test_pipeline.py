@@ -7,7 +7,8 @@ import sentencepiece
 
 import corpus_pipeline
 from claimbook.llm.corpus import SCHEMAS
-from claimbook.llm.queries import PIECE_MODEL
+from claimbook.llm.mixing import cyclic_weights, plan_mix
+from claimbook.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from claimbook.llm.tokenizer_files import tokenizer_path
 from claimbook.workspace import checkpointed
 from tests.llm.support import (
@@ -19,6 +20,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
+from tests.llm.test_mixing import assert_targets_met
 from tests.llm.test_near_duplicates import all_pairs_groups
 from tests.llm.test_sanitization import plain_spans
 from tests.support import arrow_table, assert_rows, table_rows
@@ -39,8 +41,13 @@ def test_every_stage_takes_effect(spark, data_root, output):
     assert set(distinct) - set(masked) == {row for row in distinct if plain_spans(row.text)}
     assert all(row.n_chars == len(row.text) for row in masked + mixed)
 
-    before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (masked, mixed))
+    stored = spark.read.parquet(f"{output}/personal_data")
+    plan = plan_mix(stored, cyclic_weights(stored, SOURCE_WEIGHTS)).documents.collect()
+    assert_targets_met(plan, masked)
+    before, after = sum(len(words_of(row.text)) for row in masked), sum(row.taken for row in plan)
     assert abs(after - 1.5 * before) <= 10
+    times = {row.doc_id: int(row.taken / row.size + 0.5) for row in plan}
+    assert_rows(mixed, [row for row in masked for _ in range(times[row.doc_id])])
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
 
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
@@ -48,6 +55,13 @@ def test_every_stage_takes_effect(spark, data_root, output):
     assert_rows(decoded, [(row.doc_id, row.text) for row in mixed])
 
 
+def test_the_mix_repeats_or_leaves_out_whole_documents(spark):
+    """Three sources of one document of 100 words have targets of 200, 167 and 83 words."""
+    rows = [document(at, f"{prose(at, 100)}\n", source=name) for at, name in enumerate("abc")]
+    mixed = corpus_pipeline.mix_sources(spark, corpus(spark, rows), "")
+    assert_rows(mixed, [rows[0], rows[0], rows[1], rows[1], rows[2]])
+
+
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, landing):
     data_dir = landing.add("labels", arrow_table(SCHEMAS["labels"], [(None, None, None)]))
     rows = [*ODD_DOCUMENTS, document(5, f"{prose(5, 30)} someone@example.org")]
