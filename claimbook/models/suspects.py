@@ -6,13 +6,14 @@ being looked for do not bend them. What the model leaves unexplained is summed u
 few signs, and a filing scores by how far its signs exceed their ordinary size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import floor_at_zero, money_sum
 from claimbook.functions.periods import PERIOD
 from claimbook.operators.claims import DEFAULT_RULES, placed_lines
 from claimbook.operators.deliveries import FILING
+from claimbook.scaling.groups import Groups
 from claimbook.scaling.joins import lookup_join
 from claimbook.scaling.numbering import number_rows
 from claimbook.workspace import checkpointed
@@ -43,10 +44,10 @@ def suspect_filings(ledger: DataFrame) -> DataFrame:
     ``account_spike`` that by which its worst account is off beyond that. The other signs are
     shares of the filing's usual accounts or of its lines.
     """
-    accounts = checkpointed(_account_balances(ledger))
-    compared = lookup_join(accounts, _expected_levels(accounts), _ACCOUNT, "left")
-    residual = F.col("level") - F.element_at("expected", F.col("trimestre"))
-    signs = checkpointed(_filing_signs(compared.withColumn("residual", residual)))
+    insurers, lines = Groups(ledger, ["reg_ans"]), _read_lines(ledger)
+    steps = checkpointed(_seasonal_steps(insurers.apply(lines, _account_steps)))
+    filings = insurers.apply(lines, lambda part: _filing_figures(_residuals(part, steps)))
+    signs = checkpointed(_filing_signs(checkpointed(filings)))
 
     ordinary = signs.agg(*(F.median(F.round(F.abs(sign), 2)) for sign in SIGNS)).first()
     sizes = {
@@ -66,61 +67,77 @@ def suspect_filings(ledger: DataFrame) -> DataFrame:
     return ranked.select("place", *FILING, "valor_despesas", "score", "reason", *SIGNS)
 
 
-def _account_balances(ledger: DataFrame) -> DataFrame:
-    """One row per filing and account; ``level`` is the logarithm of its largest balance."""
-    balance = F.col("balance")
-    claim = floor_at_zero(F.when(DEFAULT_RULES.is_claim(), balance))
+def _read_lines(ledger: DataFrame) -> DataFrame:
+    return placed_lines(ledger).select(
+        *FILING,
+        "cd_conta",
+        DEFAULT_RULES.is_claim().alias("is_claim"),
+        DEFAULT_RULES.balance().alias("balance"),
+    )
+
+
+def _account_class() -> Column:
+    return F.regexp_extract("cd_conta", r"\A\d", 0).alias("account_class")
+
+
+def _account_balances(lines: DataFrame) -> DataFrame:
+    """One row per filing and account; ``level`` is the logarithm of its largest balance.
+
+    Of the filings that give an account the same level for a period, one is ``in_history``.
+    """
+    balance, seen = F.col("balance"), F.struct(*PERIOD, "level")
+    previous = F.lag(seen).over(Window.partitionBy(*_ACCOUNT).orderBy(*PERIOD, "level"))
+    known = F.col("cd_conta").isNotNull() & F.col("level").isNotNull()
     return (
-        placed_lines(ledger)
-        .withColumn("balance", DEFAULT_RULES.balance())
-        .groupBy(*FILING, "cd_conta")
+        lines.groupBy(*FILING, "cd_conta")
         .agg(
             F.rint(F.ln(F.max(F.abs(balance))) * _GRID).cast("int").alias("level"),
             F.count("*").alias("lines"),
             F.count_if(balance.isNull()).alias("unreadable"),
-            money_sum(claim).alias("valor_despesas"),
+            money_sum(floor_at_zero(F.when(F.col("is_claim"), balance))).alias("valor_despesas"),
         )
+        .withColumn("in_history", known & ~seen.eqNullSafe(previous))
     )
 
 
-def _expected_levels(accounts: DataFrame) -> DataFrame:
-    """The level ``expected`` in each quarter of the year, for accounts with enough history."""
-    history = F.col("history")
-    histories = checkpointed(
-        accounts.dropna(subset=["cd_conta", "level"])
-        .groupBy(*_ACCOUNT)
-        .agg(F.collect_set(F.struct("ano", "trimestre", "level")).alias("history"))
-        .filter(F.array_size(history) >= MIN_HISTORY)
-        .withColumn("account_class", F.regexp_extract("cd_conta", r"\A\d", 0))
-    )
-    steps = F.coalesce("steps", F.lit([0.0] * len(_QUARTERS)))
-    levels = F.col("levels")
-    adjusted = F.transform(history, lambda seen: seen["level"] - steps[seen["trimestre"] - 1])
-    middle = F.shiftright(F.array_size(levels), 1)
-    # One row of steps per leading digit.
+def _account_steps(lines: DataFrame) -> DataFrame:
+    """How far each quarter lies from the mean of all four, for accounts with enough history."""
+    levels = [F.avg(F.when(F.col("trimestre") == quarter, F.col("level"))) for quarter in _QUARTERS]
+    steps = [F.rint(level - sum(levels) / len(levels)) for level in levels]
     return (
-        histories.join(F.broadcast(_seasonal_steps(histories)), "account_class", "left")
-        .withColumn("levels", F.sort_array(adjusted))
-        .withColumn("usual", (levels[middle] + F.reverse(levels)[middle]) / 2)
-        .select(*_ACCOUNT, F.transform(steps, lambda step: F.col("usual") + step).alias("expected"))
+        _account_balances(lines)
+        .filter("in_history")
+        .groupBy(*_ACCOUNT)
+        .agg(F.array(*steps).alias("steps"), F.count("*").alias("history"))
+        .filter(F.col("history") >= MIN_HISTORY)
+        .select(_account_class(), "steps")
     )
 
 
-def _seasonal_steps(histories: DataFrame) -> DataFrame:
-    """Per class, how far each quarter lies from the mean of all four, in accounts that have all."""
-    levels = [F.avg(F.when(F.col("trimestre") == quarter, F.col("level"))) for quarter in _QUARTERS]
-    steps = [F.rint(level - sum(levels) / len(levels)) for level in levels]
+def _seasonal_steps(account_steps: DataFrame) -> DataFrame:
+    """Per class, the median steps of the accounts that have all four quarters."""
     medians = [F.zeroifnull(F.median(F.element_at("steps", quarter))) for quarter in _QUARTERS]
+    return account_steps.groupBy("account_class").agg(F.array(*medians).alias("steps"))
+
+
+def _residuals(lines: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each filing's accounts, with the ``residual`` of those that have enough history."""
+    # An account has one row per filing of its insurer, however many lines it was filed on.
+    account = Window.partitionBy(*_ACCOUNT)
+    history = F.when(F.col("in_history"), F.col("adjusted"))
+    usual = F.when(F.count(history).over(account) >= MIN_HISTORY, F.median(history).over(account))
+    step = F.zeroifnull(F.element_at("steps", F.col("trimestre")))
+    # One row of steps per leading digit.
     return (
-        histories.select(*_ACCOUNT, "account_class", F.inline("history"))
-        .groupBy(*_ACCOUNT, "account_class")
-        .agg(F.array(*steps).alias("steps"))
-        .groupBy("account_class")
-        .agg(F.array(*medians).alias("steps"))
+        _account_balances(lines)
+        .select("*", _account_class())
+        .join(F.broadcast(steps), "account_class", "left")
+        .withColumn("adjusted", F.col("level") - step)
+        .withColumn("residual", F.col("adjusted") - usual)
     )
 
 
-def _filing_signs(residuals: DataFrame) -> DataFrame:
+def _filing_figures(residuals: DataFrame) -> DataFrame:
     lowest, highest, known = F.min("residual"), F.max("residual"), F.count("residual")
     # Leaving out the two extremes keeps one wrong account from passing for a shift of them all.
     shift = F.when(known > 2, (F.sum("residual") - lowest - highest) / (known - 2)).otherwise(
@@ -128,16 +145,17 @@ def _filing_signs(residuals: DataFrame) -> DataFrame:
     )
     spike = F.greatest(highest - shift, shift - lowest)
     repeats = F.sum(F.when(F.col("cd_conta").isNotNull(), F.col("lines") - 1))
-    filings = checkpointed(
-        residuals.groupBy(*FILING).agg(
-            money_sum("valor_despesas").alias("valor_despesas"),
-            F.count("cd_conta").alias("accounts"),
-            (shift / _GRID).alias("level_shift"),
-            (F.zeroifnull(spike) / _GRID).alias("account_spike"),
-            (F.sum("unreadable") / F.sum("lines")).alias("unreadable_amounts"),
-            (F.zeroifnull(repeats) / F.sum("lines")).alias("repeated_accounts"),
-        )
+    return residuals.groupBy(*FILING).agg(
+        money_sum("valor_despesas").alias("valor_despesas"),
+        F.count("cd_conta").alias("accounts"),
+        (shift / _GRID).alias("level_shift"),
+        (F.zeroifnull(spike) / _GRID).alias("account_spike"),
+        (F.sum("unreadable") / F.sum("lines")).alias("unreadable_amounts"),
+        (F.zeroifnull(repeats) / F.sum("lines")).alias("repeated_accounts"),
     )
+
+
+def _filing_signs(filings: DataFrame) -> DataFrame:
     usual = filings.groupBy("reg_ans").agg(
         F.when(F.count("*") >= MIN_HISTORY, F.median("accounts")).alias("usual_accounts")
     )

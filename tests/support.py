@@ -1,14 +1,16 @@
 """Builders for small input tables, and comparison of results. All rows here are made up."""
 
 import io
+import random
 import threading
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimbook.session import build_session
-from claimbook.sources.tables import SCHEMAS
+from claimbook.sources.tables import SCHEMAS, read_table
 
 # Plan as for large tables: nothing fits a broadcast, and shuffles keep their partitions.
 AS_IF_LARGE = {
@@ -105,6 +107,18 @@ def line(
     return reg_ans, day, account, description, amount, file, datetime.fromisoformat(landed)
 
 
+def quarterly_ledger(insurers: int) -> list[tuple]:
+    """Two years of filings, each with random claim balances for three levels of accounts."""
+    pick = random.Random(11)
+    groups = [f"41{group}" for group in range(6)]
+    accounts = ["41", *groups, *(f"{group}{plan:02}" for group in groups for plan in range(4))]
+    return [
+        line(f"{key:06}", f"{year}-{month:02}-01", f"{pick.lognormvariate(10, 1):.2f}", account)
+        for year, month in product((2024, 2025), (1, 4, 7, 10))
+        for key, account in product(range(insurers), accounts)
+    ]
+
+
 def tax_id(company: int, branch: int = 1) -> str:
     """A made-up tax ID with correct check digits."""
     digits = f"{company:08}{branch:04}"
@@ -176,6 +190,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def shuffled_bytes(spark: SparkSession, run: Callable[[], DataFrame]) -> int:
+    """The bytes that a local session shuffles to build and collect a result."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head().metricRegistry()
+    before = executor.counter("shuffleBytesWritten").getCount()
+    run().collect()
+    return executor.counter("shuffleBytesWritten").getCount() - before
+
+
+def ledger_shuffles(spark: SparkSession, job, data_dir: str) -> float:
+    """How much a job shuffles, as a multiple of shuffling the ledger once."""
+    ledger = read_table(spark, data_dir, "ledger_lines")
+    once = shuffled_bytes(spark, lambda: ledger.repartition(*ledger.columns))
+    return shuffled_bytes(spark, lambda: job(spark, data_dir)) / once
+
+
 @contextmanager
 def losing_shuffle_output(spark: SparkSession):
     """Keep telling Spark that the machine with all shuffle output is gone, so stages are redone.

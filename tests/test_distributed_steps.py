@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimbook.operators.term_matching import count_matches
 from claimbook.scaling.components import connected_components
+from claimbook.scaling.groups import Groups
 from claimbook.scaling.joins import Lookup
 from claimbook.scaling.near_matches import near_pairs
 from claimbook.scaling.numbering import number_rows, rank_descending, top_rows_per_group
@@ -50,6 +51,23 @@ def test_a_hot_key_from_one_partition_is_spread(spark, without_broadcasts):
     assert_rows([row[:-1] for row in joined], rows.join(table, "key").collect())
 
 
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_small_groups_stay_in_one_task_and_a_large_one_is_spread(
+    spark, without_broadcasts, hot_key
+):
+    key = F.when(F.col("id") < 3_000, F.col("id") % 100).otherwise(hot_key)
+    rows = spark.range(0, 6_000, 1, 4).select(key.alias("key"), (F.col("id") % 29).alias("item"))
+
+    def step(part):
+        return part.groupBy("key", "item").count().withColumn("task", F.spark_partition_id())
+
+    found = Groups(rows, ["key"], rows_per_task=1_000).apply(rows, step).collect()
+    assert_rows([row[:-1] for row in found], step(rows).drop("task").collect())
+    tasks = Counter(key for key, _ in {(row.key, row.task) for row in found})
+    assert tasks == {**dict.fromkeys(range(100), 1), hot_key: 3}
+    assert len({row.task for row in found}) == 6
+
+
 def test_narrowing_filters_without_a_shuffle_above_the_broadcast_limit(spark, without_broadcasts):
     lookup = Lookup(spark.range(0, 100_000, 50).select(F.col("id").cast("int")), ["id"])
     likely, others = lookup.split(spark.range(0, 100_000, 1, 7))

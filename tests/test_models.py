@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -10,9 +11,19 @@ from claimbook.models.forecast import forecast_quarter, forecast_scores
 from claimbook.models.risk import risk_profiles
 from claimbook.plans.learning import resolve_insurer_identities, score_suspect_filings
 from claimbook.plans.quality import approx_claim_quantiles, approx_quarter_coverage
+from claimbook.scaling.groups import Groups
 from claimbook.sources.exports import CONSOLIDATED_SCHEMA
 from tests import properties
-from tests.support import assert_rows, entry, frame, line, misread, tax_id
+from tests.support import (
+    assert_rows,
+    entry,
+    frame,
+    ledger_shuffles,
+    line,
+    misread,
+    quarterly_ledger,
+    tax_id,
+)
 
 PERIODS = [(year, quarter) for year in (2023, 2024, 2025) for quarter in (1, 2, 3, 4)]
 STATISTICS = (
@@ -105,6 +116,28 @@ def test_planted_faults_rank_first_with_the_right_reason(spark, landing):
     assert ranked[len(faults) - 1].score > 3 * ranked[len(faults)].score
 
 
+def test_scoring_shuffles_the_ledger_about_twice(spark, without_broadcasts, landing):
+    data_dir = landing.add("ledger_lines", quarterly_ledger(100))
+    assert 0 < ledger_shuffles(spark, score_suspect_filings, data_dir) < 2.5
+
+
+@pytest.mark.parametrize("rows_per_task", [20, 100, 1_000])
+def test_a_filing_sent_again_counts_once_in_the_usual_level(
+    spark, landing, monkeypatch, rows_per_task
+):
+    sized = partial(Groups, rows_per_task=rows_per_task)
+    monkeypatch.setattr("claimbook.models.suspects.Groups", sized)
+    lines = [line("long", day, "100") for day in ("2025-01-01", "2025-04-01")]
+    lines += [line("long", "2025-07-01", "10000", file=f"{copy}.csv") for copy in range(4)]
+    lines += [line("short", "2025-01-01", "100")]
+    lines += [line("short", "2025-04-01", "10000", file=f"{copy}.csv") for copy in range(2)]
+    lines += [line(str(key), f"2025-0{month}-01") for key in range(5) for month in (1, 4, 7)]
+    scored = score_suspect_filings(spark, landing.add("ledger_lines", lines))
+    shifted = scored.filter("level_shift != 0").select("reg_ans", "trimestre", "level_shift")
+    assert_rows(shifted, [("long", 3, 4.6)] * 4)
+    assert scored.count() == len(lines)
+
+
 def test_identities_survive_renames_typos_and_damage_but_keep_namesakes_apart(spark, landing):
     alfa, beta, gama, twin = (tax_id(root) for root in (1234567, 22334455, 33445566, 44556677))
     wrong_check_digits = beta[:12] + f"{(int(beta[12:]) + 1) % 100:02}"
