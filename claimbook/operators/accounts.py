@@ -1,8 +1,8 @@
 """The account hierarchy inside a filing: a parent's code is a prefix of its children's.
 
 Each line is listed under its own code and under the prefixes of that code. Grouping by code then
-relates an account to its descendants, without comparing a filing's accounts in pairs or gathering
-them in one task.
+relates an account to its descendants, without comparing a filing's accounts in pairs. A small
+filing is shuffled once, before its lines are so multiplied; a large one is spread over tasks.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from claimbook.operators.claims import (
 )
 from claimbook.operators.deliveries import FILING
 from claimbook.scaling.evaluation import computed_once
+from claimbook.scaling.groups import Groups
 
 # The accounts under which insurers book premium revenue and claim costs.
 PREMIUM_ACCOUNT, CLAIM_ACCOUNT = "31", "41"
@@ -27,9 +28,12 @@ PREMIUM_ACCOUNT, CLAIM_ACCOUNT = "31", "41"
 
 def totals_without_subtotals(ledger: DataFrame) -> DataFrame:
     """Quarterly totals with and without the accounts that have sub-accounts in the same filing."""
-    is_parent = F.col("is_parent")
+    lengths, is_parent = _code_lengths(ledger), F.col("is_parent")
+    accounts = _deliveries(ledger).apply(
+        kept_lines(ledger), lambda lines: _filed_accounts(lines, lengths, "valor_despesas")
+    )
     return quarterly_totals(
-        _filed_accounts(kept_lines(ledger), _code_lengths(ledger), "valor_despesas"),
+        accounts,
         money_sum(F.when(~is_parent, F.col("valor_despesas"))).alias("valor_leaves"),
         F.sum(F.when(is_parent, F.col("lines")).otherwise(0)).alias("subtotal_lines"),
     )
@@ -42,23 +46,9 @@ def unbalanced_subtotals(ledger: DataFrame) -> DataFrame:
     an account filed on several lines is their sum. ``unreadable_lines`` and ``repeated_lines``
     count such lines in the subtotal and its details. Where both are 0, the filer miscounted.
     """
-    lengths, balance = _code_lengths(ledger), F.col("balance")
-    accounts = _filed_accounts(_signed_lines(ledger), lengths, "balance", "unreadable")
-    is_subtotal = F.col("own") & F.col("is_parent")
-    is_detail = ~F.col("own") & ~F.col("is_parent")
-    return (
-        _under_prefixes(accounts, lengths)
-        .filter(is_subtotal | is_detail)
-        .groupBy(*FILING, "cd_conta")
-        .agg(
-            F.sum(F.when(is_subtotal, balance)).cast(WIDE_MONEY).alias("subtotal"),
-            wide_sum(F.when(is_detail, balance)).alias("details"),
-            F.count_if(is_detail).alias("detail_accounts"),
-            F.sum("unreadable").alias("unreadable_lines"),
-            F.sum(F.col("lines") - 1).alias("repeated_lines"),
-        )
-        .withColumn("difference", (F.col("subtotal") - F.col("details")).cast(WIDE_MONEY))
-        .filter(F.col("difference") != 0)
+    lengths = _code_lengths(ledger)
+    return _deliveries(ledger).apply(
+        _signed_lines(ledger), lambda lines: _subtotal_differences(lines, lengths)
     )
 
 
@@ -73,8 +63,10 @@ def claims_to_premiums(ledger: DataFrame) -> DataFrame:
     def total_under(account: str) -> Column:
         return wide_sum(F.when(code.startswith(account) & ~F.col("is_parent"), balance))
 
+    lengths = _code_lengths(booked)
     return (
-        _filed_accounts(_signed_lines(booked), _code_lengths(booked), "balance")
+        _deliveries(booked)
+        .apply(_signed_lines(booked), lambda lines: _filed_accounts(lines, lengths, "balance"))
         .groupBy(*FILING)
         .agg(
             F.max("landed_at").alias("landed_at"),
@@ -88,6 +80,32 @@ def claims_to_premiums(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _subtotal_differences(lines: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    balance = F.col("balance")
+    accounts = _filed_accounts(lines, lengths, "balance", "unreadable")
+    is_subtotal = F.col("own") & F.col("is_parent")
+    is_detail = ~F.col("own") & ~F.col("is_parent")
+    return (
+        _under_prefixes(accounts, lengths)
+        .filter(is_subtotal | is_detail)
+        .groupBy(*FILING, "cd_conta")
+        .agg(
+            F.sum(F.when(is_subtotal, balance)).cast(WIDE_MONEY).alias("subtotal"),
+            wide_sum(F.when(is_detail, balance)).alias("details"),
+            F.count_if(is_detail).alias("detail_accounts"),
+            F.sum("unreadable").alias("unreadable_lines"),
+            F.sum(F.col("lines") - 1).alias("repeated_lines"),
+        )
+        .withColumn("difference", (F.col("subtotal") - F.col("details")).cast(WIDE_MONEY))
+        .filter(F.col("difference") != 0)
+    )
+
+
+def _deliveries(ledger: DataFrame) -> Groups:
+    """An insurer's lines in one file: whole filings, which can be counted without reading dates."""
+    return Groups(ledger, ["reg_ans", "source_file"])
+
+
 def _signed_lines(ledger: DataFrame) -> DataFrame:
     lines = computed_once(placed_lines(ledger, BRAZILIAN_RULES), filed=BRAZILIAN_RULES.balance())
     return lines.withColumns(

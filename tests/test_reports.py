@@ -3,6 +3,7 @@
 import json
 import random
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,13 +11,28 @@ from pyspark.errors import SparkRuntimeException
 
 from claimbook.operators.profiling import estimate_coverage
 from claimbook.operators.report import summarize
-from claimbook.plans.analytics import expense_summary
-from claimbook.plans.consolidation import clean_claim_lines, consolidate_claim_expenses
+from claimbook.plans.analytics import claims_ratio, expense_summary
+from claimbook.plans.consolidation import (
+    clean_claim_lines,
+    consolidate_claim_expenses,
+    leaf_account_expenses,
+)
 from claimbook.plans.quality import audit_sample, subtotal_mismatches
 from claimbook.plans.reports import rolling_report_backfill
+from claimbook.scaling.groups import Groups
 from claimbook.sources.exports import read_csv, write_csv
 from tests import brute_force
-from tests.support import Landing, assert_rows, entry, frame, line, session_settings
+from tests.expectations import assert_expected
+from tests.support import (
+    Landing,
+    assert_rows,
+    entry,
+    frame,
+    ledger_shuffles,
+    line,
+    quarterly_ledger,
+    session_settings,
+)
 
 
 def test_statistics_are_exact_for_ties_and_for_huge_amounts(spark):
@@ -133,3 +149,22 @@ def test_a_subtotal_mismatch_tells_bad_delivery_from_bad_arithmetic(spark, landi
         found.select("reg_ans", "difference", "unreadable_lines", "repeated_lines"),
         [("miscounted", 1, 0, 0), ("garbled", 3, 1, 0), ("repeated", -3, 0, 1)],
     )
+
+
+def test_checking_subtotals_shuffles_the_ledger_about_once(spark, without_broadcasts, landing):
+    data_dir = landing.add("ledger_lines", quarterly_ledger(100))
+    assert 0 < ledger_shuffles(spark, subtotal_mismatches, data_dir) < 1.25
+
+
+@pytest.mark.parametrize("job", [subtotal_mismatches, leaf_account_expenses, claims_ratio])
+def test_subtotals_are_found_alike_in_small_and_large_filings(spark, landing, monkeypatch, job):
+    monkeypatch.setattr("claimbook.operators.accounts.Groups", partial(Groups, rows_per_task=1_000))
+    accounts = [None, "", "31", "311", "4", "41", "41", "41101", "411011", "411011", "42"]
+    lines = quarterly_ledger(1) + [
+        line(key, account=account, amount="?" if account == "42" else f"{at},50", file=file)
+        for key, file in [("000000", "a.csv"), ("000000", "b.csv"), ("000001", "a.csv")]
+        for at, account in enumerate(accounts)
+    ]
+    data_dir = landing.add("ledger_lines", lines)
+    found = job(spark, data_dir)
+    assert_expected(job.__name__, data_dir, found.columns, found.collect())
