@@ -6,6 +6,7 @@ filing is shuffled once, before its lines are so multiplied; a large one is spre
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from claimbook.operators.claims import (
 )
 from claimbook.operators.deliveries import FILING
 from claimbook.scaling.evaluation import computed_once
-from claimbook.scaling.groups import Groups
+from claimbook.scaling.groups import Groups, Step
 
 # The accounts under which insurers book premium revenue and claim costs.
 PREMIUM_ACCOUNT, CLAIM_ACCOUNT = "31", "41"
@@ -29,9 +30,7 @@ PREMIUM_ACCOUNT, CLAIM_ACCOUNT = "31", "41"
 def totals_without_subtotals(ledger: DataFrame) -> DataFrame:
     """Quarterly totals with and without the accounts that have sub-accounts in the same filing."""
     lengths, is_parent = _code_lengths(ledger), F.col("is_parent")
-    accounts = _deliveries(ledger).apply(
-        kept_lines(ledger), lambda lines: _filed_accounts(lines, lengths, "valor_despesas")
-    )
+    accounts = _filed_accounts(ledger, kept_lines(ledger), lengths, "valor_despesas")
     return quarterly_totals(
         accounts,
         money_sum(F.when(~is_parent, F.col("valor_despesas"))).alias("valor_leaves"),
@@ -46,10 +45,9 @@ def unbalanced_subtotals(ledger: DataFrame) -> DataFrame:
     an account filed on several lines is their sum. ``unreadable_lines`` and ``repeated_lines``
     count such lines in the subtotal and its details. Where both are 0, the filer miscounted.
     """
-    lengths = _code_lengths(ledger)
-    return _deliveries(ledger).apply(
-        _signed_lines(ledger), lambda lines: _subtotal_differences(lines, lengths)
-    )
+    lines, lengths = _signed_lines(ledger), _code_lengths(ledger)
+    compare = partial(_subtotal_differences, lengths=lengths)
+    return _filed_accounts(ledger, lines, lengths, "balance", "unreadable", then=compare)
 
 
 def claims_to_premiums(ledger: DataFrame) -> DataFrame:
@@ -65,8 +63,7 @@ def claims_to_premiums(ledger: DataFrame) -> DataFrame:
 
     lengths = _code_lengths(booked)
     return (
-        _deliveries(booked)
-        .apply(_signed_lines(booked), lambda lines: _filed_accounts(lines, lengths, "balance"))
+        _filed_accounts(booked, _signed_lines(booked), lengths, "balance")
         .groupBy(*FILING)
         .agg(
             F.max("landed_at").alias("landed_at"),
@@ -80,9 +77,8 @@ def claims_to_premiums(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _subtotal_differences(lines: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _subtotal_differences(accounts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     balance = F.col("balance")
-    accounts = _filed_accounts(lines, lengths, "balance", "unreadable")
     is_subtotal = F.col("own") & F.col("is_parent")
     is_detail = ~F.col("own") & ~F.col("is_parent")
     return (
@@ -103,7 +99,7 @@ def _subtotal_differences(lines: DataFrame, lengths: Sequence[int]) -> DataFrame
 
 def _deliveries(ledger: DataFrame) -> Groups:
     """An insurer's lines in one file: whole filings, which can be counted without reading dates."""
-    return Groups(ledger, ["reg_ans", "source_file"])
+    return Groups(ledger.fillna({"cd_conta": ""}), ["reg_ans", "source_file"])
 
 
 def _signed_lines(ledger: DataFrame) -> DataFrame:
@@ -129,17 +125,41 @@ def _under_prefixes(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     )
 
 
-def _filed_accounts(lines: DataFrame, lengths: Sequence[int], *amounts: str) -> DataFrame:
-    """One row per filing and account, with its own lines' sums and whether it ``is_parent``."""
-    own = F.col("own")
-    return (
-        _under_prefixes(lines, lengths)
-        .groupBy(*FILING, "cd_conta")
-        .agg(
-            *(F.sum(F.when(own, F.col(amount))).alias(amount) for amount in amounts),
-            F.count_if(own).alias("lines"),
-            F.bool_or(~own).alias("is_parent"),
+def _filed_accounts(
+    ledger: DataFrame,
+    lines: DataFrame,
+    lengths: Sequence[int],
+    *amounts: str,
+    then: Step = lambda accounts: accounts,
+) -> DataFrame:
+    """One row per filing and account, with its own lines' sums and whether it ``is_parent``.
+
+    ``then`` goes on with these rows while the small filings are still together.
+    """
+    deliveries, own = _deliveries(ledger), F.col("own")
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return _under_prefixes(rows, lengths).select(
+            *FILING,
+            "cd_conta",
+            *(F.when(own, F.col(amount)).alias(amount) for amount in amounts),
+            own.cast("int").alias("lines"),
+            (~own).alias("is_parent"),
+            "landed_at",
+        )
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*FILING, "cd_conta").agg(
+            *(F.sum(name).alias(name) for name in (*amounts, "lines")),
+            F.bool_or("is_parent").alias("is_parent"),
             F.max("landed_at").alias("landed_at"),
         )
-        .filter(F.col("lines") > 0)
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return then(summed(rows).filter(F.col("lines") > 0))
+
+    return deliveries.apply(
+        lines,
+        lambda rows: filed(listed(rows)),
+        lambda rows: filed(deliveries.spread(listed(rows), "cd_conta", summed, F.col("is_parent"))),
     )

@@ -7,7 +7,7 @@ columns that all these keys share. That suits every group but those too large to
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimbook.scaling.evaluation import shuffle_width
@@ -15,6 +15,9 @@ from claimbook.scaling.evaluation import shuffle_width
 # Tasks are sized by rows, which take many times more room in an aggregation than in a shuffle.
 ROWS_PER_TASK = 400_000
 _LEAST_GROUPS_PER_TASK = 20
+_SLICES_PER_TASK = 4 * _LEAST_GROUPS_PER_TASK
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Groups:
@@ -24,20 +27,48 @@ class Groups:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK):
-        self.keys = list(keys)
-        sizes = table.groupBy(F.xxhash64(*keys).alias("group")).count()
-        large = F.when(F.col("count") * _LEAST_GROUPS_PER_TASK > rows_per_task, F.col("group"))
-        total, self._large = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_list(large)).first()
-        self._tasks = max(shuffle_width(table.sparkSession), math.ceil(total / rows_per_task))
+        self.keys, self._table, self._rows_per_task = list(keys), table, rows_per_task
+        total, self._large_rows, self._large = self._count(table, F.xxhash64(*keys))
+        self._tasks = self._tasks_for(total)
 
-    def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def apply(self, rows: DataFrame, step: Step, large_step: Step | None = None) -> DataFrame:
         """``step(rows)``, for rows drawn from the table and a step that never mixes two groups.
 
         Small groups are brought together first, after which aggregations and windows whose keys
-        include the group's need no shuffle. Large ones are spread by the step's own shuffles.
+        include the group's need no shuffle. Large ones are spread by the step's own shuffles, or
+        go through ``large_step``, which must give the same rows.
         """
         if not self._large:
             return step(rows.repartition(self._tasks, *self.keys))
-        is_large = F.xxhash64(*self.keys).isin(self._large)
-        small = rows.filter(~is_large).repartition(self._tasks, *self.keys)
-        return step(small).unionByName(step(rows.filter(is_large)))
+        small = rows.filter(~self._is_large()).repartition(self._tasks, *self.keys)
+        return step(small).unionByName((large_step or step)(rows.filter(self._is_large())))
+
+    def spread(self, rows: DataFrame, column: str, combine: Step, repeated: Column) -> DataFrame:
+        """Deal the large groups' ``rows`` out by ``column``, to tasks sized by rows.
+
+        Aggregating before the shuffle would hold every distinct value of a scan in memory. So only
+        rows that would crowd a task go through ``combine`` first: those known to be ``repeated``,
+        and those of frequent values, which are found by counting slices of their hashes.
+        """
+        tasks = self._tasks_for(self._large_rows)
+        part = F.pmod(F.xxhash64(*self.keys, column), F.lit(tasks * _SLICES_PER_TASK))
+        *_, crowded = self._count(self._table.filter(self._is_large()), part)
+        crowds = repeated | part.isin(crowded)
+        thinned = rows.filter(~crowds).unionByName(combine(rows.filter(crowds)))
+        return thinned.repartition(tasks, *self.keys, column)
+
+    def _count(self, table: DataFrame, group: Column) -> Row:
+        """The number of rows, the number of those in large groups, and these groups."""
+        sizes, size = table.groupBy(group.alias("group")).count(), F.col("count")
+        is_large = size * _LEAST_GROUPS_PER_TASK > self._rows_per_task
+        return sizes.agg(
+            F.zeroifnull(F.sum(size)),
+            F.zeroifnull(F.sum(F.when(is_large, size))),
+            F.collect_list(F.when(is_large, F.col("group"))),
+        ).first()
+
+    def _is_large(self) -> Column:
+        return F.xxhash64(*self.keys).isin(self._large)
+
+    def _tasks_for(self, rows: int) -> int:
+        return max(shuffle_width(self._table.sparkSession), math.ceil(rows / self._rows_per_task))

@@ -68,6 +68,23 @@ def test_small_groups_stay_in_one_task_and_a_large_one_is_spread(
     assert len({row.task for row in found}) == 6
 
 
+def test_spreading_a_large_group_combines_only_the_rows_that_would_crowd_a_task(spark):
+    item = F.when(F.col("id") < 6_000, F.col("id")).alias("item")
+    rows = spark.range(0, 12_000, 1, 4).select(F.lit(1).alias("key"), item, F.lit(1).alias("n"))
+
+    def summed(part):
+        return part.groupBy("key", "item").agg(F.sum("n").alias("n"), F.lit(True).alias("summed"))
+
+    groups = Groups(rows, ["key"], rows_per_task=1_000)
+    spread = groups.spread(rows.withColumn("summed", F.lit(False)), "item", summed, F.lit(False))
+    found = spread.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(None, 6_000), *((at, 1) for at in range(6_000))]
+    assert_rows([(row.item, row.n) for row in found], expected)
+    assert sum(row.summed for row in found) < 50
+    sizes = Counter(row.task for row in found)
+    assert len(sizes) == 12 and max(sizes.values()) < 1_000
+
+
 def test_narrowing_filters_without_a_shuffle_above_the_broadcast_limit(spark, without_broadcasts):
     lookup = Lookup(spark.range(0, 100_000, 50).select(F.col("id").cast("int")), ["id"])
     likely, others = lookup.split(spark.range(0, 100_000, 1, 7))

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -168,3 +169,18 @@ def test_subtotals_are_found_alike_in_small_and_large_filings(spark, landing, mo
     data_dir = landing.add("ledger_lines", lines)
     found = job(spark, data_dir)
     assert_expected(job.__name__, data_dir, found.columns, found.collect())
+
+
+@pytest.mark.parametrize("job", [subtotal_mismatches, leaf_account_expenses, claims_ratio])
+def test_a_large_filing_is_summed_in_tasks_sized_by_its_lines(
+    spark, landing, monkeypatch, capsys, job
+):
+    monkeypatch.setattr("claimbook.operators.accounts.Groups", partial(Groups, rows_per_task=200))
+    details = [f"411{at:04}" for at in range(2_000)]
+    accounts = ["31", "41", *details, *details[:50], *["411", "4110007", None, ""] * 30]
+    lines = [line(account=account, amount=f"{at},25") for at, account in enumerate(accounts)]
+    data_dir = landing.add("ledger_lines", [*lines, line(account="4110007", amount="?")])
+    found = job(spark, data_dir)
+    found.explain()
+    assert re.search(r"cd_conta#\d+, 11\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_expected(job.__name__, data_dir, found.columns, found.collect())
