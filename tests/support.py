@@ -190,13 +190,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
-def shuffled_bytes(spark: SparkSession, run: Callable[[], DataFrame]) -> int:
-    """The bytes that a local session shuffles to build and collect a result."""
+def _task_metric(spark: SparkSession, name: str, run: Callable[[], DataFrame]) -> int:
     metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
     executor = metrics.getSourcesByName("executor").head().metricRegistry()
-    before = executor.counter("shuffleBytesWritten").getCount()
+    before = executor.counter(name).getCount()
     run().collect()
-    return executor.counter("shuffleBytesWritten").getCount() - before
+    return executor.counter(name).getCount() - before
+
+
+def shuffled_bytes(spark: SparkSession, run: Callable[[], DataFrame]) -> int:
+    """The bytes that a local session shuffles to build and collect a result."""
+    return _task_metric(spark, "shuffleBytesWritten", run)
+
+
+def scanned_rows(spark: SparkSession, run: Callable[[], DataFrame]) -> int:
+    """The rows that a local session reads from tables to build and collect a result."""
+    return _task_metric(spark, "recordsRead", run)
 
 
 def ledger_shuffles(spark: SparkSession, job, data_dir: str) -> float:

@@ -18,7 +18,7 @@ from claimbook.plans.consolidation import (
     consolidate_claim_expenses,
     leaf_account_expenses,
 )
-from claimbook.plans.quality import audit_sample, subtotal_mismatches
+from claimbook.plans.quality import audit_sample, subtotal_mismatches, unreported_insurers
 from claimbook.plans.reports import rolling_report_backfill
 from claimbook.scaling.groups import Groups
 from claimbook.sources.exports import read_csv, write_csv
@@ -32,6 +32,7 @@ from tests.support import (
     ledger_shuffles,
     line,
     quarterly_ledger,
+    scanned_rows,
     session_settings,
 )
 
@@ -184,3 +185,29 @@ def test_a_large_filing_is_summed_in_tasks_sized_by_its_lines(
     found.explain()
     assert re.search(r"cd_conta#\d+, 11\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert_expected(job.__name__, data_dir, found.columns, found.collect())
+
+
+def test_unreported_insurers_are_found_in_one_scan_of_the_ledger(
+    spark, without_broadcasts, landing
+):
+    lines = quarterly_ledger(5)
+    landing.add("ledger_lines", lines)
+    data_dir = landing.add("insurer_registry", [entry("000001"), entry("2")])
+    scanned = scanned_rows(spark, lambda: unreported_insurers(spark, data_dir))
+    assert len(lines) <= scanned < 2 * len(lines)
+
+
+def test_null_and_repeated_keys_list_an_unreported_insurer_once(spark, without_broadcasts, landing):
+    keys = [None, "", "01", "02", "02", "03", "04", " 4", "05"]
+    landing.add("ledger_lines", [*map(line, keys), line("05", "2025-04-01"), line("06", None)])
+    entries = [entry("01"), entry("01", cnpj="1"), entry("02", cnpj=None), entry("03", uf=None)]
+    data_dir = landing.add("insurer_registry", [*entries, entry("4"), entry(None)] * 2)
+    expected = [
+        ("", "unregistered", 1, 10),
+        ("02", "invalid_cnpj", 1, 20),
+        ("03", "no_name_or_state", 1, 10),
+        ("04", "key_format", 1, 10),
+        (" 4", "key_format", 1, 10),
+        ("05", "unregistered", 2, 20),
+    ]
+    assert_rows(unreported_insurers(spark, data_dir), expected)
