similar_insurer_names: screen signatures before shuffling them

Symptom: A registry of 1.6 MB caused 165 MB of shuffle.
Evidence: Every name has 144 signatures, and all were shuffled just to be counted: 5.8 million rows and 120 MB in one stage, although few are shared.
Fix: Shuffle each name by its beginning, middle and end, and make, compare and pair its signatures in the task where it arrives. Tasks are sized by rows. Crowded signatures and very common name parts still take the skew-proof path, so no pair is missed.
Effect: at 1 GB of input CPU 651 -> 566 s, shuffle 2.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 638 -> 378 MB; at 6 GB of input CPU 3195 -> 2366 s, shuffle 18.14 -> 11.77 GB, spill 13.36 -> 0.08 GB, read 0.05 -> 0.05 GB, longest task 90 -> 20 s, peak JVM execution memory of a task 983 -> 914 MB; with hot keys, at 1 GB of input CPU 589 -> 556 s, shuffle 2.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 638 -> 378 MB.

@@ -8,21 +8,34 @@ Company names share long stock phrases, so blanking the distinctive word can lea
 a great many names share. Such a crowded signature is not paired up: its two blocks are cut finer
 and the texts filed again, down to single characters. No pair is missed, and the work per text does
 not grow with the square of its length, as listing every deletion would.
+
+A text has over a hundred signatures and shares hardly any, so they are screened before a shuffle.
+Any two blocks spare the beginning, the middle or the end of a text, and texts that agree on such a
+part form a family. All holders of a signature are in one family, so a task that has the family's
+texts can make their signatures, drop the unshared ones and pair up the uncrowded ones by itself.
 """
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import quotient
 from claimbook.scaling.evaluation import across_idle_cores
+from claimbook.scaling.groups import Groups
 from claimbook.scaling.joins import Lookup
 from claimbook.workspace import checkpointed
 
 MAX_EDITS = 2
 CROWD_SIZE = 16
 _SPLIT = 8
+_SCREENING_SPLIT = 2
+# A member of a family stands for about a dozen signatures, which its task sorts.
+_MEMBERS_PER_TASK = 25_000
+# A row's first block is chosen from ``from_1`` up to but excluding ``to_1``, its second likewise.
+_RANGES = ("from_1", "to_1", "from_2", "to_2")
 
 
 def near_pairs(
@@ -39,27 +52,24 @@ def near_pairs(
     numbered = checkpointed(
         texts.groupBy("scope", "text").agg(wanted).select("scope", "text", number)
     )
-    zero_or_one = F.explode(F.lit([0, 1]))
-    pending = (
-        across_idle_cores(numbered, "id")
-        .withColumn("extra_1", zero_or_one)
-        .withColumn("extra_2", zero_or_one)
-        .withColumns({"block_1": F.lit(0), "block_2": F.lit(0)})
-    )
+    pending = _first_cut(across_idle_cores(numbered, "id"))
+    if sought is None:
+        paired, signed = _screen(pending, crowd_size)
+        candidates = [paired]
+    else:
+        candidates, signed = [], _signatures(pending)
 
-    candidates, blocks = [], 1
     while True:
-        blocks *= _SPLIT
-        signed = _signatures(pending, blocks)
         if sought is not None:
-            own = _signatures(pending.filter(_is_sought("id")), blocks).select("signature")
+            own = _signatures(pending.filter(_is_sought("id"))).select("signature")
             signed = Lookup(own, ["signature"]).narrow(signed)
         shared = _shared_signatures(signed)
         crowded = (F.col("holders") > crowd_size) & F.col("divisible")
         candidates.append(_pair_up(shared.filter(~crowded)))
         if shared.filter(crowded).isEmpty():
             break
-        pending = shared.filter(crowded).join(numbered, "id")
+        pending = _finer_cut(shared.filter(crowded).join(numbered, "id"), _SPLIT)
+        signed = _signatures(pending)
 
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
@@ -72,38 +82,74 @@ def near_pairs(
     )
 
 
-def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
-    """Cut each row's two blanked blocks finer, and sign what each finer choice leaves."""
-    text, first, second = F.col("text"), F.col("block_1"), F.col("block_2")
-    extra_1, extra_2 = F.col("extra_1"), F.col("extra_2")
-    # One place per aligned character, and one at the end for a character added there.
-    places = F.col("places")
+def _first_cut(texts: DataFrame) -> DataFrame:
+    """Each text's choices of two blocks: those that spare its end, its middle or its beginning."""
+    head = math.ceil(_SPLIT / 3)
+    tail = _SPLIT - head
+    ranges = [[0, tail, 0, tail], [0, head, tail, _SPLIT], [head, _SPLIT, tail, _SPLIT]]
+    zero_or_one = F.explode(F.lit([0, 1]))
+    return (
+        texts.withColumn("ranges", F.explode(F.lit(ranges)))
+        .withColumn("extra_1", zero_or_one)
+        .withColumn("extra_2", zero_or_one)
+        .withColumns({name: F.col("ranges")[at] for at, name in enumerate(_RANGES)})
+        .withColumn("blocks", F.lit(_SPLIT).cast("bigint"))
+    )
 
-    def finer(block: Column) -> Column:
-        lowest = block.cast("bigint") * _SPLIT
-        return F.explode(F.sequence(lowest, lowest + (_SPLIT - 1)))
 
-    def start(block: Column) -> Column:
-        return quotient(block * places, blocks).cast("int")
+def _finer_cut(signed: DataFrame, split: int) -> DataFrame:
+    """Cut each row's two blanked blocks into ``split`` finer ones to choose from."""
+    ranges = {name: edge * split for name, edge in zip(_RANGES, _block_edges())}
+    return signed.withColumns({**ranges, "blocks": F.col("blocks") * split})
 
-    def blanked_letter(block: Column, extras_before: Column) -> Column:
-        single = (places <= blocks) & (first < second)
-        return F.when(single, F.substring(text, start(block) + extras_before + 1, 1)).otherwise("")
 
+def _block_edges() -> list[Column]:
+    first, second = F.col("block_1"), F.col("block_2")
+    return [first, first + 1, second, second + 1]
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """One place per aligned character, and one at the end for a character added there."""
+    return rows.withColumn("places", F.length("text") - F.col("extra_1") - F.col("extra_2") + 1)
+
+
+def _start(block: Column) -> Column:
+    return quotient(block * F.col("places"), F.col("blocks")).cast("int")
+
+
+def _hash_remainder(edges: Sequence[Column]) -> Column:
+    """Hash what is left of a text when two ranges of blocks are blanked."""
+    text, extra_1, extra_2 = F.col("text"), F.col("extra_1"), F.col("extra_2")
+    from_1, to_1, from_2, to_2 = map(_start, edges)
     remainder = [
-        F.substring(text, 1, start(first)),
-        F.substring(text, start(first + 1) + extra_1 + 1, start(second) - start(first + 1)),
-        F.substr(text, start(second + 1) + extra_1 + extra_2 + 1),
+        F.substring(text, 1, from_1),
+        F.substring(text, to_1 + extra_1 + 1, from_2 - to_1),
+        F.substr(text, to_2 + extra_1 + extra_2 + 1),
     ]
+    return F.xxhash64("scope", "places", "blocks", *edges, *remainder)
+
+
+def _signatures(pending: DataFrame, *carried: str) -> DataFrame:
+    """Sign what each choice of two blocks from a row's ranges leaves."""
+    first, second = F.col("block_1"), F.col("block_2")
+    extra_1, extra_2 = F.col("extra_1"), F.col("extra_2")
+    from_1, to_1, from_2, to_2 = (F.col(name).cast("bigint") for name in _RANGES)
+    divisible = F.col("places") > F.col("blocks")
+
+    def blanked_letter(block: Column, extras_before: Column) -> Column:
+        letter = F.substring("text", _start(block) + extras_before + 1, 1)
+        return F.when(~divisible & (first < second), letter).otherwise("")
+
     return (
-        pending.withColumn("places", F.length(text) - extra_1 - extra_2 + 1)
-        .withColumn("block_1", finer(first))
-        .filter(start(first) < start(first + 1))
-        .withColumn("block_2", finer(second))
-        .filter((first <= second) & (start(second) < start(second + 1)))
+        _with_places(pending)
+        .withColumn("block_1", F.explode(F.sequence(from_1, to_1 - 1)))
+        .filter(_start(first) < _start(first + 1))
+        .withColumn("block_2", F.explode(F.sequence(from_2, to_2 - 1)))
+        .filter((first <= second) & (_start(second) < _start(second + 1)))
         .select(
-            F.xxhash64("scope", places, first, second, *remainder).alias("signature"),
-            (places > blocks).alias("divisible"),
+            _hash_remainder(_block_edges()).alias("signature"),
+            divisible.alias("divisible"),
+            "blocks",
             "id",
             extra_1,
             extra_2,
@@ -111,10 +157,49 @@ def _signatures(pending: DataFrame, blocks: int) -> DataFrame:
             second,
             blanked_letter(first, extra_1).alias("letter_1"),
             blanked_letter(second, extra_1 + extra_2).alias("letter_2"),
+            *carried,
         )
     )
 
 
+def _screen(pending: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs that are found inside families, and the signatures left to pair up.
+
+    Left are the crowded ones, and all those of a family too large to share a task.
+    """
+    same_family = Window.partitionBy("family")
+    same_signature = Window.partitionBy("signature", "family")
+    partners = F.col("partners")
+
+    def screen(members: DataFrame) -> DataFrame:
+        related = _held_by_several(members, same_family)
+        alike = _held_by_several(_signatures(related, "family", "scope", "text"), same_signature)
+        return checkpointed(
+            _signatures(_finer_cut(alike, _SCREENING_SPLIT), "family")
+            .withColumn("partners", F.collect_set("id").over(same_signature))
+            .filter(F.size(partners) > 1)
+            .withColumn("partners", F.when(F.size(partners) <= crowd_size, partners))
+            .drop("family")
+        )
+
+    def pass_on(members: DataFrame) -> DataFrame:
+        return _signatures(members).withColumn("partners", F.lit(None))
+
+    family = _hash_remainder([F.col(name) for name in _RANGES])
+    members = _with_places(pending).withColumn("family", family)
+    signed = Groups(members, ["family"], _MEMBERS_PER_TASK).apply(members, screen, pass_on)
+    pairs = signed.filter(partners.isNotNull()).select(
+        F.col("id").alias("id_a"), F.explode(partners).alias("id_b")
+    )
+    return pairs.filter("id_a < id_b"), signed.filter(partners.isNull()).drop("partners")
+
+
+def _held_by_several(rows: DataFrame, group: WindowSpec) -> DataFrame:
+    """The rows whose ``group`` has more than one text."""
+    several = F.min("id").over(group) < F.max("id").over(group)
+    return rows.withColumn("several", several).filter("several").drop("several")
+
+
 def _shared_signatures(signed: DataFrame) -> DataFrame:
     """The rows whose signature another text has too, with the number of rows that hold it."""
     in_use = (F.min("id") < F.max("id")) & F.bool_or(_is_sought("id"))

@@ -8,14 +8,16 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from claimbook.operators.affiliations import similar_names
 from claimbook.operators.term_matching import count_matches
 from claimbook.scaling.components import connected_components
 from claimbook.scaling.groups import Groups
 from claimbook.scaling.joins import Lookup
 from claimbook.scaling.near_matches import near_pairs
 from claimbook.scaling.numbering import number_rows, rank_descending, top_rows_per_group
+from claimbook.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, entry, frame, session_settings, shuffled_bytes
 
 
 @pytest.fixture
@@ -164,6 +166,42 @@ def test_names_that_differ_only_in_a_number_are_all_found(spark):
     assert_rows(in_order(found), brute_force.near_pairs(texts))
 
 
+def test_unrelated_names_do_not_shuffle_all_their_signatures(spark, without_broadcasts):
+    pick = random.Random(3)
+    texts = ["".join(pick.choices("abcdefghijklmnop", k=30)) for _ in range(2_000)]
+    rows = frame(spark, "scope string, text string", [("SP", text) for text in texts])
+    once = shuffled_bytes(spark, lambda: rows.repartition("text"))
+    assert 0 < shuffled_bytes(spark, lambda: near_pairs(rows)) < 30 * once
+
+
+@pytest.mark.parametrize("crowd_size", [2, 16])
+def test_pairs_are_found_alike_in_small_and_large_families(
+    spark, without_broadcasts, monkeypatch, crowd_size
+):
+    monkeypatch.setattr("claimbook.scaling.near_matches._MEMBERS_PER_TASK", 400)
+    pick = random.Random(crowd_size)
+    seeds = ["".join(pick.choices("abc ", k=length)) for length in (*range(19), 33, 130)]
+    texts = {*seeds, *(mutated(pick, seed) for seed in seeds for _ in range(6))}
+    texts |= {f"cooperativa {number} de trabalho" for number in range(0, 400, 7)}
+    rows = frame(spark, "scope string, text string", [("SP", text) for text in texts])
+    assert_rows(in_order(near_pairs(rows, crowd_size)), brute_force.near_pairs(texts))
+
+
+def test_null_empty_and_repeated_names_add_no_similar_pairs(spark):
+    # Names made up for the test.
+    names = [None, "", " ", "A", "\u0301", "ALFA SAUDE", "Alfa Saúde ", "ALFA SAUD"]
+    entries = [entry(name=name, uf=uf) for name in names for uf in ("SP", "SP", None)]
+    registry = frame(spark, SCHEMAS["insurer_registry"], [*entries, entry(name="B", uf="RJ")])
+    expected = [
+        ("SP", "A", "\u0301", 1),
+        ("SP", "ALFA SAUD", "ALFA SAUDE", 1),
+        ("SP", "ALFA SAUD", "Alfa Saúde", 1),
+        ("SP", "ALFA SAUDE", "Alfa Saúde", 0),
+    ]
+    assert_rows(similar_names(registry), expected)
+    assert_rows(similar_names(registry.limit(0)), [])
+
+
 def like(term: str, text: str | None) -> bool:
     tokens = re.findall(r"\\?.", f"%{term}%", re.DOTALL)
     regex = "".join({"%": ".*", "_": "."}.get(token) or re.escape(token[-1]) for token in tokens)
