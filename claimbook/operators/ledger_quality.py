repeated_claim_lines: shuffle the claim lines once

Symptom: A ledger of 50 MB caused 214 MB of shuffle.
Evidence: Lines were scattered by their whole content (164 MB), so each quarter's lines lay in many tasks and their totals needed a second shuffle of 2 million rows (50 MB).
Fix: Bring each insurer's claim lines together once, in tasks sized by rows, and find and sum the copies there. Very large insurers are still combined and spread as before. Nothing is broadcast.
Effect: at 1 GB of input CPU 531 -> 550 s, shuffle 2.54 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.04 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 537 -> 117 MB; at 6 GB of input CPU 1953 -> 1912 s, shuffle 15.53 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 6.25 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 539 -> 561 s, shuffle 2.33 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.14 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 537 -> 218 MB.

@@ -15,6 +15,7 @@ from claimbook.operators.claims import (
     kept_lines,
     quarterly_totals,
 )
+from claimbook.scaling.groups import Groups
 from claimbook.scaling.numbering import top_rows_per_group
 from claimbook.workspace import checkpointed
 
@@ -71,7 +72,18 @@ def keyword_coverage(ledger: DataFrame) -> DataFrame:
 
 
 def inflation_by_copies(ledger: DataFrame) -> DataFrame:
-    """The quarterly totals that contain repeated lines, and how much the repeats add."""
+    """The quarterly totals that contain repeated lines, and how much the repeats add.
+
+    Copies and totals both lie within one insurer, so one shuffle by insurer serves for both.
+    """
+    # Columns that neighbouring lines share come first and free text last, which compresses best.
+    lines = ledger.select(
+        "data_ref", "source_file", "reg_ans", "cd_conta", "vl_saldo_final", "descricao"
+    )
+    return Groups(lines, ["reg_ans"]).apply(lines, _totals_with_copies)
+
+
+def _totals_with_copies(ledger: DataFrame) -> DataFrame:
     copies, amount = F.col("copies"), F.col("amount")
     lines = (
         kept_lines(ledger)

@@ -18,7 +18,12 @@ from claimbook.plans.consolidation import (
     consolidate_claim_expenses,
     leaf_account_expenses,
 )
-from claimbook.plans.quality import audit_sample, subtotal_mismatches, unreported_insurers
+from claimbook.plans.quality import (
+    audit_sample,
+    repeated_claim_lines,
+    subtotal_mismatches,
+    unreported_insurers,
+)
 from claimbook.plans.reports import rolling_report_backfill
 from claimbook.scaling.groups import Groups
 from claimbook.sources.exports import read_csv, write_csv
@@ -211,3 +216,38 @@ def test_null_and_repeated_keys_list_an_unreported_insurer_once(spark, without_b
         ("05", "unregistered", 2, 20),
     ]
     assert_rows(unreported_insurers(spark, data_dir), expected)
+
+
+def test_copies_are_found_and_summed_in_one_shuffle_of_the_claim_lines(spark, landing, capsys):
+    repeated_claim_lines(spark, landing.add("ledger_lines", quarterly_ledger(3))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Filter .*RLIKE\(descricao", plan.partition("Exchange")[2])
+
+
+@pytest.mark.parametrize("rows_per_task", [200, 100_000])
+def test_copies_are_counted_alike_for_small_and_large_insurers(
+    spark, without_broadcasts, landing, monkeypatch, rows_per_task
+):
+    groups = partial(Groups, rows_per_task=rows_per_task)
+    monkeypatch.setattr("claimbook.operators.ledger_quality.Groups", groups)
+    lines = [
+        *[line("large")] * 30,
+        line("large", day="20250331", file="b.csv"),
+        *[line("large", day="2025-04-01", account=None)] * 2,
+        *[line("nulls", account=None, amount=None)] * 2,
+        line("nulls", account="", amount=None, file="b.csv"),
+        line("resent"),
+        line("resent", day="2/15/2025", file="b.csv"),
+        line("resent", amount="10,0"),
+        line("unlike"),
+        line("unlike", description="Eventos"),
+        *[line(None), line("undated", day=None), line("undescribed", description=None)] * 12,
+    ]
+    expected = [
+        ("large", 2025, 1, 310, 30, 300, True),
+        ("large", 2025, 2, 20, 1, 10, False),
+        ("nulls", 2025, 1, 0, 1, 0, False),
+        ("resent", 2025, 1, 30, 1, 10, True),
+    ]
+    assert_rows(repeated_claim_lines(spark, landing.add("ledger_lines", lines)), expected)
